@@ -1,25 +1,25 @@
-"""Checks on all elements of an array that stay inside whole-stage code generation."""
+"""Checks and counts over all elements of an array."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def all_strictly_between(values: Column | str, low: Column, high: Column) -> Column:
-    """Whether the array has elements, none null, all above ``low`` and below ``high``; never null.
-
-    Give ``low`` the type of the elements, or Spark copies the array to a wider type.
-    """
-    within = (F.array_min(values) > low) & (F.array_max(values) < high)
-    # A search that finds nothing gives null instead of false exactly if an element is null.
-    return (within & ~F.array_contains(values, low)).eqNullSafe(True)
+def every(values: Column | str, condition: Callable[[Column], Column]) -> Column:
+    """Whether the condition is true of all elements; false, not null, where anything is null."""
+    return F.forall(values, condition).eqNullSafe(True)
 
 
 def all_finite(values: Column | str) -> Column:
-    """Whether the array has elements and none is null, NaN or infinite."""
+    """Whether no element is null, NaN or infinite."""
     # Spark orders NaN above infinity.
-    low, high = (F.lit(bound).cast("float") for bound in (-math.inf, math.inf))
-    return all_strictly_between(values, low, high)
+    return every(values, lambda value: F.abs(value) < F.lit(math.inf).cast("float"))
+
+
+def n_values(shape: Column | str) -> Column:
+    """How many values a tensor of that shape has."""
+    return F.aggregate(shape, F.lit(1), lambda product, length: product * length)

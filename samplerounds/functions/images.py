@@ -6,12 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from samplerounds.constants import GREY_MEAN, GREY_STD, MAX_GREY, PIXELS_PER_IMAGE, SIDE
-from samplerounds.functions.arrays import all_strictly_between
+from samplerounds.functions.arrays import every
 from samplerounds.functions.numbers import or_zero
 
+IMAGE_PROBLEMS = NO_IMAGE, BAD_SIZE, BAD_PIXEL = ("no_image", "bad_size", "bad_pixel")
+
 
 def _has_grey_values() -> Column:
-    return all_strictly_between("pixels", F.lit(-1).cast("short"), F.lit(MAX_GREY + 1))
+    black, white = (F.lit(grey).cast("short") for grey in (0, MAX_GREY))
+    return every("pixels", lambda pixel: pixel.between(black, white))
 
 
 def _has_digit_size() -> Column:
@@ -32,11 +35,11 @@ def is_good_image() -> Column:
 
 
 def image_problem() -> Column:
-    """Why the image is not good: 'no_image', 'bad_size' or 'bad_pixel'; null for a good one."""
+    """The first of the ``IMAGE_PROBLEMS`` that the image has; null for a good one."""
     return (
-        F.when(F.col("pixels").isNull(), "no_image")
-        .when(~_has_digit_size(), "bad_size")
-        .when(~_has_grey_values(), "bad_pixel")
+        F.when(F.col("pixels").isNull(), NO_IMAGE)
+        .when(~_has_digit_size(), BAD_SIZE)
+        .when(~_has_grey_values(), BAD_PIXEL)
     )
 
 

@@ -1,4 +1,4 @@
-"""The Adam update (Kingma and Ba, 2015), written to work on Spark columns and NumPy arrays alike."""
+"""The Adam update (Kingma and Ba, 2015), for Spark columns and NumPy arrays alike."""
 
 # Decay of the two moment estimates, and the guard against division by zero.
 BETA_1 = 0.9
@@ -22,6 +22,9 @@ def step(m, v, step_no: int, learning_rate: float):
     return -learning_rate / (1 - BETA_1**step_no) * m / (spread + EPSILON)
 
 
-def fresh_step(gradient, learning_rate: float):
-    """The step from zero moments, in which the bias corrections cancel."""
-    return -learning_rate * gradient / ((gradient * gradient) ** 0.5 + EPSILON)
+def fresh_step(gradient_sum, magnitude, n_samples, learning_rate: float):
+    """The step from zero moments, where the bias corrections cancel: -rate * g / (|g| + epsilon).
+
+    It is given the samples' summed gradient and the absolute value of that, and saves dividing.
+    """
+    return -learning_rate * gradient_sum / (magnitude + EPSILON * n_samples)

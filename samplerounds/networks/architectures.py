@@ -70,4 +70,4 @@ def normalised_digit_network(
 
 def linear_network(input_column: str, n_features: int, classes: int = CLASSES) -> Network:
     """Softmax regression without a bias, over a column of ready-made feature vectors."""
-    return Network((Dense("linear", n_features, classes, bias=False),), input_column, tile=2048)
+    return Network((Dense("linear", n_features, classes, bias=False),), input_column)

@@ -2,7 +2,7 @@
 
 A layer holds no values: it names its tensors and is handed them, as ``weights``, in every call.
 Samples run along the last axis. Feature maps are laid out (column, channel, row, sample), in which
-a convolution is one matrix product per column and pooling compares long contiguous stretches.
+a convolution is one small matrix product per cell and pooling compares long contiguous stretches.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ class Layer:
         raise NotImplementedError
 
     def add_gradient(self, slope: np.ndarray, kept, gradient: Tensors) -> None:
-        """Add the loss's derivative by the tensors, given ``slope``, its derivative by the output."""
+        """Add the loss's derivative by the tensors; ``slope`` is its derivative by the output."""
 
     def backward(self, slope: np.ndarray, kept, weights: Tensors) -> np.ndarray:
         """The loss's derivative by the input."""
@@ -66,29 +66,26 @@ class GreyImage(Layer):
         return prepared.reshape(self.side, 1, self.side, -1).swapaxes(0, 2), None
 
 
-def _neighbourhoods(maps: np.ndarray) -> np.ndarray:
-    """Per column, a matrix of the zero-padded 3 x 3 neighbourhoods of its cells.
-
-    Only the three row shifts are copied; neighbouring columns overlap in memory.
-    """
-    columns, channels, rows, samples = maps.shape
-    shifted = np.empty((columns + 2, 3, channels, rows, samples), maps.dtype)
-    shifted[0] = shifted[-1] = shifted[:, 0, :, 0] = shifted[:, 2, :, -1] = 0
-    shifted[1:-1, 0, :, 1:] = maps[:, :, :-1]
-    shifted[1:-1, 1] = maps
-    shifted[1:-1, 2, :, :-1] = maps[:, :, 1:]
-    strides = (shifted.strides[0], rows * samples * shifted.itemsize, shifted.itemsize)
-    return as_strided(shifted, (columns, 9 * channels, rows * samples), strides, writeable=False)
+def _bordered(columns: int, *other_axes: int, dtype: np.dtype) -> np.ndarray:
+    """Unfilled maps between two columns of zeros."""
+    maps = np.empty((columns + 2, *other_axes), dtype)
+    maps[0] = maps[-1] = 0
+    return maps
 
 
-def _correlate(kernels: np.ndarray, neighbourhoods: np.ndarray, samples: int) -> np.ndarray:
-    maps = kernels.swapaxes(1, 3).reshape(len(kernels), -1) @ neighbourhoods
-    return maps.reshape(len(maps), len(kernels), -1, samples)
+def _column_triples(bordered: np.ndarray) -> np.ndarray:
+    """A view in which each inner column has its neighbours' channels before and after its own."""
+    columns, channels, *other_axes = bordered.shape
+    return as_strided(bordered, (columns - 2, 3 * channels, *other_axes), bordered.strides)
 
 
 @dataclass(frozen=True)
 class Conv(Layer):
-    """Convolution with 3 x 3 kernels, stride 1 and a border of zeros, which keeps the map's size."""
+    """Convolution with 3 x 3 kernels, stride 1 and a border of zeros; maps keep their size.
+
+    A cell's neighbourhood is three columns, each of the channels above, level and below, and a
+    constant 1 for the bias. Only the row shifts are copied, as adjacent columns overlap in memory.
+    """
 
     inputs: int
     outputs: int
@@ -97,20 +94,37 @@ class Conv(Layer):
         return {"weight": (self.outputs, self.inputs, 3, 3), "bias": (self.outputs,)}
 
     def forward(self, x, weights, training):
-        neighbourhoods = _neighbourhoods(x)
-        maps = _correlate(weights["weight"], neighbourhoods, x.shape[-1])
-        maps += weights["bias"][:, None, None]
+        columns, channels, rows, samples = x.shape
+        shifted = _bordered(columns, 3 * channels + 1, rows, samples, dtype=x.dtype)
+        above, level, below = (shifted[1:-1, n * channels : (n + 1) * channels] for n in range(3))
+        above[:, :, 1:], level[:], below[:, :, :-1] = x[:, :, :-1], x, x[:, :, 1:]
+        above[:, :, 0], below[:, :, -1], shifted[:, -1] = 0, 0, 1
+        neighbourhoods = _column_triples(shifted)
+
+        matrix = np.zeros((self.outputs, 3, 3 * channels + 1), x.dtype)
+        matrix[:, :, :-1] = weights["weight"].swapaxes(1, 3).reshape(self.outputs, 3, -1)
+        matrix[:, 0, -1] = weights["bias"]
+        maps = np.empty((columns, self.outputs, rows, samples), x.dtype)
+        by_cell = neighbourhoods.swapaxes(1, 2)
+        np.matmul(matrix.reshape(self.outputs, -1), by_cell, out=maps.swapaxes(1, 2))
         return maps, neighbourhoods
 
     def add_gradient(self, slope, kept, gradient):
-        by_column = slope.reshape(len(slope), self.outputs, -1)
-        kernels = (by_column @ kept.swapaxes(1, 2)).sum(axis=0)
-        gradient["weight"] += kernels.reshape(self.outputs, 3, 3, self.inputs).swapaxes(1, 3)
-        gradient["bias"] += np.einsum("cok->o", by_column)
+        slopes, inputs = (maps.reshape(*maps.shape[:2], -1) for maps in (slope, kept))
+        matrix = (slopes @ inputs.swapaxes(1, 2)).sum(axis=0).reshape(self.outputs, 3, -1)
+        gradient["weight"] += matrix[:, :, :-1].reshape(self.outputs, 3, 3, -1).swapaxes(1, 3)
+        gradient["bias"] += matrix[:, 0, -1]
 
     def backward(self, slope, kept, weights):
-        mirrored = weights["weight"][:, :, ::-1, ::-1].swapaxes(0, 1)
-        return _correlate(mirrored, _neighbourhoods(slope), slope.shape[-1])
+        columns, channels, rows, samples = slope.shape
+        bordered = _bordered(columns, channels, rows * samples, dtype=slope.dtype)
+        bordered[1:-1] = slope.reshape(columns, channels, -1)
+        matrix = weights["weight"][..., ::-1].transpose(2, 1, 3, 0).reshape(3 * self.inputs, -1)
+        shifted = (matrix @ _column_triples(bordered)).reshape(columns, 3, -1, rows, samples)
+        above, level, below = shifted.swapaxes(0, 1)
+        level[:, :, :-1] += above[:, :, 1:]
+        level[:, :, 1:] += below[:, :, :-1]
+        return level
 
 
 @dataclass(frozen=True)

@@ -6,10 +6,17 @@ import math
 from collections.abc import Iterator, Mapping
 from dataclasses import astuple, dataclass, fields
 from functools import cached_property
+from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 
-from samplerounds.networks.layers import Layer, Tensors
+from samplerounds.networks.layers import Flatten, Layer, Tensors
+
+# Feature maps are large, so they are computed for a tile of samples that fits the processor's
+# cache: this many bytes per cell. Dense layers have large weights instead, and take several tiles.
+_TILE_BYTES = 128
+_TILES_PER_BLOCK = 4
 
 
 class ModelError(ValueError):
@@ -46,15 +53,10 @@ class Tally:
 
 @dataclass(frozen=True)
 class Network:
-    """Layers in order. The first takes the array in ``input_column``; the last gives the logits.
-
-    ``tile`` is how many samples go through the layers at once. It does not change results, and is
-    best chosen so that their activations fit the processor's cache.
-    """
+    """Layers in order. The first takes the array in ``input_column``; the last gives the logits."""
 
     layers: tuple[Layer, ...]
     input_column: str = "pixels"
-    tile: int = 16
 
     def __post_init__(self):
         if len({layer.name for layer in self.layers}) != len(self.layers):
@@ -83,6 +85,11 @@ class Network:
         """The number of parameters."""
         return sum(map(math.prod, self.shapes.values()))
 
+    @property
+    def uses_batch_statistics(self) -> bool:
+        """Whether, in training, a sample's output depends on the other samples of its batch."""
+        return any(layer.uses_batch_statistics for layer in self.layers)
+
     def tensors(self, vector: np.ndarray) -> Tensors:
         """Views of a vector of parameters or gradients, by tensor name."""
         return {name: vector[span].reshape(self.shapes[name]) for name, span in self.spans.items()}
@@ -93,6 +100,33 @@ class Network:
         return [{n: views[f"{layer.name}.{n}"] for n in layer.shapes()} for layer in self.layers]
 
 
+class _Stage(NamedTuple):
+    layer: Layer
+    weights: Tensors
+    gradient: Tensors
+    is_first_trained: bool
+
+
+def _forward(stages: list[_Stage], x: np.ndarray, trail: list | None = None) -> np.ndarray:
+    """Apply the layers; in training mode if there is a trail to keep for the way back."""
+    for stage in stages:
+        x, kept = stage.layer.forward(x, stage.weights, training=trail is not None)
+        if trail is not None:
+            trail.append((stage, kept))
+    return x
+
+
+def _backward(trail: list, slope: np.ndarray) -> np.ndarray | None:
+    """Add up the layers' gradients. Returns the slope at their input, if anything needs it."""
+    while trail:
+        stage, kept = trail.pop()
+        stage.layer.add_gradient(slope, kept, stage.gradient)
+        if stage.is_first_trained:
+            return None
+        slope = stage.layer.backward(slope, kept, stage.weights)
+    return slope
+
+
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
     below_top = logits - logits.max(axis=0)
     return below_top - np.log(np.exp(below_top).sum(axis=0))
@@ -143,47 +177,65 @@ class Model:
         """The Euclidean distance over all parameters."""
         return math.sqrt(np.square(self.params - other.params).sum())
 
-    def activations(self, inputs: np.ndarray, last: str | None = None) -> Iterator[Tensors]:
-        """Per tile of the rows of ``inputs``, the output of every layer up to the one named."""
-        weights = self.network.by_layer(self.params)
-        for _, x in self._tiles(inputs):
-            outputs = {}
-            for layer, own in zip(self.network.layers, weights):
-                x = outputs[layer.name] = layer.forward(x, own, training=False)[0]
-                if layer.name == last:
-                    break
-            yield outputs
+    def outputs(self, inputs: np.ndarray, layer: str | None = None) -> np.ndarray:
+        """The output of the named layer, by default the logits, for the rows of ``inputs``."""
+        on_maps, on_vectors = self._stages(last=layer)
+        blocks = (
+            _forward(on_vectors, np.concatenate([_forward(on_maps, x) for x in tiles], -1))
+            for _, tiles in self._blocks(inputs, whole=not on_maps)
+        )
+        return np.concatenate(list(blocks), -1)
+
+    def activations(self, inputs: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
+        """The name and the output of every layer, for a few of the rows at a time."""
+        on_maps, on_vectors = self._stages()
+        for _, tiles in self._blocks(inputs, whole=not on_maps):
+            for x in tiles:
+                for stage in on_maps + on_vectors:
+                    x = _forward([stage], x)
+                    yield stage.layer.name, x
 
     def measure(self, inputs: np.ndarray, labels: np.ndarray) -> Tally:
         """How well the model does on the samples."""
-        last = self.network.layers[-1].name
-        return _tally(np.hstack([tile[last] for tile in self.activations(inputs)]), labels)
+        return _tally(self.outputs(inputs), labels)
 
-    def add_gradient(
-        self, inputs: np.ndarray, labels: np.ndarray, gradient: np.ndarray, tile: int | None = None
-    ) -> Tally:
+    def add_gradient(self, inputs: np.ndarray, labels: np.ndarray, gradient: np.ndarray) -> Tally:
         """Add the gradient of the samples' summed loss to ``gradient``, and measure the model."""
-        network = self.network
-        stack = list(zip(network.layers, network.by_layer(self.params), network.by_layer(gradient)))
-        first_trained = next(layer for layer, weights, _ in stack if weights)
+        on_maps, on_vectors = self._stages(gradient)
         logits = []
-        for rows, x in self._tiles(inputs, tile):
-            trail = []
-            for layer, weights, _ in stack:
-                x, kept = layer.forward(x, weights, training=True)
-                trail.append(kept)
-            logits.append(x)
-            slope = np.exp(_log_softmax(x))
-            slope[labels[rows], np.arange(x.shape[1])] -= 1
-            for (layer, weights, totals), kept in zip(reversed(stack), reversed(trail)):
-                layer.add_gradient(slope, kept, totals)
-                if layer is first_trained:
-                    break
-                slope = layer.backward(slope, kept, weights)
+        for rows, tiles in self._blocks(inputs, not on_maps or self.network.uses_batch_statistics):
+            trails, vector_trail = [[] for _ in tiles], []
+            vectors = [_forward(on_maps, x, trail) for x, trail in zip(tiles, trails)]
+            logits.append(_forward(on_vectors, np.hstack(vectors), vector_trail))
+            slope = np.exp(_log_softmax(logits[-1]))
+            slope[labels[rows], np.arange(slope.shape[1])] -= 1
+            slope = _backward(vector_trail, slope)
+            if slope is not None:
+                ends = np.cumsum([x.shape[1] for x in tiles])
+                for trail, own_slope in zip(trails, np.hsplit(slope, ends)):
+                    _backward(trail, own_slope)
         return _tally(np.hstack(logits), labels)
 
-    def _tiles(self, inputs: np.ndarray, size: int | None = None):
-        size = size or self.network.tile
-        for start in range(0, len(inputs), size):
-            rows = slice(start, start + size)
-            yield rows, np.ascontiguousarray(inputs[rows].T, self.params.dtype)
+    def _stages(
+        self, gradient: np.ndarray | None = None, last: str | None = None
+    ) -> tuple[list[_Stage], list[_Stage]]:
+        """The layers up to ``last``: those that work on feature maps, and those after them."""
+        layers, by_layer = self.network.layers, self.network.by_layer
+        first_trained = next(layer for layer in layers if layer.shapes())
+        gradients = repeat({}) if gradient is None else by_layer(gradient)
+        stages = [
+            _Stage(layer, weights, totals, layer is first_trained)
+            for layer, weights, totals in zip(layers, by_layer(self.params), gradients)
+        ]
+        if last:
+            del stages[[layer.name for layer in layers].index(last) + 1 :]
+        split = next((n for n, layer in enumerate(layers, 1) if isinstance(layer, Flatten)), 0)
+        return stages[:split], stages[split:]
+
+    def _blocks(self, inputs: np.ndarray, whole: bool) -> Iterator[tuple[slice, list[np.ndarray]]]:
+        """Stretches of the rows, each cut into tiles with the samples along the last axis."""
+        tile = len(inputs) if whole else _TILE_BYTES // self.params.itemsize
+        for start in range(0, len(inputs), tile * _TILES_PER_BLOCK):
+            stop = min(start + tile * _TILES_PER_BLOCK, len(inputs))
+            tiles = [inputs[first : first + tile].T for first in range(start, stop, tile)]
+            yield slice(start, stop), [np.ascontiguousarray(x, self.params.dtype) for x in tiles]

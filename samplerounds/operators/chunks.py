@@ -58,7 +58,7 @@ def unreadable_chunks(decoded: DataFrame) -> DataFrame:
 
 
 def chunk_reports(decoded: DataFrame) -> DataFrame:
-    """One row per chunk: its problem, or the lengths of its arrays, and how many samples are valid."""
+    """One row per chunk: its problem, or its arrays' lengths and how many samples are valid."""
     return decoded.groupBy("file_path").agg(
         *(F.max(column).alias(column) for column in ("problem", "n_images", "n_labels")),
         F.count_if(_is_valid()).alias("n_valid"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict
 from functools import reduce
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from samplerounds import runtime
 from samplerounds.arrow_batches import Batches, record_batch, runs
 from samplerounds.constants import CLASSES
 from samplerounds.functions.numbers import or_zero, whole_quotient
@@ -20,14 +21,13 @@ from samplerounds.operators.inference import predict, predict_labelled
 from samplerounds.operators.parameters import BroadcastModels, ModelsWithSamples, ModelVariants
 from samplerounds.operators.shard_tasks import TALLY, TALLY_COLUMNS, labelled_inputs
 from samplerounds.operators.sharding import ShardedSamples
-from samplerounds.runtime import arrow_schema, map_batches, small_frame, spread, struct_type
 
 DescribedModels = Iterable[tuple[dict, Model]]
 
 
 def measure(samples: DataFrame, model: Model) -> Tally:
     """One model's tally over all samples."""
-    totals = _task_tallies(samples, [({}, model)], struct_type(TALLY)).agg(*_tally_sums())
+    totals = _task_tallies(samples, [({}, model)], runtime.struct_type(TALLY)).agg(*_tally_sums())
     return Tally.of(totals.first())
 
 
@@ -37,20 +37,21 @@ def score_models(samples: DataFrame, models: DescribedModels, description: str)
     Each model comes with the values of the columns that ``description`` declares, which tell it
     from the others. As many models as fit a broadcast share one pass over the samples.
     """
-    schema = struct_type(description, TALLY)
+    schema = runtime.struct_type(description, TALLY)
     passes, blanks = [], []
-    for some in _within_budget(models):
+    for some in runtime.within_budget(models, lambda described: described[1].params.nbytes):
         passes.append(_task_tallies(samples, some, schema))
         blanks.extend(values for values, _ in some)
-    tallies = reduce(DataFrame.union, passes, small_frame(samples.sparkSession, blanks, schema))
-    return _figures(tallies, struct_type(description).names)
+    no_samples = runtime.small_frame(samples.sparkSession, blanks, schema)
+    tallies = reduce(DataFrame.union, passes, no_samples)
+    return _figures(tallies, runtime.struct_type(description).names)
 
 
 def score_groups(shards: ShardedSamples, models: ModelVariants) -> DataFrame:
     """The same figures for each group's own model on the group's samples."""
     keys = shards.groups
-    schema = struct_type(shards.rows.select(*keys).schema, TALLY)
-    columns = arrow_schema(schema)
+    schema = runtime.struct_type(shards.rows.select(*keys).schema, TALLY)
+    columns = runtime.arrow_schema(schema)
 
     def tally_groups(pairs: ModelsWithSamples) -> Batches:
         for model, samples in pairs:
@@ -75,18 +76,6 @@ def _tally_sums() -> list[Column]:
     return [or_zero(F.sum(column)).alias(column) for column in TALLY_COLUMNS]
 
 
-def _within_budget(models: DescribedModels) -> Iterator[list[tuple[dict, Model]]]:
-    some, n_bytes = [], 0
-    for values, model in models:
-        if some and n_bytes + model.params.nbytes > parameters.BROADCAST_BUDGET:
-            yield some
-            some, n_bytes = [], 0
-        some.append((values, model))
-        n_bytes += model.params.nbytes
-    if some:
-        yield some
-
-
 def _task_tallies(
     samples: DataFrame, models: Sequence[tuple[dict, Model]], schema: StructType
 ) -> DataFrame:
@@ -94,7 +83,7 @@ def _task_tallies(
     descriptions = [values for values, _ in models]
     shared = BroadcastModels(samples.sparkSession, [model for _, model in models])
     inputs = sorted({model.network.input_column for _, model in models})
-    columns = arrow_schema(schema)
+    columns = runtime.arrow_schema(schema)
 
     def tally_models(batches: Batches) -> Batches:
         tallies = [Tally()] * len(descriptions)
@@ -105,11 +94,11 @@ def _task_tallies(
         for values, tally in zip(descriptions, tallies):
             yield record_batch(columns, 1, {**values, **asdict(tally)})
 
-    return map_batches(samples.select("label", *inputs), tally_models, schema)
+    return runtime.map_batches(samples.select("label", *inputs), tally_models, schema)
 
 
 def accuracy_by(predicted: DataFrame, *keys: Column | str) -> DataFrame:
-    """Figures per key from ``predict_labelled``; rows without an outcome count in ``n_rows`` only."""
+    """Figures per key from ``predict_labelled``; unscored rows count in ``n_rows`` only."""
     totals = predicted.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
         F.count("is_correct").alias("n_samples"),
@@ -128,8 +117,8 @@ def confusion(predicted: DataFrame, classes: int = CLASSES) -> DataFrame:
     )
     n_samples = or_zero("count")
     shares = [
-        F.try_divide(n_samples, F.sum("count").over(Window.partitionBy(axis))).alias(f"{axis}_share")
-        for axis in ("label", "prediction")
+        F.try_divide(n_samples, F.sum("count").over(Window.partitionBy(by))).alias(f"{by}_share")
+        for by in ("label", "prediction")
     ]
     matrix = every_pair.join(counts, ["label", "prediction"], "left")
     return matrix.select("label", "prediction", n_samples.alias("n_samples"), *shares)
@@ -171,7 +160,7 @@ def estimate_accuracy(samples: DataFrame, model: Model, size: int, seed: int) ->
     """Accuracy on about ``size`` samples, each drawn with the same chance."""
     n_valid = samples.count()
     drawn = samples if n_valid <= size else samples.sample(size / n_valid, seed=seed)
-    return accuracy_by(predict_labelled(spread(drawn), model)).select(
+    return accuracy_by(predict_labelled(runtime.spread(drawn), model)).select(
         F.lit(n_valid).cast("long").alias("n_valid"),
         F.col("n_samples").alias("n_scored"),
         "accuracy",

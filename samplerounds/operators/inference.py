@@ -1,4 +1,4 @@
-"""Applying one broadcast model to every row of a table or a stream. Nothing here needs a shuffle."""
+"""Applying one broadcast model to every row of a table or a stream, where the row lies."""
 
 from __future__ import annotations
 
@@ -58,8 +58,7 @@ def _outputs(model: Model, inputs: pa.ListArray, layer: str, by_channel: bool) -
         places = pc.subtract(pc.cumulative_sum(present.cast(pa.int32())), 1)
         outputs = _outputs(model, inputs.drop_null(), layer, by_channel)
         return outputs.take(pc.if_else(present, places, None))
-    tiles = model.activations(to_matrix(inputs), layer)
-    outputs = np.concatenate([_by_sample(tile[layer]) for tile in tiles])
+    outputs = _by_sample(model.outputs(to_matrix(inputs), layer))
     return to_lists(outputs if by_channel else outputs.reshape(len(outputs), -1))
 
 
@@ -126,9 +125,9 @@ def _unit_totals(
     model: Model, inputs: np.ndarray, layers: Sequence[str]
 ) -> Iterator[tuple[str, dict]]:
     totals = {name: dict(n_cells=0, n_active=0, total=0.0, largest=0.0) for name in layers}
-    for tile in model.activations(inputs):
-        for name, own in totals.items():
-            rectified = np.maximum(tile[name], 0)
+    for name, output in model.activations(inputs):
+        if own := totals.get(name):
+            rectified = np.maximum(output, 0)
             other_axes = (1,) if rectified.ndim == 2 else (0, 2, 3)
             own["n_active"] += np.count_nonzero(rectified, other_axes)
             own["total"] += rectified.sum(other_axes, dtype=float)

@@ -16,19 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from samplerounds import runtime
 from samplerounds.arrow_batches import Batches, runs
 from samplerounds.functions.numbers import whole_quotient
 from samplerounds.networks.model import Model, Network
 from samplerounds.operators.sharding import ShardedSamples
-from samplerounds.runtime import map_batches, ship_package
 
 SLICE_LENGTH = 16_384
 SLICE_KEYS = ("tensor", "first_idx")
 SLICES = "tensor string, first_idx int, vals array<double>"
 
-# Several models are broadcast together only up to this many bytes; beyond it they are joined to
-# their samples, or take several passes.
-BROADCAST_BUDGET = 128 << 20
 # A task needs its one model whole, so there is no other way for a network larger than this.
 _BROADCAST_CEILING = 1 << 30
 _PARTITIONS_PER_LANE = 64
@@ -87,7 +84,7 @@ class BroadcastModels:
         n_bytes = sum(model.params.nbytes for model in models)
         if n_bytes > _BROADCAST_CEILING:
             raise ValueError(f"{n_bytes} bytes of parameters are too many to broadcast")
-        ship_package(spark)
+        runtime.ship_package(spark)
         self._networks = [model.network for model in models]
         self._params = spark.sparkContext.broadcast([model.params for model in models])
 
@@ -133,7 +130,7 @@ class ModelVariants:
 
 def models_per_broadcast(network: Network) -> int:
     """How many models of a network, in double precision, may be broadcast together."""
-    return max(1, BROADCAST_BUDGET // (8 * network.size))
+    return max(1, runtime.BROADCAST_BUDGET // (8 * network.size))
 
 
 def map_with_models(
@@ -157,7 +154,7 @@ def map_with_models(
     else:
         rows = _shifts_before_samples(shards, models)
         pair = partial(_read_ahead, BroadcastModels(spark, [models.base]), models.keys)
-    return map_batches(rows, lambda batches: task(pair(batches)), schema)
+    return runtime.map_batches(rows, lambda batches: task(pair(batches)), schema)
 
 
 def _variant(base: Model, shift_slices: Batches) -> Model:

@@ -38,12 +38,20 @@ def valid_samples(samples: DataFrame) -> DataFrame:
 def with_reason(samples: DataFrame) -> DataFrame:
     """Add ``reason``: the first fault of the image or else of the label; null if there is none."""
     label_text = F.col("label").cast("string")
-    return samples.withColumn("reason", F.coalesce(images.image_problem(), label_problem(label_text)))
+    reason = F.coalesce(images.image_problem(), label_problem(label_text))
+    return samples.withColumn("reason", reason)
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``with_reason`` as valid and as rejected samples, without checking them again."""
+    is_valid = F.col("reason").isNull()
+    valid = checked.where(is_valid).withColumn("label", _class_of(checked))
+    return valid.drop("height", "width", "reason"), checked.where(~is_valid)
 
 
 def rejected_samples(samples: DataFrame) -> DataFrame:
     """The samples that are not valid, unchanged, each with its ``reason``."""
-    return with_reason(samples).where(F.col("reason").isNotNull())
+    return split_checked(with_reason(samples))[1]
 
 
 def blank_invalid(samples: DataFrame) -> DataFrame:
@@ -65,17 +73,14 @@ def as_tensors(samples: DataFrame) -> DataFrame:
     return samples.withColumn("shape", shape).withColumn("scaled", scaled)
 
 
-def outcome_counts(samples: DataFrame, key: str) -> DataFrame:
-    """Per key, how many samples came, and how many are valid or fail by image or only by label."""
-    checked = samples.select(
-        key, images.is_good_image().alias("image_ok"), is_class(_class_of(samples)).alias("label_ok")
-    )
-    image_ok, label_ok = F.col("image_ok"), F.col("label_ok")
+def outcome_counts(checked: DataFrame, key: str) -> DataFrame:
+    """Per key, how many rows of ``with_reason`` are valid, or fail by image or only by label."""
+    has_bad_image = F.col("reason").isin(*images.IMAGE_PROBLEMS)
     return checked.groupBy(key).agg(
         F.count("*").alias("n_received"),
-        F.count_if(image_ok & label_ok).alias("n_valid"),
-        F.count_if(~image_ok).alias("n_bad_image"),
-        F.count_if(image_ok & ~label_ok).alias("n_bad_label"),
+        F.count_if(F.col("reason").isNull()).alias("n_valid"),
+        F.count_if(has_bad_image).alias("n_bad_image"),
+        F.count_if(~has_bad_image).alias("n_bad_label"),
     )
 
 

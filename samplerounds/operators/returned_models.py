@@ -3,20 +3,21 @@
 Runs, rounds and shards all grow with the data, so no model is fetched and every step is a join or
 an aggregate. Joins go by run, round and *lane*, a stretch of neighbouring shards. That spreads even
 a huge round over many tasks, while a usual round meets in one and is averaged before the next
-shuffle. The stored start models are left for Spark to broadcast if their size allows.
+shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from samplerounds.functions.arrays import all_finite
+from samplerounds import runtime
+from samplerounds.functions.arrays import all_finite, n_values
 from samplerounds.functions.numbers import or_zero, whole_quotient
 from samplerounds.functions.vectors import squared_distance, vector_mean
-from samplerounds.runtime import checkpointed
 from samplerounds.settings import DEFAULT_SHARDS
 
 ROUND = ("run_id", "round_no")
@@ -43,13 +44,17 @@ class RunCatalog:
             "start_model",
         )
 
+    @cached_property
     def start_tensors(self) -> DataFrame:
-        """The stored tensors, keyed by ``start_model`` and ``tensor``."""
-        return self.model_tensors.withColumnRenamed("model_name", "start_model")
+        """The stored tensors by ``start_model`` and ``tensor``; broadcast if small enough."""
+        tensors = self.model_tensors.withColumnRenamed("model_name", "start_model")
+        n_bytes = tensors.agg(or_zero(8 * F.sum(n_values("shape")))).first()[0]
+        return F.broadcast(tensors) if n_bytes <= runtime.BROADCAST_BUDGET else tensors
 
     def start_models(self) -> DataFrame:
         """Every run's global model before its first round, one row per tensor."""
-        return self.runs.join(self.start_tensors(), "start_model").select(
+        runs = runtime.spread(self.runs.select("run_id", "start_model"))
+        return runs.join(self.start_tensors, "start_model").select(
             "run_id",
             F.lit(0).alias("round_no"),
             "tensor",
@@ -58,17 +63,13 @@ class RunCatalog:
 
     def layouts(self) -> DataFrame:
         """Per ``start_model``, the sorted names, shapes and lengths of its tensors."""
-        entry = _layout_entry(F.col("tensor"), F.col("shape"), _n_values("shape"))
-        by_model = self.start_tensors().groupBy("start_model")
+        entry = _layout_entry(F.col("tensor"), F.col("shape"), n_values("shape"))
+        by_model = self.start_tensors.groupBy("start_model")
         return by_model.agg(F.sort_array(F.collect_list(entry)).alias("expected"))
 
 
-def _n_values(shape: str) -> Column:
-    return F.aggregate(shape, F.lit(1), lambda product, length: product * length)
-
-
-def _layout_entry(name: Column, shape: Column, n_values: Column) -> Column:
-    return F.struct(name.alias("tensor"), shape.alias("shape"), n_values.alias("n_values"))
+def _layout_entry(name: Column, shape: Column, length: Column) -> Column:
+    return F.struct(name.alias("tensor"), shape.alias("shape"), length.alias("length"))
 
 
 def _lane_of(shard: Column) -> Column:
@@ -80,7 +81,9 @@ def _per_lane(rounds: DataFrame) -> DataFrame:
     return rounds.withColumn("lane", F.explode(lanes))
 
 
-def classify(returned: DataFrame, catalog: RunCatalog, rounds: DataFrame | None = None) -> DataFrame:
+def classify(
+    returned: DataFrame, catalog: RunCatalog, rounds: DataFrame | None = None
+) -> DataFrame:
     """One row per run, round and shard, with its ``copies``, ``status`` and ``problem``.
 
     The status is the first that applies: 'stray' if it belongs to none of the ``rounds`` (by
@@ -90,7 +93,10 @@ def classify(returned: DataFrame, catalog: RunCatalog, rounds: DataFrame | None
     """
     layout = F.transform("tensors", lambda t: _layout_entry(t.tensor, t.shape, F.size(t.vals)))
     inspected = returned.withColumns(
-        {"layout": F.sort_array(layout), "finite": F.forall("tensors", lambda t: all_finite(t.vals))}
+        {
+            "layout": F.sort_array(layout),
+            "finite": F.forall("tensors", lambda t: all_finite(t.vals)),
+        }
     )
     content = ("n_samples", "returned_at", "tensors", "layout", "finite")
     distinct = inspected.groupBy(*SHARD).agg(
@@ -113,8 +119,8 @@ def classify(returned: DataFrame, catalog: RunCatalog, rounds: DataFrame | None
         .when(fault.isNull(), "sound")
         .otherwise("broken")
     )
-    verdict = {"status": status, "problem": F.when(is_planned & ~is_empty, fault)}
-    return placed.withColumns(verdict).drop("layout", "finite", "expected")
+    finding = {"status": status, "problem": F.when(is_planned & ~is_empty, fault)}
+    return placed.withColumns(finding).drop("layout", "finite", "expected")
 
 
 def sound_models(
@@ -129,11 +135,12 @@ def _by_tensor(models: DataFrame) -> DataFrame:
 
 
 def average_rounds(sound: DataFrame, *extra: Column, weight: Column | None = None) -> DataFrame:
-    """Per run, round and tensor: ``n_models``, ``shape``, the mean ``vals``, and ``extra`` figures."""
+    """Per run, round and tensor: ``n_models``, ``shape``, the mean ``vals``, and any ``extra``."""
+    mean = vector_mean(F.col("vals"), weight).alias("vals")
     return (
         _by_tensor(sound)
         .groupBy(*ROUND, "tensor", "shape")
-        .agg(F.count("*").alias("n_models"), vector_mean(F.col("vals"), weight).alias("vals"), *extra)
+        .agg(F.count("*").alias("n_models"), mean, *extra)
     )
 
 
@@ -179,14 +186,14 @@ def replay_runs(returned: DataFrame, catalog: RunCatalog) -> DataFrame:
     history = complete.select(*ROUND, "start_model", "n_shards", kept).unionByName(
         starts, allowMissingColumns=True
     )
-    weighted = checkpointed(
+    weighted = runtime.checkpointed(
         _with_survival(history).withColumn("weight", (1 - F.col("kept")) * F.col("survival"))
     )
     counted = weighted.where(F.col("weight") > 0)
 
     sound = sound_models(returned, catalog, counted.where(F.col("round_no") > 0))
     means = average_rounds(sound, F.first("weight").alias("weight"))
-    origins = counted.where(F.col("round_no") == 0).join(catalog.start_tensors(), "start_model")
+    origins = counted.where(F.col("round_no") == 0).join(catalog.start_tensors, "start_model")
     terms = ["run_id", "tensor", "weight", "vals"]
     finals = (
         means.select(terms)
@@ -213,14 +220,15 @@ def _with_survival(history: DataFrame) -> DataFrame:
         .select("run_id", "block", later_product("run_id", order="block").alias("after_block"))
     )
     survival = later_product("run_id", "block", order="round_no") * F.col("after_block")
-    return rounds.join(blocks, ["run_id", "block"]).select(*history.columns, survival.alias("survival"))
+    in_blocks = rounds.join(blocks, ["run_id", "block"])
+    return in_blocks.select(*history.columns, survival.alias("survival"))
 
 
 def drift(returned: DataFrame, catalog: RunCatalog) -> DataFrame:
-    """The Euclidean distance of each sound shard model to its round's mean and to the start model."""
-    sound = sound_models(returned, catalog)
+    """Each sound shard model's Euclidean distance to its round's mean and to the start model."""
+    sound = runtime.checkpointed(sound_models(returned, catalog))
     means = _per_lane(average_rounds(sound, F.first("n_shards").alias("n_shards")))
-    starts = catalog.start_tensors().select("start_model", "tensor", F.col("vals").alias("start"))
+    starts = catalog.start_tensors.select("start_model", "tensor", F.col("vals").alias("start"))
     distances = [
         F.sqrt(F.sum(squared_distance("vals", other))).alias(f"distance_to_{other}")
         for other in ("mean", "start")

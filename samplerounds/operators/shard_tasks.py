@@ -72,7 +72,7 @@ def settle_inner_shards(sums: Iterator[Partial], learning_rate: float) -> Iterat
         total, shift = Tally(), 0.0
         for _, tally, gradient in inner:
             total += tally + Tally(n_steps=1)
-            shift += adam.fresh_step(gradient / tally.n_samples, learning_rate)
+            shift += adam.fresh_step(gradient, np.abs(gradient), tally.n_samples, learning_rate)
         yield Partial((*group, None), total, shift)
     if held:
         yield held
@@ -91,7 +91,7 @@ def walked_shifts(
             for _, epoch in runs(shard, ["epoch"]):
                 for batch in resized(epoch, batch_size):
                     gradient = np.zeros_like(model.params)
-                    model.add_gradient(*labelled_inputs(model, batch), gradient, batch_size)
+                    model.add_gradient(*labelled_inputs(model, batch), gradient)
                     gradient /= batch.num_rows
                     tally += Tally(n_steps=1)
                     m, v = adam.first_moment(m, gradient), adam.second_moment(v, gradient)

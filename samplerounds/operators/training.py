@@ -78,7 +78,7 @@ def shard_gradients(shards: ShardedSamples, models: Models) -> DataFrame:
 
 
 def local_states(shards: ShardedSamples, models: Models, settings: TrainingSettings) -> DataFrame:
-    """Each shard after its full-batch local epochs: its shift in ``vals``, and Adam's ``m`` and ``v``.
+    """Each shard after its full-batch local epochs: its shift ``vals``, and Adam's ``m`` and ``v``.
 
     Every step is one pass over all samples, so a shard is never confined to one task. The state is
     a table that is checkpointed between steps. The tally is that of the model before the first.
@@ -138,8 +138,15 @@ def _single_step_shifts(shards: ShardedSamples, models: Models, learning_rate: f
     """Shifts after one step from fresh state; those of a null shard are sums over several."""
     settle = partial(shard_tasks.settle_inner_shards, learning_rate=learning_rate)
     sums = _gradient_sums(shards, models, settle if shards.contiguous else iter)
-    step = F.transform("vals", lambda g: adam.fresh_step(g / F.col("n_samples"), learning_rate))
-    return sums.withColumn("vals", F.when(F.col("shard").isNull(), F.col("vals")).otherwise(step))
+    n_samples = F.col("n_samples")
+    step = F.transform("vals", lambda g: adam.fresh_step(g, F.abs(g), n_samples, learning_rate))
+    is_due = F.col("shard").isNotNull()
+    return sums.withColumns(
+        {
+            "vals": F.when(is_due, step).otherwise(F.col("vals")),
+            "n_steps": F.when(is_due, 1).otherwise(F.col("n_steps")),
+        }
+    )
 
 
 def _walked_shifts(shards: ShardedSamples, models: Models, settings: TrainingSettings) -> DataFrame:
@@ -153,7 +160,7 @@ def _walked_shifts(shards: ShardedSamples, models: Models, settings: TrainingSet
 
 
 def _gradient_sums(shards: ShardedSamples, models: Models, finish: Callable = iter) -> DataFrame:
-    if any(layer.uses_batch_statistics for layer in _network_of(models).layers):
+    if _network_of(models).uses_batch_statistics:
         raise ValueError("a network with batch statistics needs a batch_size")
     keys = shards.keys
     partials = _partial_slices(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from samplerounds.functions.times import DAY, epoch_day
+from samplerounds.functions.times import epoch_day
 from samplerounds.operators.returned_models import (
     LANE,
     ROUND,
@@ -14,10 +14,14 @@ from samplerounds.operators.returned_models import (
     average_rounds,
     sound_models,
 )
+from samplerounds.runtime import checkpointed, new_work_dir
+from samplerounds.sources import files
 from samplerounds.sources.commits import COMMIT, CommitTable, KeyedTable
-from samplerounds.sources.tables import TENSOR_LIST
+from samplerounds.sources.tables import TENSOR_LIST, write_table
 
-AVERAGED_MODELS = "run_id long, round_no int, tensor string, closed_at timestamp, vals array<double>"
+AVERAGED_MODELS = (
+    "run_id long, round_no int, tensor string, closed_at timestamp, vals array<double>"
+)
 CURRENT_MODELS = "run_id long, tensor string, round_no int, vals array<double>"
 _LEDGER = (
     "run_id long, round_no int, lane long, shard int, n_shards int, returned_at timestamp, "
@@ -52,13 +56,14 @@ class RoundCollector:
         whole_round = Window.partitionBy(*ROUND)
         is_full = F.sum("count").over(whole_round) == F.col("n_shards")
         is_new = F.max(COMMIT).over(whole_round) == load_no
-        closing = (
+        closing = checkpointed(
             known.groupBy(*LANE, COMMIT, "n_shards")
             .count()
             .withColumn("closes", is_full & is_new)
             .where("closes")
         )
-        models = known.join(closing, [*LANE, COMMIT], "left_semi")
+        needed_loads = closing.agg(F.collect_set(COMMIT)).first()[0]
+        models = self._ledger.read(needed_loads).join(closing, list(LANE), "left_semi")
         averages = average_rounds(models, F.max("returned_at").alias("closed_at"))
         return averages.select(*ROUND, "tensor", "closed_at", "vals")
 
@@ -77,17 +82,21 @@ class CurrentModels:
         self._table.upsert(catalog.start_models(), commit=0)
 
     def load(self, returned: DataFrame) -> None:
-        """Take in a load of shard models, and finish any load that was cut off before its upsert."""
+        """Take in a load of shard models, and finish any that was cut off before its upsert."""
         self._collector.add(returned, max(self._collector.loads(), default=0) + 1)
         for load_no in sorted(set(self._collector.loads()) - set(self._table.commits())):
             self._table.upsert(self._collector.closed_by(load_no), load_no)
 
     def load_by_day(self, returned: DataFrame) -> None:
-        """Take in a history of shard models as one load per UTC day of ``returned_at``."""
-        days = returned.select(epoch_day("returned_at")).distinct().collect()
-        for (day,) in sorted(days):
-            start, end = (F.timestamp_seconds(F.lit(n * DAY)) for n in (day, day + 1))
-            self.load(returned.where((returned.returned_at >= start) & (returned.returned_at < end)))
+        """Take in a history of shard models as one load per UTC day of ``returned_at``.
+
+        The history is first written out by day, so that it is not scanned once for every day.
+        """
+        spark = returned.sparkSession
+        path = new_work_dir(spark, "daily-loads")
+        loads = write_table(returned.withColumn("day", epoch_day("returned_at")), path, "day")
+        for day in files.numbered_subfolders(path, "day"):
+            self.load(loads.where(F.col("day") == day))
 
     def read(self) -> DataFrame:
         """The current entries, as rows of ``CURRENT_MODELS``."""

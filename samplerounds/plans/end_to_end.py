@@ -11,10 +11,9 @@ from samplerounds.plans.chunking import send_batches
 from samplerounds.plans.folder_training import train_on_folders
 from samplerounds.plans.training_run import TrainingRun
 from samplerounds.settings import TrainingSettings
+from samplerounds.sources.tables import SEND_ORDER
 from samplerounds.streaming.receiver import FileReceiver
 
-SEND_ORDER = ("batch_no", "pos")
-
 
 def ingest_and_train(
     samples: DataFrame,

@@ -33,7 +33,8 @@ def train_groups(shards: ShardedSamples, start: Model, settings: TrainingSetting
     """
     groups = shards.groups
     n_groups = shards.rows.select(*groups).distinct().count()
-    is_first_slice = (F.col("tensor") == next(iter(start.network.shapes))) & (F.col("first_idx") == 0)
+    first_tensor = next(iter(start.network.shapes))
+    is_first_slice = (F.col("tensor") == first_tensor) & (F.col("first_idx") == 0)
     models, figures = start, []
     for round_no in range(1, settings.rounds + 1):
         shifts = mean_shifts(shards, models, settings)

@@ -1,4 +1,4 @@
-"""A training run: averaged rounds that are stored one by one, so that a restart goes on from there."""
+"""A training run: averaged rounds, stored one by one so that a restart can go on from there."""
 
 from __future__ import annotations
 
@@ -54,7 +54,8 @@ class TrainingRun:
         self.model_name = model_name
         self.log = ModelLog(spark, f"{run_dir}/rounds", ROUND_METRICS, start)
         self.store = ModelStore(spark, f"{run_dir}/models")
-        stored = [] if self.log.last_step() is None else self.metrics().orderBy("round_no").collect()
+        is_new = self.log.last_step() is None
+        stored = [] if is_new else self.metrics().orderBy("round_no").collect()
         self.history = [row.asDict() for row in stored]
         self._attempt = 1 + max((record["attempt"] for record in self.history), default=0)
 

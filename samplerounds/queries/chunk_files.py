@@ -20,7 +20,7 @@ def read_chunk_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_prepared_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the chunk folders into a table of standardised samples, setting aside all that is bad."""
+    """Load the chunk folders into a table of standardised samples, setting aside what is bad."""
     return prepare_folders(spark, chunk_root(spark, data_dir), new_work_dir(spark, "prepared"))
 
 

@@ -48,12 +48,13 @@ def accuracy_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = blank_invalid(spread(read_table(spark, data_dir, "sample_arrivals")))
     model = stored_model(spark, data_dir, "full_saved")
     predicted = predict_labelled(arrivals.select("sender_id", "label", "pixels"), model)
-    senders = evaluation.accuracy_by(predicted, "sender_id").withColumnRenamed("n_rows", "n_received")
-    return senders.select("sender_id", "n_received", "n_samples", "correct", "accuracy", "mean_loss")
+    senders = evaluation.accuracy_by(predicted, "sender_id")
+    n_received = F.col("n_rows").alias("n_received")
+    return senders.select("sender_id", n_received, "n_samples", "correct", "accuracy", "mean_loss")
 
 
 def compare_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per digit, where the full and the slim saved model are right, before one replaces the other."""
+    """Per digit, where the full and the slim saved model are right, and how often they agree."""
     full, slim = (stored_model(spark, data_dir, name) for name in ("full_saved", "slim_saved"))
     holdout = labelled_images(spark, data_dir, "holdout_samples")
     names = {"only_first_right": "only_full_right", "only_second_right": "only_slim_right"}

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from samplerounds.networks.model import Model
 from samplerounds.operators.evaluation import score_models
 from samplerounds.plans.experiments import run_trials, score_local_models
-from samplerounds.queries.inputs import labelled_images, stored_model, valid_rows
-from samplerounds.queries.training import training_shards
+from samplerounds.queries.inputs import labelled_images, stored_model, training_shards, valid_rows
 from samplerounds.settings import TrainingSettings
 
 _ON_HOLDOUT = {"accuracy": "holdout_accuracy", "mean_loss": "holdout_loss"}
@@ -42,12 +41,13 @@ def shard_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (1, 4, 12, 48)
     results = _slim_trials(spark, data_dir, [TrainingSettings(rounds=2, shards=n) for n in counts])
     described = (
-        ({"n_shards": n, "round_no": round_no, "distance_to_single": model.distance_to(single)}, model)
+        (dict(n_shards=n, round_no=round_no, distance_to_single=model.distance_to(single)), model)
         for n, models in zip(counts, results)
         for round_no, (model, single) in enumerate(zip(models, results[0]), start=1)
     )
     holdout = labelled_images(spark, data_dir, "holdout_samples")
-    scores = score_models(holdout, described, "n_shards int, round_no int, distance_to_single double")
+    description = "n_shards int, round_no int, distance_to_single double"
+    scores = score_models(holdout, described, description)
     columns = ("n_shards", "round_no", *_ON_HOLDOUT.values(), "distance_to_single")
     return scores.withColumnsRenamed(_ON_HOLDOUT).select(*columns)
 

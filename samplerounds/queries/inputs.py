@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplerounds.networks.model import Model
 from samplerounds.operators.preparation import good_images, valid_samples
+from samplerounds.operators.sharding import ShardedSamples, shard_by_key
 from samplerounds.runtime import new_work_dir, spread
-from samplerounds.sources.chunk_folders import restore_files
+from samplerounds.settings import TrainingSettings
+from samplerounds.sources.chunk_folders import restore_chunks
 from samplerounds.sources.model_store import load_model
 from samplerounds.sources.tables import read_table
 
@@ -43,6 +45,13 @@ def images(spark: SparkSession, data_dir: str, table: str, *columns: str) -> Dat
     return spread(good_images(read_table(spark, data_dir, table)).select(*columns, "pixels"))
 
 
+def training_shards(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()
+) -> ShardedSamples:
+    """The valid samples of the data set, sharded by their id."""
+    return shard_by_key(valid_rows(spark, data_dir, "train_samples"), "sample_id", settings)
+
+
 def stored_model(spark: SparkSession, data_dir: str, name: str) -> Model:
     """A model of the table ``model_tensors``, checked."""
     return load_model(read_table(spark, data_dir, "model_tensors"), name)
@@ -51,5 +60,5 @@ def stored_model(spark: SparkSession, data_dir: str, name: str) -> Model:
 def chunk_root(spark: SparkSession, data_dir: str) -> str:
     """Restore the archive ``chunk_files`` to its folders, and return their root."""
     root = new_work_dir(spark, "chunk-folders")
-    restore_files(read_table(spark, data_dir, "chunk_files"), root)
+    restore_chunks(read_table(spark, data_dir, "chunk_files"), root)
     return root

@@ -64,13 +64,14 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RunCatalog]:
 
 
 def check_shard_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every returned model against its run's network, and quarantine stray and broken ones."""
+    """Check every returned model against its run's network; quarantine stray and broken ones."""
     checked = returned_models.classify(*_inputs(spark, data_dir))
     report = (*SHARD, "copies", "status", "problem")
-    unusable = checked.where(F.col("status").isin("stray", "broken"))
-    raw = unusable.select(*report, "n_samples", "returned_at", "tensors")
-    write_table(raw, new_work_dir(spark, "quarantine"))
-    return checked.select(*report)
+    quarantined = F.col("status").isin("stray", "broken")
+    raw = F.when(quarantined, F.struct("n_samples", "returned_at", "tensors"))
+    partition = quarantined.cast("int").alias("quarantined")
+    findings = checked.select(*report, raw.alias("raw"), partition)
+    return write_table(findings, new_work_dir(spark, "findings"), "quarantined").select(*report)
 
 
 SHARD_MODEL_STATUS_SQL = f"""{_CHECKED}
@@ -139,7 +140,7 @@ def replay_global_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of each run's current model through daily loads of shard models; its last state."""
+    """The table of each run's current model, kept up through daily loads of shard models."""
     returned, catalog = _inputs(spark, data_dir)
     table = CurrentModels(new_work_dir(spark, "current-models"), catalog)
     table.load_by_day(returned)

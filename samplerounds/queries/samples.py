@@ -21,7 +21,7 @@ from samplerounds.sources.tables import read_table, write_table
 
 
 def prepare_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the valid received samples, standardised and with integer labels; quarantine the rest."""
+    """Store the valid received samples, standardised, with integer labels; quarantine the rest."""
     arrivals = spread(read_table(spark, data_dir, "sample_arrivals"))
     prepared = prepare_table(arrivals, new_work_dir(spark, "prepared-arrivals"))
     return prepared.select("arrival_id", "sender_id", "label", "features")

@@ -17,7 +17,7 @@ from samplerounds.queries.inputs import (
     stored_model,
 )
 from samplerounds.runtime import new_work_dir
-from samplerounds.sources.chunk_folders import list_chunks, read_chunks, restore_files
+from samplerounds.sources.chunk_folders import list_chunks, read_chunks, restore_chunks
 from samplerounds.sources.commits import COMMIT
 from samplerounds.sources.tables import read_table
 from samplerounds.streaming.arrivals import AccuracyMonitor, Predictor, Preparer, RateMonitor
@@ -116,7 +116,7 @@ def stream_new_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     root, job_dir = new_work_dir(spark, "chunk-folders"), new_work_dir(spark, "loader")
     is_newer = time_slice(archive, "modified_at", 2) == 1
     for arriving in (archive.where(is_newer), archive.where(~is_newer)):
-        restore_files(arriving, root)
+        restore_chunks(arriving, root)
         feed, loader = ChunkFeed(spark, f"{job_dir}/feed"), ChunkLoader(spark, job_dir, root)
         feed.announce(list_chunks(spark, root))
         feed.run(loader)
@@ -136,9 +136,9 @@ def stream_new_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rate_limited_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off all chunks, oldest first and at most a fifth at a time; which delivery took which."""
+    """Work off all chunks, oldest first, at most a fifth at a time; which delivery took which."""
     root, job_dir = new_work_dir(spark, "chunk-folders"), new_work_dir(spark, "backfill")
-    backlog = restore_files(read_table(spark, data_dir, "chunk_files"), root)
+    backlog = restore_chunks(read_table(spark, data_dir, "chunk_files"), root)
     feed, copier = ChunkFeed(spark, f"{job_dir}/feed"), ChunkCopier(spark, job_dir, root)
     feed.announce(backlog, files_per_delivery=max(1, math.ceil(backlog.count() / 5)))
     feed.run(copier, interval=0.5)
@@ -151,7 +151,7 @@ def stream_train_new_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     root, job_dir = new_work_dir(spark, "chunk-folders"), new_work_dir(spark, "trainer")
     trainer = StreamTrainer(spark, job_dir, root, stored_model(spark, data_dir, "full_start"))
     feed = ChunkFeed(spark, f"{job_dir}/feed")
-    feed.announce_by_day(restore_files(read_table(spark, data_dir, "chunk_files"), root))
+    feed.announce_by_day(restore_chunks(read_table(spark, data_dir, "chunk_files"), root))
     feed.run(trainer)
     trainer.save()
     columns = ("file_date", "n_samples", "accuracy_before", "accuracy_after", "loss_after")

@@ -7,9 +7,10 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,11 @@ from pyspark.sql.types import StructType
 
 from samplerounds.sources import files
 
+# Anything that can grow is broadcast only up to this many bytes, and takes another way beyond.
+BROADCAST_BUDGET = 64 << 20
+
+Item = TypeVar("Item")
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -60,8 +66,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(rows: DataFrame) -> int:
-    """How many tasks should share the rows of a scan: one per split, and at least one per core."""
-    return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    """How many tasks should share the rows of a scan: about one per split, in full waves."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, round(rows.rdd.getNumPartitions() / cores))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -72,6 +79,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def within_budget(items: Iterable[Item], n_bytes: Callable[[Item], int]) -> Iterator[list[Item]]:
+    """The items in lots that fit ``BROADCAST_BUDGET``; one that is larger goes alone."""
+    lot, total = [], 0
+    for item in items:
+        if lot and total + n_bytes(item) > BROADCAST_BUDGET:
+            yield lot
+            lot, total = [], 0
+        lot.append(item)
+        total += n_bytes(item)
+    if lot:
+        yield lot
+
+
 def struct_type(*parts: str | StructType) -> StructType:
     """One schema of nullable columns, from parts given as DDL text or as types."""
     schemas = (StructType.fromDDL(part) if isinstance(part, str) else part for part in parts)

@@ -48,7 +48,7 @@ def list_chunks(spark: SparkSession, root: str, folders: Sequence[str] | None =
     def list_files(batches: Batches) -> Batches:
         for batch in batches:
             for folder in batch["folder"].to_pylist():
-                entries = [entry for entry in files.list_folder(f"{root}/{folder}") if entry.is_file]
+                entries = [item for item in files.list_folder(f"{root}/{folder}") if item.is_file]
                 yield from _listing(folder, entries, schema).to_batches(_LISTED_PER_BATCH)
 
     names = sorted(set(files.subfolders(root) if folders is None else folders))
@@ -146,20 +146,21 @@ def retire_chunks(spark: SparkSession, root: str, folder: str) -> None:
     _for_each_row(runtime.spread(list_chunks(spark, root, [folder])), retire)
 
 
-def restore_files(archive: DataFrame, root: str) -> DataFrame:
-    """Put archived files back into their folders, and return the listing of the chunks among them.
+def restore_chunks(archive: DataFrame, root: str) -> DataFrame:
+    """Put the chunks among archived files back into their folders, and return their listing.
 
-    The listing keeps the archived times. A file whose content was lost comes back empty, so that
+    The listing keeps the archived times. A chunk whose content was lost comes back empty, so that
     it is still seen, as unreadable.
     """
     root = files.qualify(archive.sparkSession, root)
+    chunks = archive.where(is_chunk())
 
     def restore(file: dict) -> None:
         files.write_file(files.inside(root, file["file_path"]), file["content"] or b"")
 
-    _for_each_row(runtime.spread(archive.select("file_path", "content")), restore)
+    _for_each_row(runtime.spread(chunks.select("file_path", "content")), restore)
     n_bytes = F.octet_length("content").cast("long").alias("n_bytes")
-    return archive.where(is_chunk()).select("file_path", n_bytes, "modified_at")
+    return chunks.select("file_path", n_bytes, "modified_at")
 
 
 def _for_each_row(rows: DataFrame, action: Callable[[dict], None]) -> None:

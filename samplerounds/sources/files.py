@@ -49,8 +49,8 @@ def qualify(spark: SparkSession, path: str) -> str:
 
 def inside(root: str, relative: str) -> str:
     """The path of a file under a root. A relative path from the data may not lead out of it."""
-    if ".." in relative.split("/"):
-        raise ValueError(f"{relative!r} leads out of its root")
+    if {"", ".", ".."} & set(relative.split("/")):
+        raise ValueError(f"{relative!r} is not a plain path under a root")
     return f"{root}/{relative}"
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,9 +11,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samplerounds import runtime
+from samplerounds.functions.arrays import n_values
+from samplerounds.functions.numbers import or_zero
 from samplerounds.networks.architectures import digit_network_for
 from samplerounds.networks.model import Model, ModelError, Network
-from samplerounds.runtime import arrow_schema, ship_package
 from samplerounds.sources.commits import COMMIT, CommitTable, KeyedTable, parquet_bytes
 
 STORED_MODELS = "model_name string, tensor string, shape array<int>, vals array<double>"
@@ -39,7 +40,8 @@ def model_from_rows(rows: pa.Table, network: Network | None = None) -> Model:
     Missing, extra, repeated or misshapen tensors raise a ``ModelError``.
     """
     tensors = {}
-    for name, shape, vals in zip(rows["tensor"].to_pylist(), rows["shape"].to_pylist(), rows["vals"]):
+    names, shapes = rows["tensor"].to_pylist(), rows["shape"].to_pylist()
+    for name, shape, vals in zip(names, shapes, rows["vals"]):
         if name in tensors:
             raise ModelError(f"repeated tensor {name}")
         has_shape = shape is not None and all(n is not None and n > 0 for n in shape)
@@ -58,14 +60,10 @@ def load_model(models: DataFrame, name: str, network: Network | None = None) ->
     return model_from_rows(rows, network)
 
 
-def load_models(models: DataFrame, max_bytes: int = 128 << 20) -> Iterator[tuple[str, Model]]:
-    """Every standard model of such a table with its name, fetched some ``max_bytes`` at a time."""
-    n_bytes = F.sum(F.aggregate("shape", F.lit(8).cast("long"), lambda size, n: size * n))
-    fetches, total = defaultdict(list), 0
-    for name, size in sorted(models.groupBy("model_name").agg(n_bytes).collect()):
-        fetches[total // max_bytes].append(name)
-        total += size or 0
-    for names in fetches.values():
+def load_models(models: DataFrame) -> Iterator[tuple[str, Model]]:
+    """Every standard model of such a table with its name, fetched a broadcast's worth at a time."""
+    sizes = dict(models.groupBy("model_name").agg(8 * or_zero(F.sum(n_values("shape")))).collect())
+    for names in runtime.within_budget(sorted(sizes), sizes.get):
         rows = models.where(F.col("model_name").isin(names)).toArrow()
         for name in names:
             yield name, model_from_rows(rows.filter(pc.equal(rows["model_name"], name)))
@@ -108,13 +106,13 @@ class ModelStore:
         return rows if name is None else rows.where(F.col("model_name") == name)
 
     def checked_tensors(self, network: Network | None = None) -> DataFrame:
-        """The tensor rows of all models. Tasks check each as ``load`` does, and fail on a bad one."""
+        """The tensor rows of all models. Tasks check each as ``load`` does; a bad one raises."""
 
         def check(rows: pa.Table) -> pa.Table:
             model_from_rows(rows, network)
             return rows
 
-        ship_package(self._table.spark)
+        runtime.ship_package(self._table.spark)
         return self.tensors().groupBy("model_name").applyInArrow(check, STORED_MODELS)
 
     def load(self, name: str, network: Network | None = None) -> Model:
@@ -140,7 +138,7 @@ class ModelLog:
 
     def store(self, step: int, metrics: dict, model: Model) -> None:
         """Store a step, unless it is stored already."""
-        row = pa.Table.from_pylist([metrics], arrow_schema(self._table.schema))
+        row = pa.Table.from_pylist([metrics], runtime.arrow_schema(self._table.schema))
         self._table.append(row, step, attachments={self._MODEL: parquet_bytes(tensor_rows(model))})
 
     def model(self, step: int | None = None) -> Model:

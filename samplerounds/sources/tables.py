@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SAMPLES = "sample_id long, height int, width int, pixels array<smallint>, label int"
+SENT_SAMPLES = f"{SAMPLES}, batch_no long, pos int"
 ARRIVALS = (
     "arrival_id long, sender_id long, connection_id long, sent_at timestamp, "
     "received_at timestamp, height int, width int, pixels array<smallint>, label string"
@@ -34,6 +35,7 @@ SCHEMAS = {
 }
 
 DATASET_ORDER = ("sample_id",)
+SEND_ORDER = ("batch_no", "pos", "sample_id")
 ARRIVAL_ORDER = ("received_at", "arrival_id")
 
 

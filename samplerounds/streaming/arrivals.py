@@ -17,9 +17,13 @@ from samplerounds.sources.tables import ARRIVALS
 from samplerounds.streaming.micro_batches import StreamingJob
 
 REJECTED = f"{ARRIVALS}, reason string"
-PREPARED = "arrival_id long, sender_id long, received_at timestamp, label int, features array<float>"
+PREPARED = (
+    "arrival_id long, sender_id long, received_at timestamp, label int, features array<float>"
+)
 PREDICTIONS = "arrival_id long, sender_id long, prediction int, confidence double"
-INGEST_RATES = "minute_start timestamp, n_samples long, n_connections long, samples_per_second double"
+INGEST_RATES = (
+    "minute_start timestamp, n_samples long, n_connections long, samples_per_second double"
+)
 HOURLY_ACCURACY = "hour_start timestamp, n_samples long, correct long, accuracy double"
 _OUTCOMES = ("n_received", "n_valid", "n_bad_image", "n_bad_label")
 
@@ -35,21 +39,22 @@ class Preparer(StreamingJob):
         self._counts = CommitTable(spark, f"{job_dir}/counts", counts)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            prepared = preparation.with_features(preparation.valid_samples(batch))
-            self.prepared.append(prepared, batch_id)
-            self.quarantine.append(preparation.rejected_samples(batch), batch_id)
-            self._counts.append(preparation.outcome_counts(batch, "sender_id"), batch_id)
+        with cached(preparation.with_reason(batch)) as checked:
+            valid, rejected = preparation.split_checked(checked)
+            self.prepared.append(preparation.with_features(valid), batch_id)
+            self.quarantine.append(rejected, batch_id)
+            self._counts.append(preparation.outcome_counts(checked, "sender_id"), batch_id)
 
     def sender_totals(self) -> DataFrame:
         """Per sender, how many samples were kept and dropped so far, and the ``reject_rate``."""
-        totals = self._counts.read().groupBy("sender_id").agg(*(F.sum(n).alias(n) for n in _OUTCOMES))
+        sums = [F.sum(column).alias(column) for column in _OUTCOMES]
+        totals = self._counts.read().groupBy("sender_id").agg(*sums)
         n_rejected = F.col("n_bad_image") + F.col("n_bad_label")
         return totals.withColumn("reject_rate", n_rejected / F.col("n_received"))
 
 
 class Predictor(StreamingJob):
-    """Appends the predicted digit of each good image to ``predictions``; others to ``quarantine``."""
+    """Appends each good image's predicted digit to ``predictions``; others to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, job_dir: str, model: Model):
         super().__init__(spark, job_dir)

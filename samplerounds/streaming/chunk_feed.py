@@ -6,6 +6,8 @@ depends on no file's age, and needs no process to remember every path.
 
 from __future__ import annotations
 
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ from samplerounds.operators import chunks
 from samplerounds.operators.preparation import with_features
 from samplerounds.operators.ranking import cut_batches, rank_rows
 from samplerounds.runtime import cached
-from samplerounds.sources.chunk_folders import LISTING, open_chunks
+from samplerounds.sources.chunk_folders import LISTING, list_chunks, open_chunks
 from samplerounds.sources.commits import CommitTable
 from samplerounds.streaming.deliveries import Feed
-from samplerounds.streaming.micro_batches import StreamingJob
+from samplerounds.streaming.micro_batches import StreamingJob, running
 
 
 class ChunkFeed(Feed):
@@ -27,18 +29,40 @@ class ChunkFeed(Feed):
         super().__init__(spark, path, LISTING)
 
     def announce(self, listing: DataFrame, files_per_delivery: int | None = None) -> None:
-        """Post the new chunks: all in one delivery, or oldest first in deliveries of limited size."""
-        new = self._new(listing)
+        """Post the new chunks: in one delivery, or oldest first in deliveries of limited size."""
+        self._post_oldest_first(self._new(listing), files_per_delivery)
+
+    def announce_by_day(self, listing: DataFrame) -> None:
+        """Post the new chunks in one delivery per UTC day of their appearance, oldest first."""
+        self.post(self._new(listing), epoch_day("modified_at"))
+
+    def follow(
+        self,
+        root: str,
+        job: StreamingJob,
+        stop: Event,
+        interval: float = 10.0,
+        files_per_delivery: int | None = None,
+    ) -> None:
+        """Run a job on the chunks under a root as they appear, until ``stop`` is set.
+
+        The folders are listed, and deliveries are made, at most every ``interval`` seconds.
+        """
+        with running(job.start(self.stream())) as query:
+            while not stop.is_set():
+                new = self._new(list_chunks(self.spark, root))
+                if not new.isEmpty():
+                    self._post_oldest_first(new, files_per_delivery)
+                self.deliver(query, interval)
+                stop.wait(interval)
+
+    def _post_oldest_first(self, new: DataFrame, files_per_delivery: int | None) -> None:
         if files_per_delivery is None:
             self.post(new, F.lit(0))
         else:
             ranked = rank_rows(new, ["modified_at", "file_path"]).rows
             self.post(cut_batches(ranked, files_per_delivery), F.col("batch_no"))
 
-    def announce_by_day(self, listing: DataFrame) -> None:
-        """Post the new chunks in one delivery per UTC day of their appearance, oldest first."""
-        self.post(self._new(listing), epoch_day("modified_at"))
-
     def _new(self, listing: DataFrame) -> DataFrame:
         return listing.join(self.posted().select("file_path"), "file_path", "left_anti")
 

@@ -38,7 +38,7 @@ class Feed:
         return self._inbox.stream()
 
     def post(self, rows: DataFrame, delivery: Column) -> None:
-        """Queue rows, after all that are waiting, in ascending order of the integer ``delivery``."""
+        """Queue rows behind all that wait, in ascending order of the integer ``delivery``."""
         number = max(files.numbered_subfolders(self._outbox, _POST), default=-1) + 1
         numbered = rows.select(*self._inbox.schema.names, delivery.alias(DELIVERY))
         with files.staged_folder(self.spark, f"{self._outbox}/{_POST}={number}") as staging:
@@ -67,7 +67,8 @@ class Feed:
             self.deliver(query, interval)
 
     def _waiting(self) -> list[str]:
-        posts = [f"{self._outbox}/{_POST}={n}" for n in files.numbered_subfolders(self._outbox, _POST)]
+        numbers = files.numbered_subfolders(self._outbox, _POST)
+        posts = [f"{self._outbox}/{_POST}={number}" for number in numbers]
         return [
             f"{post}/{DELIVERY}={n}"
             for post in posts

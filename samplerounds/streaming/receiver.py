@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from samplerounds.operators.preparation import rejected_samples, valid_samples
-from samplerounds.operators.ranking import cut_batches, rank_rows, whole_batches
+from samplerounds.operators.preparation import split_checked, with_reason
+from samplerounds.operators.ranking import Ranking, cut_batches, rank_rows, whole_batches
 from samplerounds.runtime import arrow_schema, cached, struct_type
 from samplerounds.sources import files
 from samplerounds.sources.chunk_folders import LISTING, retire_chunks, write_chunk_files
@@ -62,7 +62,8 @@ class Receiver(StreamingJob):
         self.chunk_size = chunk_size
         self._order = order
         self._sequence = sequence
-        self._left_over = CommitTable(spark, f"{job_dir}/left_over", struct_type(row_schema, _PLACE))
+        placed_rows = struct_type(row_schema, _PLACE)
+        self._left_over = CommitTable(spark, f"{job_dir}/left_over", placed_rows)
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         if not self._left_over.commits():
@@ -77,8 +78,7 @@ class Receiver(StreamingJob):
         if batch_id <= progress.last_batch_id:
             return
         batch, last_sequence = self._without_repeats(batch, progress.last_sequence)
-        with cached(batch):
-            ranked, n_rows = rank_rows(self._accept(batch, step), self._order)
+        ranked, n_rows = self._accept(batch, step)
 
         size = self.chunk_size
         n_before = progress.next_chunk_no * size + progress.n_left_over
@@ -102,9 +102,9 @@ class Receiver(StreamingJob):
     def _start_afresh(self) -> None:
         """Called once, before the first rows of a new ``job_dir``."""
 
-    def _accept(self, batch: DataFrame, step: int) -> DataFrame:
-        """The rows of a batch that go into chunks."""
-        return batch
+    def _accept(self, batch: DataFrame, step: int) -> Ranking:
+        """The rows of a batch that go into chunks, ranked."""
+        return rank_rows(batch, self._order)
 
     @abstractmethod
     def _write(self, chunks: DataFrame, step: int, is_final: bool) -> None:
@@ -177,9 +177,11 @@ class FileReceiver(Receiver):
     def _start_afresh(self) -> None:
         retire_chunks(self.spark, self.root, self.folder)
 
-    def _accept(self, batch: DataFrame, step: int) -> DataFrame:
-        self.quarantine.append(rejected_samples(batch), step)
-        return valid_samples(batch).select(*self._order, "pixels", "label")
+    def _accept(self, batch: DataFrame, step: int) -> Ranking:
+        with cached(with_reason(batch)) as checked:
+            valid, rejected = split_checked(checked)
+            self.quarantine.append(rejected, step)
+            return rank_rows(valid.select(*self._order, "pixels", "label"), self._order)
 
     def _write(self, chunks: DataFrame, step: int, is_final: bool) -> None:
         in_folder = chunks.withColumn("folder", F.lit(self.folder))

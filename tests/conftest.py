@@ -32,7 +32,7 @@ def test_data_dir():
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is not a whole number of hours from UTC, to expose reliance on it."""
+    """The session's time zone is no whole number of hours from UTC, to expose reliance on it."""
     session = (
         SparkSession.builder.master("local[4]")
         .appName("samplerounds-tests")
@@ -52,7 +52,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keep small shuffles in several partitions and joins unbroadcast, as they are on large data."""
+    """Keep small shuffles in several partitions and joins unbroadcast, as on large data."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

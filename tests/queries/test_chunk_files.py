@@ -68,8 +68,9 @@ def test_rechunk_folders(spark, tables):
     expected = []
     for folder, chunks in by_folder(tables.chunks):
         for chunk_no, samples in enumerate(brute.pieces(valid_in(chunks), 1000)):
-            labels, pixel_sum = [s["label"] for s in samples], sum(sum(s["pixels"]) for s in samples)
-            expected.append((folder, chunk_no, len(samples), len(samples) < 1000, labels, pixel_sum))
+            labels = [sample["label"] for sample in samples]
+            pixel_sum = sum(sum(sample["pixels"]) for sample in samples)
+            expected.append((folder, chunk_no, len(labels), len(labels) < 1000, labels, pixel_sum))
     schema = (
         "folder string, chunk_no long, n_samples long, is_final boolean, labels array<int>, "
         "pixel_sum long"

@@ -108,7 +108,9 @@ def test_confusion_matrix(spark, tables):
     for (label, prediction), n in np.ndenumerate(counts):
         totals = (counts[label].sum(), counts[:, prediction].sum())
         expected.append((label, prediction, n, *(n / total if total else None for total in totals)))
-    schema = "label int, prediction int, n_samples long, label_share double, prediction_share double"
+    schema = (
+        "label int, prediction int, n_samples long, label_share double, prediction_share double"
+    )
     assert_rows(evaluation.confusion_matrix(spark, tables.folder), expected, schema)
 
 
@@ -155,7 +157,8 @@ def test_sampled_accuracy(spark, tables):
     if n_valid <= 5000:
         assert estimate == (n_valid, n_valid, pytest.approx(accuracy, abs=1e-3))
     else:
-        assert estimate == (n_valid, pytest.approx(5000, abs=500), pytest.approx(accuracy, abs=0.03))
+        assert estimate[:2] == (n_valid, pytest.approx(5000, abs=500))
+        assert estimate.accuracy == pytest.approx(accuracy, abs=0.03)
 
 
 def test_loss_quantiles(spark, tables):

@@ -7,7 +7,7 @@ from samplerounds.runtime import arrow_schema
 
 
 def assert_rows(actual, expected, schema=None, tolerance=1e-9):
-    """Names, types and values must agree. ``expected`` is a table, or tuples of the given schema."""
+    """Names, types and values must agree. ``expected`` is a table, or tuples of the ``schema``."""
     actual = actual.toArrow()
     if schema is not None:
         schema = arrow_schema(schema)

@@ -72,7 +72,8 @@ def tensor_list(model):
 
 def _odd_images(random):
     changes = [
-        *({"pixels": pixels} for pixels in (None, [], [1] * 783, [1] * 2352, [0] * 784, [255] * 784)),
+        *({"pixels": pixels} for pixels in (None, [], [1] * 783, [1] * 2352)),
+        *({"pixels": [grey] * 784} for grey in (0, 255)),
         *({"pixels": [5] * 783 + [last]} for last in (None, -1, 256, -32768)),
         {"pixels": [None] * 784},
         {"height": None},
@@ -213,7 +214,8 @@ def _runs_and_models(random):
                 row["n_samples"] = {"e": 0, "n": None}.get(kind, int(random.integers(1, 900)))
                 row["returned_at"] = START + timedelta(hours=int(random.integers(0, 40)))
                 is_sound = kind in "sn"
-                row["tensors"] = tensors[::-1] if is_sound else _broken_tensor_lists(tensors)[shard % 20]
+                broken = _broken_tensor_lists(tensors)
+                row["tensors"] = tensors[::-1] if is_sound else broken[shard % len(broken)]
                 rows += [] if kind == "-" else [row]
     strays = [{"run_id": 404}, {"round_no": 0}, {"round_no": 7}, {"shard": -1}, {"shard": 3}]
     rows += [rows[0] | change for change in strays] + [rows[0] | {"shard": 99, "n_samples": 0}]

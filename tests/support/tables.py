@@ -57,7 +57,8 @@ def _chunk(file):
                 "label": label if label is not None and -(2**31) <= label < 2**31 else None,
             }
         )
-    valid = [s for s in samples if s["shape"] == [28, 28] and s["pixels"] and s["label"] in range(10)]
+    with_image = (sample for sample in samples if sample["shape"] == [28, 28] and sample["pixels"])
+    valid = [sample for sample in with_image if sample["label"] in range(10)]
     folder = file["file_path"].split("/")[0]
     return dict(file, folder=folder, arrays=arrays, samples=samples, valid=valid)
 
