@@ -125,16 +125,18 @@ _COMMANDS = {
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``(spark, data_dir)`` in ``samplerounds.queries``, by name."""
-    found = {}
-    for entry in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        module = importlib.import_module(entry.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            types = list(function.__annotations__.values())
-            is_query = types == ["SparkSession", "str", "DataFrame"]
-            if is_query and function.__module__ == entry.name and not name.startswith("_"):
-                found[name] = function
-    return found
+    """The public functions of ``samplerounds.queries``, other than their shared inputs, by name."""
+    modules = (
+        importlib.import_module(f"{queries.__name__}.{entry.name}")
+        for entry in pkgutil.iter_modules(queries.__path__)
+        if entry.name != "inputs"
+    )
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def main(argv: Sequence[str] | None = None) -> None:

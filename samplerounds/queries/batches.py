@@ -10,12 +10,12 @@ from samplerounds.operators.batching import batch_bounds, chunk_spans, stack_sam
 from samplerounds.operators.ranking import cut_batches, rank_within, take_first
 from samplerounds.operators.sharding import compare_schemes, deal
 from samplerounds.plans.chunking import backfill_chunk_table, send_batches
-from samplerounds.queries.inputs import (
+from samplerounds.queries.inputs import valid_rows
+from samplerounds.queries.validity_sql import (
     PIXEL_SUM,
     PREPARED,
     VALID_ARRIVALS,
     VALID_TRAIN_SAMPLES,
-    valid_rows,
 )
 from samplerounds.runtime import new_work_dir
 from samplerounds.settings import DEFAULT_SHARDS

@@ -16,19 +16,6 @@ from samplerounds.sources.tables import read_table
 # The seed of every random choice that the queries make.
 SEED = 7
 
-# Pieces of the queries' SQL: the checks on a raw sample, and the valid rows of the sample tables.
-GREY_VALUES = "len(list_filter(pixels, lambda p: p BETWEEN 0 AND 255)) = len(pixels)"
-GOOD_IMAGE = f"coalesce(height = 28 AND width = 28 AND len(pixels) = 784 AND {GREY_VALUES}, false)"
-LABEL_TEXT = "trim(label, ' ' || chr(9) || chr(10) || chr(13))"
-GOOD_LABEL_TEXT = f"coalesce(regexp_full_match({LABEL_TEXT}, '[+]?0*[0-9]|-0+'), false)"
-PIXEL_SUM = "coalesce(sum(list_sum(pixels)), 0)::BIGINT"
-PREPARED = "list_transform(pixels, lambda p: ((p / 255 - 0.1307) / 0.3081)::FLOAT)"
-VALID_TRAIN_SAMPLES = f"SELECT * FROM train_samples WHERE {GOOD_IMAGE} AND label BETWEEN 0 AND 9"
-VALID_ARRIVALS = f"""
-    SELECT * REPLACE (right({LABEL_TEXT}, 1)::INTEGER AS label)
-    FROM sample_arrivals WHERE {GOOD_IMAGE} AND {GOOD_LABEL_TEXT}
-"""
-
 
 def valid_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The valid samples of a table of raw samples."""

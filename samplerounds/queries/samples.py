@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplerounds.operators.preparation import as_tensors, grey_statistics, rejected_samples
 from samplerounds.plans.loading import prepare_table
-from samplerounds.queries.inputs import (
+from samplerounds.queries.inputs import valid_rows
+from samplerounds.queries.validity_sql import (
     GOOD_IMAGE,
     GOOD_LABEL_TEXT,
     GREY_VALUES,
@@ -14,7 +15,6 @@ from samplerounds.queries.inputs import (
     PREPARED,
     VALID_ARRIVALS,
     VALID_TRAIN_SAMPLES,
-    valid_rows,
 )
 from samplerounds.runtime import new_work_dir, spread
 from samplerounds.sources.tables import read_table, write_table

@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 
 from samplerounds.functions.numbers import or_zero
 from samplerounds.operators.chunks import chunk_contents
-from samplerounds.queries.inputs import (
-    GOOD_IMAGE,
-    GOOD_LABEL_TEXT,
-    PIXEL_SUM,
-    VALID_ARRIVALS,
-    stored_model,
-)
+from samplerounds.queries.inputs import stored_model
+from samplerounds.queries.validity_sql import GOOD_IMAGE, GOOD_LABEL_TEXT, PIXEL_SUM, VALID_ARRIVALS
 from samplerounds.runtime import new_work_dir
 from samplerounds.sources.chunk_folders import list_chunks, read_chunks, restore_chunks
 from samplerounds.sources.commits import COMMIT

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -131,5 +132,5 @@ def ship_package(spark: SparkSession) -> None:
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
         path = f"{new_work_dir(spark, 'code')}.zip"
         files.write_file(path, content.getvalue())
-        context.addPyFile(path)
+        context.addPyFile(quote(path, safe=":/@"))
         _shipped_to.add(context.applicationId)

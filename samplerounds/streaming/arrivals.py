@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from samplerounds.functions.images import image_problem
 from samplerounds.functions.times import HOUR, MINUTE, period_start
@@ -25,6 +26,7 @@ INGEST_RATES = (
     "minute_start timestamp, n_samples long, n_connections long, samples_per_second double"
 )
 HOURLY_ACCURACY = "hour_start timestamp, n_samples long, correct long, accuracy double"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _OUTCOMES = ("n_received", "n_valid", "n_bad_image", "n_bad_label")
 
 
@@ -81,6 +83,16 @@ class AccuracyMonitor(StreamingJob):
         self._model = model
         self.hours = KeyedTable(spark, f"{job_dir}/hours", HOURLY_ACCURACY, ["hour_start"])
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        # A query keeps the shuffle partitions it starts with, and writes a state file for each in
+        # every batch. The session's number is meant for samples, not for a row per hour.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), 8))
+        try:
+            return super().start(stream, **trigger)
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         hour = period_start(F.coalesce("sent_at", "received_at"), HOUR).alias("hour_start")
         samples = preparation.valid_samples(stream).select(hour, "label", "pixels")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from samplerounds.operators import ranking
 from samplerounds.plans.chunking import backfill_chunk_table, send_batches
 from samplerounds.sources.commits import CommitTable
+from tests.support.failures import lose_executor_data
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -20,10 +21,11 @@ def file_contents(folder, column):
     return sorted(pq.ParquetFile(f).read()[column].to_pylist() for f in folder.glob("*.parquet"))
 
 
-def test_ranks_are_gapless(spark):
-    ranked, n_rows = ranking.rank_rows(shuffled_ids(spark, 1000), ["sample_id"])
-    assert n_rows == 1000
-    assert sorted(ranked.collect()) == [(3 * rank, rank) for rank in range(1000)]
+def test_ranks_are_gapless_even_after_the_loss_of_executors(spark):
+    ranked, n_rows = ranking.rank_rows(shuffled_ids(spark, 10_000), ["sample_id"])
+    lose_executor_data(spark)
+    assert n_rows == 10_000
+    assert sorted(ranked.collect()) == [(3 * rank, rank) for rank in range(10_000)]
 
 
 def test_a_mass_of_copies_is_ranked_by_several_tasks(spark):

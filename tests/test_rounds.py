@@ -20,6 +20,7 @@ from samplerounds.settings import TrainingSettings
 from samplerounds.sources.model_store import load_models
 from tests.support import brute_force as brute
 from tests.support.compare import assert_rows
+from tests.support.failures import lose_executor_data
 from tests.support.frames import SAMPLES, assert_model_is, numbered_samples, small_model, tensors_of
 
 START = small_model()
@@ -41,6 +42,15 @@ def test_a_hot_shard_of_copies_is_shared_by_many_tasks(skewed):
     assert max(size for _, size in sizes) <= 50
 
 
+def test_lost_partitions_come_back_with_the_same_samples(spark, skewed):
+    def placement():
+        return sorted(skewed[1].rows.select(F.spark_partition_id(), "sample_id").collect())
+
+    before = placement()
+    assert lose_executor_data(spark) > 0
+    assert placement() == before
+
+
 @pytest.mark.parametrize("fan_in", [3, training.FAN_IN])
 def test_a_round_is_exact_however_shards_are_cut(skewed, monkeypatch, many_partitions, fan_in):
     monkeypatch.setattr(training, "FAN_IN", fan_in)
