@@ -2,7 +2,7 @@
 
 Each micro-batch is ranked across the cluster, behind the rows left over from earlier ones, and all
 its full chunks are written in parallel. What is left, fewer rows than a chunk, is then committed
-together with the counters. That commit is the only state, so a restart loses and repeats nothing.
+together with the counters. A restart goes on from that commit, and loses and repeats nothing.
 """
 
 from __future__ import annotations
@@ -41,6 +41,13 @@ class _Progress:
     last_sequence: int | None = None
 
 
+@dataclass(frozen=True)
+class _Step:
+    number: int
+    is_final: bool
+    epoch_second: int
+
+
 class Receiver(StreamingJob):
     """Base class; subclasses say which rows go into chunks and how chunks are stored.
 
@@ -69,8 +76,11 @@ class Receiver(StreamingJob):
         if not self._left_over.commits():
             self._start_afresh()
             self._commit(None, _Progress(self.chunk_size), step=0)
-        if self._restore()[1].chunk_size != self.chunk_size:
+        step, progress = self._restore()
+        if progress.chunk_size != self.chunk_size:
             raise ValueError("a receiver must be restarted with the chunk size it began with")
+        if files.exists(self._intent(step, is_final=True)):
+            self.shut_down()
         return super().start(stream, **trigger)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -87,15 +97,17 @@ class Receiver(StreamingJob):
         rows = placed.select(self._left_over.schema.names).union(self._left_over.latest())
         is_left_over = F.col("chunk_no") == next_chunk_no
         if next_chunk_no > progress.next_chunk_no:
-            self._write(rows.where(~is_left_over), step, is_final=False)
+            self._write(rows.where(~is_left_over), self._begin(step, is_final=False))
         progress = _Progress(size, next_chunk_no, n_left_over, batch_id, last_sequence)
         self._commit(rows.where(is_left_over).repartition(1), progress, step)
 
     def shut_down(self) -> None:
         """Write the rows left over as a final, short chunk. Call it after the query has ended."""
         step, progress = self._restore()
+        if files.exists(self._intent(step, is_final=False)):
+            raise RuntimeError("a batch is unfinished; restart the query before shutting down")
         if progress.n_left_over:
-            self._write(self._left_over.latest(), step, is_final=True)
+            self._write(self._left_over.latest(), self._begin(step, is_final=True))
             emptied = replace(progress, next_chunk_no=progress.next_chunk_no + 1, n_left_over=0)
             self._commit(None, emptied, step)
 
@@ -107,9 +119,19 @@ class Receiver(StreamingJob):
         return rank_rows(batch, self._order)
 
     @abstractmethod
-    def _write(self, chunks: DataFrame, step: int, is_final: bool) -> None:
+    def _write(self, chunks: DataFrame, step: _Step) -> None:
         """Store the chunks of a step. A step that failed is written again, with the same rows."""
 
+    def _intent(self, step: int, is_final: bool) -> str:
+        return f"{self.job_dir}/begun/{step}.{'final' if is_final else 'batch'}"
+
+    def _begin(self, step: int, is_final: bool) -> _Step:
+        """Note what a step writes and when it first tried, so that a retry does just the same."""
+        intent = self._intent(step, is_final)
+        if not files.exists(intent):
+            files.write_file(intent, b"%d" % time.time())
+        return _Step(step, is_final, int(files.read_file(intent)))
+
     def _without_repeats(self, batch: DataFrame, seen: int | None) -> tuple[DataFrame, int | None]:
         if self._sequence is None:
             return batch, None
@@ -145,9 +167,9 @@ class TableReceiver(Receiver):
         stored = struct_type(schema, _PLACE, "is_final boolean")
         self.chunks = CommitTable(spark, f"{job_dir}/chunks", stored)
 
-    def _write(self, chunks: DataFrame, step: int, is_final: bool) -> None:
-        marked = whole_batches(chunks, "chunk_no").withColumn("is_final", F.lit(is_final))
-        self.chunks.append(marked, step, rows_per_file=self.chunk_size)
+    def _write(self, chunks: DataFrame, step: _Step) -> None:
+        marked = whole_batches(chunks, "chunk_no").withColumn("is_final", F.lit(step.is_final))
+        self.chunks.append(marked, step.number, rows_per_file=self.chunk_size)
 
 
 class FileReceiver(Receiver):
@@ -183,14 +205,7 @@ class FileReceiver(Receiver):
             self.quarantine.append(rejected, step)
             return rank_rows(valid.select(*self._order, "pixels", "label"), self._order)
 
-    def _write(self, chunks: DataFrame, step: int, is_final: bool) -> None:
+    def _write(self, chunks: DataFrame, step: _Step) -> None:
         in_folder = chunks.withColumn("folder", F.lit(self.folder))
-        listing = write_chunk_files(in_folder, self.root, self.chunk_size, self._time_of(step))
-        self.written.append(listing, step)
-
-    def _time_of(self, step: int) -> int:
-        """The second in the step's file names, fixed at its first attempt so that names repeat."""
-        path = f"{self.job_dir}/times/{step}"
-        if not files.exists(path):
-            files.write_file(path, b"%d" % time.time())
-        return int(files.read_file(path))
+        listing = write_chunk_files(in_folder, self.root, self.chunk_size, step.epoch_second)
+        self.written.append(listing, step.number)

@@ -119,6 +119,35 @@ def test_chunks_of_an_unfinished_step_are_not_written_twice(spark, tmp_path, mon
         feed.run(FileReceiver(spark, tmp_path / "job", chunk_dir, 6))
 
 
+def power_cut(*_):
+    raise OSError("power cut")
+
+
+def test_an_interrupted_shutdown_is_finished_before_new_rows(spark, tmp_path, monkeypatch):
+    chunk_dir, feed = tmp_path / "chunks", arrival_feed(spark, tmp_path, "0", ARRIVALS[:7])
+    receiver = FileReceiver(spark, tmp_path / "job", chunk_dir, 5)
+    feed.run(receiver)
+    monkeypatch.setattr(receiver, "_commit", power_cut)
+    with pytest.raises(OSError):
+        receiver.shut_down()
+
+    restarted = FileReceiver(spark, tmp_path / "job", chunk_dir, 5)
+    arrival_feed(spark, tmp_path, "0", ARRIVALS[7:]).run(restarted)
+    restarted.shut_down()
+    labels = [int(row["label"]) for row in ARRIVALS]
+    assert stored_labels(chunk_dir) == brute.pieces(labels[:7], 5) + brute.pieces(labels[7:], 5)
+
+
+def test_a_receiver_cannot_shut_down_in_the_middle_of_a_batch(spark, tmp_path, monkeypatch):
+    receiver = TableReceiver(spark, tmp_path / "job", chunk_size=5)
+    arrival_feed(spark, tmp_path, "0", ARRIVALS[:7]).run(receiver)
+    monkeypatch.setattr(receiver, "_commit", power_cut)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        arrival_feed(spark, tmp_path, "0", ARRIVALS[7:]).run(receiver)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        TableReceiver(spark, tmp_path / "job", chunk_size=5).shut_down()
+
+
 def test_a_delivery_that_is_sent_again_adds_nothing(spark, tmp_path):
     rows = small_frame(spark, ARRIVALS, tables.ARRIVALS).selectExpr("*", "arrival_id div 8 AS sent")
     feed = Feed(spark, tmp_path / "feed", rows.schema)
