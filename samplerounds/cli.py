@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import signal
 from collections.abc import Callable, Sequence
@@ -142,6 +143,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a command; the master and all other Spark settings come from ``spark-submit``."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("samplerounds").setLevel(logging.INFO)
     spark = (
         SparkSession.builder.appName(f"samplerounds {args.command.__name__}")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")

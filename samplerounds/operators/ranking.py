@@ -14,7 +14,7 @@ from samplerounds.runtime import checkpointed, small_frame
 # monotonically_increasing_id puts the partition's number above this many bits of row number.
 _ROW_BITS = 33
 # Consecutive ranks that share a join key, however large their group is.
-_BLOCK_ROWS = 100_000
+_BLOCK_ROWS = 10_000
 # Up to this many rows, a top-k that ends in one task is cheaper than sorting the table.
 _TOP_K_ROWS = 100_000
 

@@ -25,7 +25,7 @@ SHARD = (*ROUND, "shard")
 LANE = (*ROUND, "lane")
 
 SHARDS_PER_LANE = 64
-ROUNDS_PER_BLOCK = 4096
+ROUNDS_PER_BLOCK = 1024
 
 
 @dataclass(frozen=True)

@@ -93,7 +93,11 @@ def lay_out(
     """
     keys, n_partitions = [*groups, "shard"], task_count(samples)
     salted = samples.withColumns(
-        {"_source": F.spark_partition_id(), "_content": F.xxhash64(*samples.columns)}
+        {
+            "shard": F.coalesce("shard", F.raise_error("a sample has no shard")),
+            "_source": F.spark_partition_id(),
+            "_content": F.xxhash64(*samples.columns),
+        }
     )
     if order is None:
         cut_by, sort_by = ("_source", "_content"), ()

@@ -119,10 +119,17 @@ def shard_variants(shards: ShardedSamples, models: Models, shifts: DataFrame) ->
     """The shards' own models, given their shifts from the models that the round began with."""
     if isinstance(models, Model):
         return ModelVariants(models, shards.keys, shifts, shards.n_shards)
+    count = models.count * shards.n_shards
+    return ModelVariants(models.base, shards.keys, shifts_from_base(models, shifts), count)
+
+
+def shifts_from_base(models: Models, shifts: DataFrame) -> DataFrame:
+    """Turn shifts from the given models into shifts from the base model that those vary."""
+    if isinstance(models, Model):
+        return shifts
     earlier = models.shifts.select(*models.keys, *SLICE_KEYS, F.col("vals").alias("earlier"))
     both = shifts.join(earlier, [*models.keys, *SLICE_KEYS])
-    total = both.withColumn("vals", added("vals", "earlier"))
-    return ModelVariants(models.base, shards.keys, total, models.count * shards.n_shards)
+    return both.withColumn("vals", added("vals", "earlier")).drop("earlier")
 
 
 def _adam_step(state: DataFrame, step_no: int, learning_rate: float) -> DataFrame:

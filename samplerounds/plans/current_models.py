@@ -1,71 +1,19 @@
-"""Averaging returned shard models load by load, as their rounds fill up."""
+"""Keeping each run's global model up to date as loads of shard models come in."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplerounds.functions.times import epoch_day
-from samplerounds.operators.returned_models import (
-    LANE,
-    ROUND,
-    SHARD,
-    RunCatalog,
-    average_rounds,
-    sound_models,
-)
-from samplerounds.runtime import checkpointed, new_work_dir
+from samplerounds.operators.returned_models import RunCatalog
+from samplerounds.runtime import new_work_dir
 from samplerounds.sources import files
-from samplerounds.sources.commits import COMMIT, CommitTable, KeyedTable
-from samplerounds.sources.tables import TENSOR_LIST, write_table
+from samplerounds.sources.commits import KeyedTable
+from samplerounds.sources.tables import write_table
+from samplerounds.streaming.averager import RoundCollector
 
-AVERAGED_MODELS = (
-    "run_id long, round_no int, tensor string, closed_at timestamp, vals array<double>"
-)
 CURRENT_MODELS = "run_id long, tensor string, round_no int, vals array<double>"
-_LEDGER = (
-    "run_id long, round_no int, lane long, shard int, n_shards int, returned_at timestamp, "
-    f"tensors {TENSOR_LIST}"
-)
-
-
-class RoundCollector:
-    """Keeps every sound shard model, once, and averages a round when its last shard comes.
-
-    Shards may be late by any time, so they wait in a table rather than in executors' memory. A
-    load reads only the keys of that table, and the tensors of the loads that its rounds came in.
-    """
-
-    def __init__(self, path: str, catalog: RunCatalog):
-        self._catalog = catalog
-        self._ledger = CommitTable(catalog.runs.sparkSession, path, _LEDGER)
-
-    def add(self, returned: DataFrame, load_no: int) -> None:
-        """Store the new sound models of a load. Numbers must rise; a repeated one does nothing."""
-        sound = sound_models(returned, self._catalog)
-        seen = self._ledger.read().select(*SHARD)
-        self._ledger.append(sound.join(seen, list(SHARD), "left_anti"), load_no)
-
-    def loads(self) -> list[int]:
-        """The numbers of the stored loads, ascending."""
-        return self._ledger.commits()
-
-    def closed_by(self, load_no: int) -> DataFrame:
-        """The rounds whose last shard came with that load, as rows of ``AVERAGED_MODELS``."""
-        known = self._ledger.read(n for n in self.loads() if n <= load_no)
-        whole_round = Window.partitionBy(*ROUND)
-        is_full = F.sum("count").over(whole_round) == F.col("n_shards")
-        is_new = F.max(COMMIT).over(whole_round) == load_no
-        closing = checkpointed(
-            known.groupBy(*LANE, COMMIT, "n_shards")
-            .count()
-            .withColumn("closes", is_full & is_new)
-            .where("closes")
-        )
-        needed_loads = closing.agg(F.collect_set(COMMIT)).first()[0]
-        models = self._ledger.read(needed_loads).join(closing, list(LANE), "left_semi")
-        averages = average_rounds(models, F.max("returned_at").alias("closed_at"))
-        return averages.select(*ROUND, "tensor", "closed_at", "vals")
 
 
 class CurrentModels:

@@ -8,12 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplerounds.functions.vectors import added
 from samplerounds.networks.model import Model
 from samplerounds.operators.evaluation import score_groups, tally_figures
-from samplerounds.operators.parameters import SLICE_KEYS, ModelVariants
+from samplerounds.operators.parameters import ModelVariants
 from samplerounds.operators.sharding import ShardedSamples
-from samplerounds.operators.training import mean_shifts
+from samplerounds.operators.training import mean_shifts, shifts_from_base
 from samplerounds.runtime import checkpointed
 from samplerounds.settings import TrainingSettings
 
@@ -37,11 +36,7 @@ def train_groups(shards: ShardedSamples, start: Model, settings: TrainingSetting
     is_first_slice = (F.col("tensor") == first_tensor) & (F.col("first_idx") == 0)
     models, figures = start, []
     for round_no in range(1, settings.rounds + 1):
-        shifts = mean_shifts(shards, models, settings)
-        if round_no > 1:
-            earlier = models.shifts.select(*groups, *SLICE_KEYS, F.col("vals").alias("earlier"))
-            both = shifts.join(earlier, [*groups, *SLICE_KEYS])
-            shifts = both.withColumn("vals", added("vals", "earlier")).drop("earlier")
+        shifts = shifts_from_base(models, mean_shifts(shards, models, settings))
         models = ModelVariants(start, groups, checkpointed(shifts), n_groups)
         if round_no > 1 and not settings.batch_size:
             # The gradient pass has measured the models of the round before.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from samplerounds.operators.training import train_round
 from samplerounds.settings import TrainingSettings
 from samplerounds.sources.model_store import ModelLog, ModelStore
 
+logger = logging.getLogger(__name__)
+
 ROUND_METRICS = (
     "round_no int, attempt int, n_chunks long, shard_sizes array<long>, n_samples long, "
     "skipped boolean, n_steps long, model_shift double, correct long, accuracy double, "
@@ -68,7 +71,7 @@ class TrainingRun:
         """Stop once ``patience`` rounds have not beaten the best on the holdout; save that one."""
 
         def has_stalled(latest: dict) -> bool:
-            return latest["round_no"] > 0 and latest["round_no"] - self.best_round() >= patience
+            return latest["round_no"] - self.best_round() >= patience
 
         self._run_until(has_stalled, samples, holdout)
         return self._save(self.best_round())
@@ -117,7 +120,7 @@ class TrainingRun:
         self, is_last: Callable[[dict], bool], samples: Samples, holdout: DataFrame | None = None
     ) -> None:
         for record in chain(self.history[-1:], self.rounds(samples, holdout)):
-            if is_last(record):
+            if record["round_no"] > 0 and is_last(record):
                 return
 
     def _store(self, trained: _TrainedRound, tally: Tally, holdout: DataFrame | None) -> dict:
@@ -140,6 +143,7 @@ class TrainingRun:
             record["holdout_loss"] = unseen.mean_loss
         self.log.store(trained.number, record, trained.model)
         self.history.append(record)
+        logger.info("round %(round_no)d: accuracy %(accuracy).4f on %(n_samples)d samples", record)
         return record
 
     def _save(self, round_no: int | None = None) -> Model:

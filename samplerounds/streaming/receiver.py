@@ -8,6 +8,7 @@ together with the counters. A restart goes on from that commit, and loses and re
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import time
 from abc import abstractmethod
@@ -28,6 +29,8 @@ from samplerounds.sources.commits import CommitTable
 from samplerounds.sources.tables import ARRIVAL_ORDER, ARRIVALS
 from samplerounds.streaming.micro_batches import StreamingJob
 
+logger = logging.getLogger(__name__)
+
 _PROGRESS = "progress.json"
 _PLACE = "chunk_no long, pos int"
 
@@ -149,6 +152,7 @@ class Receiver(StreamingJob):
             left_over = arrow_schema(self._left_over.schema).empty_table()
         attachments = {_PROGRESS: json.dumps(asdict(progress)).encode()}
         self._left_over.append(left_over, step, attachments=attachments)
+        logger.info("%d chunks written, %d rows wait", progress.next_chunk_no, progress.n_left_over)
 
 
 class TableReceiver(Receiver):

@@ -3,7 +3,9 @@
 import math
 
 import numpy as np
+import pytest
 
+from samplerounds.operators import returned_models as operators
 from samplerounds.queries import models, returned_models
 from tests.support import brute_force as brute
 from tests.support.compare import assert_rows
@@ -22,7 +24,9 @@ def test_init_model(spark, tables):
             np.testing.assert_allclose(quarters, 0.25, atol=0.06)
 
 
-def test_replay_global_models(spark, tables):
+@pytest.mark.parametrize("rounds_per_block", [2, operators.ROUNDS_PER_BLOCK])
+def test_replay_global_models(spark, tables, monkeypatch, rounds_per_block):
+    monkeypatch.setattr(operators, "ROUNDS_PER_BLOCK", rounds_per_block)
     statuses = tables.sql(returned_models.SHARD_MODEL_STATUS_SQL).to_pylist()
     status = {(row["run_id"], row["round_no"], row["shard"]): row["status"] for row in statuses}
     returned = {(r["run_id"], r["round_no"], r["shard"]): r for r in tables.rows("shard_models")}

@@ -119,6 +119,13 @@ def test_small_batches_need_ordered_shards(skewed):
         training.train_round(skewed[1], START, TrainingSettings(batch_size=8))
 
 
+def test_a_sample_without_a_key_is_an_error(spark):
+    samples = small_frame(spark, [dict(numbered_samples(1)[0], sample_id=None)], SAMPLES)
+    with shard_by_key(samples, "sample_id", TrainingSettings()) as shards:
+        with pytest.raises(PySparkException, match="no shard"):
+            shards.sizes()
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="shards"):
         TrainingSettings(shards=0)
