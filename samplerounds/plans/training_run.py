@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator
 from itertools import chain
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,32 +14,29 @@ from samplerounds.operators.evaluation import measure
 from samplerounds.operators.sharding import ShardedSamples
 from samplerounds.operators.training import train_round
 from samplerounds.settings import TrainingSettings
+from samplerounds.sources.commits import COMMIT, CommitTable
 from samplerounds.sources.model_store import ModelLog, ModelStore
 
 logger = logging.getLogger(__name__)
 
+_TRAINING_FACTS = (
+    "round_no int, attempt int, n_chunks long, shard_sizes array<long>, n_steps long, "
+    "model_shift double"
+)
 ROUND_METRICS = (
-    "round_no int, attempt int, n_chunks long, shard_sizes array<long>, n_samples long, "
-    "skipped boolean, n_steps long, model_shift double, correct long, accuracy double, "
+    f"{_TRAINING_FACTS}, n_samples long, skipped boolean, correct long, accuracy double, "
     "mean_loss double, holdout_correct long, holdout_accuracy double, holdout_loss double"
 )
 
 Samples = ShardedSamples | Callable[[int], ShardedSamples]
 
 
-class _TrainedRound(NamedTuple):
-    number: int
-    shards: ShardedSamples
-    model: Model
-    n_steps: int = 0
-    model_shift: float = 0.0
-
-
 class TrainingRun:
     """Trains a model in ``run_dir``, or goes on with the run that was begun there.
 
-    ``run_dir/rounds`` gets a row of ``ROUND_METRICS`` and the model for each round, round 0 being
-    the start model. ``run_dir/models`` is a model store that gets the result as ``model_name``.
+    ``run_dir/rounds`` gets the model after each round, round 0 being the start model, and
+    ``run_dir/metrics`` a row of ``ROUND_METRICS``. ``run_dir/models`` is a model store that gets
+    the result as ``model_name``. A round whose model is stored is never trained again.
 
     The samples are either fixed, or a function that is asked for them at the start of each round.
     """
@@ -55,12 +51,12 @@ class TrainingRun:
     ):
         self.settings = settings
         self.model_name = model_name
-        self.log = ModelLog(spark, f"{run_dir}/rounds", ROUND_METRICS, start)
+        self.log = ModelLog(spark, f"{run_dir}/rounds", _TRAINING_FACTS, start)
+        self._metrics = CommitTable(spark, f"{run_dir}/metrics", ROUND_METRICS)
         self.store = ModelStore(spark, f"{run_dir}/models")
-        is_new = self.log.last_step() is None
-        stored = [] if is_new else self.metrics().orderBy("round_no").collect()
-        self.history = [row.asDict() for row in stored]
-        self._attempt = 1 + max((record["attempt"] for record in self.history), default=0)
+        self.history = [self._metrics.record(commit) for commit in self._metrics.commits()]
+        last_round = self.log.last_step()
+        self._attempt = 1 if last_round is None else self.log.record(last_round)["attempt"] + 1
 
     def fit(self, samples: Samples, holdout: DataFrame | None = None) -> Model:
         """Run all remaining rounds and save the last model."""
@@ -82,27 +78,29 @@ class TrainingRun:
         return self._save()
 
     def rounds(self, samples: Samples, holdout: DataFrame | None = None) -> Iterator[dict]:
-        """Run the remaining rounds, yielding the metrics of each as soon as it is stored.
+        """Run the remaining rounds, yielding the metrics of each as soon as they are stored.
 
-        A round is stored when its model has been measured on its samples. If the next round has
-        the same samples and full batches, its gradient pass does that at no cost, so the round
-        waits for it. A round without samples leaves the model as it is and is marked as skipped.
+        A round's model is stored at once. Its metrics may wait for the next round: with the same
+        samples and full batches, that round's gradient pass measures the model at no cost. A round
+        without samples leaves the model as it is, and is marked as skipped.
         """
-        model, unstored = self.log.model(), None
-        for number in range(max(len(self.history), 1), self.settings.rounds + 1):
-            shards = samples(number) if callable(samples) else samples
-            if number == 1 and not self.history:
-                unstored = _TrainedRound(0, shards, model)
-            if unstored and (unstored.shards is not shards or self.settings.batch_size):
-                yield self._store(unstored, measure(unstored.shards.rows, model), holdout)
-                unstored = None
+        samples_for = samples if callable(samples) else lambda _: samples
+        model, previous = self.log.model(), None
+        self._store_model(0, model, n_steps=0, model_shift=0.0)
+        for number in range(self.log.last_step() + 1, self.settings.rounds + 1):
+            shards = samples_for(number)
+            previous = previous or shards
+            if self._lacks_metrics() and (previous is not shards or self.settings.batch_size):
+                yield self._store_metrics(model, measure(previous.rows, model), holdout)
             moved, n_steps, before = train_round(shards, model, self.settings)
-            if unstored:
-                yield self._store(unstored, before, holdout)
-            unstored = _TrainedRound(number, shards, moved, n_steps, moved.distance_to(model))
-            model = moved
-        if unstored:
-            yield self._store(unstored, measure(unstored.shards.rows, model), holdout)
+            if self._lacks_metrics():
+                yield self._store_metrics(model, before, holdout)
+            shift = moved.distance_to(model)
+            self._store_model(number, moved, n_steps=n_steps, model_shift=shift, **shards.facts)
+            model, previous = moved, shards
+        if self._lacks_metrics():
+            shards = previous or samples_for(self.log.last_step())
+            yield self._store_metrics(model, measure(shards.rows, model), holdout)
 
     def best_round(self) -> int:
         """The earliest of the rounds that got the most holdout samples right."""
@@ -110,7 +108,7 @@ class TrainingRun:
 
     def metrics(self, first_round: int = 0) -> DataFrame:
         """The stored metrics, one row per round."""
-        return self.log.metrics().where(F.col("round_no") >= first_round)
+        return self._metrics.read().where(F.col("round_no") >= first_round).drop(COMMIT)
 
     def saved_tensors(self) -> DataFrame:
         """The tensor rows of the saved result."""
@@ -123,25 +121,28 @@ class TrainingRun:
             if record["round_no"] > 0 and is_last(record):
                 return
 
-    def _store(self, trained: _TrainedRound, tally: Tally, holdout: DataFrame | None) -> dict:
+    def _lacks_metrics(self) -> bool:
+        return len(self.history) <= self.log.last_step()
+
+    def _store_model(self, round_no: int, model: Model, **facts) -> None:
+        self.log.store(round_no, {"round_no": round_no, "attempt": self._attempt, **facts}, model)
+
+    def _store_metrics(self, model: Model, tally: Tally, holdout: DataFrame | None) -> dict:
+        round_no = len(self.history)
         record = {
-            "round_no": trained.number,
-            "attempt": self._attempt,
-            **trained.shards.facts,
+            **self.log.record(round_no),
             "n_samples": tally.n_samples,
             "skipped": tally.n_samples == 0,
-            "n_steps": trained.n_steps,
-            "model_shift": trained.model_shift,
             "correct": tally.correct,
             "accuracy": tally.accuracy,
             "mean_loss": tally.mean_loss,
         }
         if holdout is not None:
-            unseen = measure(holdout, trained.model)
+            unseen = measure(holdout, model)
             record["holdout_correct"] = unseen.correct
             record["holdout_accuracy"] = unseen.accuracy
             record["holdout_loss"] = unseen.mean_loss
-        self.log.store(trained.number, record, trained.model)
+        self._metrics.append_record(record, round_no)
         self.history.append(record)
         logger.info("round %(round_no)d: accuracy %(accuracy).4f on %(n_samples)d samples", record)
         return record

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from samplerounds.runtime import small_frame, struct_type
+from samplerounds.runtime import arrow_schema, small_frame, struct_type
 from samplerounds.sources import files
 
 COMMIT = "commit"
+_SMALL_FILE = "rows.parquet"
 
 
 def parquet_bytes(table: pa.Table) -> bytes:
@@ -29,6 +30,11 @@ def parquet_bytes(table: pa.Table) -> bytes:
     return content.getvalue()
 
 
+def parquet_table(content: bytes) -> pa.Table:
+    """The table in the content of a Parquet file."""
+    return pq.read_table(pa.BufferReader(content))
+
+
 class CommitTable:
     """A table that grows by numbered commits."""
 
@@ -70,12 +76,23 @@ class CommitTable:
         with files.staged_folder(self.spark, self.folder(commit)) as staging:
             rows = rows.select(self.schema.names)
             if isinstance(rows, pa.Table):
-                files.write_file(f"{staging}/rows.parquet", parquet_bytes(rows))
+                files.write_file(f"{staging}/{_SMALL_FILE}", parquet_bytes(rows))
             else:
                 rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staging)
             for name, content in (attachments or {}).items():
                 files.write_file(f"{staging}/_{name}", content)
 
+    def append_record(
+        self, record: dict, commit: int, attachments: Mapping[str, bytes] | None = None
+    ) -> None:
+        """Store a single row, such as the metrics of a round, without running a Spark job."""
+        row = pa.Table.from_pylist([record], arrow_schema(self.schema))
+        self.append(row, commit, attachments=attachments)
+
+    def record(self, commit: int) -> dict:
+        """The row that ``append_record`` has stored."""
+        return parquet_table(files.read_file(f"{self.folder(commit)}/{_SMALL_FILE}")).to_pylist()[0]
+
     def attachment(self, commit: int, name: str) -> bytes | None:
         """The content of a file that was committed with the rows."""
         return files.read_file(f"{self.folder(commit)}/_{name}")

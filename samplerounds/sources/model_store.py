@@ -7,7 +7,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,13 @@ from samplerounds.functions.arrays import n_values
 from samplerounds.functions.numbers import or_zero
 from samplerounds.networks.architectures import digit_network_for
 from samplerounds.networks.model import Model, ModelError, Network
-from samplerounds.sources.commits import COMMIT, CommitTable, KeyedTable, parquet_bytes
+from samplerounds.sources.commits import (
+    COMMIT,
+    CommitTable,
+    KeyedTable,
+    parquet_bytes,
+    parquet_table,
+)
 
 STORED_MODELS = "model_name string, tensor string, shape array<int>, vals array<double>"
 
@@ -138,8 +143,11 @@ class ModelLog:
 
     def store(self, step: int, metrics: dict, model: Model) -> None:
         """Store a step, unless it is stored already."""
-        row = pa.Table.from_pylist([metrics], runtime.arrow_schema(self._table.schema))
-        self._table.append(row, step, attachments={self._MODEL: parquet_bytes(tensor_rows(model))})
+        self._table.append_record(metrics, step, {self._MODEL: parquet_bytes(tensor_rows(model))})
+
+    def record(self, step: int) -> dict:
+        """The metrics of a stored step."""
+        return self._table.record(step)
 
     def model(self, step: int | None = None) -> Model:
         """The model after a step; by default after the last, or the start model before any."""
@@ -150,7 +158,7 @@ class ModelLog:
         if content is None:
             raise ModelError(f"no model is stored for step {step}")
         network, precision = self._start.network, self._start.params.dtype
-        stored = model_from_rows(pq.read_table(pa.BufferReader(content)), network)
+        stored = model_from_rows(parquet_table(content), network)
         return Model(network, stored.params.astype(precision))
 
     def metrics(self) -> DataFrame:

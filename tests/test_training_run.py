@@ -1,5 +1,6 @@
 """What a training run stores, and how it goes on after a stop or a failure."""
 
+from dataclasses import replace
 from itertools import islice
 
 import numpy as np
@@ -56,6 +57,26 @@ def test_a_half_stored_round_is_run_again_and_no_other(spark, shards, tmp_path,
     assert_model_is(resumed.store.load("final"), EXPECTED[3])
 
 
+@pytest.mark.parametrize("rounds_at_restart", [2, 3])
+def test_a_round_that_only_lacks_its_metrics_is_not_trained_again(
+    spark, shards, tmp_path, rounds_at_restart
+):
+    def lost_in_round_3(round_no):
+        if round_no == 3:
+            raise OSError("the cluster is gone")
+        return shards
+
+    with pytest.raises(OSError):
+        TrainingRun(spark, tmp_path, START, SETTINGS).fit(lost_in_round_3)
+
+    resumed = TrainingRun(spark, tmp_path, START, replace(SETTINGS, rounds=rounds_at_restart))
+    resumed.fit(shards)
+    assert [(record["attempt"], record["mean_loss"]) for record in resumed.history] == [
+        (1 if n < 3 else 2, pytest.approx(brute.quality(EXPECTED[n], ROWS)[1], rel=1e-12))
+        for n in range(rounds_at_restart + 1)
+    ]
+
+
 def test_a_plateau_saves_the_best_round_not_the_last(spark, shards, tmp_path):
     run = TrainingRun(spark, tmp_path, START, TrainingSettings(rounds=9, shards=4))
     run.fit_until_plateau(shards, holdout=shards.rows.limit(0), patience=2)
