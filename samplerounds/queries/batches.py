@@ -26,7 +26,11 @@ _ARRIVAL_RANK = "row_number() OVER (ORDER BY received_at, arrival_id) - 1"
 
 
 def send_dataset_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the whole data set to a landing folder in batches of 500, and list what landed."""
+    """Deliver the whole data set to a landing folder in batches of 500, and list what landed.
+
+    Rows go unchecked and unchanged, in the order of their ids. The list has one row per batch, with
+    its range of ids and a checksum, so that a receiver's intake can be reconciled with it.
+    """
     size = 500
     samples = read_table(spark, data_dir, "train_samples")
     landing = send_batches(samples, new_work_dir(spark, "landing"), size)
@@ -46,7 +50,10 @@ SENT_BATCHES_SQL = f"""
 
 
 def take_first_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 1000 samples of the data set, for a limited send in batches of 100."""
+    """The first 1000 samples of the data set, for a limited send in batches of 100.
+
+    It is how a new receiver is tried out. A smaller data set is simply taken whole.
+    """
     first = take_first(read_table(spark, data_dir, "train_samples"), DATASET_ORDER, 1000)
     batches = cut_batches(first.withColumn("place", F.col("rank")), 100)
     return batches.select("sample_id", "place", "batch_no", "height", "width", "pixels", "label")
@@ -59,7 +66,11 @@ FIRST_SAMPLES_SQL = f"""
 
 
 def sender_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's samples in batches of 100, in arrival order, for a replay."""
+    """Each sender's samples in batches of 100, in arrival order, for a replay.
+
+    One row per sender and batch, with its first and last message. A sender that dwarfs the others
+    is ranked by many tasks.
+    """
     arrivals = read_table(spark, data_dir, "sample_arrivals").select("sender_id", *ARRIVAL_ORDER)
     batches = cut_batches(rank_within(arrivals, "sender_id", ARRIVAL_ORDER), 100)
     return batches.groupBy("sender_id", "batch_no").agg(*batch_bounds("arrival_id"))
@@ -78,7 +89,11 @@ SENDER_BATCHES_SQL = """
 
 
 def write_chunk_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill all received samples as chunks of exactly 500, and list the stored samples."""
+    """Backfill all received samples as chunks of exactly 500, and list the stored samples.
+
+    It builds in one batch what a receiver would have built over time: all rows, unchecked and in
+    arrival order, with only the last chunk short.
+    """
     arrivals = read_table(spark, data_dir, "sample_arrivals")
     stored = backfill_chunk_table(arrivals, ARRIVAL_ORDER, new_work_dir(spark, "chunk-table"), 500)
     n_pixels = F.array_size("pixels").alias("n_pixels")
@@ -94,7 +109,11 @@ CHUNK_TABLE_SQL = f"""
 
 
 def connection_chunk_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every send to the chunks of 1000 in which its samples end up."""
+    """Trace every send to the chunks of 1000 in which its samples end up.
+
+    A chunk is filled across connections, so this is how to find the files that a faulty send has
+    touched. One row per connection and chunk, with the count and the span of positions.
+    """
     arrivals = read_table(spark, data_dir, "sample_arrivals")
     return chunk_spans(arrivals, "connection_id", ARRIVAL_ORDER, 1000)
 
@@ -107,7 +126,10 @@ CONNECTION_SPANS_SQL = f"""
 
 
 def stack_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid samples of the data set as dense, prepared batches of 1000 with their labels."""
+    """The valid samples of the data set as dense, prepared batches of 1000 with their labels.
+
+    One row per batch, in the order of the ids, as a consumer of [n, 1, 28, 28] tensors wants them.
+    """
     return stack_samples(valid_rows(spark, data_dir, "train_samples"), 1000)
 
 
@@ -120,7 +142,10 @@ STACKED_BATCHES_SQL = f"""
 
 
 def deal_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the valid samples in turn to 12 shards, store them by shard, and list them."""
+    """Deal the valid samples in turn to 12 shards, store them by shard, and list them.
+
+    Unlike a modulus of the id, dealing gives equal sizes whatever gaps the ids have.
+    """
     dealt = deal(valid_rows(spark, data_dir, "train_samples"), DATASET_ORDER, DEFAULT_SHARDS)
     in_order = dealt.sortWithinPartitions("shard", "pos")
     stored = write_table(in_order, new_work_dir(spark, "shards"), "shard")
@@ -134,7 +159,11 @@ DEALT_SHARDS_SQL = f"""
 
 
 def shard_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sizes and digit mix of 12 shards of the received samples, formed by message or by sender."""
+    """Sizes and digit mix of 12 shards of the received samples, formed by message or by sender.
+
+    Every shard counts the same in an average, so uneven or one-sided shards bias the model. A
+    relative size of 1 is a fair share.
+    """
     schemes = {"arrival": "arrival_id", "sender": "sender_id"}
     return compare_schemes(valid_rows(spark, data_dir, "sample_arrivals"), schemes, DEFAULT_SHARDS)
 

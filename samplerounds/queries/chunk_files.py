@@ -15,22 +15,36 @@ from samplerounds.sources.tables import read_table
 
 
 def read_chunk_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw samples of all readable chunks, images and labels paired by position."""
+    """The raw samples of all readable chunks, images and labels paired by position.
+
+    Nothing is checked or scaled, so it shows what the files really hold. Pixels that are not 8-bit
+    and labels that are not integers are null.
+    """
     return chunks.chunk_samples(read_chunks(spark, chunk_root(spark, data_dir)))
 
 
 def load_prepared_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the chunk folders into a table of standardised samples, setting aside what is bad."""
+    """Load the chunk folders into a table of standardised samples, setting aside what is bad.
+
+    An unreadable file is dropped whole and an invalid sample alone; both are recorded. A sample
+    keeps its file and its position there, so it can be traced back.
+    """
     return prepare_folders(spark, chunk_root(spark, data_dir), new_work_dir(spark, "prepared"))
 
 
 def chunk_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every file, whether the trainer can use it, and how many of its samples are lost."""
+    """For every file, whether the trainer can use it, and how many of its samples are lost.
+
+    Training passes over bad data without stopping; this is where such losses become visible.
+    """
     return chunks.audit_files(read_table(spark, data_dir, "chunk_files"))
 
 
 def chunk_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chunks with the counter, final mark and time of writing that their names carry."""
+    """The chunks with the counter, final mark and time of writing that their names carry.
+
+    No file is decoded. The three are null for a name that is not regular.
+    """
     return chunks.manifest(read_table(spark, data_dir, "chunk_files"))
 
 
@@ -52,17 +66,28 @@ CHUNK_MANIFEST_SQL = r"""
 
 
 def chunk_folder_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each receiver's folder for lost or repeated chunks, and derive its ingest rate."""
+    """Check each receiver's folder for lost or repeated chunks, and derive its ingest rate.
+
+    A receiver counts its chunks from 0, so a gap in the counters is a lost file. A folder is closed
+    once it has a final chunk.
+    """
     return chunks.summarise_folders(read_table(spark, data_dir, "chunk_files"))
 
 
 def rechunk_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite each folder's valid samples as chunks of 1000, and describe the new files."""
+    """Rewrite each folder's valid samples as chunks of 1000, and describe the new files.
+
+    Many small or damaged files slow every round down. The old folders stay as they are.
+    """
     new_root = rechunk(spark, chunk_root(spark, data_dir), new_work_dir(spark, "rechunked"), 1000)
     return chunks.chunk_contents(read_chunks(spark, new_root)).drop("label_sum")
 
 
 def score_chunk_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every valid chunk sample with the saved model, and report accuracy per folder."""
+    """Predict every valid chunk sample with the saved model, and report accuracy per folder.
+
+    The predictions are stored. A folder that has only unreadable chunks is listed too, with
+    accuracy 0.
+    """
     model = stored_model(spark, data_dir, "full_saved")
     return score_folders(spark, chunk_root(spark, data_dir), model, new_work_dir(spark, "scores"))

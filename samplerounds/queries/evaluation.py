@@ -22,7 +22,10 @@ def _predicted(spark: SparkSession, data_dir: str, table: str, *columns: str) ->
 
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and loss of every stored model on the test set."""
+    """Accuracy and loss of every stored model on the test set.
+
+    Models of different widths share one pass over the samples, so they compare on equal terms.
+    """
     models = load_models(read_table(spark, data_dir, "model_tensors"))
     named = (({"model_name": name}, model) for name, model in models)
     holdout = labelled_images(spark, data_dir, "holdout_samples")
@@ -30,7 +33,10 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's mean loss on each of 12 shards of the data set, empty ones included."""
+    """The saved model's mean loss on each of 12 shards of the data set, empty ones included.
+
+    A shard whose loss stands out pulls the average its own way.
+    """
     predicted = _predicted(spark, data_dir, "train_samples", "sample_id")
     losses = evaluation.accuracy_by(predicted, shard_of("sample_id", DEFAULT_SHARDS).alias("shard"))
     shards = spark.range(DEFAULT_SHARDS).select(F.col("id").cast("int").alias("shard"))
@@ -39,12 +45,18 @@ def shard_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which digits the saved model takes for which; on the diagonal, recall and precision."""
+    """Which digits the saved model takes for which; on the diagonal, recall and precision.
+
+    All 100 pairs of label and prediction are listed, also those that never occur.
+    """
     return evaluation.confusion(_predicted(spark, data_dir, "train_samples"))
 
 
 def accuracy_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's accuracy on each sender's handwriting."""
+    """The saved model's accuracy on each sender's handwriting.
+
+    It shows whose samples the model needs more of. Senders without a valid sample are listed too.
+    """
     arrivals = blank_invalid(spread(read_table(spark, data_dir, "sample_arrivals")))
     model = stored_model(spark, data_dir, "full_saved")
     predicted = predict_labelled(arrivals.select("sender_id", "label", "pixels"), model)
@@ -54,7 +66,11 @@ def accuracy_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per digit, where the full and the slim saved model are right, and how often they agree."""
+    """Per digit, where the full and the slim saved model are right, and how often they agree.
+
+    Two models of equal accuracy may fail on different samples, which matters if one is to replace
+    the other.
+    """
     full, slim = (stored_model(spark, data_dir, name) for name in ("full_saved", "slim_saved"))
     holdout = labelled_images(spark, data_dir, "holdout_samples")
     names = {"only_first_right": "only_full_right", "only_second_right": "only_slim_right"}
@@ -62,21 +78,31 @@ def compare_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each digit, the ten test samples on which the saved model has the highest loss."""
+    """For each digit, the ten test samples on which the saved model has the highest loss.
+
+    These are the first to look at: they are mislabelled, or of a kind that the model has not
+    learned.
+    """
     predicted = _predicted(spark, data_dir, "holdout_samples", "sample_id")
     worst = evaluation.highest_losses(predicted, "sample_id", per_label=10)
     return worst.select("label", "place", "sample_id", "prediction", "loss")
 
 
 def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick estimate of the saved model's accuracy on all received samples, from about 5000."""
+    """A quick estimate of the saved model's accuracy on all received samples, from about 5000.
+
+    The network's work is then the same however many have arrived. One row, with the exact count.
+    """
     samples = valid_rows(spark, data_dir, "sample_arrivals").select("label", "pixels")
     model = stored_model(spark, data_dir, "full_saved").in_single_precision()
     return evaluation.estimate_accuracy(samples, model, size=5000, seed=SEED)
 
 
 def loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate median and tail of the saved model's loss on received samples, per digit."""
+    """The approximate median and tail of the saved model's loss on received samples, per digit.
+
+    A mean hides whether the model is a little unsure of all samples or very wrong on a few.
+    """
     samples = labelled_images(spark, data_dir, "sample_arrivals")
     model = stored_model(spark, data_dir, "full_saved").in_single_precision()
     return evaluation.loss_percentiles(predict_labelled(samples, model), [50, 90, 99])

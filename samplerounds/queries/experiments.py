@@ -23,7 +23,11 @@ def _slim_trials(
 
 
 def learning_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the slim model at three learning rates, and score every round on the test set."""
+    """Train the slim model at three learning rates, and score every round on the test set.
+
+    A step from fresh state moves nearly every parameter by the whole rate, so it is the setting
+    that matters most.
+    """
     rates = (0.0001, 0.0005, 0.002)
     results = _slim_trials(spark, data_dir, [TrainingSettings(learning_rate=r) for r in rates])
     described = (
@@ -37,7 +41,10 @@ def learning_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two rounds on 1, 4, 12 and 48 shards: test scores, and distances to the one-shard model."""
+    """Two rounds on 1, 4, 12 and 48 shards: test scores, and distances to the one-shard model.
+
+    The mean of several shards' steps is not the step on all samples; this shows by how much.
+    """
     counts = (1, 4, 12, 48)
     results = _slim_trials(spark, data_dir, [TrainingSettings(rounds=2, shards=n) for n in counts])
     described = (
@@ -53,7 +60,10 @@ def shard_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_versus_averaged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After one round from the slim saved model: each shard's model and, as -1, their average."""
+    """After one round from the slim saved model: each shard's model and, as -1, their average.
+
+    If the average beats the single shards on the test set, averaging is worth its cost.
+    """
     start = stored_model(spark, data_dir, "slim_saved")
     holdout = labelled_images(spark, data_dir, "holdout_samples")
     with training_shards(spark, data_dir) as shards:

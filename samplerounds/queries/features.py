@@ -12,24 +12,36 @@ from samplerounds.sources.tables import read_table, write_table
 
 
 def conv_feature_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each filter of the slim model's first convolution makes of each test image."""
+    """What each filter of the slim model's first convolution makes of each test image.
+
+    One row per image and channel, with the 28 x 28 map before it is rectified.
+    """
     samples = images(spark, data_dir, "holdout_samples", "sample_id")
     return inference.feature_maps(samples, stored_model(spark, data_dir, "slim_saved"), "conv1")
 
 
 def pooled_feature_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rectified and pooled maps of the saved model's first block for each test image."""
+    """The rectified and pooled maps of the saved model's first block for each test image.
+
+    One row per image and channel, with the 14 x 14 map that the second convolution gets.
+    """
     samples = images(spark, data_dir, "holdout_samples", "sample_id")
     return inference.feature_maps(samples, stored_model(spark, data_dir, "full_saved"), "block1")
 
 
 def flat_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each test image's flattened convolutional features, the input of the dense layers."""
+    """Store each test image's flattened convolutional features, the input of the dense layers.
+
+    Another classifier can be trained on them without running the convolutions again.
+    """
     return _feature_table(spark, data_dir, "holdout_samples", "flat")
 
 
 def hidden_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each training image's embedding: the activations of the hidden dense layer."""
+    """Store each training image's embedding: the activations of the hidden dense layer.
+
+    Images that the model finds alike lie close together in it. Labels pass through unchecked.
+    """
     return _feature_table(spark, data_dir, "train_samples", "hidden")
 
 
@@ -41,7 +53,10 @@ def _feature_table(spark: SparkSession, data_dir: str, table: str, layer: str) -
 
 
 def predict_logits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ten scores of every received image, computed in single precision."""
+    """Store the ten scores of every received image, computed in single precision.
+
+    That is the precision of the stored model, and about twice as fast. No label is needed.
+    """
     samples = images(spark, data_dir, "sample_arrivals", "arrival_id")
     model = stored_model(spark, data_dir, "full_saved").in_single_precision()
     scores = inference.predict(samples, model).select("arrival_id", "logits", "prediction")
@@ -49,7 +64,10 @@ def predict_logits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a prediction for every row of the data set; null where the image is not usable."""
+    """Store a prediction for every row of the data set; null where the image is not usable.
+
+    The confidence is the softmax probability. Confident disagreement points to a wrong label.
+    """
     samples = blank_invalid(spread(read_table(spark, data_dir, "train_samples")))
     model = stored_model(spark, data_dir, "full_saved")
     predicted = inference.predict_labelled(samples.select("sample_id", "label", "pixels"), model)
@@ -58,7 +76,11 @@ def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the dead and the always active channels and hidden units of the saved model."""
+    """Find the dead and the always active channels and hidden units of the saved model.
+
+    One row per unit, with how often and how strongly it fires over the whole data set. Units that
+    never fire show that a narrower network would do.
+    """
     samples = images(spark, data_dir, "train_samples")
     model = stored_model(spark, data_dir, "full_saved")
     return inference.unit_activity(samples, model, ["conv1", "conv2", "fc1"])

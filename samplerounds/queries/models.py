@@ -12,7 +12,11 @@ from samplerounds.sources.tables import read_table
 
 
 def init_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a new, seeded random model of the widths of ``full_start``; one row per parameter."""
+    """Save a new, seeded random model of the widths of ``full_start``; one row per parameter.
+
+    Values are uniform within plus or minus 1/sqrt(inputs per output), which keeps the first
+    activations of a moderate size.
+    """
     network = stored_model(spark, data_dir, "full_start").network
     store = ModelStore(spark, new_work_dir(spark, "models"))
     store.save("initial", Model.random(network, SEED))
@@ -20,7 +24,10 @@ def init_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_and_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy all models into a store, replace ``full_saved`` there, and checksum what loads back."""
+    """Copy all models into a store, replace ``full_saved`` there, and checksum what loads back.
+
+    Equal checksums before and after show that a move to a new store has changed no value or order.
+    """
     store = ModelStore(spark, new_work_dir(spark, "models"))
     store.save_all(read_table(spark, data_dir, "model_tensors"))
     store.save("full_saved", store.load("full_saved"))

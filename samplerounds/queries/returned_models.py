@@ -64,7 +64,11 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RunCatalog]:
 
 
 def check_shard_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every returned model against its run's network; quarantine stray and broken ones."""
+    """Check every returned model against its run's network; quarantine stray and broken ones.
+
+    One NaN or misshapen tensor would spoil a whole average. One row per run, round and shard, with
+    its number of copies, its status and, if it is broken, why.
+    """
     checked = returned_models.classify(*_inputs(spark, data_dir))
     report = (*SHARD, "copies", "status", "problem")
     quarantined = F.col("status").isin("stray", "broken")
@@ -82,7 +86,10 @@ SHARD_MODEL_STATUS_SQL = f"""{_CHECKED}
 
 
 def average_shard_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the unweighted mean of the sound shard models of every run and round."""
+    """Store the unweighted mean of the sound shard models of every run and round.
+
+    One row per tensor. Copies count once, and rounds that lack shards are averaged over the rest.
+    """
     means = returned_models.average_rounds(returned_models.sound_models(*_inputs(spark, data_dir)))
     averages = means.select(*ROUND, "tensor", "n_models", "shape", "vals")
     return write_table(averages, new_work_dir(spark, "averages"))
@@ -92,7 +99,10 @@ ROUND_MEANS_SQL = f"{_CHECKED} SELECT run_id, round_no, tensor, n_models, shape,
 
 
 def average_weighted_by_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean of each round's sound models, weighted by the sample counts that they report."""
+    """The mean of each round's sound models, weighted by the sample counts that they report.
+
+    With uneven shards, this lets each sample count the same. Models without a count are left out.
+    """
     returned, catalog = _inputs(spark, data_dir)
     counted = returned_models.sound_models(returned.where(F.col("n_samples") > 0), catalog)
     means = returned_models.average_rounds(counted, weight=F.col("n_samples").cast("double"))
@@ -110,7 +120,10 @@ WEIGHTED_ROUND_MEANS_SQL = f"""{_CHECKED}
 
 
 def round_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store for every planned round what came back, and whether the global model was updated."""
+    """Store for every planned round what came back, and whether the global model was updated.
+
+    A round is 'updated' if every shard is sound or empty, 'no_data' if none came, else 'failed'.
+    """
     outcomes = returned_models.round_outcomes(*_inputs(spark, data_dir)).select(
         *ROUND, "n_sound", "n_empty", "n_broken", "n_missing", "n_samples", "outcome"
     )
@@ -133,14 +146,21 @@ ROUND_OUTCOMES_SQL = f"""{_CHECKED}
 
 
 def replay_global_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and store each run's final model, skipping the rounds that are not complete."""
+    """Rebuild and store each run's final model, skipping the rounds that are not complete.
+
+    It recovers models that were never saved. An empty shard stands for the model that its round
+    began with.
+    """
     finals = returned_models.replay_runs(*_inputs(spark, data_dir))
     models = finals.select("run_id", "tensor", "rounds_applied", "vals")
     return write_table(models, new_work_dir(spark, "final-models"))
 
 
 def upsert_latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of each run's current model, kept up through daily loads of shard models."""
+    """The table of each run's current model, kept up through daily loads of shard models.
+
+    A run moves on to the latest round of which every shard has come back sound, in whichever loads.
+    """
     returned, catalog = _inputs(spark, data_dir)
     table = CurrentModels(new_work_dir(spark, "current-models"), catalog)
     table.load_by_day(returned)
@@ -159,7 +179,10 @@ LATEST_MODELS_SQL = f"""{_CHECKED}
 
 
 def shard_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each sound shard model lies from its round's mean and from the start model."""
+    """How far each sound shard model lies from its round's mean and from the start model.
+
+    A worker that lies much further from the mean than its peers has bad data or has diverged.
+    """
     return returned_models.drift(*_inputs(spark, data_dir))
 
 
@@ -179,7 +202,10 @@ SHARD_MODEL_DRIFT_SQL = f"""{_CHECKED}
 
 
 def stream_average_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the shard models, and publish each round's mean once all its shards are in."""
+    """Stream the shard models, and publish each round's mean once all its shards are in.
+
+    One row per published round and tensor, with the time at which its last shard returned.
+    """
     returned, catalog = _inputs(spark, data_dir)
     averager = RoundAverager(spark, new_work_dir(spark, "averager"), catalog)
     replay(returned, "returned_at", averager)

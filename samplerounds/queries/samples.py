@@ -21,7 +21,11 @@ from samplerounds.sources.tables import read_table, write_table
 
 
 def prepare_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the valid received samples, standardised, with integer labels; quarantine the rest."""
+    """Store the valid received samples, standardised, with integer labels; quarantine the rest.
+
+    Later jobs can then rely on every row. A bad image or label costs only its own row, and repeated
+    messages stay repeated.
+    """
     arrivals = spread(read_table(spark, data_dir, "sample_arrivals"))
     prepared = prepare_table(arrivals, new_work_dir(spark, "prepared-arrivals"))
     return prepared.select("arrival_id", "sender_id", "label", "features")
@@ -33,7 +37,11 @@ PREPARED_ARRIVALS_SQL = f"""
 
 
 def reject_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the received samples that preparation drops, raw, and list them with their reasons."""
+    """Store the received samples that preparation drops, raw, and list them with their reasons.
+
+    It shows what to fix at the senders. A row gets its first fault only, and the image is judged
+    before the label.
+    """
     rejects = rejected_samples(read_table(spark, data_dir, "sample_arrivals"))
     stored = write_table(rejects, new_work_dir(spark, "rejects"))
     return stored.select("arrival_id", "sender_id", "label", "reason")
@@ -52,7 +60,11 @@ REJECTED_ARRIVALS_SQL = f"""
 
 
 def scale_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every grey image of the data set, of any size, as a tensor of values from 0 to 1."""
+    """Every grey image of the data set, of any size, as a tensor of values from 0 to 1.
+
+    This is the first half of preparation, for images that the digit network cannot take. Every row
+    stays; shape and values are null if the pixels do not make up the declared image.
+    """
     tensors = as_tensors(read_table(spark, data_dir, "train_samples"))
     return tensors.select("sample_id", "shape", "scaled")
 
@@ -70,7 +82,10 @@ SCALED_PIXELS_SQL = f"""
 
 
 def pixel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the fixed standardisation fits the data set: per digit, and overall as label -1."""
+    """How well the fixed standardisation fits the data set: per digit, and overall as label -1.
+
+    If the constants fit, the prepared pixels have a mean near 0 and a spread near 1.
+    """
     return grey_statistics(valid_rows(spark, data_dir, "train_samples"))
 
 

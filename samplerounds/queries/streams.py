@@ -33,7 +33,11 @@ def _file_receiver(spark: SparkSession) -> FileReceiver:
 
 
 def receive_into_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the stream of received samples into chunk files of 1000, and describe the files."""
+    """Roll the stream of received samples into chunk files of 1000, and describe the files.
+
+    Invalid samples are quarantined. What does not fill a chunk waits for the next delivery, and
+    becomes the final chunk at shutdown.
+    """
     receiver = _file_receiver(spark)
     _replay_arrivals(data_dir, receiver)
     receiver.shut_down()
@@ -52,7 +56,10 @@ RECEIVED_CHUNKS_SQL = f"""
 
 
 def stream_prepare_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare samples as they arrive; at the end, each sender's counts of kept and dropped ones."""
+    """Prepare samples as they arrive; at the end, each sender's counts of kept and dropped ones.
+
+    A sender's reject rate, split by image and label, shows early that something is wrong with it.
+    """
     preparer = Preparer(spark, new_work_dir(spark, "preparer"))
     _replay_arrivals(data_dir, preparer)
     return preparer.sender_totals()
@@ -71,7 +78,10 @@ SENDER_OUTCOMES_SQL = f"""
 
 
 def stream_ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the receiver's throughput: samples and connections per minute."""
+    """Monitor the receiver's throughput: samples and connections per minute.
+
+    The stored figures are corrected whenever late rows come, and connections are counted exactly.
+    """
     monitor = RateMonitor(spark, new_work_dir(spark, "rate-monitor"))
     arrivals = read_table(spark, data_dir, "sample_arrivals")
     replay(arrivals.select("received_at", "connection_id"), "received_at", monitor)
@@ -87,7 +97,10 @@ INGEST_RATE_SQL = """
 
 
 def stream_predict_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the digit of each image as it arrives; at the end, the table of predictions."""
+    """Predict the digit of each image as it arrives; at the end, the table of predictions.
+
+    Labels are not needed. Images that the network cannot take are quarantined.
+    """
     model = stored_model(spark, data_dir, "full_saved")
     predictor = Predictor(spark, new_work_dir(spark, "predictor"), model)
     _replay_arrivals(data_dir, predictor)
@@ -95,7 +108,11 @@ def stream_predict_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the saved model's accuracy on the stream by the hour in which samples were sent."""
+    """Track the saved model's accuracy on the stream by the hour in which samples were sent.
+
+    A falling accuracy means that the data has drifted. Without a time of sending, that of receipt
+    counts.
+    """
     model = stored_model(spark, data_dir, "full_saved")
     monitor = AccuracyMonitor(spark, new_work_dir(spark, "accuracy-monitor"), model)
     _replay_arrivals(data_dir, monitor)
@@ -131,7 +148,11 @@ def stream_new_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rate_limited_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off all chunks, oldest first, at most a fifth at a time; which delivery took which."""
+    """Work off all chunks, oldest first, at most a fifth at a time; which delivery took which.
+
+    The limit keeps a large backlog from taking over the cluster, and from being lost to one
+    failure.
+    """
     root, job_dir = new_work_dir(spark, "chunk-folders"), new_work_dir(spark, "backfill")
     backlog = restore_chunks(read_table(spark, data_dir, "chunk_files"), root)
     feed, copier = ChunkFeed(spark, f"{job_dir}/feed"), ChunkCopier(spark, job_dir, root)
@@ -142,7 +163,11 @@ def stream_rate_limited_backfill(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_train_new_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train incrementally, one round on each day's new chunks; accuracy before and after each."""
+    """Train incrementally, one round on each day's new chunks; accuracy before and after each.
+
+    A round's cost then depends on the new data alone. The accuracy before it is measured on samples
+    that the model has not seen.
+    """
     root, job_dir = new_work_dir(spark, "chunk-folders"), new_work_dir(spark, "trainer")
     trainer = StreamTrainer(spark, job_dir, root, stored_model(spark, data_dir, "full_start"))
     feed = ChunkFeed(spark, f"{job_dir}/feed")
@@ -154,7 +179,11 @@ def stream_train_new_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_while_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run receiver and trainer side by side; each round takes the chunks written since the last."""
+    """Run receiver and trainer side by side; each round takes the chunks written since the last.
+
+    Training need not wait for the end of the stream. Timing decides how the chunks are shared among
+    the rounds, but each is used exactly once.
+    """
     receiver, start = _file_receiver(spark), stored_model(spark, data_dir, "full_start")
     trainer = StreamTrainer(spark, new_work_dir(spark, "trainer"), receiver.root, start)
     with running(trainer.start(receiver.written.stream())):
