@@ -19,6 +19,10 @@ from samplerounds.operators.ranking import rank_rows
 from samplerounds.runtime import task_count
 from samplerounds.settings import TrainingSettings
 
+_FEW_SHARDS = 16
+# From this many waves of tasks on, unequal splits even out.
+_MANY_WAVES = 4
+
 
 @dataclass(frozen=True, eq=False)
 class ShardedSamples:
@@ -94,7 +98,7 @@ def lay_out(
     keys, n_partitions = [*groups, "shard"], task_count(samples)
     salted = samples.withColumns(
         {
-            "shard": F.coalesce("shard", F.raise_error("a sample has no shard")),
+            "shard": _required_shard(),
             "_source": F.spark_partition_id(),
             "_content": F.xxhash64(*samples.columns),
         }
@@ -120,6 +124,25 @@ def shard_by_key(
     return lay_out(sharded, settings.shards, groups, key if settings.batch_size else None)
 
 
+def shard_for_one_pass(samples: DataFrame, key: Column | str, n_shards: int) -> ShardedSamples:
+    """As ``shard_by_key`` for a single full-batch pass, which a large scan can make where it lies.
+
+    Each task then sends a vector for every shard. With few shards that is much less than its
+    samples, and nothing has to be shuffled or cached.
+    """
+    n_splits = samples.rdd.getNumPartitions()
+    sharded = samples.withColumn("shard", shard_of(key, n_shards))
+    n_waves = n_splits / samples.sparkSession.sparkContext.defaultParallelism
+    if n_shards > _FEW_SHARDS or n_waves < _MANY_WAVES:
+        return lay_out(sharded, n_shards)
+    rows = sharded.withColumn("shard", _required_shard()).sortWithinPartitions("shard")
+    return ShardedSamples(rows, n_shards, n_splits, contiguous=False)
+
+
+def _required_shard() -> Column:
+    return F.coalesce("shard", F.raise_error("a sample has no shard"))
+
+
 def shards_for(n_samples: int, per_shard: int, at_least: int) -> int:
     """A number of shards that grows with the data, as it must when each is walked by one task."""
     return max(at_least, math.ceil(n_samples / per_shard))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import tempfile
 import threading
 import uuid
@@ -22,6 +23,7 @@ from samplerounds.sources import files
 
 # Anything that can grow is broadcast only up to this many bytes, and takes another way beyond.
 BROADCAST_BUDGET = 64 << 20
+_BUSY_SHARE = 0.8
 
 Item = TypeVar("Item")
 
@@ -72,12 +74,15 @@ def task_count(rows: DataFrame) -> int:
     return cores * max(1, round(rows.rdd.getNumPartitions() / cores))
 
 
+def fills_cores(rows: DataFrame) -> bool:
+    """Whether the splits of a scan keep the cores busy, counting those idle in the last wave."""
+    n_splits, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    return n_splits >= max(cores, _BUSY_SHARE * cores * math.ceil(n_splits / cores))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a part of a small scan. A scan with enough splits is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores)
+    """Give every core an equal part of a small scan. A large scan is not shuffled."""
+    return rows if rows.isStreaming or fills_cores(rows) else rows.repartition(task_count(rows))
 
 
 def within_budget(items: Iterable[Item], n_bytes: Callable[[Item], int]) -> Iterator[list[Item]]:

@@ -35,6 +35,12 @@ def test_inference_on_a_large_scan_has_no_shuffle(spark, capsys):
     assert "Exchange" not in physical_plan(predict(runtime.spread(scan), small_model()), capsys)
 
 
+@pytest.mark.parametrize(("n_splits", "n_tasks"), [(1, 4), (4, 4), (5, 4), (9, 8), (17, 17)])
+def test_a_scan_is_spread_only_if_it_leaves_cores_idle(spark, n_splits, n_tasks):
+    scan = spark.range(0, 100, numPartitions=n_splits)
+    assert runtime.spread(scan).rdd.getNumPartitions() == n_tasks
+
+
 def test_start_models_are_broadcast_only_within_the_budget(plan_of, monkeypatch):
     plan = plan_of(returned_models.average_weighted_by_samples)
     assert "BroadcastHashJoin" in plan and "partial_aggregate_metrics" in plan

@@ -12,7 +12,7 @@ from samplerounds.networks.architectures import normalised_digit_network
 from samplerounds.networks.model import Model, Tally
 from samplerounds.operators import evaluation, parameters, training
 from samplerounds.operators.shard_tasks import Partial, settle_inner_shards
-from samplerounds.operators.sharding import lay_out, shard_by_key
+from samplerounds.operators.sharding import lay_out, shard_by_key, shard_for_one_pass
 from samplerounds.plans.experiments import score_local_models
 from samplerounds.plans.group_training import train_groups
 from samplerounds.runtime import small_frame
@@ -21,7 +21,14 @@ from samplerounds.sources.model_store import load_models
 from tests.support import brute_force as brute
 from tests.support.compare import assert_rows
 from tests.support.failures import lose_executor_data
-from tests.support.frames import SAMPLES, assert_model_is, numbered_samples, small_model, tensors_of
+from tests.support.frames import (
+    SAMPLES,
+    assert_model_is,
+    numbered_samples,
+    physical_plan,
+    small_model,
+    tensors_of,
+)
 
 START = small_model()
 
@@ -61,6 +68,16 @@ def test_a_round_is_exact_however_shards_are_cut(skewed, monkeypatch, many_parti
     assert (result.n_steps, result.before.n_samples) == (50, 400)
 
 
+def test_a_single_pass_over_a_large_scan_moves_no_samples(spark, capsys):
+    rows = numbered_samples(90)
+    scan = runtime.checkpointed(small_frame(spark, rows, SAMPLES).repartition(16))
+    with shard_for_one_pass(scan, "sample_id", 12) as shards:
+        assert "Exchange" not in physical_plan(shards.rows, capsys)
+        model = training.train_round(shards, START, TrainingSettings()).model
+    expected = brute.train(tensors_of(START), brute.sharded(rows, "sample_id", 12), 1)[1]
+    assert_model_is(model, expected)
+
+
 def test_a_task_sends_three_vectors_for_any_number_of_shards():
     sums = (Partial((shard,), Tally(n_samples=2), np.ones(4)) for shard in range(1000))
     sent = list(settle_inner_shards(sums, learning_rate=0.5))
