@@ -77,13 +77,17 @@ def per_parameter(slices: DataFrame, keys: Sequence[str], **arrays: str) -> Data
     return exploded.select(*keys, "tensor", idx, "values.*")
 
 
+def _check_size(models: Sequence[Model]) -> None:
+    n_bytes = sum(model.params.nbytes for model in models)
+    if n_bytes > _BROADCAST_CEILING:
+        raise ValueError(f"{n_bytes} bytes of parameters are too many to broadcast")
+
+
 class BroadcastModels:
     """Models that every task can get at. Their size depends on their networks, not on the data."""
 
     def __init__(self, spark: SparkSession, models: Sequence[Model]):
-        n_bytes = sum(model.params.nbytes for model in models)
-        if n_bytes > _BROADCAST_CEILING:
-            raise ValueError(f"{n_bytes} bytes of parameters are too many to broadcast")
+        _check_size(models)
         runtime.ship_package(spark)
         self._networks = [model.network for model in models]
         self._params = spark.sparkContext.broadcast([model.params for model in models])
@@ -121,8 +125,9 @@ class ModelVariants:
         base = slice_rows(self.shifts.sparkSession, self.base).withColumnRenamed("vals", "base")
         values = F.zip_with("base", "vals", lambda start, shift: start + shift).alias("vals")
         in_order = F.sort_array(F.collect_list(F.struct("first_idx", values)))
+        _check_size([self.base])
         return (
-            self.shifts.join(base, list(SLICE_KEYS))
+            self.shifts.join(F.broadcast(base), list(SLICE_KEYS))
             .groupBy(*self.keys, "tensor", "shape")
             .agg(F.flatten(in_order["vals"]).alias("vals"))
         )

@@ -91,20 +91,17 @@ def lay_out(
     """Shuffle samples that have a ``shard`` once, into equally large ranges, and cache them.
 
     Without an ``order`` a shard may span any number of ranges, so a huge one is shared by many
-    tasks while small ones share a task. Source partition and content decide where a shard is cut:
-    both are the same when a lost task runs again, and together they split even a mass of copies.
-    With an ``order`` every shard stays whole and is sorted by it.
+    tasks while small ones share a task. It is cut by the rows' places in their source partitions,
+    which splits even a mass of copies. Those are sorted by content first, so that a lost task that
+    runs again gives the same places. With an ``order`` every shard stays whole and is sorted by it.
     """
     keys, n_partitions = [*groups, "shard"], task_count(samples)
-    salted = samples.withColumns(
-        {
-            "shard": _required_shard(),
-            "_source": F.spark_partition_id(),
-            "_content": F.xxhash64(*samples.columns),
-        }
-    )
+    content = F.xxhash64(*samples.columns)
+    salted = samples.withColumns({"shard": _required_shard(), "_content": content})
     if order is None:
-        cut_by, sort_by = ("_source", "_content"), ()
+        place = F.monotonically_increasing_id()
+        salted = salted.sortWithinPartitions("_content").withColumn("_place", place)
+        cut_by, sort_by = ("_place",), ()
     else:
         salted = salted.withColumn("_order", F.col(order) if isinstance(order, str) else order)
         cut_by, sort_by = (), ("_order", "_content")

@@ -76,10 +76,10 @@ class Receiver(StreamingJob):
         self._left_over = CommitTable(spark, f"{job_dir}/left_over", placed_rows)
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        if not self._left_over.commits():
-            self._start_afresh()
-            self._commit(None, _Progress(self.chunk_size), step=0)
         step, progress = self._restore()
+        if step == 0:
+            self._start_afresh()
+            self._commit(None, progress, step)
         if progress.chunk_size != self.chunk_size:
             raise ValueError("a receiver must be restarted with the chunk size it began with")
         if files.exists(self._intent(step, is_final=True)):
@@ -145,6 +145,8 @@ class Receiver(StreamingJob):
     def _restore(self) -> tuple[int, _Progress]:
         """The number of the next step, and the progress after the last."""
         step = self._left_over.next_commit()
+        if step == 0:
+            return step, _Progress(self.chunk_size)
         return step, _Progress(**json.loads(self._left_over.attachment(step - 1, _PROGRESS)))
 
     def _commit(self, left_over: DataFrame | None, progress: _Progress, step: int) -> None:

@@ -49,6 +49,13 @@ def test_a_hot_shard_of_copies_is_shared_by_many_tasks(skewed):
     assert max(size for _, size in sizes) <= 50
 
 
+def test_copies_that_come_in_one_split_are_shared_too(spark):
+    copies = small_frame(spark, numbered_samples(1) * 200, SAMPLES).coalesce(1)
+    with shard_by_key(copies, "sample_id", TrainingSettings()) as shards:
+        sizes = shards.rows.groupBy(F.spark_partition_id()).count().collect()
+    assert [size for _, size in sizes] == [50] * 4
+
+
 def test_lost_partitions_come_back_with_the_same_samples(spark, skewed):
     def placement():
         return sorted(skewed[1].rows.select(F.spark_partition_id(), "sample_id").collect())
