@@ -1,7 +1,8 @@
-"""Checks and counts over all elements of an array."""
+"""Checks, counts and searches over the elements of an array."""
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
 
@@ -23,3 +24,18 @@ def all_finite(values: Column | str) -> Column:
 def n_values(shape: Column | str) -> Column:
     """How many values a tensor of that shape has."""
     return F.aggregate(shape, F.lit(1), lambda product, length: product * length)
+
+
+def constant(values: list, kind: str) -> Column:
+    """A list of plain values as one literal. ``lit`` would make a column of each element."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
+def count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
+    """How many elements of a sorted array are at most the value, by binary search."""
+    strides = F.lit([1 << bit for bit in range(max_length.bit_length(), -1, -1)])
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        lambda n, stride: F.when(F.get(ascending, n + stride - 1) <= value, n + stride).otherwise(n),
+    )

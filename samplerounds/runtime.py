@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import math
 import tempfile
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from samplerounds.sources import files
+from samplerounds.sources.tables import write_table
 
 # Anything that can grow is broadcast only up to this many bytes, and takes another way beyond.
 BROADCAST_BUDGET = 64 << 20
@@ -58,6 +60,44 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once, into a table in the shared folder that is left to the caller."""
+    return write_table(rows, new_work_dir(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """A new folder for the intermediate tables of a job, removed when the ``with`` block ends.
+
+    The tables lie in the shared folder, so they cut lineage and outlive any executor.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_work_dir(spark, "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        store, location = files.hadoop_location(self._spark, self._folder)
+        store.delete(location, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now, and return them as stored."""
+        return write_table(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the shuffle files of finished jobs, which Spark keeps until it collects its garbage."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session shares a shuffle among."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a ``with`` block."""

@@ -36,14 +36,15 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return store, base + parts["path"]
 
 
-def _hadoop_location(spark: SparkSession, path: str):
+def hadoop_location(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as Hadoop knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute URI that Spark takes the path for."""
-    store, location = _hadoop_location(spark, path)
+    store, location = hadoop_location(spark, path)
     return store.makeQualified(location).toString()
 
 
@@ -119,8 +120,8 @@ def move_file(source: str, target: str) -> None:
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that is still free."""
-    store, origin = _hadoop_location(spark, source)
-    _, destination = _hadoop_location(spark, target)
+    store, origin = hadoop_location(spark, source)
+    _, destination = hadoop_location(spark, target)
     if store.exists(destination):
         raise FileExistsError(target)
     store.mkdirs(destination.getParent())
