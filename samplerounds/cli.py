@@ -10,18 +10,21 @@ import pkgutil
 import signal
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from pathlib import Path
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
 from samplerounds import queries
 from samplerounds.networks.architectures import digit_network
-from samplerounds.networks.model import Model
+from samplerounds.networks.model import Model, Network
+from samplerounds.operators.preparation import valid_samples
 from samplerounds.plans.chunking import send_batches
 from samplerounds.plans.end_to_end import ingest_and_train
 from samplerounds.plans.folder_scoring import score_folders
 from samplerounds.plans.folder_training import train_on_folders
 from samplerounds.plans.training_run import TrainingRun
+from samplerounds.runtime import spread
 from samplerounds.settings import TrainingSettings
 from samplerounds.sources.commits import CommitTable
 from samplerounds.sources.model_store import ModelStore
@@ -49,14 +52,19 @@ _OPTIONS = {
     "files-per-delivery": dict(type=int, help="the most chunks that a round takes"),
     "models": dict(help="model store to load the model from; without it, a random one is made"),
     "model": dict(default="final", help="name of the model in that store"),
+    "network": dict(help="JSON file with the layers of a random model; by default the standard"),
+    "holdout": dict(help="Parquet table of raw samples to measure each round's model on"),
     "seed": dict(type=int, default=0, help="seed of a random model"),
     "rounds": dict(type=int, default=_DEFAULTS.rounds, help="averagings"),
     "local-epochs": dict(type=int, default=_DEFAULTS.local_epochs, help="epochs in a round"),
     "learning-rate": dict(type=float, default=_DEFAULTS.learning_rate, help="Adam's step size"),
     "shards": dict(type=int, default=_DEFAULTS.shards, help="models averaged in a round"),
     "batch-size": dict(type=int, help="samples per step; by default the whole shard"),
+    "samples-per-shard": dict(type=int, help="add shards so that the average has no more"),
 }
-_TRAINING = "models model seed local-epochs learning-rate shards batch-size"
+_TRAINING = (
+    "models model network seed local-epochs learning-rate shards batch-size samples-per-shard"
+)
 
 
 def send(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,29 +88,33 @@ def receive(spark: SparkSession, args: argparse.Namespace) -> None:
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on chunk folders, every round on all chunks present."""
     start, settings = _model(spark, args), _settings(args)
-    _report(train_on_folders(spark, args.root, args.run_dir, start, settings, args.folders))
+    # A position in a file cannot fill more shards than a file has samples.
+    key = None if settings.samples_per_shard else "pos"
+    source = {"folders": args.folders, "shard_key": key, "holdout": _holdout(spark, args)}
+    _report(train_on_folders(spark, args.root, args.run_dir, start, settings, **source))
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on chunk folders until interrupted, every round on only the new chunks."""
     trainer = StreamTrainer(spark, args.run_dir, args.root, _model(spark, args), _settings(args))
-    feed = ChunkFeed(spark, f"{args.run_dir}/feed")
-    feed.follow(args.root, trainer, _stop_signal(), args.interval, args.files_per_delivery)
+    feed = ChunkFeed(spark, f"{args.run_dir}/feed", args.files_per_delivery)
+    feed.follow(args.root, trainer, _stop_signal(), args.interval)
     trainer.save()
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send, receive and train in one go."""
     samples, start = _samples(spark, args), _model(spark, args)
-    sizes = (args.send_size, args.chunk_size, args.limit)
-    _report(ingest_and_train(samples, start, args.chunk_dir, args.run_dir, _settings(args), *sizes))
+    rest = (args.send_size, args.chunk_size, args.limit, _holdout(spark, args))
+    _report(ingest_and_train(samples, start, args.chunk_dir, args.run_dir, _settings(args), *rest))
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Predict the samples in chunk folders, and show the accuracy per folder."""
     if not args.models:
         raise SystemExit("score needs --models")
-    score_folders(spark, args.root, _model(spark, args), args.run_dir).orderBy("accuracy").show()
+    scores = score_folders(spark, args.root, _model(spark, args), args.run_dir)
+    scores.by_folder.orderBy("accuracy").show()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,9 +129,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS = {
     send: "samples landing send-size limit",
     receive: "landing chunk-dir run-dir chunk-size keep-running",
-    train: f"root run-dir folders rounds {_TRAINING}",
+    train: f"root run-dir folders rounds holdout {_TRAINING}",
     follow: f"root run-dir interval files-per-delivery {_TRAINING}",
-    run: f"samples chunk-dir run-dir send-size limit chunk-size rounds {_TRAINING}",
+    run: f"samples chunk-dir run-dir send-size limit chunk-size rounds holdout {_TRAINING}",
     score: "root run-dir models model",
     query: "data-dir out",
 }
@@ -175,10 +187,17 @@ def _samples(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(SAMPLES).parquet(args.samples)
 
 
+def _holdout(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    if args.holdout is None:
+        return None
+    return spread(valid_samples(spark.read.schema(SAMPLES).parquet(args.holdout)))
+
+
 def _model(spark: SparkSession, args: argparse.Namespace) -> Model:
     if args.models:
         return ModelStore(spark, args.models).load(args.model)
-    return Model.random(digit_network(), args.seed)
+    network = Network.from_json(Path(args.network).read_text()) if args.network else digit_network()
+    return Model.random(network, args.seed)
 
 
 def _settings(args: argparse.Namespace) -> TrainingSettings:

@@ -33,9 +33,9 @@ def constant(values: list, kind: str) -> Column:
 
 def count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
     """How many elements of a sorted array are at most the value, by binary search."""
-    strides = F.lit([1 << bit for bit in range(max_length.bit_length(), -1, -1)])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda n, stride: F.when(F.get(ascending, n + stride - 1) <= value, n + stride).otherwise(n),
-    )
+
+    def advance(count: Column, stride: Column) -> Column:
+        return count + F.when(F.get(ascending, count + stride - 1) <= value, stride).otherwise(0)
+
+    strides = [1 << bit for bit in reversed(range(max_length.bit_length()))]
+    return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)

@@ -42,6 +42,16 @@ def digit_network_for(shapes: Mapping[str, tuple[int, ...]]) -> Network:
     return digit_network(*(shape[0] for shape in widths))
 
 
+def with_batch_norm(network: Network) -> Network:
+    """The network with batch normalisation directly after each convolution."""
+    layers = []
+    for layer in network.layers:
+        layers.append(layer)
+        if isinstance(layer, Conv):
+            layers.append(BatchNorm(f"{layer.name}_norm", layer.outputs))
+    return Network(tuple(layers), network.input_column)
+
+
 def normalised_digit_network(
     first: int = 8, second: int = 16, third: int = 32, hidden: int = 64
 ) -> Network:

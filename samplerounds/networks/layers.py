@@ -201,7 +201,8 @@ class BatchNorm(Layer):
     """Batch normalisation of feature maps (Ioffe and Szegedy, 2015).
 
     The running statistics are tensors without a gradient, so they are averaged over the shards
-    and stored with the rest of the model.
+    and stored with the rest of the model. A batch is normalised by its own variance, and the
+    running variance follows the unbiased one.
     """
 
     channels: int
@@ -222,7 +223,9 @@ class BatchNorm(Layer):
             mean = x.mean(_ALL_BUT_CHANNEL)[:, None, None]
             variance = x.var(_ALL_BUT_CHANNEL)[:, None, None]
             w["running_mean"] += self.momentum * (mean - w["running_mean"])
-            w["running_var"] += self.momentum * (variance - w["running_var"])
+            n_values = x.size // self.channels
+            unbiased = variance * n_values / max(1, n_values - 1)
+            w["running_var"] += self.momentum * (unbiased - w["running_var"])
         deviation = np.sqrt(variance + self.epsilon)
         normal = (x - mean) / deviation
         return normal * w["weight"] + w["bias"], (normal, w["weight"] / deviation)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator, Mapping
-from dataclasses import astuple, dataclass, fields
+from dataclasses import asdict, astuple, dataclass, fields
 from functools import cached_property
 from itertools import repeat
 from typing import NamedTuple
@@ -51,6 +52,12 @@ class Tally:
         return self.loss_sum / self.n_samples if self.n_samples else None
 
 
+def _kinds_of(base: type) -> Iterator[type]:
+    for kind in base.__subclasses__():
+        yield kind
+        yield from _kinds_of(kind)
+
+
 @dataclass(frozen=True)
 class Network:
     """Layers in order. The first takes the array in ``input_column``; the last gives the logits."""
@@ -62,6 +69,21 @@ class Network:
         if len({layer.name for layer in self.layers}) != len(self.layers):
             raise ModelError("the layers of a network need distinct names")
 
+    def to_json(self) -> str:
+        """The input column, and each layer's ``kind`` and settings."""
+        layers = [{"kind": type(layer).__name__, **asdict(layer)} for layer in self.layers]
+        return json.dumps({"input_column": self.input_column, "layers": layers})
+
+    @classmethod
+    def from_json(cls, text: str) -> Network:
+        """The network that ``to_json`` describes. Import any layers of your own beforehand."""
+        description, kinds = json.loads(text), {kind.__name__: kind for kind in _kinds_of(Layer)}
+        try:
+            layers = tuple(kinds[layer.pop("kind")](**layer) for layer in description.pop("layers"))
+            return cls(layers, **description)
+        except (KeyError, TypeError) as error:
+            raise ModelError(f"unknown layer or setting: {error}") from error
+
     @cached_property
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """The shape of each tensor, by its name ``layer.tensor``, in the order of the vector."""
@@ -165,6 +187,11 @@ class Model:
             raise ModelError("some parameters are null, NaN or infinite")
         return cls(network, params)
 
+    def extended_to(self, network: Network, seed: int) -> Model:
+        """A model of a larger network that keeps these tensors and initialises its further ones."""
+        fresh = network.tensors(Model.random(network, seed).params)
+        return Model.from_tensors(network, fresh | self.network.tensors(self.params))
+
     def in_single_precision(self) -> Model:
         """The model at about twice the speed and seven significant digits."""
         return Model(self.network, self.params.astype(np.float32))

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from samplerounds.constants import SIDE
 from samplerounds.functions.images import prepared_pixels
-from samplerounds.operators.ranking import cut_batches, rank_rows
+from samplerounds.operators.ranking import cut_batches, rank_in_batches, rank_rows
 
 
 def cut_chunks(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
-    """Add ``chunk_no``, ``pos`` and ``is_final``, which marks a last chunk that is not full."""
-    ranked, n_rows = rank_rows(rows, order)
-    chunks = cut_batches(ranked, size, "chunk_no")
-    return chunks.withColumn("is_final", F.col("chunk_no") == n_rows // size)
+    """Add ``chunk_no``, ``pos`` and ``is_final``, which marks a last chunk that is not full.
+
+    The rows of each chunk come together and in order.
+    """
+    chunks = cut_batches(rank_in_batches(rows, order, size).rows, size, "chunk_no")
+    return chunks.select(*rows.columns, "chunk_no", "pos", F.col("is_short").alias("is_final"))
 
 
 def batch_bounds(column: str, name: str | None = None) -> list[Column]:
@@ -31,7 +33,7 @@ def batch_bounds(column: str, name: str | None = None) -> list[Column]:
 def chunk_spans(rows: DataFrame, key: str, order: Sequence[str], size: int) -> DataFrame:
     """For each key and each chunk that holds rows of it: how many, and between which positions."""
     return (
-        cut_chunks(rows.select(key, *order), order, size)
+        cut_batches(rank_rows(rows.select(key, *order), order).rows, size, "chunk_no")
         .groupBy(key, "chunk_no")
         .agg(
             F.count("*").alias("n_samples"),
@@ -43,9 +45,9 @@ def chunk_spans(rows: DataFrame, key: str, order: Sequence[str], size: int) -> D
 
 def stack_samples(valid: DataFrame, size: int, key: str = "sample_id") -> DataFrame:
     """One row per ``size`` consecutive samples: a dense tensor of prepared images, and labels."""
-    batches = cut_batches(rank_rows(valid.select(key, "label", "pixels"), [key]).rows, size)
+    ranked = rank_in_batches(valid.select(key, "label", "pixels"), [key], size).rows
     in_order = F.sort_array(F.collect_list(F.struct("pos", key, "label", "pixels")))
-    stacked = batches.repartition("batch_no").groupBy("batch_no").agg(in_order.alias("samples"))
+    stacked = cut_batches(ranked, size).groupBy("batch_no").agg(in_order.alias("samples"))
     return stacked.select(
         "batch_no",
         F.array(F.size("samples"), F.lit(1), F.lit(SIDE), F.lit(SIDE)).alias("shape"),

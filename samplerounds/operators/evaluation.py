@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict
-from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,36 +15,66 @@ from samplerounds.arrow_batches import Batches, record_batch, runs
 from samplerounds.constants import CLASSES
 from samplerounds.functions.numbers import or_zero, whole_quotient
 from samplerounds.functions.scores import accuracy
-from samplerounds.networks.model import Model, Tally
+from samplerounds.networks.model import Model, Network, Tally
 from samplerounds.operators import parameters
 from samplerounds.operators.inference import predict, predict_labelled
 from samplerounds.operators.parameters import BroadcastModels, ModelsWithSamples, ModelVariants
 from samplerounds.operators.shard_tasks import TALLY, TALLY_COLUMNS, labelled_inputs
 from samplerounds.operators.sharding import ShardedSamples
+from samplerounds.sources.model_store import model_from_rows
+from samplerounds.sources.tables import stream_table, write_table
 
 DescribedModels = Iterable[tuple[dict, Model]]
 
+_TENSORS_PER_READ = 8
+
 
 def measure(samples: DataFrame, model: Model) -> Tally:
     """One model's tally over all samples."""
-    totals = _task_tallies(samples, [({}, model)], runtime.struct_type(TALLY)).agg(*_tally_sums())
-    return Tally.of(totals.first())
+    with runtime.Scratch(samples.sparkSession):
+        tallies = _task_tallies(samples, [({}, model)], runtime.struct_type(TALLY))
+        return Tally.of(tallies.agg(*_tally_sums()).first())
 
 
 def score_models(samples: DataFrame, models: DescribedModels, description: str) -> DataFrame:
     """One row per model, with ``n_samples``, ``correct``, ``accuracy`` and ``mean_loss``.
 
     Each model comes with the values of the columns that ``description`` declares, which tell it
-    from the others. As many models as fit a broadcast share one pass over the samples.
+    from the others. As many models as fit a broadcast share one pass over the samples, and each
+    broadcast is released before the next.
     """
-    schema = runtime.struct_type(description, TALLY)
-    passes, blanks = [], []
+    spark, figures = samples.sparkSession, []
+    schema, keys = runtime.struct_type(description, TALLY), runtime.struct_type(description).names
     for some in runtime.within_budget(models, lambda described: described[1].params.nbytes):
-        passes.append(_task_tallies(samples, some, schema))
-        blanks.extend(values for values, _ in some)
-    no_samples = runtime.small_frame(samples.sparkSession, blanks, schema)
-    tallies = reduce(DataFrame.union, passes, no_samples)
-    return _figures(tallies, runtime.struct_type(description).names)
+        with runtime.Scratch(spark):
+            sums = _task_tallies(samples, some, schema).groupBy(*keys).agg(*_tally_sums())
+            figures += [row.asDict() for row in sums.collect()] or [values for values, _ in some]
+    return _figures(runtime.small_frame(spark, figures, schema), keys)
+
+
+def score_stored_models(
+    samples: DataFrame, tensors: DataFrame, key: str, network: Network | None = None
+) -> DataFrame:
+    """The same figures for any number of models, given as rows of tensors with a ``key``.
+
+    No model is fetched or broadcast. They are written to the shared folder, from where a task reads
+    them one at a time for each batch of its samples. Without a ``network`` they are standard ones.
+    """
+    folder = runtime.temporary_path(samples.sparkSession)
+    together = tensors.select(key, "tensor", "shape", "vals").repartition(key)
+    tensors = write_table(together.sortWithinPartitions(key), folder)
+    schema = runtime.struct_type(tensors.select(key).schema, TALLY)
+    columns = runtime.arrow_schema(schema)
+
+    def tally_models(batches: Batches) -> Batches:
+        for batch in batches:
+            for (name,), rows in runs(stream_table(folder, _TENSORS_PER_READ), [key]):
+                model = model_from_rows(pa.Table.from_batches(rows), network)
+                tally = model.measure(*labelled_inputs(model, batch))
+                yield record_batch(columns, 1, {key: name, **asdict(tally)})
+
+    tallies = runtime.map_batches(samples, tally_models, schema)
+    return _figures(tallies.unionByName(tensors.select(key), allowMissingColumns=True), [key])
 
 
 def score_groups(shards: ShardedSamples, models: ModelVariants) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How parameters travel: to the tasks by broadcast or join, and back as rows of slices.
+"""How parameters travel: to the tasks by broadcast or in files, and back as rows of slices.
 
 A vector of a network's length (a gradient, or the shift of a model) is cut into slices, each a
 row keyed by ``tensor`` and ``first_idx``. Many reducers can then add up one large vector.
@@ -21,6 +21,7 @@ from samplerounds.arrow_batches import Batches, runs
 from samplerounds.functions.numbers import whole_quotient
 from samplerounds.networks.model import Model, Network
 from samplerounds.operators.sharding import ShardedSamples
+from samplerounds.sources.tables import stream_table
 
 SLICE_LENGTH = 16_384
 SLICE_KEYS = ("tensor", "first_idx")
@@ -29,6 +30,7 @@ SLICES = "tensor string, first_idx int, vals array<double>"
 # A task needs its one model whole, so there is no other way for a network larger than this.
 _BROADCAST_CEILING = 1 << 30
 _PARTITIONS_PER_LANE = 64
+_SLICES_PER_READ = 64
 
 ModelsWithSamples = Iterable[tuple[Model, Batches]]
 
@@ -84,13 +86,15 @@ def _check_size(models: Sequence[Model]) -> None:
 
 
 class BroadcastModels:
-    """Models that every task can get at. Their size depends on their networks, not on the data."""
+    """Models that every task can get at, until the ``Scratch`` that they were made in ends.
+
+    Their size depends on their networks, not on the data.
+    """
 
     def __init__(self, spark: SparkSession, models: Sequence[Model]):
         _check_size(models)
-        runtime.ship_package(spark)
         self._networks = [model.network for model in models]
-        self._params = spark.sparkContext.broadcast([model.params for model in models])
+        self._params = runtime.broadcast(spark, [model.params for model in models])
 
     def __getitem__(self, index: int) -> Model:
         return Model(self._networks[index], self._params.value[index])
@@ -146,8 +150,8 @@ def map_with_models(
 ) -> DataFrame:
     """Run a task over each partition of the samples, paired with the models that apply to them.
 
-    Few models are broadcast, and the samples stay where they are. Otherwise each partition is sent
-    only the models of its own samples, and a task holds one of them at a time.
+    The samples stay where they are. Few models are broadcast. Otherwise each partition gets a file
+    with only the models of its own samples, and a task holds one of them at a time.
     """
     rows, spark = shards.rows, shards.rows.sparkSession
     if isinstance(models, Model):
@@ -157,8 +161,11 @@ def map_with_models(
         places = {key: place for place, key in enumerate(by_key)}
         pair = partial(_look_up, BroadcastModels(spark, list(by_key.values())), places, models.keys)
     else:
-        rows = _shifts_before_samples(shards, models)
-        pair = partial(_read_ahead, BroadcastModels(spark, [models.base]), models.keys)
+        if not shards.contiguous:
+            rows = rows.sortWithinPartitions(*shards.keys)
+        rows = rows.withColumn("_part", F.spark_partition_id())
+        folder = _store_by_partition(rows, models)
+        pair = partial(_read_along, BroadcastModels(spark, [models.base]), folder, models.keys)
     return runtime.map_batches(rows, lambda batches: task(pair(batches)), schema)
 
 
@@ -173,32 +180,28 @@ def _look_up(
         yield models[places[key]], samples
 
 
-def _read_ahead(
-    base: BroadcastModels, keys: Sequence[str], batches: Batches
+def _read_along(
+    base: BroadcastModels, folder: str, keys: Sequence[str], batches: Batches
 ) -> Iterator[tuple[Model, Batches]]:
-    latest = {}
-    for (*key, is_sample), run in runs(batches, [*keys, "_is_sample"]):
-        if is_sample:
-            yield latest[tuple(key)], run
-        else:
-            latest = {tuple(key): _variant(base[0], run)}
+    for (part,), own in runs(batches, ["_part"]):
+        shifts = runs(stream_table(f"{folder}/_part={part}", _SLICES_PER_READ), keys)
+        for (key, samples), (stored_key, slices) in zip(runs(own, keys), shifts, strict=True):
+            if key != stored_key:
+                raise ValueError(f"there is no model for {key}")
+            yield _variant(base[0], slices), samples
 
 
-def _shifts_before_samples(shards: ShardedSamples, models: ModelVariants) -> DataFrame:
-    """The same partitions, in which the slices of each model precede its samples.
+def _store_by_partition(samples: DataFrame, models: ModelVariants) -> str:
+    """Write for each ``_part`` the slices of the models that it needs, in the order of their keys.
 
     A model that very many partitions need is copied in two steps, first to lanes of partitions,
     so that no single task makes all the copies.
     """
-    keys = list(models.keys)
-    samples = shards.rows.withColumns({"_part": F.spark_partition_id(), "_is_sample": F.lit(True)})
+    keys, folder = list(models.keys), runtime.temporary_path(samples.sparkSession)
     lane = whole_quotient(F.col("_part"), _PARTITIONS_PER_LANE).alias("_lane")
     needs = samples.select(*keys, "_part", lane).distinct()
-    shifts = models.shifts.select(*keys, *SLICE_KEYS, "vals", F.lit(False).alias("_is_sample"))
+    shifts = models.shifts.select(*keys, *SLICE_KEYS, "vals")
     per_lane = needs.select(*keys, "_lane").distinct().join(shifts, keys)
-    return (
-        needs.join(per_lane, [*keys, "_lane"])
-        .unionByName(samples, allowMissingColumns=True)
-        .repartitionById(shards.n_partitions, "_part")
-        .sortWithinPartitions(*keys, "_is_sample", "shard", *shards.order)
-    )
+    copies = needs.join(per_lane, [*keys, "_lane"]).repartition("_part")
+    copies.sortWithinPartitions("_part", *keys).write.partitionBy("_part").parquet(folder)
+    return folder

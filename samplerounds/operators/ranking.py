@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from samplerounds.functions.arrays import constant, count_at_most
 from samplerounds.functions.numbers import whole_quotient
-from samplerounds.runtime import checkpointed, small_frame
+from samplerounds.operators.key_ranges import key_ranges
+from samplerounds.runtime import checkpointed, small_frame, task_count
 
 # monotonically_increasing_id puts the partition's number above this many bits of row number.
 _ROW_BITS = 33
@@ -27,7 +30,7 @@ class Ranking(NamedTuple):
 
 
 def rank_rows(rows: DataFrame, order: Sequence[str]) -> Ranking:
-    """Number the rows by the ``order`` columns; rows that tie take consecutive ranks.
+    """Number narrow rows by the ``order`` columns; rows that tie take consecutive ranks.
 
     The rows are sorted into ranges and numbered within each, and every range is then moved up by
     the sizes of those before it. The source partition is the last sort key, so that even a mass of
@@ -51,6 +54,70 @@ def rank_rows(rows: DataFrame, order: Sequence[str]) -> Ranking:
     return Ranking(ranked, n_rows)
 
 
+def rank_in_batches(rows: DataFrame, order: Sequence[str], size: int = 1) -> Ranking:
+    """Number wide rows, and bring each batch of ``size`` consecutive ranks together, in order.
+
+    Only the keys are sorted to find the borders; the rows themselves are shuffled once and never
+    stored. Written with ``size`` as the limit of rows per file, they give one file per batch. The
+    column ``is_short`` marks an incomplete last batch, and a filter on it comes before the shuffle.
+    The input must be the same each time that it is read.
+    """
+    _check_size(size)
+    ranges = key_ranges(rows, order, task_count(rows), size)
+    n_rows, stride = ranges.n_rows, ranges.stride
+    n_in_full_batches = n_rows - n_rows % size
+    borders = sorted({*range(0, n_rows, stride), n_in_full_batches} - {n_rows} | {0})
+
+    def range_of(rank: Column) -> Column:
+        return count_at_most(constant(borders, "array<long>"), rank, len(borders)) - 1
+
+    def first_arrival(border: int) -> int:
+        bound = ranges.bounds[bisect_right(ranges.bounds, border, key=lambda b: b.first) - 1]
+        return border if bound.end - bound.first > stride else bound.first
+
+    # A few copies that straddle a border go to both sides, and each side keeps its share. Of a
+    # mass that is larger than a range, each range gets just its share.
+    located = ranges.located(rows)
+    first, count = F.col("_first"), F.col("_count")
+    touched = F.explode(F.sequence(range_of(first), range_of(first + count - 1))).alias("_range")
+    tie = F.when(count > 1, F.xxhash64(*rows.columns)).alias("_tie")
+    if any(bound.end - bound.first > stride for bound in ranges.bounds):
+        masses = _counted_copies(located.where(count > stride).select("*", tie)).select("*", touched)
+        sent = located.where(count <= stride).select(*rows.columns, tie, touched)
+        sent = sent.union(_shares(masses, [*borders, n_rows]).select(sent.columns))
+    else:
+        sent = located.select(*rows.columns, tie, touched)
+
+    own = F.col("_range")
+    bases = constant([first_arrival(border) for border in borders if n_rows], "array<long>")
+    place = F.row_number().over(Window.partitionBy(own).orderBy(*order, "_tie"))
+    edges = constant([*borders, n_rows], "array<long>")
+    ranked = (
+        sent.repartitionById(len(borders), own)
+        .withColumn("rank", F.get(bases, own) + place - 1)
+        .where(F.col("rank").between(F.get(edges, own), F.get(edges, own + 1) - 1))
+        .select(*rows.columns, "rank", (F.get(edges, own) >= n_in_full_batches).alias("is_short"))
+    )
+    return Ranking(ranked, n_rows)
+
+
+def _counted_copies(masses: DataFrame) -> DataFrame:
+    """One row for all that are equal, with ``_first`` and ``_count`` narrowed to their own ranks."""
+    same_key = Window.partitionBy("_first").orderBy("_tie").rowsBetween(Window.unboundedPreceding, 0)
+    first = F.col("_first") + F.sum("_copies").over(same_key) - F.col("_copies")
+    counted = masses.groupBy(*masses.columns).agg(F.count("*").alias("_copies"))
+    return counted.withColumns({"_first": first, "_count": F.col("_copies")})
+
+
+def _shares(counted: DataFrame, edges: list[int]) -> DataFrame:
+    """Repeat each row for those of its ranks that lie in its ``_range``, a task for each range."""
+    start, end = (F.get(constant(edges, "array<long>"), F.col("_range") + n) for n in (0, 1))
+    first = F.col("_first")
+    n_inside = F.least(end, first + F.col("_count")) - F.greatest(start, first)
+    copies = F.explode(F.array_repeat(F.lit(0), n_inside.cast("int")))
+    return counted.repartitionById(len(edges) - 1, "_range").withColumn("_copy", copies)
+
+
 def rank_within(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Add ``rank``, from 0 within each value of the non-null column ``group``.
 
@@ -71,24 +138,19 @@ def rank_within(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
 def take_first(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     """The first ``n`` rows, or all if there are fewer, with their ``rank``."""
     if n > _TOP_K_ROWS:
-        return rank_rows(rows, order).rows.where(F.col("rank") < n)
+        return rank_in_batches(rows, order).rows.where(F.col("rank") < n).drop("is_short")
     place = F.row_number().over(Window.orderBy(*order)).cast("long")
     return rows.orderBy(*order).limit(n).withColumn("rank", place - 1)
 
 
 def cut_batches(ranked: DataFrame, size: int, number: str = "batch_no") -> DataFrame:
     """Replace ``rank`` by the number of the row's batch of ``size`` and its ``pos`` in it."""
-    if size < 1:
-        raise ValueError(f"the size of a batch must be positive, not {size}")
+    _check_size(size)
     rank = F.col("rank")
     place = {number: whole_quotient(rank, size), "pos": (rank % size).cast("int")}
     return ranked.withColumns(place).drop("rank")
 
 
-def whole_batches(batches: DataFrame, number: str = "batch_no") -> DataFrame:
-    """Bring each batch together, in order.
-
-    Written with the batch size as the limit of rows per file, this gives one file per batch: the
-    only short batch has the highest number, so it comes last in its partition.
-    """
-    return batches.repartition(number).sortWithinPartitions(number, "pos")
+def _check_size(size: int) -> None:
+    if size < 1:
+        raise ValueError(f"the size of a batch must be positive, not {size}")

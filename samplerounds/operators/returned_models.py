@@ -89,22 +89,25 @@ def classify(
     The status is the first that applies: 'stray' if it belongs to none of the ``rounds`` (by
     default the planned ones), 'empty' if it trained on nothing, 'sound' if it holds exactly the
     start model's tensors with finite values, and else 'broken' by 'names', 'shape' or 'value'.
-    Tensors are inspected at the scan, and are only shuffled if the caller goes on to use them.
+    Tensors are inspected at the scan. They are shuffled only if the caller goes on to use them, and
+    then once: copies are merged and rounds are looked up in the same partitions.
     """
     layout = F.transform("tensors", lambda t: _layout_entry(t.tensor, t.shape, F.size(t.vals)))
     inspected = returned.withColumns(
         {
             "layout": F.sort_array(layout),
             "finite": F.forall("tensors", lambda t: all_finite(t.vals)),
+            "lane": _lane_of(F.col("shard")),
         }
     )
     content = ("n_samples", "returned_at", "tensors", "layout", "finite")
-    distinct = inspected.groupBy(*SHARD).agg(
+    by_shard = inspected.repartition(*LANE).groupBy(*LANE, "shard")
+    distinct = by_shard.agg(
         F.count("*").alias("copies"), *(F.first(column).alias(column) for column in content)
     )
     rounds = catalog.rounds() if rounds is None else rounds
     plan = _per_lane(rounds.join(catalog.layouts(), "start_model", "left"))
-    placed = distinct.withColumn("lane", _lane_of(F.col("shard"))).join(plan, list(LANE), "left")
+    placed = distinct.join(plan, list(LANE), "left")
 
     is_planned = F.col("shard").between(0, F.col("n_shards") - 1).eqNullSafe(True)
     is_empty = F.col("n_samples").eqNullSafe(0)

@@ -6,7 +6,6 @@ training method, and how many tasks work on them to the size of the data.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -15,13 +14,18 @@ from pyspark.sql import functions as F
 
 from samplerounds.constants import CLASSES
 from samplerounds.functions.numbers import or_zero, shard_of, whole_quotient
-from samplerounds.operators.ranking import rank_rows
+from samplerounds.operators.key_ranges import key_ranges
+from samplerounds.operators.ranking import rank_in_batches
 from samplerounds.runtime import task_count
 from samplerounds.settings import TrainingSettings
 
 _FEW_SHARDS = 16
 # From this many waves of tasks on, unequal splits even out.
 _MANY_WAVES = 4
+# A partition with this many times its fair share of the rows is a straggler.
+_STRAGGLER = 2
+# Two primes in the golden ratio. Multiples of the first, modulo the second, spread evenly.
+_LEAP, _CYCLE = 618_031, 1_000_003
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,8 +34,9 @@ class ShardedSamples:
 
     ``groups`` names columns whose every value has its own ``n_shards`` shards and its own model.
     If there is an ``order``, each shard lies in one partition, sorted by these columns.
-    ``contiguous`` says that no other shard's rows come between those of a shard. ``facts`` are
-    figures about the samples that go into the metrics of each round on them.
+    ``contiguous`` says that no other shard's rows come between those of a shard, and ``even`` that
+    no partition is much larger than its share. ``facts`` are figures about the samples that go into
+    the metrics of each round on them.
     """
 
     rows: DataFrame
@@ -40,6 +45,7 @@ class ShardedSamples:
     groups: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     contiguous: bool = True
+    even: bool = True
     facts: dict = field(default_factory=dict)
 
     @property
@@ -52,6 +58,17 @@ class ShardedSamples:
         counts = dict(self.rows.groupBy("shard").count().collect())
         return [counts.get(shard, 0) for shard in range(self.n_shards)]
 
+    def balanced_rows(self) -> DataFrame:
+        """The samples in equal partitions, for a pass to which their shards mean nothing."""
+        return self.rows if self.even else self.rows.repartition(self.n_partitions)
+
+    def followed_by(self, more: ShardedSamples) -> ShardedSamples:
+        """These samples and more of the same shards, all left in the partitions where they are."""
+        if self.order or more.order:
+            raise ValueError("ordered shards have to be laid out again")
+        rows, n_partitions = self.rows.union(more.rows), self.n_partitions + more.n_partitions
+        return replace(self, rows=rows, n_partitions=n_partitions, contiguous=False)
+
     def merged_into(self, n_shards: int) -> ShardedSamples:
         """The same cached rows seen as fewer shards, whose number divides the present one."""
         if self.n_shards == n_shards:
@@ -86,52 +103,85 @@ class ShardedSamples:
 
 
 def lay_out(
-    samples: DataFrame, n_shards: int, groups: Sequence[str] = (), order: Column | str | None = None
+    samples: DataFrame,
+    n_shards: int,
+    groups: Sequence[str] = (),
+    order: Column | str | None = None,
+    census: DataFrame | None = None,
 ) -> ShardedSamples:
     """Shuffle samples that have a ``shard`` once, into equally large ranges, and cache them.
 
+    The ranges follow from counting the keys of ``census``, by default the samples themselves. Where
+    the samples were picked by their pixels, pass the table that they were picked from: its
+    proportions are near enough, and the pixels are then read only once.
+
     Without an ``order`` a shard may span any number of ranges, so a huge one is shared by many
     tasks while small ones share a task. It is cut by the rows' places in their source partitions,
     which splits even a mass of copies. Those are sorted by content first, so that a lost task that
     runs again gives the same places. With an ``order`` every shard stays whole and is sorted by it.
     """
     keys, n_partitions = [*groups, "shard"], task_count(samples)
+    ranges = key_ranges(samples if census is None else census, keys, n_partitions)
     content = F.xxhash64(*samples.columns)
-    salted = samples.withColumns({"shard": _required_shard(), "_content": content})
+    located = ranges.located(samples.withColumns({"shard": _required_shard(), "_content": content}))
+    rank, count = F.col("_first"), F.col("_count")
     if order is None:
-        place = F.monotonically_increasing_id()
-        salted = salted.sortWithinPartitions("_content").withColumn("_place", place)
-        cut_by, sort_by = ("_place",), ()
+        cycle = F.least(count, F.lit(_CYCLE))
+        share = F.monotonically_increasing_id() % cycle * _LEAP % cycle
+        located, sort_by = located.sortWithinPartitions("_content"), ()
+        rank, even = rank + whole_quotient(share * count, cycle), True
     else:
-        salted = salted.withColumn("_order", F.col(order) if isinstance(order, str) else order)
-        cut_by, sort_by = (), ("_order", "_content")
+        located = located.withColumn("_order", F.col(order) if isinstance(order, str) else order)
+        sort_by = ("_order", "_content")
+        even = all(b.end - b.first <= _STRAGGLER * ranges.stride for b in ranges.bounds)
     rows = (
-        salted.repartitionByRange(n_partitions, *keys, *cut_by)
+        located.withColumn("_range", whole_quotient(rank, ranges.stride).cast("int"))
+        .repartitionById(n_partitions, "_range")
         .sortWithinPartitions(*keys, *sort_by)
         .select(*samples.columns, *sort_by)
     )
-    return ShardedSamples(rows.persist(), n_shards, n_partitions, tuple(groups), sort_by)
+    return ShardedSamples(rows.persist(), n_shards, n_partitions, tuple(groups), sort_by, even=even)
 
 
 def shard_by_key(
-    samples: DataFrame, key: Column | str, settings: TrainingSettings, groups: Sequence[str] = ()
+    samples: DataFrame,
+    key: Column | str,
+    settings: TrainingSettings,
+    groups: Sequence[str] = (),
+    census: DataFrame | None = None,
 ) -> ShardedSamples:
     """Shard by an integer key modulo the number of shards; small batches follow the key's order."""
-    sharded = samples.withColumn("shard", shard_of(key, settings.shards))
-    return lay_out(sharded, settings.shards, groups, key if settings.batch_size else None)
+    n_shards = settings.shards_for(samples.count() if settings.samples_per_shard else 0)
+    sharded, counted = (
+        rows.withColumn("shard", shard_of(key, n_shards))
+        for rows in (samples, samples if census is None else census)
+    )
+    return lay_out(sharded, n_shards, groups, key if settings.batch_size else None, counted)
+
+
+def shard_in_turn(
+    samples: DataFrame, order: Sequence[str], settings: TrainingSettings
+) -> ShardedSamples:
+    """Deal the samples to equally large shards by their rank, which small batches follow too."""
+    ranked, n_samples = rank_in_batches(samples, order)
+    fixed = replace(settings, shards=settings.shards_for(n_samples), samples_per_shard=None)
+    ranks = samples.sparkSession.range(n_samples).toDF("rank")
+    return shard_by_key(ranked.drop("is_short"), "rank", fixed, census=ranks)
 
 
-def shard_for_one_pass(samples: DataFrame, key: Column | str, n_shards: int) -> ShardedSamples:
+def shard_for_one_pass(
+    samples: DataFrame, key: Column | str, n_shards: int, census: DataFrame | None = None
+) -> ShardedSamples:
     """As ``shard_by_key`` for a single full-batch pass, which a large scan can make where it lies.
 
     Each task then sends a vector for every shard. With few shards that is much less than its
     samples, and nothing has to be shuffled or cached.
     """
     n_splits = samples.rdd.getNumPartitions()
-    sharded = samples.withColumn("shard", shard_of(key, n_shards))
     n_waves = n_splits / samples.sparkSession.sparkContext.defaultParallelism
     if n_shards > _FEW_SHARDS or n_waves < _MANY_WAVES:
-        return lay_out(sharded, n_shards)
+        return shard_by_key(samples, key, TrainingSettings(shards=n_shards), census=census)
+    sharded = samples.withColumn("shard", shard_of(key, n_shards))
     rows = sharded.withColumn("shard", _required_shard()).sortWithinPartitions("shard")
     return ShardedSamples(rows, n_shards, n_splits, contiguous=False)
 
@@ -140,16 +190,11 @@ def _required_shard() -> Column:
     return F.coalesce("shard", F.raise_error("a sample has no shard"))
 
 
-def shards_for(n_samples: int, per_shard: int, at_least: int) -> int:
-    """A number of shards that grows with the data, as it must when each is walked by one task."""
-    return max(at_least, math.ceil(n_samples / per_shard))
-
-
 def deal(samples: DataFrame, order: Sequence[str], n_shards: int) -> DataFrame:
     """Deal the samples out in turn: add ``shard`` and ``pos``. Sizes differ by at most one."""
     rank = F.col("rank")
     place = {"shard": shard_of(rank, n_shards), "pos": whole_quotient(rank, n_shards)}
-    return rank_rows(samples, order).rows.withColumns(place).drop("rank")
+    return rank_in_batches(samples, order).rows.withColumns(place).drop("rank", "is_short")
 
 
 def compare_schemes(valid: DataFrame, keys: Mapping[str, str], n_shards: int) -> DataFrame:

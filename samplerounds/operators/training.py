@@ -31,7 +31,7 @@ from samplerounds.operators.parameters import (
 )
 from samplerounds.operators.shard_tasks import TALLY, TALLY_COLUMNS, Partial
 from samplerounds.operators.sharding import ShardedSamples
-from samplerounds.runtime import arrow_schema, checkpointed, struct_type
+from samplerounds.runtime import Scratch, arrow_schema, checkpointed, struct_type
 from samplerounds.settings import TrainingSettings
 
 # If more tasks than this send vectors, they are added up in two levels.
@@ -53,7 +53,8 @@ class RoundResult(NamedTuple):
 
 def train_round(shards: ShardedSamples, model: Model, settings: TrainingSettings) -> RoundResult:
     """Advance the global model by one round. Only the mean shift, one model's worth, is fetched."""
-    slices = mean_shifts(shards, model, settings).toArrow()
+    with Scratch(shards.rows.sparkSession):
+        slices = mean_shifts(shards, model, settings).toArrow()
     tally = Tally.of(slices.select(TALLY_COLUMNS)[:1].to_pylist()[0]) if len(slices) else Tally()
     moved = model.shifted(join_slices(model.network, slices.to_batches()))
     return RoundResult(moved, tally.n_steps, None if settings.batch_size else tally)
@@ -67,6 +68,11 @@ def mean_shifts(shards: ShardedSamples, models: Models, settings: TrainingSettin
         shifts = _single_step_shifts(shards, models, settings.learning_rate)
     else:
         shifts = local_states(shards, models, settings)
+    return average_shifts(shards, shifts)
+
+
+def average_shifts(shards: ShardedSamples, shifts: DataFrame) -> DataFrame:
+    """The mean of the shards' shifts in each group, where a shard without any counts as zero."""
     totals = _add_up(shifts, shards.groups, shards.n_partitions)
     return totals.withColumn("vals", F.transform("vals", lambda total: total / shards.n_shards))
 

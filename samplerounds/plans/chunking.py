@@ -12,10 +12,11 @@ from samplerounds.operators import ranking
 from samplerounds.operators.batching import cut_chunks
 from samplerounds.operators.chunks import valid_chunk_samples
 from samplerounds.plans.loading import decoded_folders
+from samplerounds.runtime import Scratch, struct_type
 from samplerounds.sources import files
 from samplerounds.sources.chunk_folders import write_chunk_files
 from samplerounds.sources.commits import CommitTable
-from samplerounds.sources.tables import DATASET_ORDER, write_table
+from samplerounds.sources.tables import DATASET_ORDER, write_once
 
 
 def send_batches(
@@ -30,13 +31,14 @@ def send_batches(
     Rows are unchanged but for ``batch_no`` and ``pos``. The batches appear together or not at all,
     so a failed send never counts. A ``delivery_no`` that has been delivered is not sent again.
     """
-    if limit is None:
-        ranked = ranking.rank_rows(samples, DATASET_ORDER).rows
-    else:
-        ranked = ranking.take_first(samples, DATASET_ORDER, limit)
-    batches = ranking.cut_batches(ranked, batch_size)
-    landing = CommitTable(samples.sparkSession, landing_dir, batches.schema)
-    landing.append(ranking.whole_batches(batches), delivery_no, rows_per_file=batch_size)
+    schema = struct_type(samples.schema, "batch_no long, pos int")
+    landing = CommitTable(samples.sparkSession, landing_dir, schema)
+    if delivery_no is not None and landing.has(delivery_no):
+        return landing
+    if limit is not None:
+        samples = ranking.take_first(samples, DATASET_ORDER, limit).drop("rank")
+    ranked = ranking.rank_in_batches(samples, DATASET_ORDER, batch_size).rows
+    landing.append(ranking.cut_batches(ranked, batch_size), delivery_no, rows_per_file=batch_size)
     return landing
 
 
@@ -45,12 +47,12 @@ def backfill_chunk_table(
 ) -> DataFrame:
     """Store all rows as one Parquet file per chunk, in place of the table's old chunks.
 
-    The new chunks are a commit of their own. The old ones drop out of the table at the moment it
-    appears, and so stay readable if the backfill fails.
+    The old chunks are cleared, for every reader of the path, just before the new ones appear. So
+    they stay readable if the backfill fails.
     """
     chunks = cut_chunks(rows, order, chunk_size)
     table = CommitTable(rows.sparkSession, path, chunks.schema)
-    table.append(ranking.whole_batches(chunks, "chunk_no"), rows_per_file=chunk_size)
+    table.replace(chunks, rows_per_file=chunk_size)
     return table.latest()
 
 
@@ -59,12 +61,21 @@ def rechunk(spark: SparkSession, root: str, out_dir: str, chunk_size: int = 1000
 
     The folders keep their names under ``out_dir/chunks``; the source files are only read.
     ``out_dir/written`` lists the new files and ``out_dir/unreadable`` the old ones that were lost.
+    With the ``out_dir`` of an interrupted call, the same files are written or finished.
     """
-    new_root = files.qualify(spark, f"{out_dir}/chunks")
-    with decoded_folders(spark, root, out_dir) as decoded:
-        samples = valid_chunk_samples(decoded).withColumn("folder", folder_of())
-        ranked = ranking.rank_within(samples, "folder", ["file_path", "pos"])
-    chunks = ranking.cut_batches(ranked, chunk_size, "chunk_no")
-    written = write_chunk_files(chunks, new_root, chunk_size, int(time.time()))
-    write_table(written, f"{out_dir}/written")
+    out_dir = files.qualify(spark, out_dir)
+    new_root, begun = f"{out_dir}/chunks", f"{out_dir}/begun"
+    if not files.exists(begun):
+        files.write_file(begun, b"%d" % time.time())
+    with Scratch(spark), decoded_folders(spark, root, out_dir) as decoded:
+        samples, origin = valid_chunk_samples(decoded), ["file_path", "pos"]
+        keys = samples.select(folder_of().alias("folder"), *origin)
+        ranked = samples.join(ranking.rank_within(keys, "folder", origin), origin)
+        chunks = (
+            ranking.cut_batches(ranked, chunk_size, "chunk_no")
+            .repartition("folder", "chunk_no")
+            .sortWithinPartitions("folder", "chunk_no", "pos")
+        )
+        written = write_chunk_files(chunks, new_root, chunk_size, int(files.read_file(begun)))
+        write_once(written, f"{out_dir}/written")
     return new_root

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from samplerounds.functions.times import epoch_day
 from samplerounds.operators.returned_models import RunCatalog
-from samplerounds.runtime import new_work_dir
+from samplerounds.runtime import Scratch
 from samplerounds.sources import files
 from samplerounds.sources.commits import KeyedTable
 from samplerounds.sources.tables import write_table
@@ -31,20 +31,21 @@ class CurrentModels:
 
     def load(self, returned: DataFrame) -> None:
         """Take in a load of shard models, and finish any that was cut off before its upsert."""
-        self._collector.add(returned, max(self._collector.loads(), default=0) + 1)
-        for load_no in sorted(set(self._collector.loads()) - set(self._table.commits())):
-            self._table.upsert(self._collector.closed_by(load_no), load_no)
+        self._collector.add(returned, max(1, self._collector.next_load()))
+        for load_no in range(self._table.next_commit(), self._collector.next_load()):
+            with Scratch(returned.sparkSession):
+                self._table.upsert(self._collector.closed_by(load_no), load_no)
 
     def load_by_day(self, returned: DataFrame) -> None:
         """Take in a history of shard models as one load per UTC day of ``returned_at``.
 
         The history is first written out by day, so that it is not scanned once for every day.
         """
-        spark = returned.sparkSession
-        path = new_work_dir(spark, "daily-loads")
-        loads = write_table(returned.withColumn("day", epoch_day("returned_at")), path, "day")
-        for day in files.numbered_subfolders(path, "day"):
-            self.load(loads.where(F.col("day") == day))
+        with Scratch(returned.sparkSession) as scratch:
+            path = scratch.new_path()
+            loads = write_table(returned.withColumn("day", epoch_day("returned_at")), path, "day")
+            for day in files.numbered_subfolders(path, "day"):
+                self.load(loads.where(F.col("day") == day))
 
     def read(self) -> DataFrame:
         """The current entries, as rows of ``CURRENT_MODELS``."""

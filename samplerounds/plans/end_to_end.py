@@ -24,11 +24,13 @@ def ingest_and_train(
     batch_size: int = 500,
     chunk_size: int = 1000,
     limit: int | None = None,
+    holdout: DataFrame | None = None,
 ) -> TrainingRun:
     """Send the samples in batches, roll the valid ones into chunk files, and train on those files.
 
     A new ``run_dir`` is a fresh start, which first clears ``chunk_dir`` of older chunks. With the
-    ``run_dir`` of an interrupted call, each of the three stages goes on where it stopped.
+    ``run_dir`` of an interrupted call, each of the three stages goes on where it stopped. The
+    trainer takes its list of files from the receiver, so the folder may be of any size.
     """
     spark = samples.sparkSession
     landing = send_batches(samples, f"{run_dir}/landing", batch_size, limit, delivery_no=0)
@@ -40,4 +42,5 @@ def ingest_and_train(
     receiver.shut_down()
 
     rank = chunk_counter() * chunk_size + F.col("pos")
-    return train_on_folders(spark, receiver.root, run_dir, start, settings, [receiver.folder], rank)
+    source = {"shard_key": rank, "holdout": holdout, "listing": receiver.written}
+    return train_on_folders(spark, receiver.root, run_dir, start, settings, **source)

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samplerounds.functions.numbers import or_zero
 from samplerounds.networks.model import Model
-from samplerounds.operators.evaluation import score_models
-from samplerounds.operators.parameters import models_per_broadcast
+from samplerounds.operators.evaluation import score_stored_models
+from samplerounds.operators.parameters import SLICE_KEYS, ModelVariants, slice_rows
 from samplerounds.operators.sharding import ShardedSamples, shard_by_key
-from samplerounds.operators.training import local_states, shard_variants, train_round
-from samplerounds.runtime import checkpointed
+from samplerounds.operators.training import average_shifts, local_states, train_round
+from samplerounds.runtime import Scratch, stored
 from samplerounds.settings import TrainingSettings
 
 AVERAGED = -1
+_UNCHANGED = -2
 
 
 def run_trials(
@@ -56,23 +57,26 @@ def run_trials(
 def score_local_models(
     shards: ShardedSamples, start: Model, settings: TrainingSettings, holdout: DataFrame
 ) -> DataFrame:
-    """Run one round, and score each shard's model, and their mean as shard ``AVERAGED``."""
-    sizes = shards.sizes()
-    states = checkpointed(local_states(shards, start, settings).drop("m", "v"))
-    variants = shard_variants(shards, start, states)
-    at_once = models_per_broadcast(start.network)
+    """Run one round, and score each shard's model, and their mean as shard ``AVERAGED``.
 
-    def described_models() -> Iterator[tuple[dict, Model]]:
-        total_shift = 0.0
-        for first in range(0, shards.n_shards, at_once):
-            numbers = range(first, min(first + at_once, shards.n_shards))
-            shifts = states.where(F.col("shard").between(numbers[0], numbers[-1]))
-            fetched = replace(variants, shifts=shifts, count=len(numbers)).collect()
-            for shard in numbers:
-                model = fetched.get((shard,), start)
-                total_shift += model.params - start.params
-                yield {"shard": shard, "n_trained": sizes[shard]}, model
-        averaged = start.shifted(total_shift / shards.n_shards)
-        yield {"shard": AVERAGED, "n_trained": sum(sizes)}, averaged
+    The models stay a table throughout. All empty shards share one score, that of the start model.
+    """
+    spark, columns = holdout.sparkSession, ["shard", *SLICE_KEYS, "vals", "n_samples"]
+    with Scratch(spark) as scratch:
+        local = scratch.store(local_states(shards, start, settings).drop("m", "v"))
+        mean = average_shifts(shards, local).withColumn("shard", F.lit(AVERAGED))
+        zero = slice_rows(spark, start.shifted(-start.params))
+        zero = zero.withColumns({"shard": F.lit(_UNCHANGED), "n_samples": F.lit(0)})
+        shifts = local.select(columns).union(mean.select(columns)).union(zero.select(columns))
+        models = ModelVariants(start, ("shard",), shifts, shards.n_shards + 2)
+        scores = score_stored_models(holdout, models.tensors(), "shard", start.network)
 
-    return score_models(holdout, described_models(), "shard int, n_trained long")
+        sizes = shifts.groupBy("shard").agg(F.max("n_samples").alias("n_trained"))
+        every_shard = spark.range(AVERAGED, shards.n_shards).selectExpr("int(id) AS shard")
+        model = F.when(F.col("n_trained") > 0, F.col("shard")).otherwise(_UNCHANGED).alias("model")
+        report = (
+            every_shard.join(sizes, "shard", "left")
+            .select("shard", or_zero("n_trained").alias("n_trained"), model)
+            .join(scores.withColumnRenamed("shard", "model"), "model")
+        )
+        return stored(report.drop("model"), "local-scores")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Iterator
+from dataclasses import asdict
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,29 +16,43 @@ from samplerounds.operators.evaluation import measure
 from samplerounds.operators.sharding import ShardedSamples
 from samplerounds.operators.training import train_round
 from samplerounds.settings import TrainingSettings
+from samplerounds.sources import files
 from samplerounds.sources.commits import COMMIT, CommitTable
 from samplerounds.sources.model_store import ModelLog, ModelStore
 
 logger = logging.getLogger(__name__)
 
 _TRAINING_FACTS = (
-    "round_no int, attempt int, n_chunks long, shard_sizes array<long>, n_steps long, "
-    "model_shift double"
+    "round_no int, attempt int, n_chunks long, n_shards int, shard_sizes array<long>, "
+    "n_steps long, model_shift double"
 )
 ROUND_METRICS = (
     f"{_TRAINING_FACTS}, n_samples long, skipped boolean, correct long, accuracy double, "
-    "mean_loss double, holdout_correct long, holdout_accuracy double, holdout_loss double"
+    "mean_loss double, holdout_correct long, holdout_accuracy double, holdout_loss double, "
+    "target_reached boolean"
 )
 
 Samples = ShardedSamples | Callable[[int], ShardedSamples]
 
 
+def pin_settings(run_dir: str, settings: TrainingSettings) -> None:
+    """Note the settings of a new run, or refuse others for an old one. Only ``rounds`` may change."""
+    path, given = f"{run_dir}/settings.json", asdict(settings)
+    del given["rounds"]
+    if not files.exists(path):
+        files.write_file(path, json.dumps(given).encode())
+    pinned = json.loads(files.read_file(path))
+    if changed := {name: pinned.get(name) for name in given if given[name] != pinned.get(name)}:
+        raise ValueError(f"the run in {run_dir} was begun with other settings: {changed}")
+
+
 class TrainingRun:
     """Trains a model in ``run_dir``, or goes on with the run that was begun there.
 
     ``run_dir/rounds`` gets the model after each round, round 0 being the start model, and
     ``run_dir/metrics`` a row of ``ROUND_METRICS``. ``run_dir/models`` is a model store that gets
-    the result as ``model_name``. A round whose model is stored is never trained again.
+    the result as ``model_name``. A round whose model is stored is never trained again, and a run
+    goes on only with the settings that it began with.
 
     The samples are either fixed, or a function that is asked for them at the start of each round.
     """
@@ -49,7 +65,9 @@ class TrainingRun:
         settings: TrainingSettings = TrainingSettings(),
         model_name: str = "final",
     ):
+        pin_settings(files.qualify(spark, run_dir), settings)
         self.settings = settings
+        self._target: float | None = None
         self.model_name = model_name
         self.log = ModelLog(spark, f"{run_dir}/rounds", _TRAINING_FACTS, start)
         self._metrics = CommitTable(spark, f"{run_dir}/metrics", ROUND_METRICS)
@@ -73,9 +91,16 @@ class TrainingRun:
         return self._save(self.best_round())
 
     def fit_to_accuracy(self, samples: Samples, target: float) -> Model:
-        """Stop once the accuracy on the training samples reaches the target; save that model."""
+        """Stop once the accuracy on the training samples reaches the target; save that model.
+
+        ``settings.rounds`` is the limit. Each round's metrics say whether ``target_reached``; if
+        the last has not, its model is saved all the same, with a warning.
+        """
+        self._target = target
         self._run_until(lambda latest: latest["accuracy"] >= target, samples)
-        return self._save()
+        if self.history[-1]["accuracy"] < target:
+            logger.warning("accuracy %g was not reached in %d rounds", target, self.settings.rounds)
+        return self._save(self.history[-1]["round_no"])
 
     def rounds(self, samples: Samples, holdout: DataFrame | None = None) -> Iterator[dict]:
         """Run the remaining rounds, yielding the metrics of each as soon as they are stored.
@@ -91,16 +116,16 @@ class TrainingRun:
             shards = samples_for(number)
             previous = previous or shards
             if self._lacks_metrics() and (previous is not shards or self.settings.batch_size):
-                yield self._store_metrics(model, measure(previous.rows, model), holdout)
+                yield self._store_metrics(model, measure(previous.balanced_rows(), model), holdout)
             moved, n_steps, before = train_round(shards, model, self.settings)
             if self._lacks_metrics():
                 yield self._store_metrics(model, before, holdout)
-            shift = moved.distance_to(model)
-            self._store_model(number, moved, n_steps=n_steps, model_shift=shift, **shards.facts)
+            facts = {"n_shards": shards.n_shards, "n_steps": n_steps, **shards.facts}
+            self._store_model(number, moved, model_shift=moved.distance_to(model), **facts)
             model, previous = moved, shards
         if self._lacks_metrics():
             shards = previous or samples_for(self.log.last_step())
-            yield self._store_metrics(model, measure(shards.rows, model), holdout)
+            yield self._store_metrics(model, measure(shards.balanced_rows(), model), holdout)
 
     def best_round(self) -> int:
         """The earliest of the rounds that got the most holdout samples right."""
@@ -136,6 +161,7 @@ class TrainingRun:
             "correct": tally.correct,
             "accuracy": tally.accuracy,
             "mean_loss": tally.mean_loss,
+            "target_reached": None if self._target is None else tally.accuracy >= self._target,
         }
         if holdout is not None:
             unseen = measure(holdout, model)

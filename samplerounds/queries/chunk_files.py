@@ -90,4 +90,5 @@ def score_chunk_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     accuracy 0.
     """
     model = stored_model(spark, data_dir, "full_saved")
-    return score_folders(spark, chunk_root(spark, data_dir), model, new_work_dir(spark, "scores"))
+    scores = score_folders(spark, chunk_root(spark, data_dir), model, new_work_dir(spark, "scores"))
+    return scores.by_folder

@@ -12,7 +12,6 @@ from samplerounds.operators.preparation import blank_invalid
 from samplerounds.queries.inputs import SEED, labelled_images, stored_model, valid_rows
 from samplerounds.runtime import spread
 from samplerounds.settings import DEFAULT_SHARDS
-from samplerounds.sources.model_store import load_models
 from samplerounds.sources.tables import read_table
 
 
@@ -26,10 +25,9 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Models of different widths share one pass over the samples, so they compare on equal terms.
     """
-    models = load_models(read_table(spark, data_dir, "model_tensors"))
-    named = (({"model_name": name}, model) for name, model in models)
+    models = read_table(spark, data_dir, "model_tensors")
     holdout = labelled_images(spark, data_dir, "holdout_samples")
-    return evaluation.score_models(holdout, named, "model_name string")
+    return evaluation.score_stored_models(holdout, models, "model_name")
 
 
 def shard_losses(spark: SparkSession, data_dir: str) -> DataFrame:

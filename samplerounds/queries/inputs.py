@@ -36,7 +36,8 @@ def training_shards(
     spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()
 ) -> ShardedSamples:
     """The valid samples of the data set, sharded by their id."""
-    return shard_by_key(valid_rows(spark, data_dir, "train_samples"), "sample_id", settings)
+    raw = read_table(spark, data_dir, "train_samples")
+    return shard_by_key(valid_samples(raw), "sample_id", settings, census=raw)
 
 
 def stored_model(spark: SparkSession, data_dir: str, name: str) -> Model:

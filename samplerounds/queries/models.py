@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from samplerounds.networks.model import Model
-from samplerounds.queries.inputs import SEED, stored_model
+from samplerounds.queries.inputs import SEED
 from samplerounds.runtime import new_work_dir
-from samplerounds.sources.model_store import ModelStore, parameter_rows, tensor_checksums
+from samplerounds.sources.model_store import (
+    ModelStore,
+    parameter_rows,
+    random_tensors,
+    stored_network,
+    tensor_checksums,
+)
 from samplerounds.sources.tables import read_table
 
 
@@ -17,9 +23,10 @@ def init_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Values are uniform within plus or minus 1/sqrt(inputs per output), which keeps the first
     activations of a moderate size.
     """
-    network = stored_model(spark, data_dir, "full_start").network
+    network = stored_network(read_table(spark, data_dir, "model_tensors"), "full_start")
+    tensors = random_tensors(spark, network, SEED)
     store = ModelStore(spark, new_work_dir(spark, "models"))
-    store.save("initial", Model.random(network, SEED))
+    store.save_all(tensors.withColumn("model_name", F.lit("initial")), network)
     return parameter_rows(store.tensors("initial"))
 
 

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplerounds.functions.numbers import or_zero
+from samplerounds.functions.times import epoch_day
 from samplerounds.operators.chunks import chunk_contents
 from samplerounds.queries.inputs import stored_model
 from samplerounds.queries.validity_sql import GOOD_IMAGE, GOOD_LABEL_TEXT, PIXEL_SUM, VALID_ARRIVALS
-from samplerounds.runtime import new_work_dir
-from samplerounds.sources.chunk_folders import list_chunks, read_chunks, restore_chunks
+from samplerounds.runtime import new_work_dir, spread
+from samplerounds.sources.chunk_folders import LISTING, open_chunks, restore_chunks, scan_folders
 from samplerounds.sources.commits import COMMIT
 from samplerounds.sources.tables import read_table
 from samplerounds.streaming.arrivals import AccuracyMonitor, Predictor, Preparer, RateMonitor
 from samplerounds.streaming.chunk_feed import ChunkCopier, ChunkFeed, ChunkLoader
-from samplerounds.streaming.deliveries import replay, time_slice
+from samplerounds.streaming.deliveries import Feed, replay, time_slice
 from samplerounds.streaming.micro_batches import StreamingJob, running
 from samplerounds.streaming.receiver import FileReceiver
 from samplerounds.streaming.trainer import StreamTrainer
@@ -32,6 +33,10 @@ def _file_receiver(spark: SparkSession) -> FileReceiver:
     return FileReceiver(spark, job_dir, f"{job_dir}/chunks", chunk_size=1000)
 
 
+def _written_chunks(receiver: FileReceiver) -> DataFrame:
+    return chunk_contents(open_chunks(receiver.written.read(), receiver.root)).drop("folder")
+
+
 def receive_into_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the stream of received samples into chunk files of 1000, and describe the files.
 
@@ -41,8 +46,7 @@ def receive_into_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     receiver = _file_receiver(spark)
     _replay_arrivals(data_dir, receiver)
     receiver.shut_down()
-    written = chunk_contents(read_chunks(spark, receiver.root, [receiver.folder]))
-    return written.drop("folder", "labels")
+    return _written_chunks(receiver).drop("labels")
 
 
 RECEIVED_CHUNKS_SQL = f"""
@@ -55,6 +59,41 @@ RECEIVED_CHUNKS_SQL = f"""
 """
 
 
+def receive_after_shutdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receive each half of the history in a session of its own, into one folder; its chunks of 500.
+
+    Each session ends with a final chunk if rows are left. The second knows only what the first has
+    stored: it goes on with the next counter, and leaves all earlier files as they are.
+    """
+    arrivals = read_table(spark, data_dir, "sample_arrivals")
+    job_dir, half = new_work_dir(spark, "receiver"), time_slice(arrivals, "received_at", 2)
+    for session in (0, 1):
+        feed = Feed(spark, f"{job_dir}/feed", arrivals.schema)
+        receiver = FileReceiver(spark, job_dir, f"{job_dir}/chunks", chunk_size=500)
+        feed.post(spread(arrivals.where(half == session)), F.lit(session))
+        feed.run(receiver)
+        receiver.shut_down()
+    return _written_chunks(receiver).drop("label_sum")
+
+
+SESSION_CHUNKS_SQL = f"""
+    WITH span AS (
+        SELECT epoch_us(min(received_at)) + epoch_us(max(received_at)) AS twice_midpoint
+        FROM sample_arrivals
+    ),
+    placed AS (
+        SELECT *, row_number() OVER (PARTITION BY session ORDER BY received_at, arrival_id) AS place
+        FROM (
+            SELECT *, 2 * epoch_us(received_at) > twice_midpoint AS session
+            FROM ({VALID_ARRIVALS}), span
+        )
+    )
+    SELECT row_number() OVER (ORDER BY session, min(place)) - 1 AS chunk_no, count(*) AS n_samples,
+        count(*) < 500 AS is_final, list(label ORDER BY place) AS labels, {PIXEL_SUM} AS pixel_sum
+    FROM placed GROUP BY session, (place - 1) // 500
+"""
+
+
 def stream_prepare_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare samples as they arrive; at the end, each sender's counts of kept and dropped ones.
 
@@ -130,8 +169,8 @@ def stream_new_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     for arriving in (archive.where(is_newer), archive.where(~is_newer)):
         restore_chunks(arriving, root)
         feed, loader = ChunkFeed(spark, f"{job_dir}/feed"), ChunkLoader(spark, job_dir, root)
-        feed.announce(list_chunks(spark, root))
-        feed.run(loader)
+        feed.announce(scan_folders(spark, root))
+        feed.work_off(loader)
     per_file = loader.samples.read().groupBy("file_path")
     loaded = per_file.agg(F.count("*").alias("n_loaded"), F.sum("label").alias("label_sum"))
     return (
@@ -155,9 +194,10 @@ def stream_rate_limited_backfill(spark: SparkSession, data_dir: str) -> DataFram
     """
     root, job_dir = new_work_dir(spark, "chunk-folders"), new_work_dir(spark, "backfill")
     backlog = restore_chunks(read_table(spark, data_dir, "chunk_files"), root)
-    feed, copier = ChunkFeed(spark, f"{job_dir}/feed"), ChunkCopier(spark, job_dir, root)
-    feed.announce(backlog, files_per_delivery=max(1, math.ceil(backlog.count() / 5)))
-    feed.run(copier, interval=0.5)
+    feed = ChunkFeed(spark, f"{job_dir}/feed", max(1, math.ceil(backlog.count() / 5)))
+    copier = ChunkCopier(spark, job_dir, root)
+    feed.announce(backlog)
+    feed.work_off(copier, interval=0.5)
     n_samples = (F.col("n_valid") + F.col("n_invalid")).alias("n_samples")
     return copier.reports.read().select("file_path", n_samples, F.col(COMMIT).alias("delivery_no"))
 
@@ -170,8 +210,9 @@ def stream_train_new_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root, job_dir = new_work_dir(spark, "chunk-folders"), new_work_dir(spark, "trainer")
     trainer = StreamTrainer(spark, job_dir, root, stored_model(spark, data_dir, "full_start"))
-    feed = ChunkFeed(spark, f"{job_dir}/feed")
-    feed.announce_by_day(restore_chunks(read_table(spark, data_dir, "chunk_files"), root))
+    history = restore_chunks(read_table(spark, data_dir, "chunk_files"), root)
+    feed = Feed(spark, f"{job_dir}/feed", LISTING)
+    feed.post(history, epoch_day("modified_at"))
     feed.run(trainer)
     trainer.save()
     columns = ("file_date", "n_samples", "accuracy_before", "accuracy_after", "loss_after")

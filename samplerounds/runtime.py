@@ -10,12 +10,15 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cached_property
 from pathlib import Path
 from typing import TypeVar
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +34,7 @@ Item = TypeVar("Item")
 
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
+_open_scratch: ContextVar[Scratch | None] = ContextVar("open_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,37 +58,68 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/samplerounds/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, safe from the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once, into a table in the shared folder that is left to the caller."""
-    return write_table(rows, new_work_dir(rows.sparkSession, purpose))
-
-
 class Scratch:
-    """A new folder for the intermediate tables of a job, removed when the ``with`` block ends.
+    """What a piece of work needs only while it runs, released when the ``with`` block ends.
 
-    The tables lie in the shared folder, so they cut lineage and outlive any executor.
+    That is the tables that it stores here, and all that ``checkpointed``, ``temporary_path`` and
+    ``broadcast`` make within the block. Tables lie in a new folder of the shared folder, so they
+    cut lineage and outlive any executor.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = new_work_dir(spark, "scratch")
+        self.on_exit = ExitStack()
 
     def __enter__(self) -> Scratch:
+        self.on_exit.callback(_open_scratch.reset, _open_scratch.set(self))
         return self
 
     def __exit__(self, *error) -> None:
-        store, location = files.hadoop_location(self._spark, self._folder)
-        store.delete(location, True)
+        self.on_exit.close()
+
+    def new_path(self) -> str:
+        """A free path in the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now, and return them as stored."""
-        return write_table(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return write_table(rows, self.new_path())
+
+    @cached_property
+    def _folder(self) -> str:
+        folder = new_work_dir(self._spark, "scratch")
+        store, location = files.hadoop_location(self._spark, folder)
+        store.mkdirs(location)
+        self.on_exit.callback(store.delete, location, True)
+        return folder
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, safe from the loss of executors."""
+    if scratch := _open_scratch.get():
+        return scratch.store(rows)
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once, into a table in the shared folder that outlasts any ``Scratch``."""
+    return write_table(rows, new_work_dir(rows.sparkSession, purpose))
+
+
+def temporary_path(spark: SparkSession) -> str:
+    """A free path in the shared folder, for files that tasks are about to read."""
+    scratch = _open_scratch.get()
+    return scratch.new_path() if scratch else new_work_dir(spark, "temporary")
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send a value of checked size to all executors."""
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(value)
+    if scratch := _open_scratch.get():
+        scratch.on_exit.callback(shared.destroy)
+    return shared
 
 
 def release_shuffles(spark: SparkSession) -> None:

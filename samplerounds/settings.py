@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 
 DEFAULT_SHARDS = 12
@@ -15,6 +16,9 @@ class TrainingSettings:
     Without a ``batch_size`` a local epoch is one step on the shard's mean loss. With one, it is a
     walk through the shard with one step per batch. The number of shards is part of the method and
     changes the result; the size of the cluster does not.
+
+    One task walks each shard. ``samples_per_shard`` bounds its work by adding shards as the data
+    grows, and ``shards`` is then the least number.
     """
 
     rounds: int = 5
@@ -22,8 +26,13 @@ class TrainingSettings:
     learning_rate: float = 0.0005
     shards: int = DEFAULT_SHARDS
     batch_size: int | None = None
+    samples_per_shard: int | None = None
 
     def __post_init__(self):
         for name, value in asdict(self).items():
             if value is not None and not value > 0:
                 raise ValueError(f"{name} must be positive, not {value}")
+
+    def shards_for(self, n_samples: int) -> int:
+        """The number of shards for that many samples."""
+        return max(self.shards, math.ceil(n_samples / (self.samples_per_shard or math.inf)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from samplerounds import runtime
-from samplerounds.arrow_batches import Batches, record_batch, to_matrix
+from samplerounds.arrow_batches import Batches, record_batch, runs, to_matrix
 from samplerounds.constants import SIDE
 from samplerounds.functions.chunk_names import is_chunk
 from samplerounds.functions.labels import parse_label
@@ -33,33 +33,47 @@ _DECODED = (
 _BYTES_PER_TASK = 64 << 20
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST = 64 << 10
-_LISTED_PER_BATCH = 10_000
+_LISTED_AT_ONCE = 10_000
 
 
 def list_chunks(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
     """The chunks that lie in the named folders of the root, or in all, at this moment.
 
     The listing is checkpointed, so a retried task sees the same files as the first attempt.
-    An empty or missing folder adds no rows.
+    """
+    return runtime.checkpointed(scan_folders(spark, root, folders))
+
+
+def scan_folders(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
+    """The same listing, made anew whenever it is computed. A missing folder adds no rows.
+
+    Tasks list the root and then the folders, and pass their entries on in pieces of bounded size.
     """
     root = files.qualify(spark, root)
     schema = runtime.arrow_schema(LISTING)
 
+    def list_folders(_: Batches) -> Batches:
+        for piece in files.list_in_pieces(root, _LISTED_AT_ONCE):
+            names = [entry.base_name for entry in piece if not entry.is_file]
+            yield pa.record_batch({"folder": pa.array(names, pa.string())})
+
     def list_files(batches: Batches) -> Batches:
-        for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                entries = [item for item in files.list_folder(f"{root}/{folder}") if item.is_file]
-                yield from _listing(folder, entries, schema).to_batches(_LISTED_PER_BATCH)
+        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+            for piece in files.list_in_pieces(f"{root}/{folder}", _LISTED_AT_ONCE):
+                yield _listing(folder, [entry for entry in piece if entry.is_file], schema)
 
-    names = sorted(set(files.subfolders(root) if folders is None else folders))
-    wanted = runtime.small_frame(spark, [{"folder": name} for name in names], "folder string")
-    return runtime.checkpointed(runtime.map_batches(wanted, list_files, LISTING).where(is_chunk()))
+    if folders is None:
+        found = runtime.map_batches(spark.range(1, numPartitions=1), list_folders, "folder string")
+        wanted = found.repartition(spark.sparkContext.defaultParallelism, "folder")
+    else:
+        wanted = runtime.small_frame(spark, [{"folder": n} for n in set(folders)], "folder string")
+    return runtime.map_batches(wanted, list_files, LISTING).where(is_chunk())
 
 
-def _listing(folder: str, entries: list, schema: pa.Schema) -> pa.Table:
+def _listing(folder: str, entries: list, schema: pa.Schema) -> pa.RecordBatch:
     paths = [f"{folder}/{entry.base_name}" for entry in entries]
     sizes = [entry.size for entry in entries]
-    return pa.table([paths, sizes, [entry.mtime_ns // 1000 for entry in entries]], schema=schema)
+    return pa.record_batch([paths, sizes, [entry.mtime_ns // 1000 for entry in entries]], schema)
 
 
 def open_chunks(listing: DataFrame, root: str, with_pixels: bool = True) -> DataFrame:
@@ -108,24 +122,24 @@ def write_chunk_files(
 ) -> DataFrame:
     """The listing of new chunk files, which are written when it is computed.
 
-    ``samples`` holds valid ``pixels`` and ``label`` with their ``folder``, ``chunk_no`` and
-    ``pos``. Names depend on nothing but the arguments, so a retry writes the same files again.
+    ``samples`` holds valid ``pixels`` and ``label`` with their ``folder`` and ``chunk_no``, each
+    chunk's together and in order. Names depend on nothing but the arguments, so a retry writes the
+    same files again.
     """
     root = files.qualify(samples.sparkSession, root)
     schema = runtime.arrow_schema(LISTING)
 
-    def write(chunk: pa.Table) -> pa.Table:
-        chunk = chunk.sort_by("pos")
-        folder, chunk_no = chunk["folder"][0].as_py(), chunk["chunk_no"][0].as_py()
-        name = chunk_format.chunk_name(chunk_no, chunk.num_rows < chunk_size, epoch_second)
-        path = files.inside(root, f"{folder}/{name}")
-        images = to_matrix(chunk["pixels"].combine_chunks()).reshape(-1, SIDE, SIDE)
-        files.write_file(path, chunk_format.encode(images, chunk["label"].to_numpy()))
-        return _listing(folder, [files.status(path)], schema)
-
-    runtime.ship_package(samples.sparkSession)
-    needed = samples.select("folder", "chunk_no", "pos", "pixels", "label")
-    return needed.groupBy("folder", "chunk_no").applyInArrow(write, LISTING)
+    def write(batches: Batches) -> Batches:
+        for (folder, chunk_no), rows in runs(batches, ["folder", "chunk_no"]):
+            chunk = pa.concat_batches(list(rows))
+            name = chunk_format.chunk_name(chunk_no, chunk.num_rows < chunk_size, epoch_second)
+            path = files.inside(root, f"{folder}/{name}")
+            images = to_matrix(chunk["pixels"]).reshape(-1, SIDE, SIDE)
+            files.write_file(path, chunk_format.encode(images, chunk["label"].to_numpy()))
+            yield _listing(folder, [files.status(path)], schema)
+
+    needed = samples.select("folder", "chunk_no", "pixels", "label")
+    return runtime.map_batches(needed, write, LISTING)
 
 
 def retire_chunks(spark: SparkSession, root: str, folder: str) -> None:

@@ -8,6 +8,7 @@ a replayed micro-batch or a repeated round harmless. Each table has one writer a
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -42,6 +43,7 @@ class CommitTable:
         self.spark = spark
         self.path = files.qualify(spark, path)
         self.schema = struct_type(schema)
+        self._next: int | None = None
 
     def folder(self, commit: int) -> str:
         """Where the rows of a commit lie."""
@@ -56,8 +58,12 @@ class CommitTable:
         return files.exists(self.folder(commit))
 
     def next_commit(self) -> int:
-        """The number after the highest so far; 0 for a new table."""
-        return max(self.commits(), default=-1) + 1
+        """The number after the highest so far; 0 for a new table. The table is listed only once."""
+        if self._next is None:
+            self._next = max(self.commits(), default=-1) + 1
+        while self.has(self._next):
+            self._next += 1
+        return self._next
 
     def append(
         self,
@@ -81,6 +87,23 @@ class CommitTable:
                 rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staging)
             for name, content in (attachments or {}).items():
                 files.write_file(f"{staging}/_{name}", content)
+        if self._next is not None:
+            self._next = max(self._next, commit + 1)
+
+    def replace(self, rows: DataFrame, rows_per_file: int = 0) -> None:
+        """Store rows as the only commit. If writing them fails, the table stays as it was.
+
+        Earlier commits get a name that every reader skips, ``_retired-*``. Whether and when they
+        are deleted is left to whoever owns the table.
+        """
+        earlier = self.commits()
+        with files.staged_folder(self.spark, self.folder(max(earlier, default=-1) + 1)) as staging:
+            rows = rows.select(self.schema.names)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staging)
+            for commit in earlier:
+                retired = f"{self.path}/_retired-{commit}-{uuid.uuid4().hex}"
+                files.move_folder(self.spark, self.folder(commit), retired)
+        self._next = None
 
     def append_record(
         self, record: dict, commit: int, attachments: Mapping[str, bytes] | None = None
@@ -107,7 +130,7 @@ class CommitTable:
 
     def latest(self) -> DataFrame:
         """The rows of the last commit, for a table in which each commit replaces all before it."""
-        return self.read(self.commits()[-1:]).drop(COMMIT)
+        return self.read(range(self.next_commit())[-1:]).drop(COMMIT)
 
     def stream(self, files_per_trigger: int | None = None) -> DataFrame:
         """Follow the table. Without a limit on files, a micro-batch consists of whole commits."""
@@ -119,6 +142,42 @@ class CommitTable:
         return reader.option("maxFileAge", "36500d").parquet(self.path)
 
 
+class Ledger(CommitTable):
+    """Narrow rows that a long-running job adds to in every step, and reads as a whole.
+
+    Every ``FAN_IN``-th commit also takes in those since the last such one, and so on upwards. A
+    read therefore opens a number of commits that grows only with the logarithm of the steps.
+    """
+
+    FAN_IN = 8
+
+    def add(self, rows: DataFrame, commit: int) -> None:
+        """Store the rows of a step, unless it is stored. Numbers must rise."""
+        absorbed = self._covering(commit + 1 - self._span(commit), commit)
+        rows = rows.select(self.schema.names)
+        self.append(rows.union(self.read(absorbed).drop(COMMIT)) if absorbed else rows, commit)
+
+    def before(self, commit: int) -> DataFrame:
+        """The rows of all steps with a lower number, each once."""
+        return self.read(self._covering(0, commit)).drop(COMMIT)
+
+    def _span(self, commit: int) -> int:
+        span = 1
+        while (commit + 1) % (span * self.FAN_IN) == 0:
+            span *= self.FAN_IN
+        return span
+
+    def _covering(self, first: int, end: int) -> list[int]:
+        commits = []
+        while end > first:
+            if self.has(end - 1):
+                commits.append(end - 1)
+                end -= self._span(end - 1)
+            else:
+                end -= 1
+        return commits
+
+
 class KeyedTable(CommitTable):
     """A table of entries that upserts replace as a whole; an entry may span several rows.
 
@@ -158,9 +217,12 @@ class KeyedTable(CommitTable):
         return (self._newest(rows) if len(commits) > 1 else rows).drop(COMMIT)
 
     def _live_commits(self) -> list[int]:
-        commits = self.commits()
-        snapshot = max((n for n in commits if n % self.SNAPSHOT_EVERY == 0), default=0)
-        return [n for n in commits if n >= snapshot]
+        live = []
+        for commit in filter(self.has, reversed(range(self.next_commit()))):
+            live.append(commit)
+            if commit % self.SNAPSHOT_EVERY == 0:
+                break
+        return live
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(self.version), F.desc(COMMIT))

@@ -6,14 +6,16 @@ Arrow and Spark then agree on the file system that a path without a scheme means
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from itertools import islice
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?:(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?)?(?P<path>.*)", re.S)
@@ -78,6 +80,21 @@ def list_folder(path: str) -> list[fs.FileInfo]:
     return store.get_file_info(fs.FileSelector(location, allow_not_found=True))
 
 
+def list_in_pieces(path: str, size: int) -> Iterator[list[fs.FileInfo]]:
+    """As ``list_folder``, at most ``size`` entries at a time.
+
+    A mounted file system is read piece by piece. For others, Arrow can only list a folder whole.
+    """
+    store, location = _locate(path)
+    if not isinstance(store, fs.LocalFileSystem):
+        entries = iter(list_folder(path))
+        yield from iter(lambda: list(islice(entries, size)), [])
+    elif os.path.isdir(location):
+        with os.scandir(location) as entries:
+            while piece := [entry.path for entry in islice(entries, size)]:
+                yield store.get_file_info(piece)
+
+
 def subfolders(path: str) -> list[str]:
     """The names of the folders directly in a folder."""
     return [entry.base_name for entry in list_folder(path) if entry.type == fs.FileType.Directory]
@@ -99,6 +116,18 @@ def read_file(path: str) -> bytes | None:
         return None
 
 
+def open_file(path: str) -> NativeFile:
+    """Open a file for reading parts of it."""
+    store, location = _locate(path)
+    return store.open_input_file(location)
+
+
+def set_time(spark: SparkSession, path: str, epoch_second: int) -> None:
+    """Set the time at which a file counts as last changed."""
+    store, location = hadoop_location(spark, path)
+    store.setTimes(location, 1000 * epoch_second, -1)
+
+
 def write_file(path: str, content: bytes) -> None:
     """Write a file under a hidden name and rename it, so that no reader sees a part of it."""
     store, location = _locate(path)

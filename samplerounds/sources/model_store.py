@@ -7,12 +7,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from samplerounds import runtime
 from samplerounds.functions.arrays import n_values
-from samplerounds.functions.numbers import or_zero
+from samplerounds.functions.numbers import or_zero, uniform
 from samplerounds.networks.architectures import digit_network_for
 from samplerounds.networks.model import Model, ModelError, Network
 from samplerounds.sources.commits import (
@@ -23,7 +23,9 @@ from samplerounds.sources.commits import (
     parquet_table,
 )
 
-STORED_MODELS = "model_name string, tensor string, shape array<int>, vals array<double>"
+STORED_MODELS = (
+    "model_name string, tensor string, shape array<int>, vals array<double>, network string"
+)
 
 
 def tensor_rows(model: Model) -> pa.Table:
@@ -40,10 +42,12 @@ def tensor_rows(model: Model) -> pa.Table:
 
 
 def model_from_rows(rows: pa.Table, network: Network | None = None) -> Model:
-    """The model in tensor rows: of the given network, or else a standard one of any widths.
+    """The model in tensor rows: of the given network, of the one saved with it, or a standard one.
 
     Missing, extra, repeated or misshapen tensors raise a ``ModelError``.
     """
+    if network is None and "network" in rows.column_names and rows["network"][0].is_valid:
+        network = Network.from_json(rows["network"][0].as_py())
     tensors = {}
     names, shapes = rows["tensor"].to_pylist(), rows["shape"].to_pylist()
     for name, shape, vals in zip(names, shapes, rows["vals"]):
@@ -59,7 +63,7 @@ def model_from_rows(rows: pa.Table, network: Network | None = None) -> Model:
 
 def load_model(models: DataFrame, name: str, network: Network | None = None) -> Model:
     """Fetch and check one model of a table of named models."""
-    rows = models.where(F.col("model_name") == name).select("tensor", "shape", "vals").toArrow()
+    rows = models.where(F.col("model_name") == name).toArrow()
     if not rows.num_rows:
         raise ModelError(f"there is no model named {name!r}")
     return model_from_rows(rows, network)
@@ -74,6 +78,29 @@ def load_models(models: DataFrame) -> Iterator[tuple[str, Model]]:
             yield name, model_from_rows(rows.filter(pc.equal(rows["model_name"], name)))
 
 
+def stored_network(models: DataFrame, name: str) -> Network:
+    """The standard network of a named model, from the shapes of its tensors alone."""
+    shapes = models.where(F.col("model_name") == name).select("tensor", "shape").collect()
+    return digit_network_for(dict(shapes))
+
+
+def random_tensors(spark: SparkSession, network: Network, seed: int) -> DataFrame:
+    """The tensor rows of a new model of convolutions and dense layers, drawn by Spark.
+
+    Values are uniform within plus or minus 1/sqrt(inputs per output). Each is a hash of the seed,
+    its tensor and its place, so they are the same on any cluster.
+    """
+    shapes = [{"tensor": name, "shape": shape} for name, shape in network.shapes.items()]
+    layer = Window.partitionBy(F.substring_index("tensor", ".", 1))
+    bound = 1 / F.sqrt(F.max(n_values("shape") / F.col("shape")[0]).over(layer))
+    values = F.transform(
+        F.sequence(F.lit(0), n_values("shape") - 1),
+        lambda idx: (2 * uniform(F.lit(seed), "tensor", idx) - 1) * F.col("bound"),
+    )
+    tensors = runtime.small_frame(spark, shapes, "tensor string, shape array<int>")
+    return tensors.withColumn("bound", bound).select("tensor", "shape", values.alias("vals"))
+
+
 def parameter_rows(tensors: DataFrame) -> DataFrame:
     """One row per parameter: ``tensor``, its place ``idx`` in it, and its value ``param``."""
     return tensors.select("tensor", F.posexplode("vals").alias("idx", "param"))
@@ -91,7 +118,7 @@ def tensor_checksums(tensors: DataFrame) -> DataFrame:
 
 
 class ModelStore:
-    """Named models. Saving replaces a model as a whole, or, if it fails, not at all."""
+    """Named models with their layers. Saving replaces a model whole or, if it fails, not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, STORED_MODELS, ["model_name"])
@@ -99,15 +126,19 @@ class ModelStore:
     def save(self, name: str, model: Model) -> None:
         """Save one model."""
         rows = tensor_rows(model)
-        self._table.upsert(rows.append_column("model_name", pa.repeat(name, rows.num_rows)))
+        for column, value in (("model_name", name), ("network", model.network.to_json())):
+            rows = rows.append_column(column, pa.repeat(value, rows.num_rows))
+        self._table.upsert(rows)
 
-    def save_all(self, models: DataFrame) -> None:
-        """Save a table of any number of models in one commit, straight from the executors."""
-        self._table.upsert(models.withColumn("vals", F.col("vals").cast("array<double>")))
+    def save_all(self, models: DataFrame, network: Network | None = None) -> None:
+        """Save any number of models of one network, or standard ones, straight from a table."""
+        layers = F.lit(network and network.to_json()).cast("string")
+        values = F.col("vals").cast("array<double>")
+        self._table.upsert(models.withColumns({"vals": values, "network": layers}))
 
     def tensors(self, name: str | None = None) -> DataFrame:
         """The tensor rows of one model, or of all."""
-        rows = self._table.current()
+        rows = self._table.current().drop("network")
         return rows if name is None else rows.where(F.col("model_name") == name)
 
     def checked_tensors(self, network: Network | None = None) -> DataFrame:
@@ -118,11 +149,12 @@ class ModelStore:
             return rows
 
         runtime.ship_package(self._table.spark)
-        return self.tensors().groupBy("model_name").applyInArrow(check, STORED_MODELS)
+        by_model = self._table.current().groupBy("model_name")
+        return by_model.applyInArrow(check, STORED_MODELS).drop("network")
 
     def load(self, name: str, network: Network | None = None) -> Model:
-        """Load and check one model."""
-        return load_model(self.tensors(), name, network)
+        """Load one model, and check its tensors against its layers."""
+        return load_model(self._table.current(), name, network)
 
 
 class ModelLog:
@@ -139,7 +171,7 @@ class ModelLog:
 
     def last_step(self) -> int | None:
         """The highest stored step, if there is any."""
-        return max(self._table.commits(), default=None)
+        return max(range(self._table.next_commit())[-1:], default=None)
 
     def store(self, step: int, metrics: dict, model: Model) -> None:
         """Store a step, unless it is stored already."""

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from samplerounds.sources import files
+
 SAMPLES = "sample_id long, height int, width int, pixels array<smallint>, label int"
 SENT_SAMPLES = f"{SAMPLES}, batch_no long, pos int"
 ARRIVALS = (
@@ -48,3 +54,24 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def write_once(rows: DataFrame, path: str) -> DataFrame:
+    """As ``write_table`` for a job that may be restarted.
+
+    The table appears only when it is complete, and one that is there already is not written again.
+    """
+    spark = rows.sparkSession
+    path = files.qualify(spark, path)
+    if not files.exists(path):
+        with files.staged_folder(spark, path) as staging:
+            rows.write.parquet(staging)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stream_table(path: str, batch_size: int) -> Iterator[pa.RecordBatch]:
+    """Read a stored table from within a task, file by file and a few rows at a time."""
+    names = sorted(entry.base_name for entry in files.list_folder(path))
+    for name in (name for name in names if name.endswith(".parquet")):
+        with files.open_file(f"{path}/{name}") as file:
+            yield from pq.ParquetFile(file).iter_batches(batch_size, use_threads=False)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from samplerounds.operators import preparation
 from samplerounds.operators.evaluation import accuracy_by
 from samplerounds.operators.inference import predict, predict_labelled
 from samplerounds.runtime import cached, spread
-from samplerounds.sources.commits import CommitTable, KeyedTable
+from samplerounds.sources.commits import CommitTable, KeyedTable, Ledger
 from samplerounds.sources.tables import ARRIVALS
 from samplerounds.streaming.micro_batches import StreamingJob
 
@@ -26,7 +28,6 @@ INGEST_RATES = (
     "minute_start timestamp, n_samples long, n_connections long, samples_per_second double"
 )
 HOURLY_ACCURACY = "hour_start timestamp, n_samples long, correct long, accuracy double"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _OUTCOMES = ("n_received", "n_valid", "n_bad_image", "n_bad_label")
 
 
@@ -75,23 +76,27 @@ class Predictor(StreamingJob):
 class AccuracyMonitor(StreamingJob):
     """Keeps a model's accuracy per UTC hour of sending in the table ``hours``.
 
-    It is a streaming aggregate without a watermark: the state is one small row per hour.
+    It is a streaming aggregate without a watermark: the state is one small row per hour, kept in
+    ``state_partitions`` files per batch. The query runs in a session of its own with that setting.
     """
 
-    def __init__(self, spark: SparkSession, job_dir: str, model: Model):
+    def __init__(self, spark: SparkSession, job_dir: str, model: Model, state_partitions: int = 8):
         super().__init__(spark, job_dir)
         self._model = model
+        self._state_partitions = state_partitions
         self.hours = KeyedTable(spark, f"{job_dir}/hours", HOURLY_ACCURACY, ["hour_start"])
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        # A query keeps the shuffle partitions it starts with, and writes a state file for each in
-        # every batch. The session's number is meant for samples, not for a row per hour.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), 8))
+        own, view = self.spark.newSession(), f"arrivals_{uuid.uuid4().hex}"
+        for name, value in self.spark.conf.getAll.items():
+            if own.conf.isModifiable(name):
+                own.conf.set(name, value)
+        own.conf.set("spark.sql.shuffle.partitions", self._state_partitions)
+        stream.createGlobalTempView(view)
         try:
-            return super().start(stream, **trigger)
+            return super().start(own.table(f"global_temp.{view}"), **trigger)
         finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            own.catalog.dropGlobalTempView(view)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         hour = period_start(F.coalesce("sent_at", "received_at"), HOUR).alias("hour_start")
@@ -110,23 +115,24 @@ class RateMonitor(StreamingJob):
     """Keeps samples and distinct connections per UTC minute of receipt in the table ``minutes``.
 
     Exact distinct counts need every pair of minute and connection, which grow without bound. They
-    are kept in a table, from which each batch recomputes just the minutes that it touches.
+    are kept in a ledger, from which each batch recomputes just the minutes that it touches.
     """
 
     def __init__(self, spark: SparkSession, job_dir: str):
         super().__init__(spark, job_dir)
         pairs = "minute_no long, connection_id long, count long"
-        self._pairs = CommitTable(spark, f"{job_dir}/connections", pairs)
+        self._pairs = Ledger(spark, f"{job_dir}/connections", pairs)
         self.minutes = KeyedTable(spark, f"{job_dir}/minutes", INGEST_RATES, ["minute_start"])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         minute_no = F.floor(F.unix_seconds("received_at") / MINUTE).alias("minute_no")
-        self._pairs.append(batch.groupBy(minute_no, "connection_id").count(), batch_id)
+        self._pairs.add(batch.groupBy(minute_no, "connection_id").count(), batch_id)
 
-        touched = self._pairs.read([batch_id]).select("minute_no").distinct()
+        touched = batch.select(minute_no).distinct()
         first, last = touched.agg(F.min("minute_no"), F.max("minute_no")).first()
         # The range reaches the scan, which skips the files of other times by their statistics.
-        nearby = self._pairs.read().where(F.col("minute_no").between(F.lit(first), F.lit(last)))
+        is_near = F.col("minute_no").between(F.lit(first), F.lit(last))
+        nearby = self._pairs.before(batch_id + 1).where(is_near)
         figures = nearby.groupBy("minute_no").agg(
             F.timestamp_seconds(F.col("minute_no") * MINUTE).alias("minute_start"),
             F.sum("count").alias("n_samples"),

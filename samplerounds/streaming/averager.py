@@ -14,14 +14,15 @@ from samplerounds.operators.returned_models import (
     sound_models,
 )
 from samplerounds.runtime import checkpointed
-from samplerounds.sources.commits import COMMIT, CommitTable
+from samplerounds.sources.commits import COMMIT, CommitTable, Ledger
 from samplerounds.sources.tables import TENSOR_LIST
 from samplerounds.streaming.micro_batches import StreamingJob
 
 AVERAGED_MODELS = (
     "run_id long, round_no int, tensor string, closed_at timestamp, vals array<double>"
 )
-_LEDGER = (
+_INDEX = "run_id long, round_no int, lane long, shard int, n_shards int, load_no long"
+_WAITING = (
     "run_id long, round_no int, lane long, shard int, n_shards int, returned_at timestamp, "
     f"tensors {TENSOR_LIST}"
 )
@@ -31,40 +32,51 @@ class RoundCollector:
     """Keeps every sound shard model, once, and averages a round when its last shard comes.
 
     Shards may be late by any time, so they wait in a table rather than in executors' memory. A
-    load reads only the keys of that table, and the tensors of the loads that its rounds came in.
+    load looks up only its own rounds in a compacted index, and reads the tensors of the loads that
+    the rounds which it closes came in.
     """
 
     def __init__(self, path: str, catalog: RunCatalog):
         self._catalog = catalog
-        self._ledger = CommitTable(catalog.runs.sparkSession, path, _LEDGER)
+        self._models = CommitTable(catalog.runs.sparkSession, f"{path}/models", _WAITING)
+        self._index = Ledger(catalog.runs.sparkSession, f"{path}/index", _INDEX)
 
     def add(self, returned: DataFrame, load_no: int) -> None:
         """Store the new sound models of a load. Numbers must rise; a repeated one does nothing."""
-        sound = sound_models(returned, self._catalog)
-        seen = self._ledger.read().select(*SHARD)
-        self._ledger.append(sound.join(seen, list(SHARD), "left_anti"), load_no)
+        self._complete_index()
+        seen = self._known(returned, before=load_no).select(*SHARD)
+        new = returned.join(seen, list(SHARD), "left_anti")
+        self._models.append(sound_models(new, self._catalog), load_no)
+        self._complete_index()
 
-    def loads(self) -> list[int]:
-        """The numbers of the stored loads, ascending."""
-        return self._ledger.commits()
+    def next_load(self) -> int:
+        """The number after that of the last stored load."""
+        return self._models.next_commit()
 
     def closed_by(self, load_no: int) -> DataFrame:
         """The rounds whose last shard came with that load, as rows of ``AVERAGED_MODELS``."""
-        known = self._ledger.read(n for n in self.loads() if n <= load_no)
         whole_round = Window.partitionBy(*ROUND)
-        is_full = F.sum("count").over(whole_round) == F.col("n_shards")
-        is_new = F.max(COMMIT).over(whole_round) == load_no
         closing = checkpointed(
-            known.groupBy(*LANE, COMMIT, "n_shards")
+            self._known(self._models.read([load_no]), before=load_no + 1)
+            .groupBy(*LANE, "load_no", "n_shards")
             .count()
-            .withColumn("closes", is_full & is_new)
+            .withColumn("closes", F.sum("count").over(whole_round) == F.col("n_shards"))
             .where("closes")
         )
-        needed_loads = closing.agg(F.collect_set(COMMIT)).first()[0]
-        models = self._ledger.read(needed_loads).join(closing, list(LANE), "left_semi")
+        needed_loads = closing.agg(F.collect_set("load_no")).first()[0]
+        models = self._models.read(needed_loads).join(closing, list(LANE), "left_semi")
         averages = average_rounds(models, F.max("returned_at").alias("closed_at"))
         return averages.select(*ROUND, "tensor", "closed_at", "vals")
 
+    def _known(self, load: DataFrame, before: int) -> DataFrame:
+        """The index of earlier loads, for just the rounds that this load touches."""
+        return self._index.before(before).join(load.select(*ROUND).distinct(), list(ROUND), "semi")
+
+    def _complete_index(self) -> None:
+        for load_no in filter(self._models.has, range(self._index.next_commit(), self.next_load())):
+            keys = self._models.read([load_no]).withColumnRenamed(COMMIT, "load_no")
+            self._index.add(keys, load_no)
+
 
 class RoundAverager(StreamingJob):
     """Appends a round to ``averages``, once, when all of its shards have a sound model."""

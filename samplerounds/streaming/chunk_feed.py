@@ -1,70 +1,98 @@
-"""Following the chunk folders as a stream of notices, one for each new file.
+"""Following the chunk folders as a stream of notices, each a Parquet file that lists new chunks.
 
-Which files are new is decided by an anti-join of a listing with all earlier notices. It therefore
-depends on no file's age, and needs no process to remember every path.
+Which chunks are new is decided by an anti-join of a listing with all earlier notices. It therefore
+depends on no file's age, and needs no process to remember every path. The pace is left to Spark:
+``maxFilesPerTrigger`` admits one notice per micro-batch, and the trigger spaces the batches.
 """
 
 from __future__ import annotations
 
+import re
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from samplerounds.functions.times import epoch_day
 from samplerounds.operators import chunks
 from samplerounds.operators.preparation import with_features
-from samplerounds.operators.ranking import cut_batches, rank_rows
-from samplerounds.runtime import cached
-from samplerounds.sources.chunk_folders import LISTING, list_chunks, open_chunks
-from samplerounds.sources.commits import CommitTable
-from samplerounds.streaming.deliveries import Feed
+from samplerounds.operators.ranking import rank_in_batches
+from samplerounds.runtime import Scratch, cached
+from samplerounds.sources import files
+from samplerounds.sources.chunk_folders import LISTING, open_chunks, scan_folders
+from samplerounds.sources.commits import CommitTable, Ledger
 from samplerounds.streaming.micro_batches import StreamingJob, running
 
+_LAST_STAMP = "last-stamp"
 
-class ChunkFeed(Feed):
-    """A feed of rows of a chunk listing, in which no path is announced twice."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, LISTING)
+class ChunkFeed:
+    """A stream of rows of a chunk listing, in which no path is announced twice.
 
-    def announce(self, listing: DataFrame, files_per_delivery: int | None = None) -> None:
-        """Post the new chunks: in one delivery, or oldest first in deliveries of limited size."""
-        self._post_oldest_first(self._new(listing), files_per_delivery)
+    With ``files_per_delivery``, a micro-batch has at most that many chunks, the oldest first.
+    Without, it has all that were announced since the last.
+    """
 
-    def announce_by_day(self, listing: DataFrame) -> None:
-        """Post the new chunks in one delivery per UTC day of their appearance, oldest first."""
-        self.post(self._new(listing), epoch_day("modified_at"))
+    def __init__(self, spark: SparkSession, path: str, files_per_delivery: int | None = None):
+        self.spark = spark
+        self._limit = files_per_delivery
+        self._notices = CommitTable(spark, f"{path}/notices", LISTING)
+        self._announced = Ledger(spark, f"{path}/announced", "file_path string")
+
+    def stream(self) -> DataFrame:
+        """The announced chunks."""
+        return self._notices.stream(files_per_trigger=1 if self._limit else None)
+
+    def announce(self, listing: DataFrame) -> None:
+        """Publish notices of the listed chunks that are new, all at once or not at all."""
+        commit = self._notices.next_commit()
+        for earlier in range(self._announced.next_commit(), commit):
+            self._announced.add(self._notices.read([earlier]), earlier)
+        with Scratch(self.spark) as scratch:
+            new = scratch.store(listing.join(self._announced.before(commit), "file_path", "anti"))
+            if new.isEmpty():
+                return
+            if self._limit:
+                self._publish_in_order(new, commit)
+            else:
+                self._notices.append(new, commit)
+
+    def work_off(self, job: StreamingJob, interval: float = 0.0) -> None:
+        """Start or restart a job, and stop it when all announced chunks are done.
+
+        Deliveries begin at most once per ``interval`` seconds.
+        """
+        with running(self._start(job, interval)):
+            pass
 
-    def follow(
-        self,
-        root: str,
-        job: StreamingJob,
-        stop: Event,
-        interval: float = 10.0,
-        files_per_delivery: int | None = None,
-    ) -> None:
+    def follow(self, root: str, job: StreamingJob, stop: Event, interval: float = 10.0) -> None:
         """Run a job on the chunks under a root as they appear, until ``stop`` is set.
 
-        The folders are listed, and deliveries are made, at most every ``interval`` seconds.
+        The folders are listed, and deliveries begin, at most once per ``interval`` seconds.
         """
-        with running(job.start(self.stream())) as query:
-            while not stop.is_set():
-                new = self._new(list_chunks(self.spark, root))
-                if not new.isEmpty():
-                    self._post_oldest_first(new, files_per_delivery)
-                self.deliver(query, interval)
+        with running(self._start(job, interval)) as query:
+            while query.isActive and not stop.is_set():
+                self.announce(scan_folders(self.spark, root))
                 stop.wait(interval)
 
-    def _post_oldest_first(self, new: DataFrame, files_per_delivery: int | None) -> None:
-        if files_per_delivery is None:
-            self.post(new, F.lit(0))
-        else:
-            ranked = rank_rows(new, ["modified_at", "file_path"]).rows
-            self.post(cut_batches(ranked, files_per_delivery), F.col("batch_no"))
-
-    def _new(self, listing: DataFrame) -> DataFrame:
-        return listing.join(self.posted().select("file_path"), "file_path", "left_anti")
+    def _start(self, job: StreamingJob, interval: float) -> StreamingQuery:
+        return job.start(self.stream(), processingTime=f"{round(1000 * interval)} milliseconds")
+
+    def _publish_in_order(self, new: DataFrame, commit: int) -> None:
+        """Spark takes files by their time, so each notice is stamped a second after the last."""
+        ranked = rank_in_batches(new, ["modified_at", "file_path"], self._limit).rows
+        stamp = int(self._notices.attachment(commit - 1, _LAST_STAMP) or 0)
+        with files.staged_folder(self.spark, self._notices.folder(commit)) as staging:
+            notices = ranked.select(self._notices.schema.names)
+            notices.write.option("maxRecordsPerFile", self._limit).parquet(staging)
+            names = (entry.base_name for entry in files.list_folder(staging))
+            for name in sorted((n for n in names if n.startswith("part-")), key=_numbers_in):
+                stamp += 1
+                files.set_time(self.spark, f"{staging}/{name}", stamp)
+            files.write_file(f"{staging}/_{_LAST_STAMP}", b"%d" % stamp)
+
+
+def _numbers_in(name: str) -> list[int]:
+    return [int(digits) for digits in re.findall("[0-9]+", name)]
 
 
 class ChunkCopier(StreamingJob):

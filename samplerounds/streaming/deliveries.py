@@ -1,18 +1,15 @@
-"""Feeding stored rows to a streaming job in deliveries, each of which becomes one micro-batch."""
+"""Replaying stored rows to a streaming job in deliveries, each of which becomes one micro-batch."""
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from samplerounds.functions.numbers import whole_quotient
 from samplerounds.runtime import spread
 from samplerounds.sources import files
-from samplerounds.sources.commits import COMMIT, CommitTable
+from samplerounds.sources.commits import CommitTable
 from samplerounds.streaming.micro_batches import StreamingJob, running
 
 DELIVERY = "delivery"
@@ -20,7 +17,7 @@ _POST = "post"
 
 
 class Feed:
-    """A queue of deliveries in front of a stream.
+    """Stored history, staged for a stream in the deliveries in which it is to be replayed.
 
     Posted rows wait in ``path/outbox``. A delivery enters the stream's folder, ``path/inbox``, by
     one rename, and the next follows when the query has finished it. So a delivery may have any
@@ -44,27 +41,12 @@ class Feed:
         with files.staged_folder(self.spark, f"{self._outbox}/{_POST}={number}") as staging:
             numbered.write.partitionBy(DELIVERY).parquet(staging)
 
-    def posted(self) -> DataFrame:
-        """All rows that were ever posted, delivered or not."""
-        delivered, waiting = self._inbox.read().drop(COMMIT), self._waiting()
-        if not waiting:
-            return delivered
-        return delivered.union(self.spark.read.schema(self._inbox.schema).parquet(*waiting))
-
-    def deliver(self, query: StreamingQuery, interval: float = 0.0) -> None:
-        """Pass all waiting deliveries to a running query, at most one per ``interval`` seconds."""
-        query.processAllAvailable()
-        due = time.monotonic()
-        for folder in self._waiting():
-            time.sleep(max(0.0, due - time.monotonic()))
-            due = time.monotonic() + interval
-            files.move_folder(self.spark, folder, self._inbox.folder(self._inbox.next_commit()))
-            query.processAllAvailable()
-
-    def run(self, job: StreamingJob, interval: float = 0.0) -> None:
+    def run(self, job: StreamingJob) -> None:
         """Start or restart a job on this feed, deliver all that is waiting, and stop the job."""
         with running(job.start(self.stream())) as query:
-            self.deliver(query, interval)
+            for folder in self._waiting():
+                query.processAllAvailable()
+                files.move_folder(self.spark, folder, self._inbox.folder(self._inbox.next_commit()))
 
     def _waiting(self) -> list[str]:
         numbers = files.numbered_subfolders(self._outbox, _POST)

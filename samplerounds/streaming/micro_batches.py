@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from samplerounds.runtime import Scratch
 from samplerounds.sources import files
 
 
@@ -16,7 +17,8 @@ class StreamingJob(ABC):
     """A job that keeps its progress and its tables in ``job_dir``.
 
     After a failure Spark hands the last micro-batch over again, with the same id. Jobs commit
-    their output under that id, so that it is stored exactly once.
+    their output under that id, so that it is stored exactly once. What a batch checkpoints or
+    broadcasts is released when it ends.
     """
 
     def __init__(self, spark: SparkSession, job_dir: str):
@@ -29,7 +31,7 @@ class StreamingJob(ABC):
         Keywords go to ``DataStreamWriter.trigger``, such as ``availableNow=True`` or
         ``processingTime="5 seconds"``. Without any, batches follow as fast as data comes.
         """
-        writer = self.transform(stream).writeStream.foreachBatch(self.handle).outputMode("update")
+        writer = self.transform(stream).writeStream.foreachBatch(self._run).outputMode("update")
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.job_dir}/checkpoint").start()
@@ -42,6 +44,10 @@ class StreamingJob(ABC):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Store the results of one micro-batch. Doing so twice must change nothing."""
 
+    def _run(self, batch: DataFrame, batch_id: int) -> None:
+        with Scratch(self.spark):
+            self.handle(batch, batch_id)
+
 
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:

@@ -1,8 +1,9 @@
 """The receiver: rolls a stream of rows into consecutive chunks of an exact size.
 
-Each micro-batch is ranked across the cluster, behind the rows left over from earlier ones, and all
-its full chunks are written in parallel. What is left, fewer rows than a chunk, is then committed
-together with the counters. A restart goes on from that commit, and loses and repeats nothing.
+Each micro-batch is ranked by its keys, behind the rows left over from earlier ones. One shuffle
+brings its full chunks together, and they are written in parallel. What is left, fewer rows than a
+chunk, is then committed with the counters. A restart goes on from that commit, and loses and
+repeats nothing.
 """
 
 from __future__ import annotations
@@ -12,8 +13,11 @@ import logging
 import posixpath
 import time
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +25,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from samplerounds.operators.preparation import split_checked, with_reason
-from samplerounds.operators.ranking import Ranking, cut_batches, rank_rows, whole_batches
+from samplerounds.operators.ranking import cut_batches, rank_in_batches
 from samplerounds.runtime import arrow_schema, cached, struct_type
 from samplerounds.sources import files
 from samplerounds.sources.chunk_folders import LISTING, retire_chunks, write_chunk_files
-from samplerounds.sources.commits import CommitTable
+from samplerounds.sources.commits import CommitTable, Ledger
 from samplerounds.sources.tables import ARRIVAL_ORDER, ARRIVALS
 from samplerounds.streaming.micro_batches import StreamingJob
 
@@ -41,7 +45,6 @@ class _Progress:
     next_chunk_no: int = 0
     n_left_over: int = 0
     last_batch_id: int = -1
-    last_sequence: int | None = None
 
 
 @dataclass(frozen=True)
@@ -54,9 +57,10 @@ class _Step:
 class Receiver(StreamingJob):
     """Base class; subclasses say which rows go into chunks and how chunks are stored.
 
-    Rows are taken batch by batch, and within a batch by ``order``, in which only copies may tie.
-    If the sender numbers its deliveries in a rising column ``sequence``, a delivery that it sends
-    a second time is ignored.
+    Rows are taken batch by batch, and within a batch by ``order``. If a sender may send rows twice,
+    ``identity`` names the columns that tell its rows apart, such as the number of a delivery and
+    the place in it. A row is then ignored if, and only if, one with that identity has been taken,
+    however deliveries are cut or overtake each other. Rows with a null in it are always taken.
     """
 
     def __init__(
@@ -66,12 +70,12 @@ class Receiver(StreamingJob):
         row_schema: str | StructType,
         chunk_size: int,
         order: Sequence[str],
-        sequence: str | None,
+        identity: Sequence[str],
     ):
         super().__init__(spark, job_dir)
         self.chunk_size = chunk_size
         self._order = order
-        self._sequence = sequence
+        self._identity = list(identity)
         placed_rows = struct_type(row_schema, _PLACE)
         self._left_over = CommitTable(spark, f"{job_dir}/left_over", placed_rows)
 
@@ -90,19 +94,23 @@ class Receiver(StreamingJob):
         step, progress = self._restore()
         if batch_id <= progress.last_batch_id:
             return
-        batch, last_sequence = self._without_repeats(batch, progress.last_sequence)
-        ranked, n_rows = self._accept(batch, step)
-
-        size = self.chunk_size
-        n_before = progress.next_chunk_no * size + progress.n_left_over
-        next_chunk_no, n_left_over = divmod(n_before + n_rows, size)
-        placed = cut_batches(ranked.withColumn("rank", F.col("rank") + n_before), size, "chunk_no")
-        rows = placed.select(self._left_over.schema.names).union(self._left_over.latest())
-        is_left_over = F.col("chunk_no") == next_chunk_no
-        if next_chunk_no > progress.next_chunk_no:
-            self._write(rows.where(~is_left_over), self._begin(step, is_final=False))
-        progress = _Progress(size, next_chunk_no, n_left_over, batch_id, last_sequence)
-        self._commit(rows.where(is_left_over).repartition(1), progress, step)
+        size, columns = self.chunk_size, self._left_over.schema.names
+        with self._accepted(self._without_repeats(batch, step), step) as rows:
+            # Rows that were left over keep their ``pos``, which sorts them before all new ones.
+            rows = rows.withColumn("_turn", F.lit(size))
+            if progress.n_left_over:
+                waiting = self._left_over.latest().withColumnRenamed("pos", "_turn")
+                rows = rows.unionByName(waiting.drop("chunk_no"), allowMissingColumns=True)
+            ranked, n_rows = rank_in_batches(rows, ["_turn", *self._order], size)
+            rank = F.col("rank") + progress.next_chunk_no * size
+            placed = cut_batches(ranked.withColumn("rank", rank), size, "chunk_no")
+
+            n_chunks, n_left_over = divmod(n_rows, size)
+            if n_chunks:
+                full = placed.where("NOT is_short").select(columns)
+                self._write(full, self._begin(step, is_final=False))
+            progress = _Progress(size, progress.next_chunk_no + n_chunks, n_left_over, batch_id)
+            self._commit(placed.where("is_short") if n_left_over else None, progress, step)
 
     def shut_down(self) -> None:
         """Write the rows left over as a final, short chunk. Call it after the query has ended."""
@@ -110,20 +118,22 @@ class Receiver(StreamingJob):
         if files.exists(self._intent(step, is_final=False)):
             raise RuntimeError("a batch is unfinished; restart the query before shutting down")
         if progress.n_left_over:
-            self._write(self._left_over.latest(), self._begin(step, is_final=True))
+            rest = self._left_over.latest().coalesce(1).sortWithinPartitions("pos")
+            self._write(rest, self._begin(step, is_final=True))
             emptied = replace(progress, next_chunk_no=progress.next_chunk_no + 1, n_left_over=0)
             self._commit(None, emptied, step)
 
     def _start_afresh(self) -> None:
         """Called once, before the first rows of a new ``job_dir``."""
 
-    def _accept(self, batch: DataFrame, step: int) -> Ranking:
-        """The rows of a batch that go into chunks, ranked."""
-        return rank_rows(batch, self._order)
+    @contextmanager
+    def _accepted(self, batch: DataFrame, step: int) -> Iterator[DataFrame]:
+        """The rows of a batch that go into chunks."""
+        yield batch
 
     @abstractmethod
     def _write(self, chunks: DataFrame, step: _Step) -> None:
-        """Store the chunks of a step. A step that failed is written again, with the same rows."""
+        """Store a step's chunks, each together and in order. A failed step is written again."""
 
     def _intent(self, step: int, is_final: bool) -> str:
         return f"{self.job_dir}/begun/{step}.{'final' if is_final else 'batch'}"
@@ -135,12 +145,23 @@ class Receiver(StreamingJob):
             files.write_file(intent, b"%d" % time.time())
         return _Step(step, is_final, int(files.read_file(intent)))
 
-    def _without_repeats(self, batch: DataFrame, seen: int | None) -> tuple[DataFrame, int | None]:
-        if self._sequence is None:
-            return batch, None
-        if seen is not None:
-            batch = batch.where(F.col(self._sequence) > seen)
-        return batch, batch.agg(F.coalesce(F.max(self._sequence), F.lit(seen))).first()[0]
+    def _without_repeats(self, batch: DataFrame, step: int) -> DataFrame:
+        """Note the identities that are new. Only a batch that has repeats is shuffled for it."""
+        identity = self._identity
+        if not identity:
+            return batch
+        keys = batch.select(identity).dropna()
+        taken = Ledger(self.spark, f"{self.job_dir}/taken", keys.schema)
+        n_keys, first, last = keys.agg(F.count("*"), F.min(identity[0]), F.max(identity[0])).first()
+        # The range reaches the scan, which skips the files of other deliveries by their statistics.
+        earlier = taken.before(step).where(F.col(identity[0]).between(F.lit(first), F.lit(last)))
+        with cached(keys.distinct().join(earlier, identity, "anti")) as new:
+            taken.add(new, step)
+            if new.count() == n_keys:
+                return batch
+        has_identity = reduce(and_, (F.col(name).isNotNull() for name in identity))
+        firsts = batch.where(has_identity).dropDuplicates(identity).join(earlier, identity, "anti")
+        return firsts.unionByName(batch.where(~has_identity))
 
     def _restore(self) -> tuple[int, _Progress]:
         """The number of the next step, and the progress after the last."""
@@ -167,14 +188,14 @@ class TableReceiver(Receiver):
         chunk_size: int = 1000,
         schema: str | StructType = ARRIVALS,
         order: Sequence[str] = ARRIVAL_ORDER,
-        sequence: str | None = None,
+        identity: Sequence[str] = (),
     ):
-        super().__init__(spark, job_dir, schema, chunk_size, order, sequence)
+        super().__init__(spark, job_dir, schema, chunk_size, order, identity)
         stored = struct_type(schema, _PLACE, "is_final boolean")
         self.chunks = CommitTable(spark, f"{job_dir}/chunks", stored)
 
     def _write(self, chunks: DataFrame, step: _Step) -> None:
-        marked = whole_batches(chunks, "chunk_no").withColumn("is_final", F.lit(step.is_final))
+        marked = chunks.withColumn("is_final", F.lit(step.is_final))
         self.chunks.append(marked, step.number, rows_per_file=self.chunk_size)
 
 
@@ -193,10 +214,10 @@ class FileReceiver(Receiver):
         chunk_size: int = 1000,
         schema: str | StructType = ARRIVALS,
         order: Sequence[str] = ARRIVAL_ORDER,
-        sequence: str | None = None,
+        identity: Sequence[str] = (),
     ):
         kept = "pixels array<smallint>, label int"
-        super().__init__(spark, job_dir, kept, chunk_size, order, sequence)
+        super().__init__(spark, job_dir, kept, chunk_size, order, identity)
         self.root, self.folder = posixpath.split(files.qualify(spark, chunk_dir))
         rejects = struct_type(schema, "reason string")
         self.quarantine = CommitTable(spark, f"{job_dir}/quarantine", rejects)
@@ -205,11 +226,12 @@ class FileReceiver(Receiver):
     def _start_afresh(self) -> None:
         retire_chunks(self.spark, self.root, self.folder)
 
-    def _accept(self, batch: DataFrame, step: int) -> Ranking:
+    @contextmanager
+    def _accepted(self, batch: DataFrame, step: int) -> Iterator[DataFrame]:
         with cached(with_reason(batch)) as checked:
             valid, rejected = split_checked(checked)
             self.quarantine.append(rejected, step)
-            return rank_rows(valid.select(*self._order, "pixels", "label"), self._order)
+            yield valid.select(*self._order, "pixels", "label")
 
     def _write(self, chunks: DataFrame, step: _Step) -> None:
         in_folder = chunks.withColumn("folder", F.lit(self.folder))

@@ -28,6 +28,7 @@ STATED_IN_SQL = {
     returned_models.shard_model_drift: returned_models.SHARD_MODEL_DRIFT_SQL,
     returned_models.stream_average_rounds: returned_models.CLOSED_ROUNDS_SQL,
     streams.receive_into_chunks: streams.RECEIVED_CHUNKS_SQL,
+    streams.receive_after_shutdown: streams.SESSION_CHUNKS_SQL,
     streams.stream_prepare_arrivals: streams.SENDER_OUTCOMES_SQL,
     streams.stream_ingest_rate: streams.INGEST_RATE_SQL,
 }

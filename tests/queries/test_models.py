@@ -5,8 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from samplerounds.networks.architectures import digit_network
 from samplerounds.operators import returned_models as operators
 from samplerounds.queries import models, returned_models
+from samplerounds.sources.model_store import random_tensors
 from tests.support import brute_force as brute
 from tests.support.compare import assert_rows
 
@@ -24,6 +26,15 @@ def test_init_model(spark, tables):
             np.testing.assert_allclose(quarters, 0.25, atol=0.06)
 
 
+def test_a_seed_fixes_the_drawn_tensors(spark):
+    first, again, other = (
+        random_tensors(spark, digit_network(2, 2, 4), seed).orderBy("tensor").toArrow()["vals"]
+        for seed in (1, 1, 2)
+    )
+    values = np.concatenate([*first.to_numpy(), *other.to_numpy()])
+    assert first == again and len(set(values)) == 2 * 504
+
+
 @pytest.mark.parametrize("rounds_per_block", [2, operators.ROUNDS_PER_BLOCK])
 def test_replay_global_models(spark, tables, monkeypatch, rounds_per_block):
     monkeypatch.setattr(operators, "ROUNDS_PER_BLOCK", rounds_per_block)

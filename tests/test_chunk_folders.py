@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 
 from samplerounds.operators.chunks import chunk_reports
 from samplerounds.plans.chunking import rechunk
-from samplerounds.plans.loading import prepare_folders
+from samplerounds.plans.folder_scoring import score_folders
+from samplerounds.plans.loading import prepare_folders, prepare_table
 from samplerounds.runtime import small_frame
-from samplerounds.sources import chunk_folders, chunk_format
-from samplerounds.sources.tables import ARCHIVED_FILES
-from tests.support.frames import put_file
+from samplerounds.sources import chunk_folders, chunk_format, files
+from samplerounds.sources.tables import ARCHIVED_FILES, ARRIVALS
+from tests.support.frames import arrivals, put_file, small_model
 from tests.support.odd_tables import chunk_bytes, digit_images, good_chunk
 
 CHUNK = good_chunk(np.random.default_rng(0), 5)
@@ -61,6 +62,15 @@ def test_only_chunks_are_listed(spark, tmp_path):
     assert chunk_folders.list_chunks(spark, tmp_path, ["b c", "missing"]).count() == 1
 
 
+def test_a_large_folder_is_listed_in_bounded_pieces(tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "list_folder", lambda _: pytest.fail("it was listed whole"))
+    for number in range(25):
+        put_file(tmp_path / f"{number}.npz", b"")
+    pieces = list(files.list_in_pieces(str(tmp_path), 10))
+    assert [len(piece) for piece in pieces] == [10, 10, 5]
+    assert len({entry.base_name for piece in pieces for entry in piece}) == 25
+
+
 def test_an_empty_or_missing_root_gives_no_rows(spark, tmp_path):
     assert chunk_folders.read_chunks(spark, tmp_path).count() == 0
     assert chunk_folders.read_chunks(spark, tmp_path / "missing").count() == 0
@@ -91,6 +101,43 @@ def test_loading_keeps_a_record_of_all_it_drops(spark, tmp_path):
     assert unreadable.select("file_path").collect() == [("a/cut.npz",)]
 
 
+def test_preparing_a_table_quarantines_bad_rows_unchanged(spark, tmp_path):
+    good, blank, mislabelled = arrivals(3)
+    rows = [good, dict(blank, pixels=None), dict(mislabelled, label="seven")]
+    prepared = prepare_table(small_frame(spark, rows, ARRIVALS), tmp_path)
+    assert [row.arrival_id for row in prepared.collect()] == [0]
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").orderBy("arrival_id")
+    assert quarantine.select("label", "pixels", "reason").collect() == [
+        (blank["label"], None, "no_image"),
+        ("seven", mislabelled["pixels"], "bad_label"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "last_table", "n_rows"),
+    [
+        (prepare_folders, "prepared", 5),
+        (lambda spark, root, out: rechunk(spark, root, out, chunk_size=2), "written", 3),
+        (lambda spark, root, out: score_folders(spark, root, small_model(), out), "predictions", 5),
+    ],
+    ids=["prepare", "rechunk", "score"],
+)
+def test_a_job_is_finished_after_a_failure(spark, tmp_path, monkeypatch, job, last_table, n_rows):
+    def fail_at_last_table(spark, source, target, move=files.move_folder):
+        if target.endswith(last_table):
+            raise OSError("storage is down")
+        move(spark, source, target)
+
+    put_file(tmp_path / "in/a/1.npz", CHUNK)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "move_folder", fail_at_last_table)
+        job(spark, tmp_path / "in", tmp_path / "out")
+    put_file(tmp_path / "in/a/late.npz", CHUNK)
+    job(spark, tmp_path / "in", tmp_path / "out")
+    assert spark.read.parquet(f"{tmp_path}/out/{last_table}").count() == n_rows
+    assert len(list(tmp_path.glob("out/chunks/a/*.npz"))) in (0, n_rows)
+
+
 def test_rechunked_files_open_in_numpy_and_the_sources_stay(spark, tmp_path):
     sources = [tmp_path / "in/a/1.npz", tmp_path / "in/a/2.npz"]
     for source in sources:

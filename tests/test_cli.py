@@ -1,6 +1,7 @@
 """The commands, one feeding the next."""
 
 from samplerounds.cli import main, named_queries
+from samplerounds.networks.architectures import normalised_digit_network
 from samplerounds.sources.model_store import ModelStore
 
 
@@ -27,6 +28,19 @@ def test_the_stages_one_by_one_equal_the_whole_run(spark, test_data_dir, tmp_pat
     assert "accuracy" in capsys.readouterr().out
 
 
+def test_an_own_network_is_trained_tested_and_scored(spark, test_data_dir, tmp_path):
+    tables, network = f"{test_data_dir}/sf0.001", normalised_digit_network(2, 2, 2, 4)
+    (tmp_path / "network.json").write_text(network.to_json())
+    inputs = {name: f"{tables}/train_samples.parquet" for name in ("samples", "holdout")}
+    training = {"network": tmp_path / "network.json", "rounds": 1, "batch_size": 16}
+    command("run", chunk_dir=tmp_path / "root/a", run_dir=tmp_path / "run", **inputs, **training)
+    last = spark.read.parquet(f"{tmp_path}/run/metrics").where("round_no = 1").first()
+    assert last.holdout_correct == last.correct
+
+    command("score", root=tmp_path / "root", models=tmp_path / "run/models", run_dir=tmp_path / "s")
+    assert spark.read.parquet(f"{tmp_path}/s/predictions").where("is_correct").count() == last.correct
+
+
 def test_a_named_query_is_written_out(spark, test_data_dir, tmp_path):
     assert "stored_model" not in named_queries()
     command("query", "shard_stats", data_dir=f"{test_data_dir}/sf0.001", out=tmp_path / "out")

@@ -1,10 +1,15 @@
 """Properties of physical plans that only matter on large data, and so could be lost unnoticed."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from samplerounds import runtime
 from samplerounds.operators.inference import predict
-from samplerounds.queries import batches, evaluation, returned_models, samples
+from samplerounds.queries import batches, evaluation, inputs, returned_models, samples
+from samplerounds.sources.tables import read_table
+from samplerounds.streaming.receiver import FileReceiver
 from tests.support.frames import physical_plan, small_model
 
 
@@ -13,6 +18,63 @@ def plan_of(spark, test_data_dir, capsys, many_partitions):
     return lambda query: physical_plan(query(spark, f"{test_data_dir}/sf0.001"), capsys)
 
 
+@pytest.fixture
+def actions(spark, capsys, monkeypatch, many_partitions):
+    """The plans of all that is collected or written; a checkpoint of pixels fails the test."""
+    plans, frame = [], type(spark.range(0))
+
+    def note(kind, name, rows_of):
+        def noting(self, *arguments, action=getattr(kind, name)):
+            assert name != "checkpoint" or "pixels" not in self.columns
+            plans.append(physical_plan(rows_of(self), capsys))
+            return action(self, *arguments)
+
+        monkeypatch.setattr(kind, name, noting)
+
+    note(frame, "collect", lambda rows: rows)
+    note(frame, "checkpoint", lambda rows: rows)
+    note(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans
+
+
+def n_shuffles_of(column, plan):
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
+
+
+@pytest.mark.parametrize(
+    ("query", "n_reads"),
+    [(batches.send_dataset_batches, 1), (batches.write_chunk_table, 1), (batches.deal_shards, 2)],
+)
+def test_pixels_are_shuffled_once_to_be_ranked(spark, test_data_dir, actions, query, n_reads):
+    """Where only valid samples count, ranking their keys has to look at the pixels too."""
+    query(spark, f"{test_data_dir}/sf0.001")
+    with_pixels = [plan for plan in actions if "pixels" in plan]
+    assert len(with_pixels) == n_reads
+    assert sum(n_shuffles_of("pixels", plan) for plan in with_pixels) == 1
+    assert "rangepartitioning" not in with_pixels[-1]
+
+
+def test_a_receiver_shuffles_each_pixel_once(spark, test_data_dir, actions, tmp_path):
+    arrivals = read_table(spark, f"{test_data_dir}/sf0.001", "sample_arrivals")
+    FileReceiver(spark, tmp_path / "job", tmp_path / "chunks", chunk_size=17).handle(arrivals, 0)
+    full_chunks, left_over = (plan for plan in actions if n_shuffles_of("pixels", plan))
+    for plan in (full_chunks, left_over):
+        assert n_shuffles_of("pixels", plan) == 1
+        assert re.search(r"Exchange \(\d+\)\n +\+- Filter", plan)
+
+
+def test_laying_out_shards_reads_pixels_once(spark, test_data_dir, actions, capsys):
+    with inputs.training_shards(spark, f"{test_data_dir}/sf0.001") as shards:
+        plan = physical_plan(shards.rows, capsys)
+    assert not any("pixels" in earlier for earlier in actions)
+    assert n_shuffles_of("pixels", plan) == 1 and "rangepartitioning" not in plan
+
+
+def test_returned_tensors_are_shuffled_once_before_their_mean(spark, test_data_dir, actions):
+    returned_models.average_shard_models(spark, f"{test_data_dir}/sf0.001")
+    assert n_shuffles_of("(tensors|first)", actions[-1]) == 1
+
+
 def test_validity_checks_reach_the_scan_and_need_no_python(plan_of):
     plan = plan_of(samples.pixel_statistics)
     assert "EqualNullSafe(height,28)" in plan and "LessThanOrEqual(label,9)" in plan

@@ -1,11 +1,13 @@
 """Ranks and exact batches over many partitions, with hot keys and masses of copies."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from samplerounds.operators import ranking
+from samplerounds.operators import key_ranges, ranking
 from samplerounds.plans.chunking import backfill_chunk_table, send_batches
 from samplerounds.sources.commits import CommitTable
 from tests.support.failures import lose_executor_data
@@ -36,6 +38,26 @@ def test_a_mass_of_copies_is_ranked_by_several_tasks(spark):
     assert len({row.task for row in copies}) >= 3
 
 
+@pytest.mark.parametrize("few_splits", [0, 100])
+@pytest.mark.parametrize(
+    "key",
+    ["id", "id div 3", "if(id % 3 = 0, 500, id)", "nullif(id % 4, 0)", "timestamp_micros(id div 2)"],
+)
+def test_wide_rows_are_ranked_in_whole_batches(spark, monkeypatch, few_splits, key):
+    monkeypatch.setattr(key_ranges, "FEW_SPLITS", few_splits)
+    rows = spark.range(0, 1003, numPartitions=8).selectExpr(f"{key} AS key", "id % 2 AS content")
+    ranked, n_rows = ranking.rank_in_batches(rows, ["key"], size=10)
+    lose_executor_data(spark)
+    found = ranked.withColumn("task", F.spark_partition_id()).collect()
+
+    assert [row.rank for row in found] == list(range(n_rows))
+    assert [row.key for row in found] == [row.key for row in rows.orderBy("key").collect()]
+    assert Counter(row[:2] for row in found) == Counter(map(tuple, rows.collect()))
+    assert [row.rank for row in found if row.is_short] == [1000, 1001, 1002]
+    assert len({(row.rank // 10, row.task) for row in found}) == 101
+    assert max(Counter(row.task for row in found).values()) <= 130
+
+
 def test_ranks_restart_in_each_group_however_it_is_cut(spark, monkeypatch):
     monkeypatch.setattr(ranking, "_BLOCK_ROWS", 7)
     rows = shuffled_ids(spark, 600, "id").withColumn("group", F.least(F.col("id") % 50, F.lit(20)))
@@ -72,3 +94,13 @@ def test_a_backfill_replaces_the_old_chunks(spark, tmp_path):
     assert sorted(stored.collect()) == [(3 * n, n // 20, n % 20, False) for n in range(40)]
     chunks = [numbers for numbers in file_contents(tmp_path / "commit=1", "chunk_no") if numbers]
     assert chunks == [[0] * 20, [1] * 20]
+    assert spark.read.parquet(str(tmp_path)).count() == 40
+    assert CommitTable(spark, tmp_path, stored.schema).read().count() == 40
+
+
+def test_a_failed_backfill_leaves_the_old_chunks(spark, tmp_path):
+    backfill_chunk_table(shuffled_ids(spark, 30), ["sample_id"], tmp_path, 10)
+    failing = shuffled_ids(spark, 50).withColumn("label", 1 / (F.col("sample_id") - 30))
+    with pytest.raises(PySparkException):
+        backfill_chunk_table(failing, ["sample_id"], tmp_path, 10)
+    assert spark.read.parquet(str(tmp_path)).count() == 30

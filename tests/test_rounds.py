@@ -1,9 +1,11 @@
 """Rounds on skewed shards, and on the paths that only large clusters or many models take."""
 
+from dataclasses import replace
 from operator import itemgetter
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from tests.support.frames import (
 )
 
 START = small_model()
+FIGURES = "n_samples long, correct long, accuracy double, mean_loss double"
 
 
 @pytest.fixture
@@ -105,7 +108,7 @@ def test_a_task_sends_three_vectors_for_any_number_of_shards():
     ],
     ids=["one step", "local epochs", "small batches"],
 )
-def test_models_too_many_to_broadcast_are_joined(spark, monkeypatch, settings, batches_of):
+def test_models_too_many_to_broadcast_go_to_the_samples(spark, monkeypatch, settings, batches_of):
     monkeypatch.setattr(runtime, "BROADCAST_BUDGET", 0)
     monkeypatch.setattr(parameters, "_PARTITIONS_PER_LANE", 2)
     rows = [dict(row, team=f"t{min(row['sample_id'] // 2, 3)}") for row in numbered_samples(80)]
@@ -119,17 +122,57 @@ def test_models_too_many_to_broadcast_are_joined(spark, monkeypatch, settings, b
         history = brute.train(tensors_of(START), brute.sharded(own, "sample_id", 3), 2, batches_of)
         assert_model_is(finals[team], history[2])
         expected += [(team, *brute.summary(brute.scored(history[n], own)), n) for n in (1, 2)]
-    figures = "n_samples long, correct long, accuracy double, mean_loss double"
-    assert_rows(metrics, expected, f"team string, {figures}, round_no int")
+    assert_rows(metrics, expected, f"team string, {FIGURES}, round_no int")
 
 
-def test_local_models_beyond_the_budget_are_scored_in_several_passes(spark, monkeypatch):
-    samples = small_frame(spark, numbered_samples(30), SAMPLES)
-    settings = TrainingSettings(shards=5)
+def test_samples_are_not_shuffled_to_meet_their_models(spark, skewed, monkeypatch, capsys):
+    monkeypatch.setattr(runtime, "BROADCAST_BUDGET", 0)
+    shards = replace(skewed[1], rows=runtime.checkpointed(skewed[1].rows))
+    shifts = training.local_states(shards, START, TrainingSettings())
+    models = training.shard_variants(shards, START, shifts)
+    paired = parameters.map_with_models(shards, models, iter, runtime.struct_type("x int"))
+    assert "Exchange" not in physical_plan(paired, capsys)
+
+
+def test_local_models_are_scored_without_being_fetched(spark, monkeypatch):
+    monkeypatch.setattr(parameters.ModelVariants, "collect", lambda _: pytest.fail("fetched"))
+    rows = [row for row in numbered_samples(30) if row["sample_id"] % 5 != 3]
+    samples, settings = small_frame(spark, rows, SAMPLES), TrainingSettings(shards=5)
     with shard_by_key(samples, "sample_id", settings) as shards:
-        at_once = score_local_models(shards, START, settings, samples).toArrow()
-        monkeypatch.setattr(runtime, "BROADCAST_BUDGET", 2 * START.params.nbytes)
-        assert_rows(score_local_models(shards, START, settings, samples), at_once)
+        scores = score_local_models(shards, START, settings, samples)
+    own = dict(enumerate(brute.sharded(rows, "sample_id", 5)))
+    models = {shard: brute.adam(tensors_of(START), [some])[0] for shard, some in own.items()}
+    own[-1], models[-1] = rows, brute.mean_model(list(models.values()))
+    expected = [(n, len(own[n]), *brute.summary(brute.scored(models[n], rows))) for n in models]
+    assert_rows(scores, expected, f"shard int, n_trained long, {FIGURES}")
+
+
+def test_models_beyond_the_budget_are_scored_in_released_passes(spark, monkeypatch):
+    def broadcast_alone(value, send=spark.sparkContext.broadcast):
+        assert not alive
+        alive.append(send(value))
+        return alive[0]
+
+    alive, rows = [], numbered_samples(30)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", broadcast_alone)
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: alive.remove(shared))
+    monkeypatch.setattr(runtime, "BROADCAST_BUDGET", 2 * START.params.nbytes)
+    models = [({"seed": seed}, small_model(seed)) for seed in range(5)]
+    scores = evaluation.score_models(small_frame(spark, rows, SAMPLES), models, "seed int")
+    expected = [(n["seed"], *brute.summary(brute.scored(tensors_of(m), rows))) for n, m in models]
+    assert_rows(scores, expected, f"seed int, {FIGURES}")
+
+    with shard_by_key(small_frame(spark, rows, SAMPLES), "sample_id", TrainingSettings()) as shards:
+        evaluation.measure(shards.rows, training.train_round(shards, START, TrainingSettings()).model)
+    assert not alive
+
+
+def test_a_shard_that_one_task_walks_is_measured_by_many(spark):
+    rows = [dict(row, sample_id=12 * row["sample_id"]) for row in numbered_samples(80)]
+    samples = small_frame(spark, rows, SAMPLES)
+    with shard_by_key(samples, "sample_id", TrainingSettings(batch_size=8)) as shards:
+        sizes = shards.balanced_rows().groupBy(F.spark_partition_id()).count().collect()
+    assert [size for _, size in sizes] == [20] * 4
 
 
 def test_batch_normalisation_needs_small_batches(skewed):

@@ -1,6 +1,7 @@
 """Commit tables, the model store and the shared folder."""
 
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from samplerounds import runtime
-from samplerounds.networks.architectures import linear_network
-from samplerounds.networks.model import Model, ModelError
+from samplerounds.networks.architectures import linear_network, with_batch_norm
+from samplerounds.networks.model import Model, ModelError, Network
 from samplerounds.sources import files
-from samplerounds.sources.commits import CommitTable, KeyedTable
+from samplerounds.sources.commits import CommitTable, KeyedTable, Ledger
 from samplerounds.sources.model_store import ModelStore, load_models, model_from_rows, tensor_rows
 from tests.support.frames import small_model
 
@@ -37,6 +38,25 @@ def test_a_failed_commit_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
+def test_a_ledger_gives_every_row_once_from_few_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Ledger, "FAN_IN", 2)
+    ledger, steps = Ledger(spark, tmp_path, "id long"), [0, 1, 2, 4, 5, 6, 7, 8]
+    for step in steps:
+        ledger.add(spark.range(step, step + 1), step)
+    for end in (0, 3, 6, 9):
+        assert sorted(row.id for row in ledger.before(end).collect()) == [n for n in steps if n < end]
+    assert len({path.split("/")[-2] for path in ledger.before(9).inputFiles()}) == 2
+
+
+def test_a_scratch_removes_its_tables_even_after_a_failure(spark):
+    with pytest.raises(OSError), runtime.Scratch(spark):
+        temporary = runtime.checkpointed(spark.range(3))
+        lasting = runtime.stored(temporary, "result")
+        raise OSError("the cluster is gone")
+    assert not any(files.exists(unquote(path)) for path in temporary.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_upserts_keep_the_highest_version_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 3)
     table = KeyedTable(spark, tmp_path, "key string, version long, part long", ["key"], "version")
@@ -57,10 +77,24 @@ def test_saving_replaces_one_model_whole_and_bit_for_bit(spark, tmp_path):
     assert np.array_equal(store.load("../replaced", other_kind.network).params, other_kind.params)
     with pytest.raises(ModelError, match="no model"):
         store.load("unknown")
+    store.save_all(store.tensors("../replaced"))
     with pytest.raises(PySparkException, match="missing tensors"):
         store.checked_tensors().collect()
 
 
+def test_a_model_is_loaded_with_the_layers_it_was_saved_with(spark, tmp_path):
+    own = small_model().extended_to(with_batch_norm(small_model().network), seed=0)
+    ModelStore(spark, tmp_path).save("own", own)
+    store = ModelStore(spark, tmp_path)
+    assert store.load("own").network == own.network and store.load("own").distance_to(own) == 0
+
+    store.save_all(store.tensors("own").where("tensor != 'conv2_norm.running_var'"), own.network)
+    with pytest.raises(ModelError, match="running_var"):
+        store.load("own")
+    with pytest.raises(ModelError, match="unknown layer"):
+        Network.from_json(own.network.to_json().replace("BatchNorm", "Dropout"))
+
+
 def test_models_are_fetched_in_parts_beyond_the_budget(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_BUDGET", small_model().params.nbytes + 1)
     store = ModelStore(spark, tmp_path)

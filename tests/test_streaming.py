@@ -2,13 +2,16 @@
 
 import os
 import time
+from pathlib import Path
 from threading import Event
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from samplerounds import runtime
 from samplerounds.operators.returned_models import RunCatalog
 from samplerounds.plans.current_models import CurrentModels
 from samplerounds.runtime import small_frame
@@ -44,7 +47,7 @@ def arrival_feed(spark, tmp_path, delivery, rows=ARRIVALS):
 
 def run_with_replay(feed, new_job):
     """Fail after the second batch is stored but before Spark notes it; restart with a new job."""
-    job = new_job()
+    job, run = new_job(), feed.work_off if isinstance(feed, ChunkFeed) else feed.run
     handle = job.handle
 
     def handle_and_fail(batch, batch_id):
@@ -54,9 +57,9 @@ def run_with_replay(feed, new_job):
 
     job.handle = handle_and_fail
     with pytest.raises(StreamingQueryException, match="power cut"):
-        feed.run(job)
+        run(job)
     restarted = new_job()
-    feed.run(restarted)
+    run(restarted)
     return restarted
 
 
@@ -70,19 +73,48 @@ def test_a_time_on_a_border_belongs_to_the_earlier_slice(spark):
     assert [number for (number,) in slices] == [0, 0, 0, 1, 1]
 
 
-def test_deliveries_come_one_by_one_in_order_and_spaced(spark, tmp_path):
-    seen = []
+class Recorder(StreamingJob):
+    def __init__(self, spark, job_dir):
+        super().__init__(spark, job_dir)
+        self.seen, self.times = [], []
 
-    class Recorder(StreamingJob):
-        def handle(self, batch, batch_id):
-            seen.append(sorted(row.arrival_id for row in batch.collect()))
+    def handle(self, batch, batch_id):
+        self.times.append(time.monotonic())
+        self.seen.append(sorted(row[0] for row in batch.collect()))
+
+
+def test_deliveries_come_one_by_one_and_in_order(spark, tmp_path):
+    recorder = Recorder(spark, tmp_path / "job")
+    arrival_feed(spark, tmp_path, "(arrival_id div 8) * 8 - 6").run(recorder)
+    assert recorder.seen == brute.pieces(list(range(24)), 8)
 
-    feed = arrival_feed(spark, tmp_path, "(arrival_id div 8) * 8 - 6")
-    assert feed.posted().count() == 24
+
+def put_backlog(root, numbers):
+    """Chunks, every third of them empty, that are older the higher their number is."""
+    for number in numbers:
+        put_file(root / f"a/{number:02}.npz", CHUNK if number % 3 else b"")
+        os.utime(root / f"a/{number:02}.npz", (100 - number, 100 - number))
+    return [f"a/{number:02}.npz" for number in reversed(numbers)]
+
+
+def test_the_trigger_spaces_the_deliveries(spark, tmp_path):
+    put_backlog(tmp_path / "root", range(4))
+    feed, recorder = ChunkFeed(spark, tmp_path / "feed", 1), Recorder(spark, tmp_path / "job")
+    feed.announce(list_chunks(spark, tmp_path / "root"))
     began = time.monotonic()
-    feed.run(Recorder(spark, tmp_path / "job"), interval=1.0)
-    assert time.monotonic() - began >= 2.0
-    assert seen == brute.pieces(list(range(24)), 8)
+    feed.work_off(recorder, interval=1.5)
+    assert len(recorder.seen) == 4 and recorder.times[-1] - began >= 3.0
+
+
+def test_a_backlog_keeps_its_order_and_limit_across_a_restart(spark, tmp_path):
+    root, deliveries = tmp_path / "root", []
+    for numbers in (range(13), range(13, 15)):
+        deliveries += brute.pieces(put_backlog(root, numbers), 3)
+        feed = ChunkFeed(spark, tmp_path / "feed", files_per_delivery=3)
+        feed.announce(list_chunks(spark, root))
+    loader = run_with_replay(feed, lambda: ChunkLoader(spark, tmp_path / "job", root))
+    taken = loader.reports.read().select("commit", "file_path").collect()
+    assert sorted(taken) == sorted((n, path) for n, paths in enumerate(deliveries) for path in paths)
 
 
 def test_a_fresh_receiver_clears_chunks_and_keeps_other_files(spark, tmp_path):
@@ -138,6 +170,18 @@ def test_an_interrupted_shutdown_is_finished_before_new_rows(spark, tmp_path, mo
     assert stored_labels(chunk_dir) == brute.pieces(labels[:7], 5) + brute.pieces(labels[7:], 5)
 
 
+def test_a_session_after_a_shutdown_leaves_earlier_files_as_they_are(spark, tmp_path):
+    chunk_dir, contents = tmp_path / "chunks", []
+    for rows in (ARRIVALS[:7], ARRIVALS[7:14]):
+        receiver = FileReceiver(spark, tmp_path / "job", chunk_dir, 5)
+        arrival_feed(spark, tmp_path, "0", rows).run(receiver)
+        receiver.shut_down()
+        contents.append({path.name: path.read_bytes() for path in chunk_dir.iterdir()})
+    assert contents[0].items() < contents[1].items()
+    names = [name.rpartition("_")[0] for name in sorted(contents[1])]
+    assert names == ["chunk_0000", "chunk_0001_final", "chunk_0002", "chunk_0003_final"]
+
+
 def test_a_receiver_cannot_shut_down_in_the_middle_of_a_batch(spark, tmp_path, monkeypatch):
     receiver = TableReceiver(spark, tmp_path / "job", chunk_size=5)
     arrival_feed(spark, tmp_path, "0", ARRIVALS[:7]).run(receiver)
@@ -148,16 +192,73 @@ def test_a_receiver_cannot_shut_down_in_the_middle_of_a_batch(spark, tmp_path, m
         TableReceiver(spark, tmp_path / "job", chunk_size=5).shut_down()
 
 
-def test_a_delivery_that_is_sent_again_adds_nothing(spark, tmp_path):
-    rows = small_frame(spark, ARRIVALS, tables.ARRIVALS).selectExpr("*", "arrival_id div 8 AS sent")
-    feed = Feed(spark, tmp_path / "feed", rows.schema)
-    for deliveries in ("sent <= 1", "sent >= 1"):
-        receiver = TableReceiver(spark, tmp_path / "job", chunk_size=10, sequence="sent")
-        feed.post(rows.where(deliveries), F.col("sent"))
+def numbered_arrivals(spark):
+    """Three deliveries of eight rows each."""
+    rows = small_frame(spark, ARRIVALS, tables.ARRIVALS)
+    return rows.selectExpr("*", "arrival_id div 8 AS sent", "arrival_id % 8 AS place")
+
+
+def receive_in_sessions(spark, tmp_path, rows, sessions):
+    """Restart the receiver for each pair of a filter and the number of a row's micro-batch."""
+    for condition, batch_no in sessions:
+        feed = Feed(spark, tmp_path / "feed", rows.schema)
+        receiver = TableReceiver(spark, tmp_path / "job", chunk_size=10, identity=["sent", "place"])
+        feed.post(rows.where(condition), F.expr(batch_no))
         feed.run(receiver)
+        yield receiver
+
+
+def test_a_receiver_that_stops_halfway_ends_as_if_it_had_not(spark, tmp_path):
+    sessions = [("sent <= 1", "sent"), ("sent >= 1", "sent")]
+    receivers = receive_in_sessions(spark, tmp_path, numbered_arrivals(spark), sessions)
+    before = next(receivers).chunks.read()
+    assert sorted(before.select("arrival_id", "is_final").collect()) == [(n, False) for n in range(10)]
+
+    receiver = next(receivers)
     receiver.shut_down()
     stored = receiver.chunks.read().select("arrival_id", "chunk_no", "pos", "is_final")
     assert sorted(stored.collect()) == [(n, n // 10, n % 10, n >= 20) for n in range(24)]
+    assert set(before.inputFiles()) < set(stored.inputFiles())
+
+
+@pytest.mark.parametrize(
+    "sessions",
+    [
+        [("true", "place div 4")],
+        [("sent > 0", "0"), ("sent = 0", "0")],
+        [("place < 5", "0"), ("true", "0")],
+    ],
+    ids=["deliveries that span batches", "a late lower number", "a repeat with a new part"],
+)
+def test_every_row_is_stored_exactly_once(spark, tmp_path, sessions):
+    *_, receiver = receive_in_sessions(spark, tmp_path, numbered_arrivals(spark), sessions)
+    receiver.shut_down()
+    assert sorted(row.arrival_id for row in receiver.chunks.read().collect()) == list(range(24))
+
+
+def test_a_repeat_within_a_batch_is_ignored_unless_it_has_no_identity(spark, tmp_path):
+    rows = numbered_arrivals(spark).withColumn("place", F.nullif("place", F.lit(0)))
+    (receiver,) = receive_in_sessions(spark, tmp_path, rows.union(rows), [("true", "0")])
+    receiver.shut_down()
+    stored = sorted(row.arrival_id for row in receiver.chunks.read().collect())
+    assert stored == sorted([*range(24), 0, 8, 16])
+
+
+def test_twenty_batches_leave_no_checkpoints_or_broadcasts(spark, tmp_path, monkeypatch):
+    class Borrower(StreamingJob):
+        def handle(self, batch, batch_id):
+            made.append(runtime.broadcast(spark, batch_id))
+            assert runtime.checkpointed(batch).inputFiles()
+
+    def shared_files():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    made, destroyed, before = [], [], shared_files()
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: destroyed.append(shared))
+    feed = Feed(spark, tmp_path / "feed", "id long")
+    feed.post(spark.range(20), F.col("id"))
+    feed.run(Borrower(spark, tmp_path / "job"))
+    assert len(made) == 20 and destroyed == made and shared_files() <= before
 
 
 def test_preparer_and_predictor_store_each_row_once(spark, tmp_path):
@@ -174,7 +275,8 @@ def test_preparer_and_predictor_store_each_row_once(spark, tmp_path):
     assert (predictor.predictions.read().count(), predictor.quarantine.read().count()) == (25, 1)
 
 
-def test_accuracy_monitor_keeps_its_state_through_a_replay(spark, tmp_path):
+def test_accuracy_monitor_keeps_its_state_through_a_replay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda *_: pytest.fail("the shared session was changed"))
     feed = arrival_feed(spark, tmp_path, "arrival_id % 3")
     monitor = run_with_replay(feed, lambda: AccuracyMonitor(spark, tmp_path / "job", small_model()))
     figures = brute.summary(brute.scored(tensors_of(small_model()), numbered_samples(24)))
@@ -214,8 +316,8 @@ def test_a_replayed_delivery_is_not_trained_on_twice(spark, tmp_path):
         labels = [sample["label"] for sample in samples]
         put_file(root / f"a/{number}.npz", chunk_bytes(images=images, labels=labels))
         expected = brute.train(expected, [[sample] for sample in samples], 1)[1]
-    feed = ChunkFeed(spark, tmp_path / "feed")
-    feed.announce(list_chunks(spark, root), files_per_delivery=1)
+    feed = ChunkFeed(spark, tmp_path / "feed", files_per_delivery=1)
+    feed.announce(list_chunks(spark, root))
     trainer = run_with_replay(feed, lambda: StreamTrainer(spark, tmp_path, root, small_model()))
     trainer.save()
     assert trainer.log.metrics().count() == 3

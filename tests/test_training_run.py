@@ -9,12 +9,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from samplerounds.operators.sharding import shard_by_key
+from samplerounds.plans import folder_training
 from samplerounds.plans.end_to_end import ingest_and_train
 from samplerounds.plans.folder_training import FolderSamples, train_per_folder
 from samplerounds.plans.training_run import TrainingRun, advance_model
 from samplerounds.runtime import small_frame
 from samplerounds.settings import TrainingSettings
 from samplerounds.sources import files, tables
+from samplerounds.sources.chunk_folders import open_chunks
 from samplerounds.sources.model_store import ModelStore, load_models
 from tests.support import brute_force as brute
 from tests.support.frames import (
@@ -77,6 +79,26 @@ def test_a_round_that_only_lacks_its_metrics_is_not_trained_again(
     ]
 
 
+@pytest.mark.parametrize("change", [{"shards": 2}, {"learning_rate": 0.5}, {"batch_size": 8}])
+def test_a_run_cannot_go_on_with_other_settings(spark, tmp_path, change):
+    TrainingRun(spark, tmp_path, START, SETTINGS)
+    TrainingRun(spark, tmp_path, START, replace(SETTINGS, rounds=9))
+    with pytest.raises(ValueError, match=next(iter(change))):
+        TrainingRun(spark, tmp_path, START, replace(SETTINGS, **change))
+
+
+def test_a_missed_target_is_recorded(spark, shards, tmp_path, caplog):
+    missed = TrainingRun(spark, tmp_path / "missed", START, replace(SETTINGS, rounds=2))
+    missed.fit_to_accuracy(shards, target=0.99)
+    assert [row.target_reached for row in missed.metrics().collect()] == [False] * 3
+    assert "not reached in 2 rounds" in caplog.text
+
+    met = TrainingRun(spark, tmp_path / "met", START, SETTINGS)
+    met.fit_to_accuracy(shards, target=0.01)
+    assert met.metrics(1).select("round_no", "n_shards", "target_reached").collect() == [(1, 4, True)]
+    assert_model_is(met.store.load("final"), EXPECTED[1])
+
+
 def test_a_plateau_saves_the_best_round_not_the_last(spark, shards, tmp_path):
     run = TrainingRun(spark, tmp_path, START, TrainingSettings(rounds=9, shards=4))
     run.fit_until_plateau(shards, holdout=shards.rows.limit(0), patience=2)
@@ -120,6 +142,22 @@ def test_each_round_sees_the_files_present_at_its_start(spark, tmp_path):
     assert present.unreadable.latest().select("file_path").collect() == [("a/empty.npz",)]
 
 
+@pytest.mark.parametrize("batch_size", [None, 2])
+def test_a_round_decodes_only_new_files(spark, tmp_path, monkeypatch, batch_size):
+    def noting(listing, root):
+        opened.append(sorted(row.file_path for row in listing.collect()))
+        return open_chunks(listing, root)
+
+    opened, sizes, root = [], [], tmp_path / "root"
+    monkeypatch.setattr(folder_training, "open_chunks", noting)
+    with FolderSamples(spark, root, tmp_path, replace(SETTINGS, batch_size=batch_size)) as present:
+        for path, content in [("a/1.npz", CHUNK), ("b/1.npz", CHUNK), ("a/1.npz", b"")]:
+            put_file(root / path, content)
+            sizes.append(present(len(sizes) + 1).rows.count())
+    assert opened == [["a/1.npz"], ["b/1.npz"], ["a/1.npz", "b/1.npz"]]
+    assert sizes == [3, 6, 3]
+
+
 def test_each_folder_gets_its_own_saved_model(spark, tmp_path):
     for path, content in {"a/1.npz": CHUNK, "b/1.npz": CHUNK, "c/empty.npz": b""}.items():
         put_file(tmp_path / "root" / path, content)
@@ -129,7 +167,8 @@ def test_each_folder_gets_its_own_saved_model(spark, tmp_path):
     assert models["a"].distance_to(models["b"]) < 1e-12 < models["a"].distance_to(START)
 
 
-def test_ingest_clears_old_chunks_and_can_be_called_again(spark, tmp_path):
+def test_ingest_clears_old_chunks_and_can_be_called_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_training, "scan_folders", lambda *_: pytest.fail("it was listed"))
     chunk_dir, run_dir = tmp_path / "chunks", tmp_path / "run"
     put_file(chunk_dir / "chunk_0009_1.npz", CHUNK)
     samples = small_frame(spark, [*ROWS, dict(ROWS[0], sample_id=-1, label=77)], tables.SAMPLES)
