@@ -42,8 +42,7 @@ def paragraph_digests(text: Column | str) -> Column:
 
 def sketch(digests: Column, width: Column | int = WIDTH) -> Column:
     """The sketch of a set of digests."""
-    entries = F.transform(digests, lambda digest: _entries(digest, F.lit(1), F.lit(width)))
-    return _summed(F.flatten(entries))
+    return _summed(_inserted(digests, F.lit(width).cast("long")))
 
 
 def fingerprint(cells: Column) -> Column:
@@ -60,7 +59,7 @@ def parse_fingerprint(written: Column | str) -> Column:
     """The sketch that a fingerprint stands for."""
 
     def cell(fields: Column) -> Column:
-        return _cell(*(F.conv(fields[at], 16, -10).cast("long") for at in range(4)))
+        return _cell(*(F.conv(fields[at], 16, -10).cast("long") for at in range(4))).cast(_CELL)
 
     cells = F.array_remove(F.split(written, _CELL_MARK), "")
     return F.transform(cells, lambda text: let(F.split(text, _FIELD_MARK), cell))
@@ -72,29 +71,28 @@ def difference(old: Column, new: Column, width: Column | int = WIDTH) -> Column:
     The result has the digests that were ``removed`` and ``added``, and whether they are
     ``complete``. Neither text is needed.
     """
-
-    def state(cells: Column, found: Column) -> Column:
-        return let(
-            cells,
-            lambda rest: _record(rest=rest, pure=_pure(rest, F.lit(width)), found=found),
-        )
+    width = F.lit(width).cast("long")
 
     def peel(now: Column) -> Column:
-        undone = F.transform(now["pure"], lambda p: _entries(p["digest"], -p["sign"], F.lit(width)))
-        rest = _summed(F.concat(now["rest"], F.flatten(undone)))
-        return state(rest, F.concat(now["found"], now["pure"]))
+        def without(rest: Column, pure: Column) -> Column:
+            undone = F.transform(pure, lambda one: _entries(one["digest"], -one["sign"], width))
+            entries = F.concat(rest, F.flatten(undone))
+            return _record(entries=entries, found=F.concat(now["found"], pure), moved=F.size(pure) > 0)
+
+        rest = _summed(now["entries"])
+        return let(rest, lambda cells: let(_pure(cells, width), lambda pure: without(cells, pure)))
 
     def outcome(last: Column) -> Column:
         def with_sign(sign: int) -> Column:
-            return F.sort_array(F.filter(last["found"], lambda p: p["sign"] == sign)["digest"])
+            return F.sort_array(F.filter(last["found"], lambda one: one["sign"] == sign)["digest"])
 
-        complete = F.size(last["rest"]) == 0
+        complete = F.size(last["entries"]) == 0
         return _record(complete=complete, removed=with_sign(1), added=with_sign(-1))
 
     negated = F.transform(new, lambda c: _cell(c["place"], -c["count"], c["digests"], c["checks"]))
     nothing = F.array().cast("array<struct<digest: long, sign: int>>")
-    start = state(_summed(F.concat(old, negated)), nothing)
-    return let(_repeat(peel, start, lambda now: F.size(now["pure"]) > 0, _MAX_PASSES), outcome)
+    start = _record(entries=F.concat(old, negated), found=nothing, moved=F.lit(True))
+    return _repeat(peel, start, lambda now: now["moved"], _MAX_PASSES, outcome)
 
 
 def version(text: Column | str) -> Column:
@@ -109,12 +107,13 @@ def compare(old: Column, new: Column) -> Column:
     ``likeness``: the share of all paragraphs that are in both versions, 1 if neither has any.
     """
 
-    def attempt(width: Column, old_sketch: Column, new_sketch: Column) -> Column:
-        return _record(width=width, found=difference(old_sketch, new_sketch, width))
-
-    def wider(failed: Column) -> Column:
+    def attempt(failed: Column) -> Column:
         width = F.shiftleft(failed["width"], _GROWTH_BITS)
-        return attempt(width, sketch(old["digests"], width), sketch(new["digests"], width))
+        sketches = (
+            F.when(width == WIDTH, one["sketch"]).otherwise(_inserted(one["digests"], width))
+            for one in (old, new)
+        )
+        return _record(width=width, found=difference(*sketches, width))
 
     def outcome(last: Column) -> Column:
         removed, added = last["found"]["removed"], last["found"]["added"]
@@ -130,8 +129,12 @@ def compare(old: Column, new: Column) -> Column:
             F.raise_error("no sketch was wide enough")
         )
 
-    first = attempt(F.lit(WIDTH).cast("long"), old["sketch"], new["sketch"])
-    return let(_repeat(wider, first, lambda now: ~now["found"]["complete"], _MAX_ATTEMPTS), outcome)
+    nothing = F.array().cast("array<long>")
+    untried = _record(
+        width=F.lit(WIDTH >> _GROWTH_BITS).cast("long"),
+        found=_record(complete=F.lit(False), removed=nothing, added=nothing),
+    )
+    return _repeat(attempt, untried, lambda now: ~now["found"]["complete"], _MAX_ATTEMPTS, outcome)
 
 
 def compare_versions(rows: DataFrame, old_text: str, new_text: str) -> DataFrame:
@@ -140,34 +143,33 @@ def compare_versions(rows: DataFrame, old_text: str, new_text: str) -> DataFrame
     Each row is worked on alone and keeps its other columns. A null text is empty, and has no
     paragraphs. A paragraph that a text repeats counts once, and the order does not count.
     """
-
-    def results(pair: Column) -> Column:
-        return _record(
-            old_fingerprint=fingerprint(pair["old"]["sketch"]),
-            new_fingerprint=fingerprint(pair["new"]["sketch"]),
-            changes=compare(pair["old"], pair["new"]),
-        )
-
-    both = let(_record(old=version(old_text), new=version(new_text)), results)
-    names = ("old_fingerprint", "new_fingerprint", "changes")
-    return rows.withColumn("changes", both).withColumns({n: F.col("changes")[n] for n in names})
+    pair = F.col("changes")
+    both = rows.withColumn("changes", _record(old=version(old_text), new=version(new_text)))
+    return both.withColumns(
+        {
+            "old_fingerprint": fingerprint(pair["old"]["sketch"]),
+            "new_fingerprint": fingerprint(pair["new"]["sketch"]),
+            "changes": compare(pair["old"], pair["new"]),
+        }
+    )
 
 
 def _record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _repeat(step: Callable, start: Column, unfinished: Callable, limit: int) -> Column:
-    """Apply ``step`` to a state while it is unfinished."""
+def _repeat(step: Callable, start: Column, goes_on: Callable, limit: int, finish: Callable) -> Column:
+    """Apply ``step`` to a state while it goes on, and ``finish`` to the last."""
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(limit)),
         start,
-        lambda now, _: F.when(unfinished(now), step(now)).otherwise(now),
+        lambda now, _: F.when(goes_on(now), step(now)).otherwise(now),
+        finish,
     )
 
 
 def _cell(place: Column, count: Column, digests: Column, checks: Column) -> Column:
-    return _record(place=place, count=count, digests=digests, checks=checks).cast(_CELL)
+    return _record(place=place, count=count, digests=digests, checks=checks)
 
 
 def _place(digest: Column, row: Column, width: Column) -> Column:
@@ -184,6 +186,11 @@ def _entries(digest: Column, count: Column, width: Column) -> Column:
     return F.array(*(_cell(place, count, digest, _checksum(digest)) for place in places))
 
 
+def _inserted(digests: Column, width: Column) -> Column:
+    """The entries of a sketch before those of each place are added up."""
+    return F.flatten(F.transform(digests, lambda digest: _entries(digest, F.lit(1), width)))
+
+
 def _pure(cells: Column, width: Column) -> Column:
     """The digests that have a cell to themselves, each with its sign."""
 
