@@ -7,20 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FRACTION_BITS = 52
-
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text as valid UTF-8; a null text is empty."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def uniform(*keys: Column | str) -> Column:
-    """A number strictly between 0 and 1 that looks random and depends on the keys alone."""
-    fraction = F.shiftrightunsigned(F.xxhash64(*keys), 64 - _FRACTION_BITS)
-    return (fraction + 0.5) / float(1 << _FRACTION_BITS)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Spark would redo it for each use in a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -58,7 +58,8 @@ def domain_posteriors(docs: DataFrame, key: Column, classifier: DomainClassifier
     evidence = F.broadcast(classifier.evidence) if fits else classifier.evidence
     means = (or_zero(F.avg(F.col("evidence")[at])) for at in range(n_domains))
     summed = (
-        docs.select(key.alias("key"), _words())
+        docs.select(key.alias("key"), "text")
+        .select("key", _words())
         .select("key", "place", _bucket())
         .join(evidence, "bucket", "left")
         .groupBy("key")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cache
 from random import Random
 
 _ONSETS = ("", "", *"b c ch d f g h j k l m n p qu r s sh st t th v w wh z".split())
@@ -15,4 +16,10 @@ def filler_word(rng: Random, n_syllables: int) -> str:
 
 def filler_words(rng: Random, n_words: int) -> str:
     """Words of one to three syllables, parted by spaces."""
-    return " ".join(filler_word(rng, rng.randint(1, 3)) for _ in range(n_words))
+    return " ".join(rng.choices(_vocabulary(), k=n_words))
+
+
+@cache
+def _vocabulary() -> list[str]:
+    rng = Random(0)
+    return [filler_word(rng, rng.randint(1, 3)) for _ in range(4000)]

@@ -177,7 +177,7 @@ class _BlockReader:
             self.end(self._open[-1].tag)
         if tag == "br":
             self.text(" ")
-        elif tag not in VOID and (is_block or not attributes.endswith(('"/', " /", "'/"))):
+        elif tag not in VOID and (is_block or not f" {attributes}".endswith((" /", '"/', "'/"))):
             self._open.append(self._inside(self._open[-1], tag, attributes, is_block))
             self._n_open[tag] += 1
 

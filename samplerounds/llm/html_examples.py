@@ -6,7 +6,7 @@ semantic elements, ``div`` elements with telling classes, or bare ``div`` elemen
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from random import Random
 
 from samplerounds.llm.filler_text import filler_words
@@ -40,47 +40,62 @@ class _PageWriter:
 
     def page(self) -> tuple[str, str]:
         above = self._some(
-            self._part("header", f"<div>{self._words(1, 8)}</div>"),
-            self._part("menu", self._links(1, 2)),
-            self._part("notice", self._blurb(10, 40)),
-            self._part("advert", self._blurb(3, 25)),
+            self._part("header", lambda n: f"<div>{self._words(1, 8 * n)}</div>"),
+            self._part("menu", lambda n: self._links(1, 2)),
+            self._part("notice", lambda n: self._blurb(10, 40 * n)),
+            self._part("advert", lambda n: self._blurb(3, 25 * n)),
         )
-        below = self._some(
-            self._part("comments", self._comments()),
-            self._part("form", f"{self._blurb(4, 15)}<input><button>{self._words(1, 2)}</button>"),
-            self._part("sidebar", self._sidebar()),
-            self._part("footer", self._blurb(4, 30) + self._some(self._links(1, 2))),
+        article = self._article()
+        beside = self._some(
+            self._part("menu", lambda n: self._links(1, 8)),
+            self._part("comments", self._comments),
+            self._part("form", lambda n: f"{self._blurb(4, 15 * n)}<input><button>go</button>"),
+            self._part("sidebar", self._sidebar),
         )
-        body = above + self._part("article", self._article()) + below
-        body = self._rng.choice([body, f"<div>{body}</div>"])
+        footer = self._part("footer", lambda n: self._blurb(4, 30 * n) + self._links(1, 2))
+        middle = self._rng.choice(["{}", "<div>{}</div>"]).format(article + beside)
+        body = self._rng.choice(["{}", "<div>{}</div>"]).format(above + middle + self._some(footer))
         return f"<html><body>{body}</body></html>", "\n".join(self._main_text)
 
-    def _part(self, name: str, inner: str) -> str:
-        """Outside the article, even a well marked page leaves some of its parts unmarked."""
+    def _part(self, name: str, content: Callable[[int], str]) -> str:
+        """A part of the frame, given how wordy it may be. Even good markup leaves some unmarked."""
+        if self._style == "bare" or self._rng.random() < 0.2:
+            return f"<div>{content(1)}</div>"
+        return self._marked(name, content(self._rng.choice([1, 1, 4])))
+
+    def _marked(self, name: str, inner: str) -> str:
         tag, css_class = _PARTS[name]
-        if self._style == "bare" or (name != "article" and self._rng.random() < 0.15):
-            return f"<div>{inner}</div>"
         if self._style == "semantic" and tag:
             return f"<{tag}>{inner}</{tag}>"
-        return f'<div class="{css_class}">{inner}</div>'
+        return f'<div class="{css_class * (self._style != "bare")}">{inner}</div>'
 
     def _article(self) -> str:
+        """Without markup or a headline, nothing but its length could tell an article."""
+        rng = self._rng
+        headline = self._kept("h1", 1, 14) if rng.random() < 0.85 else ""
+        is_unmarked = self._style == "bare" and not headline
+        paragraph = rng.choice(["p"] if is_unmarked else ["p", "p", "p", "div"])
+        body = [self._kept(paragraph, 60, 150) for _ in range(3 * is_unmarked)]
+        body += [self._passage(paragraph) for _ in range(rng.choice([1, 2, 4, 7, 10]))]
+        rng.shuffle(body)
+        text = rng.choice(["{}", "{}", "<div>{}</div>"]).format("".join(body))
+        return self._marked("article", headline + text + rng.choice(["", "", self._links(1, 8)]))
+
+    def _passage(self, paragraph: str) -> str:
         rng = self._rng
-        headline = self._kept("h1", 1, 14) if rng.random() < 0.9 else ""
-        body = [self._kept("p", 1 if headline else 60, 120)]
-        for _ in range(rng.choice([0, 1, 3, 6, 10]) + 3 * (not headline)):
-            kind = rng.choices(["long", "short", "heading", "list", "inset"], [10, 4, 2, 1, 1])[0]
-            if kind == "list":
-                items = (self._kept("li", 1, 15) for _ in range(rng.randint(2, 4)))
-                body.append(f"<ul>{''.join(items)}</ul>")
-            elif kind == "heading":
-                body.append(self._kept("h2", 1, 8))
-            elif kind == "inset" and self._style != "bare":
-                body.append(f'<div class="promo">{self._blurb(3, 40)}</div>')
-                body.append(f"<table><tr>{self._kept('td', 1, 6)}</tr></table>")
-            else:
-                body.append(self._kept("p", 15, 150) if kind == "long" else self._kept("p", 1, 14))
-        return headline + rng.choice(["{}", "{}", "<div>{}</div>"]).format("".join(body))
+        kind = rng.choices(["long", "short", "heading", "list", "inset"], [10, 5, 2, 1, 3])[0]
+        if kind == "list":
+            return f"<ul>{''.join(self._kept('li', 1, 15) for _ in range(3))}</ul>"
+        if kind == "heading":
+            return self._kept("h2", 1, 8)
+        if kind != "inset" or self._style == "bare":
+            return self._kept(paragraph, *((1, 14) if kind == "short" else (15, 150)))
+        if rng.random() < 0.4:
+            return f"<section><div><table><tr>{self._kept('td', 1, 30)}</table></div></section>"
+        name = rng.choice(["advert", "comments", "form", "sidebar", None])
+        if name is None:
+            return f'<p class="notice">{self._words(3, 60)}</p>'
+        return self._marked(name, self._comments(2) if name == "comments" else self._blurb(3, 60))
 
     def _kept(self, tag: str, least: int, most: int) -> str:
         """A block of the main text, some of whose words may be a link."""
@@ -91,15 +106,17 @@ class _PageWriter:
             words[-n_linked:] = [f'<a href="/">{" ".join(words[-n_linked:])}</a>']
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
-    def _comments(self) -> str:
-        comments = (
-            f"<div><div>{self._link(1, 2)} {self._words(2, 4)}</div><p>{self._words(3, 50)}</p></div>"
-            for _ in range(self._rng.randint(1, 4))
-        )
+    def _comments(self, wordiness: int) -> str:
+        def comment() -> str:
+            author = self._rng.choice([self._link(1, 2), self._words(1, 5)])
+            return f"<div><div>{author}</div><p>{self._words(3, 50 * wordiness)}</p></div>"
+
+        comments = (comment() for _ in range(self._rng.randint(1, 4)))
         return f"<h3>{self._words(1, 3)}</h3>{''.join(comments)}"
 
-    def _sidebar(self) -> str:
-        return f"<h3>{self._words(1, 3)}</h3>{self._some(self._blurb(10, 40), self._links(2, 10))}"
+    def _sidebar(self, wordiness: int) -> str:
+        boxes = self._some(self._blurb(10, 40 * wordiness), self._links(2, 10))
+        return f"<h3>{self._words(1, 3)}</h3>{boxes}"
 
     def _blurb(self, least: int, most: int) -> str:
         text = f"{self._words(least, most)} {self._some(self._link(1, 3))}"

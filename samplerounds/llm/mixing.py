@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplerounds.functions.arrays import constant
-from samplerounds.llm.columns import document_key, uniform
+from samplerounds.functions.numbers import uniform
+from samplerounds.llm.columns import document_key
 from samplerounds.llm.domain_classifier import domain_posteriors, fit_domain_classifier
 from samplerounds.runtime import stored
 

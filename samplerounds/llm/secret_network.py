@@ -46,7 +46,7 @@ class SecretNetwork(NamedTuple):
     def logits(self, findings: Sequence[Finding]) -> np.ndarray:
         """Score findings of any length, in bounded memory."""
         regions = _regions(findings)
-        maxima = np.full((len(regions), FILTERS), -np.inf, np.float32)
+        maxima = np.full((len(regions), FILTERS), -np.inf, self.kernel.dtype)
         for owners, pieces in _lots(regions):
             windows, starts = _windows(pieces)
             np.maximum.at(maxima, owners, np.maximum.reduceat(self._convolve(windows), starts))

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplerounds.functions.arrays import constant
-from samplerounds.llm.columns import let, uniform
+from samplerounds.functions.numbers import uniform
+from samplerounds.llm.columns import let
 from samplerounds.runtime import shuffle_partitions
 
 # The levels of the tree, by their height above the shards.

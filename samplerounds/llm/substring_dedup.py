@@ -137,9 +137,10 @@ def _seen_in_slice(high, low, key, start) -> np.ndarray:
 def _cut_repeats(schema: pa.Schema, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         untouched = batch.filter(batch["repeats"].is_null())
-        nothing = {"removed_spans": [], "n_removed_chars": 0, "n_repeated_chars": 0}
-        columns = {"doc_id": untouched["doc_id"], "text": untouched["text"], **nothing}
-        yield record_batch(schema, untouched.num_rows, columns)
+        if untouched.num_rows:
+            nothing = {"removed_spans": [], "n_removed_chars": 0, "n_repeated_chars": 0}
+            columns = {"doc_id": untouched["doc_id"], "text": untouched["text"], **nothing}
+            yield record_batch(schema, untouched.num_rows, columns)
 
         touched = batch.filter(batch["repeats"].is_valid())
         for part in slices(touched["text"]):
