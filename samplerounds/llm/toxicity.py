@@ -1,10 +1,11 @@
 """A toxicity classifier that is penalised for judging a sentence by the group of people it names.
 
-The model is a logistic regression on which words, and beginnings of words, a text contains. Weights
-are not negative, so no amount of harmless text can dilute an insult. Spark counts the features of
-the labelled documents and keeps those that go with toxicity. Every labelled sentence that names a
-group is also paired with the same sentence about other groups, and the squared change of the logit
-is added to the loss (Garg and others, 2019). Scoring is a map over the texts.
+The features are the words, and beginnings of words, that a text contains. Each has its own chance
+of making the text toxic (a noisy OR), so one insult is enough and no amount of harmless text can
+dilute it. Spark counts the features of the labelled documents and keeps those that go with
+toxicity. Every labelled sentence that names a group is also paired with the same sentence about
+other groups, and the squared change of its weight is added to the loss (Garg and others, 2019).
+Scoring is a map over the texts.
 """
 
 from __future__ import annotations
@@ -25,18 +26,19 @@ from pyspark.sql import functions as F
 from samplerounds.arrow_batches import Batches, record_batch
 from samplerounds.llm.columns import bounded_sample, text_or_empty
 from samplerounds.llm.identity_terms import IDENTITY_GROUPS, Swapper
-from samplerounds.llm.logistic import Adam, sigmoid
+from samplerounds.llm.logistic import Adam
 from samplerounds.llm.text_batches import distinct, on_all_cores, slices, with_computed
 from samplerounds.runtime import Scratch, arrow_schema, map_batches
 
 THRESHOLD = 0.7
 # A feature is a word's first so many characters, or the whole word followed by a space.
-PREFIX_LENGTHS = (4, 5, 6, 7)
+PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 
 _NOT_WORD = r"[^\pL\pM\pN]+"
 # A feature is kept if its G statistic exceeds this, which chance does about once in 10,000 times.
 _SIGNIFICANT = 15.0
-_STEPS, _LEARNING_RATE = 400, 0.2
+_STEPS, _LEARNING_RATE = 600, 0.1
+_LEAST_BIAS = 1e-3
 _PAIRS_AT_ONCE = 2000
 
 _COUNTS = "feature string, toxic boolean, n long"
@@ -57,14 +59,14 @@ class ToxicitySettings:
     max_per_class: int = 20_000
     max_features: int = 20_000
     max_swaps: int = 200_000
-    counterfactual_weight: float = 1.0
+    counterfactual_weight: float = 100.0
     sparsity: float = 0.05
-    shrinkage: float = 0.05
+    shrinkage: float = 0.1
     identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS
 
 
 class ToxicityModel(NamedTuple):
-    """A text's logit is the bias plus the weights of the features that it contains."""
+    """A text is harmless with the probability exp(-bias - the weights of its features)."""
 
     features: pa.Array
     weights: np.ndarray
@@ -73,7 +75,8 @@ class ToxicityModel(NamedTuple):
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each of some texts without nulls is toxic."""
         rows, features = _known_features(texts, self.features)
-        return pa.array(sigmoid(self.bias + np.bincount(rows, self.weights[features], len(texts))))
+        totals = self.bias + np.bincount(rows, self.weights[features], len(texts))
+        return pa.array(-np.expm1(-totals))
 
 
 def fit_toxicity(
@@ -137,7 +140,11 @@ def _class_sizes(rows: DataFrame) -> tuple[int, int]:
 
 
 def _select_features(examples: DataFrame, limit: int) -> pa.Array:
-    """The features whose presence goes most significantly with toxic documents."""
+    """The features whose presence goes most significantly with toxic documents.
+
+    A beginning that finds no more of them than one of its continuations stands for that word alone.
+    It is left out, so that "path" does not inherit the weight of "pathetic".
+    """
     n_clean, n_toxic = _class_sizes(examples)
     if not n_clean or not n_toxic:
         return pa.array([], pa.string())
@@ -160,7 +167,14 @@ def _select_features(examples: DataFrame, limit: int) -> pa.Array:
         .orderBy(statistic.desc(), "feature")
         .limit(limit)
     )
-    return pa.array([row.feature for row in best.collect()], pa.string())
+    counts = {row.feature: row.in_toxic for row in best.collect()}
+    redundant = {
+        feature[:n]
+        for feature, count in counts.items()
+        for n in PREFIX_LENGTHS
+        if n < len(feature) and counts.get(feature[:n]) == count
+    }
+    return pa.array([feature for feature in counts if feature not in redundant], pa.string())
 
 
 class _Words(NamedTuple):
@@ -278,7 +292,7 @@ def _fit_weights(
     class_weights: Sequence[float],
     settings: ToxicitySettings,
 ) -> tuple[np.ndarray, float]:
-    """Minimise the penalised logistic loss, with the weights put back to 0 where they fall below."""
+    """Minimise the penalised log loss, with the weights put back to 0 where they fall below."""
     present = _Indicators(patterns["features"], n_features)
     gained, lost = (_Indicators(swaps[name], n_features) for name in ("gained", "lost"))
     toxic = patterns["toxic"].to_numpy().astype(int)
@@ -288,19 +302,25 @@ def _fit_weights(
 
     # One imagined example of each class, without features, keeps the bias finite.
     weights = np.zeros(n_features)
-    bias = np.log([(counts @ toxic + 1) / (counts @ (1 - toxic) + 1)])
+    bias = np.log([(counts.sum() + 2) / (counts @ (1 - toxic) + 1)])
     optimiser = Adam([weights, bias])
     for step in range(_STEPS if n_features else 0):
-        errors = counts * (sigmoid(bias + present.times(weights)) - toxic)
+        slopes = counts * _loss_slopes(bias + present.times(weights), toxic)
         changes = 2 * swap_weights * (gained.times(weights) - lost.times(weights))
         gradient = (
-            present.transposed_times(errors)
+            present.transposed_times(slopes)
             + gained.transposed_times(changes)
             - lost.transposed_times(changes)
             + settings.shrinkage * weights
             + settings.sparsity
         )
         rate = _LEARNING_RATE * (1 - step / _STEPS)
-        optimiser.step([gradient, errors.sum() + 2 * sigmoid(bias) - 1], rate)
+        optimiser.step([gradient, slopes.sum() + 2 * _loss_slopes(bias, 0.5)], rate)
         np.maximum(weights, 0, out=weights)
+        np.maximum(bias, _LEAST_BIAS, out=bias)
     return weights, float(bias[0])
+
+
+def _loss_slopes(totals: np.ndarray, toxic: np.ndarray | float) -> np.ndarray:
+    """The derivative of each example's log loss by its total weight."""
+    return 1 + toxic / np.expm1(-totals)
