@@ -171,9 +171,12 @@ class _PrefixJoin:
 
     def verify(self, candidates: DataFrame) -> DataFrame:
         """Verify the pairs of ``visitor`` and ``host`` that are new, and return their links."""
-        known = self._verified.select("visitor", "host")
-        known = known.union(known.select("host", "visitor"))
-        pairs = candidates.distinct().join(known, ["visitor", "host"], "anti")
+        ends = [F.least("visitor", "host").alias("low"), F.greatest("visitor", "host").alias("high")]
+        pairs = (
+            candidates.groupBy(ends)
+            .agg(F.min("visitor").alias("visitor"), F.max("host").alias("host"))
+            .join(self._verified.select(ends), ["low", "high"], "anti")
+        )
         verdicts = verify_pairs(pairs, self.sets, self._threshold, self._n_buckets)
         verdicts = self._scratch.store(verdicts)
         release_shuffles(verdicts.sparkSession)
