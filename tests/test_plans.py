@@ -15,7 +15,7 @@ from tests.support.frames import physical_plan, small_model
 
 @pytest.fixture
 def plan_of(spark, test_data_dir, capsys, many_partitions):
-    return lambda query: physical_plan(query(spark, f"{test_data_dir}/sf0.001"), capsys)
+    return lambda query: physical_plan(query(spark, f"{test_data_dir}/sf0.01"), capsys)
 
 
 @pytest.fixture
@@ -60,7 +60,7 @@ def test_a_receiver_shuffles_each_pixel_once(spark, test_data_dir, actions, tmp_
     full_chunks, left_over = (plan for plan in actions if n_shuffles_of("pixels", plan))
     for plan in (full_chunks, left_over):
         assert n_shuffles_of("pixels", plan) == 1
-        assert re.search(r"Exchange \(\d+\)\n +\+- Filter", plan)
+        assert re.search(r"(?s)Condition : [^\n]*_range.*\) Exchange", plan)
 
 
 def test_laying_out_shards_reads_pixels_once(spark, test_data_dir, actions, capsys):
