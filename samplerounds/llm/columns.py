@@ -14,7 +14,7 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Spark would redo it for each use in a lambda."""
+    """``body(value)`` with the value computed once, not again for each use in a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -55,5 +55,5 @@ def _with_least_neighbour(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a link to a smaller one has no other link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("is_larger", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_larger").alias("is_larger"), F.count("*").alias("n"))
-    return degrees.where("is_larger = 1 AND n > 1").isEmpty()
+    is_inner = (F.max("is_larger") == 1) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()

@@ -30,7 +30,8 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf
         return majority
     is_low = features[:, feature] <= threshold
     low, high = (
-        grow_tree(features[side], labels[side], max_depth - 1, min_leaf) for side in (is_low, ~is_low)
+        grow_tree(features[side], labels[side], max_depth - 1, min_leaf)
+        for side in (is_low, ~is_low)
     )
     return low if low == high else Split(feature, threshold, low, high)
 

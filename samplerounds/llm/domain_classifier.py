@@ -31,7 +31,7 @@ class DomainClassifier(NamedTuple):
 
 
 def fit_domain_classifier(labelled: DataFrame, domains: Sequence[str]) -> DomainClassifier:
-    """Count the words of all rows of ``text`` and ``domain`` that belong to one of the ``domains``."""
+    """Count the words of all rows of ``text`` and ``domain`` that are in one of the ``domains``."""
     words = labelled.where(F.col("domain").isin(*domains)).select("domain", _words())
     counts = stored(words.groupBy(_bucket(), "domain").count().dropna(), "domain-words")
     totals = dict(counts.groupBy("domain").sum("count").collect())

@@ -76,8 +76,8 @@ def difference(old: Column, new: Column, width: Column | int = WIDTH) -> Column:
     def peel(now: Column) -> Column:
         def without(rest: Column, pure: Column) -> Column:
             undone = F.transform(pure, lambda one: _entries(one["digest"], -one["sign"], width))
-            entries = F.concat(rest, F.flatten(undone))
-            return _record(entries=entries, found=F.concat(now["found"], pure), moved=F.size(pure) > 0)
+            entries, found = F.concat(rest, F.flatten(undone)), F.concat(now["found"], pure)
+            return _record(entries=entries, found=found, moved=F.size(pure) > 0)
 
         rest = _summed(now["entries"])
         return let(rest, lambda cells: let(_pure(cells, width), lambda pure: without(cells, pure)))
@@ -158,7 +158,9 @@ def _record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _repeat(step: Callable, start: Column, goes_on: Callable, limit: int, finish: Callable) -> Column:
+def _repeat(
+    step: Callable, start: Column, goes_on: Callable, limit: int, finish: Callable
+) -> Column:
     """Apply ``step`` to a state while it goes on, and ``finish`` to the last."""
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(limit)),

@@ -30,9 +30,9 @@ FRAME = frozenset("aside dialog footer form header menu nav".split())
 FRAME_HINTS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo recommended related replies reply respond share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "discussion foot footer gdpr header masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related replies reply respond share sharing "
+    "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_HINTS = frozenset("article content entry main post story".split())
 # Words that make a class describe the layout, as in "has-sidebar", and not the element itself.
@@ -201,7 +201,8 @@ class _BlockReader:
             lengths = [len(text.strip()) for text, _ in pieces]
             linked = sum(length for length, piece in zip(lengths, pieces) if piece[1].in_link)
             context = pieces[lengths.index(max(lengths))][1]
-            self.blocks.append(TextBlock(" ".join(words), len(words), linked / sum(lengths), context))
+            link_density = linked / sum(lengths)
+            self.blocks.append(TextBlock(" ".join(words), len(words), link_density, context))
 
     def _inside(self, outer: Context, tag: str, attributes: str, is_block: bool) -> Context:
         is_page = tag in ("html", "body")

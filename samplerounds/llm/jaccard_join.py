@@ -171,7 +171,7 @@ class _PrefixJoin:
 
     def verify(self, candidates: DataFrame) -> DataFrame:
         """Verify the pairs of ``visitor`` and ``host`` that are new, and return their links."""
-        ends = [F.least("visitor", "host").alias("low"), F.greatest("visitor", "host").alias("high")]
+        ends = [F.expr("least(visitor, host) AS low"), F.expr("greatest(visitor, host) AS high")]
         pairs = (
             candidates.groupBy(ends)
             .agg(F.min("visitor").alias("visitor"), F.max("host").alias("host"))

@@ -56,7 +56,7 @@ class MixSettings:
 
 
 class Mix(NamedTuple):
-    """A fitted mix. Compare the two lists of tokens, by domain, to see if the targets were feasible.
+    """A fitted mix. The two lists of tokens, by domain, show whether the targets were feasible.
 
     ``rates`` has a row per ``key`` of a document: ``n_rows``, ``n_tokens``, ``posteriors``,
     ``rate``, and ``n_copies``, the rate rounded up or down by a lot that the key decides.
@@ -74,8 +74,8 @@ def fit_mix(docs: DataFrame, labelled: DataFrame, settings: MixSettings) -> Mix:
 
     Labelled rows of other domains than the targets are ignored; give a domain the weight 0 to keep
     it out. The weight of a domain without examples is shared among the rest. Documents without
-    words cost nothing and keep the rate 1, as do all if no wanted domain has examples. Repeated rows
-    each count, and have the same rate and copies.
+    words cost nothing and keep the rate 1, as do all if no wanted domain has examples. Repeated
+    rows each count, and have the same rate and copies.
     """
     classifier = fit_domain_classifier(labelled, list(settings.targets))
     key = document_key(docs)

@@ -51,7 +51,8 @@ def parse_model(content: bytes) -> PieceModel:
     """
     message = list(_fields(content))
     trainer, normaliser, denormaliser = (
-        dict(_fields(dict(message).get(part, b""))) for part in (_TRAINER, _NORMALISER, _DENORMALISER)
+        dict(_fields(dict(message).get(part, b"")))
+        for part in (_TRAINER, _NORMALISER, _DENORMALISER)
     )
     pieces = [_piece(dict(_fields(value))) for number, value in message if number == _PIECE]
     kinds = {piece.kind for piece in pieces}

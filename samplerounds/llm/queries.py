@@ -1,6 +1,6 @@
 """Named queries: each corpus operator with its usual settings, over one folder of input tables.
 
-A constant ending in ``_SQL`` states a query's result in DuckDB's SQL, and the tests compare the two.
+A constant ending in ``_SQL`` states a query's result in DuckDB's SQL, for the tests to compare.
 """
 
 from __future__ import annotations
@@ -70,7 +70,8 @@ shingles AS (
         range(greatest(len(words) - 4, 1)),
         lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS shingle
     FROM words WHERE len(words) > 0),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 common AS (
     SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY 1, 2),

@@ -64,7 +64,8 @@ def labelled_passages(n: int, seed: int = 0) -> Iterator[tuple[str, str, str, bo
         lead, value, tail = _secret(rng) if is_secret else _look_alike(rng)
         before, after = (filler_words(rng, rng.choice([0, 3, 8, 8])) for _ in range(2))
         gaps = rng.choices([" ", "\n", " | "], [6, 3, 1], k=2)
-        yield (before and before + gaps[0]) + lead, value, tail + (after and gaps[1] + after), is_secret
+        before, after = before and before + gaps[0], after and gaps[1] + after
+        yield before + lead, value, tail + after, is_secret
 
 
 def _secret(rng: Random) -> tuple[str, str, str]:

@@ -27,8 +27,8 @@ from samplerounds.functions.numbers import uniform
 from samplerounds.llm.columns import let
 from samplerounds.runtime import shuffle_partitions
 
-# The levels of the tree, by their height above the shards.
-_SHARD, _RACK, _REGION = range(3)
+# The lowest and the highest level of the tree; the racks lie between.
+_SHARD, _REGION = 0, 2
 _BUCKETS_PER_TASK = 16
 
 

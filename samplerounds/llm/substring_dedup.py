@@ -53,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     Whatever is cut lies in a verbatim repeat of at least ``min_bytes``, within or across documents.
     Every repeat that is ``EDGE_BYTES`` longer, about 45 words in all, is found, and is cut but for
     at most that many bytes. Null and empty texts stay as they are. A null id counts as the last.
-    Repeated rows are one occurrence, and each gets the same result.
+    Repeated rows get the same result, and are not cut on account of each other.
     """
     key = document_key(docs).alias("key")
     texts = docs.select(F.col("doc_id").cast("long"), key, F.make_valid_utf8("text").alias("text"))

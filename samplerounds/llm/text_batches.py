@@ -35,7 +35,7 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 def with_computed(
     rows: DataFrame, name: str, kind: str, function: Callable[[pa.Array], pa.Array], source: Column
 ) -> DataFrame:
-    """Set column ``name`` to a function, from array to array, of the texts or lists in ``source``."""
+    """Set column ``name`` to a function, from array to array, of texts or lists in ``source``."""
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:

@@ -204,7 +204,7 @@ class _Words(NamedTuple):
         )
 
     def by_text(self, owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Given numbers that belong to tokens: the different pairs of text and number, ascending."""
+        """For numbers that belong to tokens, the different pairs of text and number, ascending."""
         order = np.argsort(owners)
         offsets = owners[order].searchsorted(np.arange(len(self.words) + 1))
         of_token = pa.LargeListArray.from_arrays(offsets, numbers[order])

@@ -35,7 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     def ids(rows):
         return Counter(row.doc_id for row in rows)
 
-    assert set(ids(spark.read.parquet(f"{folder}/documents.parquet").collect()) - ids(civil)) == TOXIC
+    raw = spark.read.parquet(f"{folder}/documents.parquet").collect()
+    assert set(ids(raw) - ids(civil)) == TOXIC
     assert ids(civil) - ids(unique) == Counter([*COPIES, 3])
     (changed,) = set(redacted) - set(unique)
     assert changed.doc_id == LEAKING and changed.text.endswith("password=[SECRET]")

@@ -47,7 +47,7 @@ def tricky_texts():
     words, rng = prose("chain", 400).split(), Random(0)
     texts = [edited(BASE, seed, 2 + seed % 6) for seed in range(70)]
     texts += [" ".join(words[start : start + 100]) for start in range(0, 300, 12)]
-    texts += [" ".join(prose(seed, 44).split()[:n]) for seed, n in [(1, 44), (1, 34), (2, 44), (2, 33)]]
+    texts += [prose(1, 44), prose(1, 34), prose(2, 44), prose(2, 33)]
     texts += [" ".join(rng.choices("ab", k=rng.randint(1, 40))) for _ in range(60)]
     texts += [None, "", " \n", "A  b\x0bC", "a b c", "É", "é", "a b c", texts[0].upper()]
     return dict(zip(rng.sample(range(-500, 500), len(texts)), texts))
@@ -111,7 +111,8 @@ def test_the_query_equals_its_sql(spark, test_data_dir):
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
-    edges = [*pairwise(Random(0).sample(range(60), 60)), *((999, n) for n in range(100, 300)), (5, 5)]
+    chain = pairwise(Random(0).sample(range(60), 60))
+    edges = [*chain, *((999, n) for n in range(100, 300)), (5, 5)]
     with Scratch(spark) as scratch:
         frame = small_frame(spark, [{"a": a, "b": b} for a, b in edges], "a long, b long")
         roots = sorted(component_roots(frame, scratch).collect())

@@ -18,8 +18,8 @@ DOMAINS = ("law", "code", "chat")
 
 
 def text_of(seed, n_words, *domains):
-    rng = Random(seed)
-    return " ".join(f"{domain}{rng.randrange(30)}" for domain in domains * (n_words // len(domains)))
+    rng, turns = Random(seed), domains * (n_words // len(domains))
+    return " ".join(f"{domain}{rng.randrange(30)}" for domain in turns)
 
 
 BLENDS = [("law",), ("law",), ("code",), ("chat",), ("law", "code")]
@@ -67,9 +67,8 @@ def test_a_target_out_of_reach_shows_in_the_totals(spark, labelled):
 
 
 def test_odd_rows_are_repeated_as_often_as_their_copies_say(spark, labelled):
-    chat = text_of(0, 30_000, "chat")
-    rows = [(1, None), (2, " \n"), (None, chat), (3, chat), (3, chat), (3, text_of(1, 270_000, "law"))]
-    docs = documents(spark, rows)
+    chat, law = text_of(0, 30_000, "chat"), text_of(1, 270_000, "law")
+    docs = documents(spark, [(1, None), (2, " \n"), (None, chat), (3, chat), (3, chat), (3, law)])
     mix = fit_mix(docs, labelled, MixSettings({"law": 1, "chat": 3}))
     rates = document_rates(docs.withColumn("rate", docs.doc_id), mix).collect()
     assert sorted(round(row.rate, 2) for row in rates) == [0.33, 1, 1, 3, 3, 3]

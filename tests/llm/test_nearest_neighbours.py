@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 
 from samplerounds.llm import queries
-from samplerounds.llm.nearest_neighbours import nearest_neighbours, quantise, score_bounds, survivors
+from samplerounds.llm.nearest_neighbours import (
+    nearest_neighbours,
+    quantise,
+    score_bounds,
+    survivors,
+)
 from samplerounds.runtime import small_frame
 from tests.llm.corpus import by_sql
 from tests.support.compare import assert_rows
@@ -43,7 +48,7 @@ def test_few_pairs_have_to_be_recomputed():
     assert 50 * 20 <= len(survivors(block.rows(slice(50)), block, 20)[0]) <= 50 * 50
 
 
-def test_many_blocks_with_ties_and_odd_rows_give_the_exact_neighbours(spark, many_partitions, capsys):
+def test_many_blocks_with_ties_and_odd_rows_lose_no_neighbour(spark, many_partitions, capsys):
     rng = np.random.default_rng(0)
     matrix = (rng.normal(size=(600, 8)) * rng.lognormal(size=(600, 1))).astype(np.float32)
     matrix[::3] = 3 * matrix[1]
@@ -54,7 +59,8 @@ def test_many_blocks_with_ties_and_odd_rows_give_the_exact_neighbours(spark, man
 
     found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, k=7, block_values=100)
     plan = physical_plan(found, capsys)
-    assert_rows(found, all_pairs(vectors, [n for n in vectors if n % 20 == 0], 7), NEIGHBOURS, 1e-13)
+    expected = all_pairs(vectors, [n for n in vectors if n % 20 == 0], 7)
+    assert_rows(found, expected, NEIGHBOURS, 1e-13)
     assert not any(word in plan for word in ("Cartesian", "NestedLoop", "Broadcast"))
 
 

@@ -20,6 +20,7 @@ from tests.llm.corpus import documents, kept_extras, prose
 
 AWKWARD = [*" \n\r\t\x00;=-▁aeh1é梦🧿�", "the", "ing", " " * 17, "<s>", "<0x41>", "*/"]
 TEXTS = st.text() | st.lists(st.sampled_from(AWKWARD), max_size=40).map("".join)
+IDS = st.lists(st.integers(3, 300) | st.integers(3, 31_999) | st.just(0))
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def test_long_words_get_them_too(library, length):
 
 
 @settings(deadline=None, max_examples=150)
-@given(ids=st.lists(st.integers(3, 300) | st.integers(3, 31_999) | st.just(0)), marked=st.booleans())
+@given(ids=IDS, marked=st.booleans())
 def test_any_ids_get_the_text_of_the_library(library, ids, marked):
     ids = [library.bos_id(), *ids, library.eos_id()] if marked else ids
     decoded = load_tokenizer().decode(pa.array([ids, [], ids], pa.list_(pa.int32())))
@@ -66,7 +67,8 @@ def test_odd_rows_survive_a_round_trip(spark, library):
     rows = sentence_pieces.decode_ids(encoded, load_tokenizer()).toArrow().to_pylist()
     assert len(rows) == 5 and kept_extras(rows)
     for row in rows:
-        assert (row["ids"], row["decoded"]) == (library.encode(row["text"] or ""), row["text"] or "")
+        text = row["text"] or ""
+        assert (row["ids"], row["decoded"]) == (library.encode(text), text)
 
     lists = small_frame(spark, [{"ids": None}, {"ids": [264, None, 264]}], "ids array<int>")
     decoded = sentence_pieces.decode_ids(lists, load_tokenizer())

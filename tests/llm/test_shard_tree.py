@@ -38,9 +38,8 @@ def test_movement_stays_within_the_subtree_whose_weights_change(spark):
     layout = even_layout(16)
     tilted = [replace(layout[0], weight=1.5), replace(layout[1], weight=0.5), *layout[2:]]
     before, after = shards_under(spark, layout, tilted)
-    assert {shard for pair in zip(before, after) if len(set(pair)) > 1 for shard in pair} <= {
-        *range(4)
-    }
+    moves = [(old, new) for old, new in zip(before, after) if old != new]
+    assert {layout[shard].rack for move in moves for shard in move} == {"rack-0"}
     shares = {shard.number: shard.weight * N_KEYS / 16 for shard in tilted}
     assert Counter(after) == pytest.approx(shares, rel=0.12)
 
@@ -57,7 +56,8 @@ def test_a_hot_key_is_numbered_by_many_tasks(spark, many_partitions, capsys):
 
 def test_odd_rows_are_all_placed_and_stored(spark, tmp_path):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, "b"), (None, None), (-(2**63), "")])
-    write_shards(place_documents(docs.withColumn("slot", F.lit(9)), even_layout(3)), f"{tmp_path}/s")
+    placed = place_documents(docs.withColumn("slot", F.lit(9)), even_layout(3))
+    write_shards(placed, f"{tmp_path}/s")
     rows = spark.read.parquet(f"{tmp_path}/s").collect()
     assert_gapless(rows)
     assert len(rows) == 5 and len({(row.doc_id, row.shard) for row in rows}) == 3

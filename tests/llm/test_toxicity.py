@@ -19,7 +19,7 @@ INSULTS = ("dunderhead", "nincompoop", "blockhead")
 
 
 def biased_examples(spark):
-    """Two groups are named in all toxic examples, some without a known insult, and in few others."""
+    """Two groups are named in all toxic examples, some without an insult, and in few others."""
     rng, texts = Random(0), {}
     for n in range(400):
         group = rng.choice(["gay", "muslim"]) if n % 4 == 0 or n % 100 == 1 else "other"
@@ -29,7 +29,8 @@ def biased_examples(spark):
 
 
 def labels_of(spark, pairs):
-    return small_frame(spark, [{"doc_id": n, "toxic": x} for n, x in pairs], "doc_id long, toxic int")
+    labels = [{"doc_id": doc_id, "toxic": toxic} for doc_id, toxic in pairs]
+    return small_frame(spark, labels, "doc_id long, toxic int")
 
 
 @pytest.fixture(scope="module")
