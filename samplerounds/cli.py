@@ -62,9 +62,8 @@ _OPTIONS = {
     "batch-size": dict(type=int, help="samples per step; by default the whole shard"),
     "samples-per-shard": dict(type=int, help="add shards so that the average has no more"),
 }
-_TRAINING = (
-    "models model network seed local-epochs learning-rate shards batch-size samples-per-shard"
-)
+_TRAINING = "models model network seed local-epochs learning-rate shards batch-size"
+_WHOLE_RUN = f"rounds holdout {_TRAINING} samples-per-shard"
 
 
 def send(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,9 +128,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS = {
     send: "samples landing send-size limit",
     receive: "landing chunk-dir run-dir chunk-size keep-running",
-    train: f"root run-dir folders rounds holdout {_TRAINING}",
+    train: f"root run-dir folders {_WHOLE_RUN}",
     follow: f"root run-dir interval files-per-delivery {_TRAINING}",
-    run: f"samples chunk-dir run-dir send-size limit chunk-size rounds holdout {_TRAINING}",
+    run: f"samples chunk-dir run-dir send-size limit chunk-size {_WHOLE_RUN}",
     score: "root run-dir models model",
     query: "data-dir out",
 }

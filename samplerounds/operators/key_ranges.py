@@ -96,7 +96,8 @@ def _numbered_at_once(counts: DataFrame) -> DataFrame:
 
 def _numbered_in_parts(counts: DataFrame, scratch: Scratch) -> DataFrame:
     """The same for any number of keys. Storing the sorted parts pins their sampled borders."""
-    parts = scratch.store(counts.repartitionByRange("key").withColumn("part", F.spark_partition_id()))
+    in_order = counts.repartitionByRange("key")
+    parts = scratch.store(in_order.withColumn("part", F.spark_partition_id()))
     # One record per shuffle partition, which bounds both the collect and the broadcast.
     offsets, total = [], 0
     for part, size in sorted(parts.groupBy("part").sum("count").collect()):

@@ -82,9 +82,10 @@ def rank_in_batches(rows: DataFrame, order: Sequence[str], size: int = 1) -> Ran
     touched = F.explode(F.sequence(range_of(first), range_of(first + count - 1))).alias("_range")
     tie = F.when(count > 1, F.xxhash64(*rows.columns)).alias("_tie")
     if any(bound.end - bound.first > stride for bound in ranges.bounds):
-        masses = _counted_copies(located.where(count > stride).select("*", tie)).select("*", touched)
+        masses = _counted_copies(located.where(count > stride).select("*", tie))
+        shares = _shares(masses.select("*", touched), [*borders, n_rows])
         sent = located.where(count <= stride).select(*rows.columns, tie, touched)
-        sent = sent.union(_shares(masses, [*borders, n_rows]).select(sent.columns))
+        sent = sent.union(shares.select(sent.columns))
     else:
         sent = located.select(*rows.columns, tie, touched)
 
@@ -102,9 +103,9 @@ def rank_in_batches(rows: DataFrame, order: Sequence[str], size: int = 1) -> Ran
 
 
 def _counted_copies(masses: DataFrame) -> DataFrame:
-    """One row for all that are equal, with ``_first`` and ``_count`` narrowed to their own ranks."""
-    same_key = Window.partitionBy("_first").orderBy("_tie").rowsBetween(Window.unboundedPreceding, 0)
-    first = F.col("_first") + F.sum("_copies").over(same_key) - F.col("_copies")
+    """One row for all that are equal, with ``_first`` and ``_count`` narrowed to their ranks."""
+    so_far = Window.partitionBy("_first").orderBy("_tie").rowsBetween(Window.unboundedPreceding, 0)
+    first = F.col("_first") + F.sum("_copies").over(so_far) - F.col("_copies")
     counted = masses.groupBy(*masses.columns).agg(F.count("*").alias("_copies"))
     return counted.withColumns({"_first": first, "_count": F.col("_copies")})
 
@@ -135,10 +136,10 @@ def rank_within(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     return ranked.join(firsts, [group, "_block"]).select(*rows.columns, rank)
 
 
-def take_first(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
-    """The first ``n`` rows, or all if there are fewer, with their ``rank``."""
+def take_first(rows: DataFrame, order: Sequence[str], n: int, size: int = 1) -> DataFrame:
+    """The first ``n`` rows, or all if fewer, with their ``rank``, in whole batches of ``size``."""
     if n > _TOP_K_ROWS:
-        return rank_in_batches(rows, order).rows.where(F.col("rank") < n).drop("is_short")
+        return rank_in_batches(rows, order, size).rows.where(F.col("rank") < n).drop("is_short")
     place = F.row_number().over(Window.orderBy(*order)).cast("long")
     return rows.orderBy(*order).limit(n).withColumn("rank", place - 1)
 

@@ -120,8 +120,9 @@ def lay_out(
     which splits even a mass of copies. Those are sorted by content first, so that a lost task that
     runs again gives the same places. With an ``order`` every shard stays whole and is sorted by it.
     """
-    keys, n_partitions = [*groups, "shard"], task_count(samples)
-    ranges = key_ranges(samples if census is None else census, keys, n_partitions)
+    census = samples if census is None else census
+    keys, n_partitions = [*groups, "shard"], task_count(census)
+    ranges = key_ranges(census, keys, n_partitions)
     content = F.xxhash64(*samples.columns)
     located = ranges.located(samples.withColumns({"shard": _required_shard(), "_content": content}))
     rank, count = F.col("_first"), F.col("_count")
@@ -165,7 +166,7 @@ def shard_in_turn(
     """Deal the samples to equally large shards by their rank, which small batches follow too."""
     ranked, n_samples = rank_in_batches(samples, order)
     fixed = replace(settings, shards=settings.shards_for(n_samples), samples_per_shard=None)
-    ranks = samples.sparkSession.range(n_samples).toDF("rank")
+    ranks = samples.sparkSession.range(0, n_samples, 1, task_count(samples)).toDF("rank")
     return shard_by_key(ranked.drop("is_short"), "rank", fixed, census=ranks)
 
 

@@ -35,9 +35,10 @@ def send_batches(
     landing = CommitTable(samples.sparkSession, landing_dir, schema)
     if delivery_no is not None and landing.has(delivery_no):
         return landing
-    if limit is not None:
-        samples = ranking.take_first(samples, DATASET_ORDER, limit).drop("rank")
-    ranked = ranking.rank_in_batches(samples, DATASET_ORDER, batch_size).rows
+    if limit is None:
+        ranked = ranking.rank_in_batches(samples, DATASET_ORDER, batch_size).rows
+    else:
+        ranked = ranking.take_first(samples, DATASET_ORDER, limit, batch_size)
     landing.append(ranking.cut_batches(ranked, batch_size), delivery_no, rows_per_file=batch_size)
     return landing
 

@@ -36,7 +36,7 @@ Samples = ShardedSamples | Callable[[int], ShardedSamples]
 
 
 def pin_settings(run_dir: str, settings: TrainingSettings) -> None:
-    """Note the settings of a new run, or refuse others for an old one. Only ``rounds`` may change."""
+    """Note a new run's settings, or refuse others for an old one. Only ``rounds`` may change."""
     path, given = f"{run_dir}/settings.json", asdict(settings)
     del given["rounds"]
     if not files.exists(path):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from samplerounds.operators.returned_models import (
     LANE,
     ROUND,
-    SHARD,
     RunCatalog,
     average_rounds,
     sound_models,
@@ -44,9 +43,11 @@ class RoundCollector:
     def add(self, returned: DataFrame, load_no: int) -> None:
         """Store the new sound models of a load. Numbers must rise; a repeated one does nothing."""
         self._complete_index()
-        seen = self._known(returned, before=load_no).select(*SHARD)
-        new = returned.join(seen, list(SHARD), "left_anti")
-        self._models.append(sound_models(new, self._catalog), load_no)
+        # Joining by lane leaves the tensors in the partitions where they were checked.
+        by_lane = self._known(returned, before=load_no).groupBy(*LANE)
+        seen = by_lane.agg(F.collect_set("shard").alias("seen"))
+        sound = sound_models(returned, self._catalog).join(seen, list(LANE), "left")
+        self._models.append(sound.where("seen IS NULL OR NOT array_contains(seen, shard)"), load_no)
         self._complete_index()
 
     def next_load(self) -> int:

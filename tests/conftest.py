@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 pytest.register_assert_rewrite("tests.support")
 
 DEFAULT_TABLES = "built"
+# The jobs of the tests are too short to repay the JVM's optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
 
 
 def pytest_addoption(parser):
@@ -37,6 +39,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[4]")
         .appName("samplerounds-tests")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared folder")))

@@ -69,7 +69,8 @@ def test_stray_and_broken_models_are_quarantined(spark, one_run, monkeypatch):
     monkeypatch.setattr(returned_models, "new_work_dir", lambda *_: f"{one_run}/findings")
     returned_models.check_shard_models(spark, one_run)
     quarantine = spark.read.parquet(f"{one_run}/findings/quarantined=1")
-    assert sorted(quarantine.select("shard", "status", "problem", "raw.tensors.vals").collect()) == [
+    findings = quarantine.select("shard", "status", "problem", "raw.tensors.vals")
+    assert sorted(findings.collect()) == [
         (0, "broken", "value", [[1.0, math.inf]]),
         (2, "stray", None, [[1.0, 1.0]]),
     ]

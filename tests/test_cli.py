@@ -38,7 +38,8 @@ def test_an_own_network_is_trained_tested_and_scored(spark, test_data_dir, tmp_p
     assert last.holdout_correct == last.correct
 
     command("score", root=tmp_path / "root", models=tmp_path / "run/models", run_dir=tmp_path / "s")
-    assert spark.read.parquet(f"{tmp_path}/s/predictions").where("is_correct").count() == last.correct
+    predictions = spark.read.parquet(f"{tmp_path}/s/predictions")
+    assert predictions.where("is_correct").count() == last.correct
 
 
 def test_a_named_query_is_written_out(spark, test_data_dir, tmp_path):

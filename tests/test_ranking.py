@@ -41,7 +41,7 @@ def test_a_mass_of_copies_is_ranked_by_several_tasks(spark):
 @pytest.mark.parametrize("few_splits", [0, 100])
 @pytest.mark.parametrize(
     "key",
-    ["id", "id div 3", "if(id % 3 = 0, 500, id)", "nullif(id % 4, 0)", "timestamp_micros(id div 2)"],
+    ["id", "id div 3", "if(id % 3 = 0, 500, id)", "nullif(id % 4, 0)", "timestamp_micros(id % 99)"],
 )
 def test_wide_rows_are_ranked_in_whole_batches(spark, monkeypatch, few_splits, key):
     monkeypatch.setattr(key_ranges, "FEW_SPLITS", few_splits)

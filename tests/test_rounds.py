@@ -163,7 +163,8 @@ def test_models_beyond_the_budget_are_scored_in_released_passes(spark, monkeypat
     assert_rows(scores, expected, f"seed int, {FIGURES}")
 
     with shard_by_key(small_frame(spark, rows, SAMPLES), "sample_id", TrainingSettings()) as shards:
-        evaluation.measure(shards.rows, training.train_round(shards, START, TrainingSettings()).model)
+        trained = training.train_round(shards, START, TrainingSettings()).model
+        evaluation.measure(shards.rows, trained)
     assert not alive
 
 

@@ -44,7 +44,7 @@ def test_a_ledger_gives_every_row_once_from_few_commits(spark, tmp_path, monkeyp
     for step in steps:
         ledger.add(spark.range(step, step + 1), step)
     for end in (0, 3, 6, 9):
-        assert sorted(row.id for row in ledger.before(end).collect()) == [n for n in steps if n < end]
+        assert sorted(ledger.before(end).collect()) == [(n,) for n in steps if n < end]
     assert len({path.split("/")[-2] for path in ledger.before(9).inputFiles()}) == 2
 
 

@@ -114,7 +114,7 @@ def test_a_backlog_keeps_its_order_and_limit_across_a_restart(spark, tmp_path):
         feed.announce(list_chunks(spark, root))
     loader = run_with_replay(feed, lambda: ChunkLoader(spark, tmp_path / "job", root))
     taken = loader.reports.read().select("commit", "file_path").collect()
-    assert sorted(taken) == sorted((n, path) for n, paths in enumerate(deliveries) for path in paths)
+    assert sorted(taken) == sorted((n, path) for n, own in enumerate(deliveries) for path in own)
 
 
 def test_a_fresh_receiver_clears_chunks_and_keeps_other_files(spark, tmp_path):
@@ -211,8 +211,8 @@ def receive_in_sessions(spark, tmp_path, rows, sessions):
 def test_a_receiver_that_stops_halfway_ends_as_if_it_had_not(spark, tmp_path):
     sessions = [("sent <= 1", "sent"), ("sent >= 1", "sent")]
     receivers = receive_in_sessions(spark, tmp_path, numbered_arrivals(spark), sessions)
-    before = next(receivers).chunks.read()
-    assert sorted(before.select("arrival_id", "is_final").collect()) == [(n, False) for n in range(10)]
+    before = next(receivers).chunks.read().select("arrival_id", "is_final")
+    assert sorted(before.collect()) == [(n, False) for n in range(10)]
 
     receiver = next(receivers)
     receiver.shut_down()

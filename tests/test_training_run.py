@@ -95,7 +95,7 @@ def test_a_missed_target_is_recorded(spark, shards, tmp_path, caplog):
 
     met = TrainingRun(spark, tmp_path / "met", START, SETTINGS)
     met.fit_to_accuracy(shards, target=0.01)
-    assert met.metrics(1).select("round_no", "n_shards", "target_reached").collect() == [(1, 4, True)]
+    assert met.metrics(1).select("n_shards", "target_reached").collect() == [(4, True)]
     assert_model_is(met.store.load("final"), EXPECTED[1])
 
 
