@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from samplerounds.arrow_batches import Batches, runs
 from samplerounds.llm.text_batches import run_starts
-from samplerounds.runtime import map_batches
+from samplerounds.runtime import map_batches, shuffle_partitions
 
 PACKED = "bucket int, owners binary, fields binary"
 _PACKED = pa.schema({"bucket": pa.int32(), "owners": pa.binary(), "fields": pa.binary()})
@@ -38,9 +38,10 @@ def pack(hashes: np.ndarray, n_buckets: int, owners: np.ndarray, *fields) -> pa.
     return pa.record_batch(columns, _PACKED)
 
 
-def map_buckets(packed: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_buckets(packed: DataFrame, n_buckets: int, function: Callable, schema: str) -> DataFrame:
     """Call ``function(owners, *fields)`` on all records of each bucket; it returns a batch."""
-    in_buckets = packed.repartition("bucket").sortWithinPartitions("bucket")
+    n_tasks = min(n_buckets, shuffle_partitions(packed.sparkSession))
+    in_buckets = packed.repartitionById(n_tasks, "bucket").sortWithinPartitions("bucket")
     return map_batches(in_buckets, partial(_by_bucket, function), schema)
 
 

@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from samplerounds.arrow_batches import Batches, record_batch
 from samplerounds.llm.packed_shuffle import PACKED, map_buckets, pack
 from samplerounds.llm.text_batches import distinct, offsets_of, run_starts, scramble, slices
-from samplerounds.runtime import Scratch, arrow_schema, broadcast, map_batches, shuffle_partitions
+from samplerounds.runtime import Scratch, arrow_schema, broadcast, map_batches
 
 # About so many occurrences of shingles are in a task's memory at once.
 BUCKET_SIZE = 500_000
@@ -82,13 +82,13 @@ def shared_terms(texts: DataFrame, n_words: int, census: Census) -> DataFrame:
     """
     spark = texts.sparkSession
     n_occurrences = census.documents.agg(F.sum("size")).first()[0] or 0
-    n_buckets = max(4 * shuffle_partitions(spark), math.ceil(n_occurrences / BUCKET_SIZE))
+    n_buckets = max(spark.sparkContext.defaultParallelism, math.ceil(n_occurrences / BUCKET_SIZE))
     hot = _hot_terms(census.frequent, n_occurrences / n_buckets / _HOT_SHARE_OF_BUCKET)
     hot = broadcast(spark, hot)
 
     by_shingle = map_batches(texts, partial(_deal_shingles, n_words, n_buckets, hot), PACKED)
-    by_node = map_buckets(by_shingle, partial(_name_terms, n_buckets, hot), PACKED)
-    return map_buckets(by_node, partial(_gather_sets, arrow_schema(_SETS)), _SETS)
+    by_node = map_buckets(by_shingle, n_buckets, partial(_name_terms, n_buckets, hot), PACKED)
+    return map_buckets(by_node, n_buckets, partial(_gather_sets, arrow_schema(_SETS)), _SETS)
 
 
 class _HotTerms(NamedTuple):
