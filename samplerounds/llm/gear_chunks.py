@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from samplerounds.llm.text_batches import continues_character, distinct, scramble
+from samplerounds.llm.text_batches import continues_character, distinct, run_starts, scramble
 
 # A 16-bit gear hash has forgotten a byte after this many more.
 HASHED_BYTES = 16
@@ -33,8 +33,9 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 def chunk_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """All borders, ascending, in texts that lie end to end. The ends of texts are borders too.
 
-    A border lies at the start of a word where there is one, and never inside a character. Only a
-    pattern that repeats at once, such as a line of dashes, makes a chunk beyond ``MAX_CHUNK``.
+    A border lies at the start of a word where there is one, and never inside a character. In a
+    pattern that repeats at once, such as a line of dashes, all places tie; it is cut into chunks of
+    the usual size, counted from its start.
     """
     if len(data) <= MAX_CHUNK:
         return distinct(offsets)
@@ -48,10 +49,10 @@ def chunk_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         least[max(0, offset - MAX_CHUNK + 1) : offset + HASHED_BYTES] = 0
     chosen = np.flatnonzero(cost == _over_windows(np.maximum, np.pad(least, MAX_CHUNK - 1)))
 
-    text_no = np.searchsorted(offsets, chosen, "right")
-    ties = (np.diff(cost[chosen]) == 0) & (np.diff(text_no) == 0)
-    inside_pattern = np.flatnonzero(ties[:-1] & ties[1:]) + 1
-    return distinct(np.concatenate([np.delete(chosen, inside_pattern), offsets]))
+    opens = run_starts(cost[chosen], np.searchsorted(offsets, chosen, "right"))
+    tied_since = chosen[opens][np.cumsum(opens) - 1]
+    is_due = run_starts(tied_since, (chosen - tied_since) // (MAX_CHUNK // 2))
+    return distinct(np.concatenate([chosen[is_due | np.roll(opens, -1)], offsets]))
 
 
 def _over_windows(combine: np.ufunc, values: np.ndarray) -> np.ndarray:

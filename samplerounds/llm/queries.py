@@ -33,7 +33,7 @@ _ID_BYTES = 8
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages that occur earlier, and what was cut from it."""
+    """Each document without the passages that an earlier one has, and what was cut from it."""
     return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
 
 

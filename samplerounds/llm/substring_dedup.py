@@ -4,8 +4,8 @@ Each chunk is digested together with as many of the next chunks as make ``min_by
 phrase is therefore never a duplicate on its own, however large the corpus. Digests have 128 bits.
 
 Texts are hashed once, and one narrow row per chunk is shuffled. A task settles the repeats that it
-can see by itself, so even a passage in a third of all documents meets in one task only once per
-slice of input.
+can see by itself, so even a passage in a third of all documents meets in one task only for one
+document per slice of input.
 """
 
 from __future__ import annotations
@@ -43,38 +43,43 @@ _CLEANED = (
 _ONCE, _AGAIN_LATER, _EARLIER = 0, 1, 2
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Keep the first occurrence of every passage, by ``doc_id`` and place, and cut out the others.
+def remove_repeated_passages(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, within_documents: bool = False
+) -> DataFrame:
+    """Keep each passage in the first document that has it, by ``doc_id``; cut it from the rest.
+
+    With ``within_documents``, a passage is also cut where one document repeats it.
 
     Returns a row per input row: ``doc_id``; the remaining ``text``; ``removed_spans`` in code
     points of the original, end exclusive; ``n_removed_chars``; and ``n_repeated_chars``, which also
     counts first occurrences. Other columns are ignored.
 
-    Whatever is cut lies in a verbatim repeat of at least ``min_bytes``, within or across documents.
-    Every repeat that is ``EDGE_BYTES`` longer, about 45 words in all, is found, and is cut but for
-    at most that many bytes. Null and empty texts stay as they are. A null id counts as the last.
-    Repeated rows get the same result, and are not cut on account of each other.
+    Whatever is cut lies in a verbatim repeat of at least ``min_bytes``. A repeat of prose that is
+    ``EDGE_BYTES`` longer, about 45 words in all, is always found, and is cut but for at most that
+    many bytes. Null and empty texts stay as they are. A null id counts as the last. Repeated rows
+    are one document, and each gets the same result.
     """
     key = document_key(docs).alias("key")
     texts = docs.select(F.col("doc_id").cast("long"), key, F.make_valid_utf8("text").alias("text"))
+    place = ["key", "start"] if within_documents else ["key"]
     stretches = map_batches(
         on_all_cores(texts.withColumn("text", text_or_empty())),
-        partial(_digest_stretches, arrow_schema(_STRETCHES), min_bytes),
+        partial(_digest_stretches, arrow_schema(_STRETCHES), min_bytes, place),
         _STRETCHES,
     )
-    marked = texts.join(_repeats(stretches).hint("shuffle_hash"), "key", "left")
+    marked = texts.join(_repeats(stretches, place).hint("shuffle_hash"), "key", "left")
     return map_batches(marked, partial(_cut_repeats, arrow_schema(_CLEANED)), _CLEANED)
 
 
-def _repeats(stretches: DataFrame) -> DataFrame:
-    """Per document, the stretches that occur twice or more, and whether each occurs earlier."""
+def _repeats(stretches: DataFrame, place: list[str]) -> DataFrame:
+    """Per document, the stretches that occur in another ``place``, and if in an earlier one."""
     settled = F.col("seen") == _EARLIER
     lane = F.when(settled, F.hash("key", "start"))
-    occurrences = Window.partitionBy("high", "low", lane).orderBy(
-        F.col("doc_id").asc_nulls_last(), "key", "start"
-    )
-    is_late = settled | (F.rank().over(occurrences) > 1)
-    recurs = (F.col("seen") == _AGAIN_LATER) | F.lead("key").over(occurrences).isNotNull()
+    same = Window.partitionBy("high", "low", lane).orderBy(F.asc_nulls_last("doc_id"), *place)
+    all_same = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_late = settled | (F.rank().over(same) > 1)
+    here = F.xxhash64(*place)
+    recurs = (F.col("seen") == _AGAIN_LATER) | (F.last(here).over(all_same) != here)
     return (
         stretches.select("key", "start", "end", is_late.alias("is_late"), recurs.alias("recurs"))
         .where("is_late OR recurs")
@@ -84,13 +89,14 @@ def _repeats(stretches: DataFrame) -> DataFrame:
 
 
 def _digest_stretches(
-    schema: pa.Schema, min_bytes: int, batches: Batches
+    schema: pa.Schema, min_bytes: int, place: list[str], batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
             docs = batch[part].sort_by([("doc_id", "ascending"), ("key", "ascending")])
             columns = _stretches(docs, min_bytes)
-            yield record_batch(schema, len(columns["start"]), columns)
+            seen = _seen_in_slice(columns["high"], columns["low"], [columns[n] for n in place])
+            yield record_batch(schema, len(seen), {**columns, "seen": seen})
 
 
 def _stretches(docs: pa.RecordBatch, min_bytes: int) -> dict:
@@ -111,26 +117,24 @@ def _stretches(docs: pa.RecordBatch, min_bytes: int) -> dict:
     text_start, start, end = (
         place - np.searchsorted(continuations, place) for place in (offsets[row], starts, ends)
     )
-    key = docs["key"].to_numpy()[row]
     return {
         "high": high,
         "low": low,
         "doc_id": docs["doc_id"].take(row),
-        "key": key,
+        "key": docs["key"].to_numpy()[row],
         "start": start - text_start,
         "end": end - text_start,
-        "seen": _seen_in_slice(high, low, key, start - text_start),
     }
 
 
-def _seen_in_slice(high, low, key, start) -> np.ndarray:
+def _seen_in_slice(high: np.ndarray, low: np.ndarray, place: list[np.ndarray]) -> np.ndarray:
     """Compare stretches, given in corpus order, with the first that has their digest."""
     order = np.argsort(high, kind="stable")
     opens = run_starts(high[order], low[order])
     first = np.empty_like(order)
     first[order] = order[opens][np.cumsum(opens) - 1]
-    is_late = (key != key[first]) | (start != start[first])
-    recurs = np.bincount(first, minlength=len(first))[first] > 1
+    is_late = np.any([column != column[first] for column in place], axis=0)
+    recurs = np.bincount(first, is_late)[first] > 0
     return np.select([is_late, recurs], [_EARLIER, _AGAIN_LATER], _ONCE)
 
 

@@ -38,7 +38,7 @@ def test_an_insertion_changes_only_the_chunks_near_it():
 def test_chunks_are_bounded_and_end_at_words_or_else_at_characters():
     assert all(chunk.endswith(" ") for chunk in chunks(prose(2, 500))[:-1])
     assert all(len(chunk.encode()) <= gear_chunks.MAX_CHUNK for chunk in chunks(HAN)[1:])
-    assert len(chunks("=" * 100_000)) == 3
+    assert set(chunks("=" * 100_000)[1:-2]) == {"=" * (gear_chunks.MAX_CHUNK // 2)}
 
 
 def test_borders_do_not_depend_on_the_texts_around():
@@ -52,7 +52,8 @@ def test_all_that_is_cut_occurs_earlier_and_all_long_repeats_are_cut(spark, many
     texts |= {n: f"{prose(n, 200)} {PASSAGE[:90]}" for n in range(20, 30)}
     texts |= {30: HAN, 31: f"前{HAN}後", 32: f"{prose(32, 60)} and again {prose(32, 60)}"}
     texts[33] = f"{prose(33, 300_000)} {PASSAGE}"
-    rows = sorted(remove_repeated_passages(documents(spark, texts).repartition(5)).collect())
+    docs = documents(spark, texts).repartition(5)
+    rows = sorted(remove_repeated_passages(docs, within_documents=True).collect())
 
     assert [row.doc_id for row in rows if row.removed_spans] == [*range(1, 20), 31, 32, 33]
     assert [row.doc_id for row in rows if not row.n_repeated_chars] == list(range(20, 30))
@@ -67,6 +68,13 @@ def test_all_that_is_cut_occurs_earlier_and_all_long_repeats_are_cut(spark, many
     assert all(row.n_removed_chars >= len(PASSAGE) - gear_chunks.EDGE_BYTES for row in rows[1:20])
 
 
+def test_by_default_a_document_may_repeat_itself(spark):
+    texts = {1: f"{PASSAGE} {PASSAGE}", 2: "ha " * 90, 3: f"{prose(3, 9)} {'ha ' * 200}"}
+    refrain, first, second = sorted(remove_repeated_passages(documents(spark, texts)).collect())
+    assert refrain == (1, texts[1], [], 0, 0)
+    assert first.text == texts[2] and first.n_repeated_chars > 100 and second.n_removed_chars > 400
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, PASSAGE), (3, PASSAGE), (4, PASSAGE), (4, "x"), (None, PASSAGE)]
     cleaned = remove_repeated_passages(documents(spark, rows)).select("doc_id", "text")
