@@ -10,7 +10,7 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -82,16 +82,15 @@ def _portable(rows: DataFrame, name: str) -> Column:
     return F.unix_micros(name) if rows.schema[name].dataType == TimestampType() else F.col(name)
 
 
-def _rows_before(window: Window) -> Column:
+def _rows_before(window: WindowSpec) -> Column:
     return F.sum("count").over(window.orderBy("key")) - F.col("count")
 
 
 def _numbered_at_once(counts: DataFrame) -> DataFrame:
     """Add the ``first`` rank of each key, and the ``total`` of all rows."""
-    everything = Window.partitionBy()
-    return counts.coalesce(1).withColumns(
-        {"first": _rows_before(everything), "total": F.sum("count").over(everything)}
-    )
+    part = Window.partitionBy("part")
+    in_one = counts.coalesce(1).withColumn("part", F.spark_partition_id())
+    return in_one.withColumns({"first": _rows_before(part), "total": F.sum("count").over(part)})
 
 
 def _numbered_in_parts(counts: DataFrame, scratch: Scratch) -> DataFrame:

@@ -171,7 +171,8 @@ class ModelLog:
 
     def last_step(self) -> int | None:
         """The highest stored step, if there is any."""
-        return max(range(self._table.next_commit())[-1:], default=None)
+        following = self._table.next_commit()
+        return following - 1 if following else None
 
     def store(self, step: int, metrics: dict, model: Model) -> None:
         """Store a step, unless it is stored already."""
