@@ -30,10 +30,10 @@ from samplerounds.runtime import Scratch, release_shuffles, shuffle_partitions,
 N_WORDS = 5
 THRESHOLD = 0.75
 
-# Pivots are tried while the join would make more rows than this for each that it reads,
+# Pivots are tried while the join would make more rows than this for each that it reads.
 _ROWS_PER_POSTING = 4
-# and while each try leaves no more than this share of them.
-_USEFUL_SHRINK = 0.75
+# A try that leaves more than this share of them makes a join so many times larger acceptable.
+_USEFUL_SHRINK, _GIVING_WAY = 0.75, 16
 
 
 class Links(NamedTuple):
@@ -206,14 +206,15 @@ def _roots(join: _PrefixJoin, scratch: Scratch) -> DataFrame:
     """
     postings = join.postings
     roots = small_frame(postings.sparkSession, [], "node long, root long")
-    affordable, last_size = None, math.inf
+    affordable, last_size = _ROWS_PER_POSTING, math.inf
     for attempt in count():
         groups = scratch.store(_groups(postings))
         n_postings, join_size = _join_size(groups)
         if not join_size:
             return roots
-        affordable = affordable or _ROWS_PER_POSTING * n_postings
-        is_last = not affordable < join_size <= _USEFUL_SHRINK * last_size
+        if join_size > _USEFUL_SHRINK * last_size and attempt > 1:
+            affordable *= _GIVING_WAY
+        is_last = join_size <= affordable * n_postings
         if is_last:
             candidates = _all_candidates(postings, groups)
         else:
@@ -262,10 +263,11 @@ def _pivots(postings: DataFrame, attempt: int) -> DataFrame:
     """For each term and band of sizes, one posting that the others are likely to be linked with.
 
     The first choice is the set with the least share of rarer terms, which is nearest to the middle
-    of its mass. Later attempts draw lots, so that no unlucky choice is made twice.
+    of its mass. That may be an excerpt, so the second is the one with the longest reach. Later
+    attempts draw lots.
     """
     lot = F.xxhash64("node", F.lit(attempt))
-    distance = F.col("size") / F.col("reach") if attempt == 0 else F.lit(0.0)
+    distance = [F.col("size") / F.col("reach"), -F.col("reach"), F.lit(0)][min(attempt, 2)]
     pivot = F.struct(distance.alias("distance"), lot.alias("lot"), "node", "root", "size", "reach")
     return (
         postings.where(_is_indexed())

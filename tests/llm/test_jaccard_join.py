@@ -96,6 +96,16 @@ def test_a_mass_of_near_copies_costs_about_a_pair_for_each(spark, verified):
     assert len(verified) < 3000
 
 
+def test_a_useless_first_pivot_does_not_lead_to_all_pairs(spark, verified, monkeypatch):
+    def none_at_first(postings, attempt, choose=jaccard_join._pivots):
+        return choose(postings, attempt).where(f"{attempt} > 0")
+
+    monkeypatch.setattr(jaccard_join, "_pivots", none_at_first)
+    docs = documents(spark, {n: edited(BASE, n, 2) for n in range(300)})
+    assert {row.component_id for row in jaccard_join.near_duplicate_groups(docs).collect()} == {0}
+    assert len(verified) < 600
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     other, third = prose(1, 50), prose(2, 50)
     stay = [(None, third), (1, None), (2, None), (3, ""), (4, BASE), (4, other)]
