@@ -35,8 +35,10 @@ THRESHOLD = 0.7
 PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 
 _NOT_WORD = r"[^\pL\pM\pN]+"
-# A feature is kept if its G statistic exceeds this, which chance does about once in 10,000 times.
+# A feature is kept if its G statistic exceeds this, which chance does about once in 10,000 times,
 _SIGNIFICANT = 15.0
+# and if it is so many times more common in toxic documents. Weaker ones would get no weight.
+_LEAST_LIFT = 5
 _STEPS, _LEARNING_RATE = 600, 0.1
 _LEAST_BIAS = 1e-3
 _PAIRS_AT_ONCE = 2000
@@ -163,7 +165,7 @@ def _select_features(examples: DataFrame, limit: int) -> pa.Array:
         map_batches(examples, partial(_count_features, arrow_schema(_COUNTS)), _COUNTS)
         .groupBy("feature")
         .agg(F.sum(toxic_only).alias("in_toxic"), F.sum(F.col("n") - toxic_only).alias("in_clean"))
-        .where((in_toxic * n_clean > in_clean * n_toxic) & (statistic > _SIGNIFICANT))
+        .where((in_toxic * n_clean > _LEAST_LIFT * in_clean * n_toxic) & (statistic > _SIGNIFICANT))
         .orderBy(statistic.desc(), "feature")
         .limit(limit)
     )
