@@ -122,11 +122,9 @@ class _PrefixJoin:
         )
         texts = on_all_cores(texts)
         census = take_census(texts, n_words, scratch)
-        nodes = census.documents.where("size > 0").groupBy("digest", "size")
-        nodes = scratch.store(nodes.agg(F.min("node").alias("node")))
         self.members = (
             census.documents.withColumnRenamed("node", "key")
-            .join(nodes, ["digest", "size"], "left")
+            .join(census.nodes, ["digest", "size"], "left")
             .select(
                 "doc_id",
                 "key",
@@ -135,7 +133,7 @@ class _PrefixJoin:
             )
         )
 
-        sets = shared_terms(texts, n_words, census).join(nodes.select("node", "size"), "node")
+        sets = shared_terms(texts, n_words, census)
         self.sets = scratch.store(sets.where(self._in_prefix(F.col("remaining")[0])))
         release_shuffles(spark)
         n_terms = self.sets.agg(F.sum("size")).first()[0] or 0

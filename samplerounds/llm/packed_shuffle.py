@@ -17,8 +17,9 @@ from samplerounds.arrow_batches import Batches, runs
 from samplerounds.llm.text_batches import run_starts
 from samplerounds.runtime import map_batches, shuffle_partitions
 
-PACKED = "bucket int, owners binary, fields binary"
-_PACKED = pa.schema({"bucket": pa.int32(), "owners": pa.binary(), "fields": pa.binary()})
+PACKED = "bucket int, n_columns int, n_records int, content binary"
+_PACKED = pa.schema({"bucket": "i4", "n_columns": "i4", "n_records": "i4", "content": "binary"})
+_CODEC = "zstd"
 
 
 def pack(hashes: np.ndarray, n_buckets: int, owners: np.ndarray, *fields) -> pa.RecordBatch:
@@ -28,14 +29,13 @@ def pack(hashes: np.ndarray, n_buckets: int, owners: np.ndarray, *fields) -> pa.
     """
     buckets = (hashes % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
-    firsts = np.flatnonzero(run_starts(buckets[order]))
-    parts = [order[start:end] for start, end in pairwise([*firsts, len(order)])]
-    columns = [
-        buckets[order[firsts]].astype(np.int32),
-        [np.diff(owners[part], prepend=0).tobytes() for part in parts],
-        [b"".join(field[part].tobytes() for field in fields) for part in parts],
-    ]
-    return pa.record_batch(columns, _PACKED)
+    rows = []
+    for start, end in pairwise([*np.flatnonzero(run_starts(buckets[order])), len(order)]):
+        part = order[start:end]
+        columns = np.stack([np.diff(owners[part], prepend=0), *(field[part] for field in fields)])
+        content = pa.compress(columns, _CODEC, asbytes=True)
+        rows.append(dict(zip(_PACKED.names, (int(buckets[part[0]]), *columns.shape, content))))
+    return pa.RecordBatch.from_pylist(rows, _PACKED)
 
 
 def map_buckets(packed: DataFrame, n_buckets: int, function: Callable, schema: str) -> DataFrame:
@@ -52,7 +52,7 @@ def _by_bucket(function: Callable, batches: Batches) -> Iterator[pa.RecordBatch]
 
 def _unpacked(batches: Batches) -> Iterator[np.ndarray]:
     for batch in batches:
-        for owners, fields in zip(batch["owners"], batch["fields"]):
-            owners = np.cumsum(np.frombuffer(owners.as_buffer(), np.int64))
-            fields = np.frombuffer(fields.as_buffer(), np.int64)
-            yield np.vstack([owners, fields.reshape(-1, len(owners))])
+        for _, n_columns, n_records, content in zip(*batch.to_pydict().values()):
+            content = pa.decompress(content, 8 * n_columns * n_records, _CODEC)
+            steps, *fields = np.frombuffer(content, np.int64).reshape(n_columns, n_records)
+            yield np.stack([np.cumsum(steps), *fields])

@@ -35,20 +35,24 @@ _HOT_SHARE_OF_BUCKET = 8
 _FREQUENT_IN_SLICE = 4
 _IDENTITY_BITS = 56
 _STEPS_PER_DOUBLING = 3
+# A node's size travels as the weight of this term, which sorts before all real ones.
+_SIZE = -1
 
 # A row of the census describes either a document or a shingle that is frequent in a slice.
 _CENSUS = "doc_id long, node long, size long, digest binary, shingle long, count long"
-_SETS = "node long, terms array<long>, remaining array<long>"
+_SETS = "node long, size long, terms array<long>, remaining array<long>"
 
 
 class Census(NamedTuple):
     """What one pass over the texts tells.
 
     ``documents`` has a row per input row: ``doc_id``, ``node``, and the ``size`` and ``digest`` of
-    its set. ``frequent`` has partial counts of the shingles that may be hot.
+    its set. ``nodes`` has the least node for each different set that is not empty. ``frequent``
+    has partial counts of the shingles that may be hot.
     """
 
     documents: DataFrame
+    nodes: DataFrame
     frequent: DataFrame
 
 
@@ -67,14 +71,14 @@ def take_census(texts: DataFrame, n_words: int, scratch: Scratch) -> Census:
     """Describe the sets of texts given as ``doc_id``, ``node`` and binary ``text``."""
     task = partial(_describe, arrow_schema(_CENSUS), n_words)
     census = scratch.store(map_batches(texts, task, _CENSUS))
-    return Census(
-        census.where("node IS NOT NULL").select("doc_id", "node", "size", "digest"),
-        census.where("node IS NULL").select("shingle", "count"),
-    )
+    documents = census.where("node IS NOT NULL").select("doc_id", "node", "size", "digest")
+    nodes = documents.where("size > 0").groupBy("digest", "size").agg(F.min("node").alias("node"))
+    frequent = census.where("node IS NULL").select("shingle", "count")
+    return Census(documents, scratch.store(nodes), frequent)
 
 
 def shared_terms(texts: DataFrame, n_words: int, census: Census) -> DataFrame:
-    """For each ``node`` that shares a shingle with another, its ascending ``terms``.
+    """The ``size`` and ascending ``terms`` of each of ``census.nodes`` that shares a shingle.
 
     With each term goes the weight of it and all later ones, in the list ``remaining``.
     Occurrences are dealt to buckets by shingle, where all that a term needs is at hand, and then
@@ -88,7 +92,9 @@ def shared_terms(texts: DataFrame, n_words: int, census: Census) -> DataFrame:
 
     by_shingle = map_batches(texts, partial(_deal_shingles, n_words, n_buckets, hot), PACKED)
     by_node = map_buckets(by_shingle, n_buckets, partial(_name_terms, n_buckets, hot), PACKED)
-    return map_buckets(by_node, n_buckets, partial(_gather_sets, arrow_schema(_SETS)), _SETS)
+    sizes = map_batches(census.nodes.drop("digest"), partial(_deal_sizes, n_buckets), PACKED)
+    gather = partial(_gather_sets, arrow_schema(_SETS))
+    return map_buckets(by_node.union(sizes), n_buckets, gather, _SETS)
 
 
 class _HotTerms(NamedTuple):
@@ -172,6 +178,12 @@ def _name_terms(
     return pack(scramble(nodes), n_buckets, nodes, terms, weights)
 
 
+def _deal_sizes(n_buckets: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, sizes = batch["node"].to_numpy(), batch["size"].to_numpy()
+        yield pack(scramble(nodes), n_buckets, nodes, np.full_like(nodes, _SIZE), sizes)
+
+
 def _gather_sets(
     schema: pa.Schema, nodes: np.ndarray, terms: np.ndarray, weights: np.ndarray
 ) -> pa.RecordBatch:
@@ -182,10 +194,12 @@ def _gather_sets(
     remaining = np.repeat(before[offsets[1:]], np.diff(offsets)) - before[:-1]
     columns = {
         "node": nodes[firsts],
-        "terms": pa.ListArray.from_arrays(offsets, terms),
-        "remaining": pa.ListArray.from_arrays(offsets, remaining),
+        "size": weights[firsts],
+        "terms": pc.list_slice(pa.ListArray.from_arrays(offsets, terms), 1),
+        "remaining": pc.list_slice(pa.ListArray.from_arrays(offsets, remaining), 1),
     }
-    return record_batch(schema, len(firsts), columns)
+    is_wanted = (terms[firsts] == _SIZE) & (np.diff(offsets) > 1)
+    return record_batch(schema, len(firsts), columns).filter(is_wanted)
 
 
 def _tally(major: np.ndarray, minor: np.ndarray, weights: np.ndarray | None = None) -> tuple:
