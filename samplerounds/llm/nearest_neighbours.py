@@ -5,7 +5,7 @@ once. A tile, one block of each side, multiplies the codes. The known quantisati
 product into an interval; only pairs whose interval reaches that of the k-th best are recomputed in
 double precision. Heaps then merge the tiles' lists. No true neighbour can be lost on the way.
 
-Nothing is broadcast, and blocks follow ids, not values, so a mass of equal vectors is spread evenly.
+Nothing is broadcast. Blocks follow ids, not values, so a mass of equal vectors is spread evenly.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplerounds.arrow_batches import Batches, record_batch, runs, to_matrix
@@ -36,7 +36,7 @@ _EXACT_IN_FLOAT = (1 << 24) // _LEVELS**2
 _STRIPE_CELLS = 1 << 19
 _ROUNDING_SLACK = 1e-9
 
-_BLOCKS = "length int, block long, content binary"
+_BLOCKS = "length int, block int, content binary"
 _LISTS = "query_id long, vec_ids array<long>, scores array<double>"
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
@@ -71,11 +71,10 @@ def nearest_neighbours(
         raise ValueError(f"k must be positive, not {k}")
     queries, candidates = _usable(queries), _usable(candidates)
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    grid = _block_counts(queries, block_values, 1, "n_rows").join(
-        _block_counts(candidates, block_values, cores, "n_columns"), "length"
-    )
-    across = _blocks(queries, grid, "n_rows", "n_columns").toDF("length", "row", "left", "column")
-    down = _blocks(candidates, grid, "n_columns", "n_rows").toDF("length", "column", "right", "row")
+    n_rows = _n_blocks(queries, block_values, 1)
+    n_columns = _n_blocks(candidates, block_values, cores)
+    across = _blocks(queries, n_rows, n_columns).toDF("length", "row", "left", "column")
+    down = _blocks(candidates, n_columns, n_rows).toDF("length", "column", "right", "row")
     tiles = across.join(down.hint("merge"), ["length", "row", "column"])
 
     lists = map_batches(tiles, partial(_search_tiles, arrow_schema(_LISTS), k), _LISTS)
@@ -122,28 +121,30 @@ def _usable(rows: DataFrame) -> DataFrame:
     return (
         rows.where(F.col("vec_id").isNotNull() & all_finite(vector))
         .where(F.exists(vector, lambda component: component != 0))
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min(vector).alias("embedding"))
-        .withColumn("length", F.size(vector))
+        .select(F.col("vec_id").cast("long"), vector, F.size(vector).alias("length"))
     )
 
 
-def _block_counts(vectors: DataFrame, block_values: int, least: int, name: str) -> DataFrame:
-    n_blocks = F.greatest(F.ceil(F.sum("length") / block_values), F.lit(least))
-    return vectors.groupBy("length").agg(n_blocks.alias(name))
+def _n_blocks(vectors: DataFrame, block_values: int, least: int) -> Column:
+    """How many blocks the vectors of a row's ``length`` make. One count per length is fetched."""
+    sizes = vectors.groupBy("length").sum("length").collect()
+    counts = [(length, max(least, math.ceil(total / block_values))) for length, total in sizes]
+    by_length = F.create_map(*(F.lit(n) for pair in counts for n in pair)).cast("map<int, int>")
+    return F.try_element_at(by_length, "length")
 
 
-def _blocks(vectors: DataFrame, grid: DataFrame, n_own: str, n_other: str) -> DataFrame:
+def _blocks(vectors: DataFrame, n_own: Column, n_other: Column) -> DataFrame:
     """Each quantised block as one row, repeated for each block of the other side."""
     hashed = (
-        vectors.join(grid, "length")
-        .select("length", F.pmod(F.xxhash64("vec_id"), n_own).alias("block"), "vec_id", "embedding")
+        vectors.groupBy("vec_id")
+        .agg(F.min("embedding").alias("embedding"))
+        .withColumn("length", F.size("embedding"))
+        .withColumn("block", F.pmod(F.xxhash64("vec_id"), n_own).cast("int"))
         .repartition("length", "block")
         .sortWithinPartitions("length", "block", "vec_id")
     )
     blocks = map_batches(hashed, partial(_quantise_blocks, arrow_schema(_BLOCKS)), _BLOCKS)
-    others = F.explode(F.sequence(F.lit(0), F.col(n_other) - 1))
-    return blocks.join(grid, "length").select("length", "block", "content", others)
+    return blocks.select("*", F.explode(F.sequence(F.lit(0), n_other - 1)))
 
 
 def _record_type(length: int) -> np.dtype:
