@@ -47,7 +47,8 @@ def list_chunks(spark: SparkSession, root: str, folders: Sequence[str] | None =
 def scan_folders(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
     """The same listing, made anew whenever it is computed. A missing folder adds no rows.
 
-    Tasks list the root and then the folders, and pass their entries on in pieces of bounded size.
+    Tasks list the folders, and pass their entries on in pieces of bounded size. A root that has
+    more than one such piece is listed by a task too.
     """
     root = files.qualify(spark, root)
     schema = runtime.arrow_schema(LISTING)
@@ -62,6 +63,10 @@ def scan_folders(spark: SparkSession, root: str, folders: Sequence[str] | None =
             for piece in files.list_in_pieces(f"{root}/{folder}", _LISTED_AT_ONCE):
                 yield _listing(folder, [entry for entry in piece if entry.is_file], schema)
 
+    if folders is None:
+        first_piece = next(files.list_in_pieces(root, _LISTED_AT_ONCE), [])
+        if len(first_piece) < _LISTED_AT_ONCE:
+            folders = [entry.base_name for entry in first_piece if not entry.is_file]
     if folders is None:
         found = runtime.map_batches(spark.range(1, numPartitions=1), list_folders, "folder string")
         wanted = found.repartition(spark.sparkContext.defaultParallelism, "folder")

@@ -52,7 +52,9 @@ def test_a_large_chunk_leaves_in_several_batches(monkeypatch):
     assert batches[2]["pixels"][0].as_py() == chunk_format.decode(CHUNK)[0][4].ravel().tolist()
 
 
-def test_only_chunks_are_listed(spark, tmp_path):
+@pytest.mark.parametrize("at_once", [2, 100])
+def test_only_chunks_are_listed(spark, tmp_path, monkeypatch, at_once):
+    monkeypatch.setattr(chunk_folders, "_LISTED_AT_ONCE", at_once)
     chunks = ["a/x.npz", "a/_y.npz", "b c/z z.npz"]
     others = ["top.npz", "a/.x.npz", "a/x.NPZ", "a/x.npz.tmp", "a/old/x.npz", "a/d.npz/x.npz"]
     for path in chunks + others:
