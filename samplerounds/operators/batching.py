@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from samplerounds.constants import SIDE
 from samplerounds.functions.images import prepared_pixels
-from samplerounds.operators.ranking import cut_batches, rank_in_batches, rank_rows
+from samplerounds.operators.ranking import (
+    aggregate_batches,
+    cut_batches,
+    rank_in_batches,
+    rank_rows,
+)
 
 
 def cut_chunks(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
@@ -45,9 +50,9 @@ def chunk_spans(rows: DataFrame, key: str, order: Sequence[str], size: int) -> D
 
 def stack_samples(valid: DataFrame, size: int, key: str = "sample_id") -> DataFrame:
     """One row per ``size`` consecutive samples: a dense tensor of prepared images, and labels."""
-    ranked = rank_in_batches(valid.select(key, "label", "pixels"), [key], size).rows
+    samples = valid.select(key, "label", "pixels")
     in_order = F.sort_array(F.collect_list(F.struct("pos", key, "label", "pixels")))
-    stacked = cut_batches(ranked, size).groupBy("batch_no").agg(in_order.alias("samples"))
+    stacked = aggregate_batches(samples, [key], size, in_order.alias("samples"))
     return stacked.select(
         "batch_no",
         F.array(F.size("samples"), F.lit(1), F.lit(SIDE), F.lit(SIDE)).alias("shape"),

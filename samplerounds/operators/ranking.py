@@ -62,6 +62,23 @@ def rank_in_batches(rows: DataFrame, order: Sequence[str], size: int = 1) -> Ran
     column ``is_short`` marks an incomplete last batch, and a filter on it comes before the shuffle.
     The input must be the same each time that it is read.
     """
+    ranked, n_rows = _rank_in_ranges(rows, order, size)
+    return Ranking(ranked.drop("_range"), n_rows)
+
+
+def aggregate_batches(
+    rows: DataFrame, order: Sequence[str], size: int, *aggregates: Column
+) -> DataFrame:
+    """A row per ``batch_no`` with aggregates over its rows and their ``pos``.
+
+    Each batch is aggregated where ``rank_in_batches`` brings it together, with no further shuffle.
+    """
+    batches = cut_batches(_rank_in_ranges(rows, order, size).rows, size)
+    return batches.groupBy("_range", "batch_no").agg(*aggregates).drop("_range")
+
+
+def _rank_in_ranges(rows: DataFrame, order: Sequence[str], size: int) -> Ranking:
+    """As ``rank_in_batches``, with the ``_range`` that the rows are partitioned by."""
     _check_size(size)
     ranges = key_ranges(rows, order, task_count(rows), size)
     n_rows, stride = ranges.n_rows, ranges.stride
@@ -93,11 +110,12 @@ def rank_in_batches(rows: DataFrame, order: Sequence[str], size: int = 1) -> Ran
     bases = constant([first_arrival(border) for border in borders if n_rows], "array<long>")
     place = F.row_number().over(Window.partitionBy(own).orderBy(*order, "_tie"))
     edges = constant([*borders, n_rows], "array<long>")
+    is_short = (F.get(edges, own) >= n_in_full_batches).alias("is_short")
     ranked = (
         sent.repartitionById(len(borders), own)
         .withColumn("rank", F.get(bases, own) + place - 1)
         .where(F.col("rank").between(F.get(edges, own), F.get(edges, own + 1) - 1))
-        .select(*rows.columns, "rank", (F.get(edges, own) >= n_in_full_batches).alias("is_short"))
+        .select(*rows.columns, "rank", is_short, own)
     )
     return Ranking(ranked, n_rows)
 

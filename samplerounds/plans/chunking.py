@@ -6,15 +6,16 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from samplerounds.functions.chunk_names import folder_of
 from samplerounds.operators import ranking
 from samplerounds.operators.batching import cut_chunks
 from samplerounds.operators.chunks import valid_chunk_samples
 from samplerounds.plans.loading import decoded_folders
-from samplerounds.runtime import Scratch, struct_type
+from samplerounds.runtime import Scratch, struct_type, task_count
 from samplerounds.sources import files
-from samplerounds.sources.chunk_folders import write_chunk_files
+from samplerounds.sources.chunk_folders import fetch_pixels, write_chunk_files
 from samplerounds.sources.commits import CommitTable
 from samplerounds.sources.tables import DATASET_ORDER, write_once
 
@@ -63,20 +64,25 @@ def rechunk(spark: SparkSession, root: str, out_dir: str, chunk_size: int = 1000
     The folders keep their names under ``out_dir/chunks``; the source files are only read.
     ``out_dir/written`` lists the new files and ``out_dir/unreadable`` the old ones that were lost.
     With the ``out_dir`` of an interrupted call, the same files are written or finished.
+
+    No image is shuffled or cached. The sources are read once for the places of their valid samples,
+    and again by the tasks that write the new chunks, so they must not change meanwhile.
     """
     out_dir = files.qualify(spark, out_dir)
     new_root, begun = f"{out_dir}/chunks", f"{out_dir}/begun"
     if not files.exists(begun):
         files.write_file(begun, b"%d" % time.time())
-    with Scratch(spark), decoded_folders(spark, root, out_dir) as decoded:
-        samples, origin = valid_chunk_samples(decoded), ["file_path", "pos"]
-        keys = samples.select(folder_of().alias("folder"), *origin)
-        ranked = samples.join(ranking.rank_within(keys, "folder", origin), origin)
-        chunks = (
+    with Scratch(spark), decoded_folders(spark, root, out_dir, with_pixels=False) as decoded:
+        samples = valid_chunk_samples(decoded).select(
+            folder_of().alias("folder"), "file_path", F.col("pos").alias("old_pos"), "label"
+        )
+        ranked = ranking.rank_within(samples, "folder", ["file_path", "old_pos"])
+        places = (
             ranking.cut_batches(ranked, chunk_size, "chunk_no")
-            .repartition("folder", "chunk_no")
+            .repartitionByRange(task_count(decoded), "folder", "chunk_no")
             .sortWithinPartitions("folder", "chunk_no", "pos")
         )
+        chunks = fetch_pixels(places, root, "old_pos")
         written = write_chunk_files(chunks, new_root, chunk_size, int(files.read_file(begun)))
         write_once(written, f"{out_dir}/written")
     return new_root

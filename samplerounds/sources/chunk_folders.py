@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from samplerounds import runtime
-from samplerounds.arrow_batches import Batches, record_batch, runs, to_matrix
+from samplerounds.arrow_batches import Batches, record_batch, runs, to_lists, to_matrix
 from samplerounds.constants import SIDE
 from samplerounds.functions.chunk_names import is_chunk
 from samplerounds.functions.labels import parse_label
@@ -122,6 +122,29 @@ def _decoded(chunks: DataFrame, content_of: Callable, with_pixels: bool) -> Data
     return decoded.withColumn("label", parse_label(F.col("label_text")))
 
 
+def fetch_pixels(samples: DataFrame, root: str, pos: str = "pos") -> DataFrame:
+    """Add ``pixels`` to valid samples that were decoded without, by ``file_path`` and ``pos``.
+
+    So a job can arrange narrow rows and never shuffle an image. Rows keep their order, and a file
+    is read once for each run of its rows. One that can no longer be read fails the task.
+    """
+    root = files.qualify(samples.sparkSession, root)
+    columns = runtime.struct_type(samples.schema, "pixels array<smallint>")
+    field = runtime.arrow_schema(columns).field("pixels")
+
+    def fetch(batches: Batches) -> Batches:
+        for (file_path,), run in runs(batches, ["file_path"]):
+            try:
+                images, _ = chunk_format.decode(files.read_file(f"{root}/{file_path}"))
+            except chunk_format.UnreadableChunk as error:
+                raise OSError(f"{file_path} has changed since it was first read") from error
+            for rows in run:
+                wanted = images[rows[pos].to_numpy()].reshape(rows.num_rows, SIDE * SIDE)
+                yield rows.append_column(field, to_lists(wanted).cast(field.type))
+
+    return runtime.map_batches(samples, fetch, columns)
+
+
 def write_chunk_files(
     samples: DataFrame, root: str, chunk_size: int, epoch_second: int
 ) -> DataFrame:

@@ -153,3 +153,9 @@ def test_rechunked_files_open_in_numpy_and_the_sources_stay(spark, tmp_path):
         new = np.concatenate([np.load(path)[array] for path in written])
         assert np.array_equal(old, new)
     assert all(source.read_bytes() == CHUNK for source in sources)
+
+
+def test_a_file_that_is_gone_when_its_pixels_are_needed_is_not_skipped(spark, tmp_path):
+    wanted = small_frame(spark, [{"file_path": "a/1.npz", "pos": 0}], "file_path string, pos int")
+    with pytest.raises(PySparkException, match="a/1.npz has changed"):
+        chunk_folders.fetch_pixels(wanted, tmp_path).collect()

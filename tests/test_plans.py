@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from samplerounds import runtime
 from samplerounds.operators.inference import predict
+from samplerounds.plans.chunking import rechunk
 from samplerounds.queries import batches, evaluation, inputs, returned_models, samples
 from samplerounds.sources.tables import read_table
 from samplerounds.streaming.receiver import FileReceiver
@@ -54,6 +55,10 @@ def test_pixels_are_shuffled_once_to_be_ranked(spark, test_data_dir, actions, qu
     assert "rangepartitioning" not in with_pixels[-1]
 
 
+def test_batches_are_stacked_where_they_were_ranked(plan_of):
+    assert len(re.findall(r"\) Exchange\n", plan_of(batches.stack_batches))) == 1
+
+
 def test_a_receiver_shuffles_each_pixel_once(spark, test_data_dir, actions, tmp_path):
     arrivals = read_table(spark, f"{test_data_dir}/sf0.001", "sample_arrivals")
     FileReceiver(spark, tmp_path / "job", tmp_path / "chunks", chunk_size=17).handle(arrivals, 0)
@@ -63,6 +68,11 @@ def test_a_receiver_shuffles_each_pixel_once(spark, test_data_dir, actions, tmp_
         assert re.search(r"(?s)Condition : [^\n]*_range.*\) Exchange", plan)
 
 
+def test_rechunking_shuffles_no_pixels(spark, test_data_dir, actions, tmp_path):
+    rechunk(spark, inputs.chunk_root(spark, f"{test_data_dir}/sf0.001"), tmp_path)
+    assert "pixels" in actions[-1] and not any(n_shuffles_of("pixels", plan) for plan in actions)
+
+
 def test_laying_out_shards_reads_pixels_once(spark, test_data_dir, actions, capsys):
     with inputs.training_shards(spark, f"{test_data_dir}/sf0.001") as shards:
         plan = physical_plan(shards.rows, capsys)
