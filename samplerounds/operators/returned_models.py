@@ -26,6 +26,8 @@ LANE = (*ROUND, "lane")
 
 SHARDS_PER_LANE = 64
 ROUNDS_PER_BLOCK = 1024
+# Only the largest masses of copies are merged early. Any other has under a 10,000th of the rows.
+MAX_MASSES = 10_000
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,8 @@ def classify(
     default the planned ones), 'empty' if it trained on nothing, 'sound' if it holds exactly the
     start model's tensors with finite values, and else 'broken' by 'names', 'shape' or 'value'.
     Tensors are inspected at the scan. They are shuffled only if the caller goes on to use them, and
-    then once: copies are merged and rounds are looked up in the same partitions.
+    then once: copies are merged and rounds are looked up in the same partitions. A mass of copies
+    is merged where it is read, so that it does not meet in one task.
     """
     layout = F.transform("tensors", lambda t: _layout_entry(t.tensor, t.shape, F.size(t.vals)))
     inspected = returned.withColumns(
@@ -98,13 +101,10 @@ def classify(
             "layout": F.sort_array(layout),
             "finite": F.forall("tensors", lambda t: all_finite(t.vals)),
             "lane": _lane_of(F.col("shard")),
+            "copies": F.lit(1),
         }
     )
-    content = ("n_samples", "returned_at", "tensors", "layout", "finite")
-    by_shard = inspected.repartition(*LANE).groupBy(*LANE, "shard")
-    distinct = by_shard.agg(
-        F.count("*").alias("copies"), *(F.first(column).alias(column) for column in content)
-    )
+    distinct = _merge_copies(_merge_masses(inspected).repartition(*LANE))
     rounds = catalog.rounds() if rounds is None else rounds
     plan = _per_lane(rounds.join(catalog.layouts(), "start_model", "left"))
     placed = distinct.join(plan, list(LANE), "left")
@@ -126,6 +126,24 @@ def classify(
     return placed.withColumns(finding).drop("layout", "finite", "expected")
 
 
+def _merge_copies(inspected: DataFrame) -> DataFrame:
+    content = ("n_samples", "returned_at", "tensors", "layout", "finite")
+    return inspected.groupBy(*LANE, "shard").agg(
+        F.sum("copies").alias("copies"), *(F.first(column).alias(column) for column in content)
+    )
+
+
+def _merge_masses(inspected: DataFrame) -> DataFrame:
+    """Merge the models that have more copies than a lane has shards, found by their keys alone."""
+    key = F.xxhash64(*SHARD)
+    counts = inspected.groupBy(key.alias("key")).count().where(F.col("count") > SHARDS_PER_LANE)
+    masses = [row.key for row in counts.orderBy(F.desc("count")).limit(MAX_MASSES).collect()]
+    if not masses:
+        return inspected
+    merged = _merge_copies(inspected.where(key.isin(masses)))
+    return merged.union(inspected.where(~key.isin(masses)).select(merged.columns))
+
+
 def sound_models(
     returned: DataFrame, catalog: RunCatalog, rounds: DataFrame | None = None
 ) -> DataFrame:
