@@ -211,6 +211,6 @@ def ship_package(spark: SparkSession) -> None:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
         path = f"{new_work_dir(spark, 'code')}.zip"
-        files.write_file(path, content.getvalue())
+        files.upload(spark, path, content.getvalue())
         context.addPyFile(quote(path, safe=":/@"))
         _shipped_to.add(context.applicationId)

@@ -11,7 +11,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cache
 from itertools import islice
 
@@ -68,6 +68,12 @@ def exists(path: str) -> bool:
     return status(path).type != fs.FileType.NotFound
 
 
+def spark_sees(spark: SparkSession, path: str) -> bool:
+    """As ``exists`` outside of tasks, and also on a file system that Arrow cannot open."""
+    store, location = hadoop_location(spark, path)
+    return store.exists(location)
+
+
 def make_folder(path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     store, location = _locate(path)
@@ -139,6 +145,13 @@ def write_file(path: str, content: bytes) -> None:
     store.move(unfinished, location)
 
 
+def upload(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file from outside of tasks, on any file system that Spark knows."""
+    store, location = hadoop_location(spark, path)
+    with closing(store.create(location, False)) as stream:
+        stream.write(content)
+
+
 def move_file(source: str, target: str) -> None:
     """Move a file within one file system. A retry that finds the source gone does nothing."""
     store, location = _locate(target)

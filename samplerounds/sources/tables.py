@@ -63,7 +63,7 @@ def write_once(rows: DataFrame, path: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = files.qualify(spark, path)
-    if not files.exists(path):
+    if not files.spark_sees(spark, path):
         with files.staged_folder(spark, path) as staging:
             rows.write.parquet(staging)
     return spark.read.schema(rows.schema).parquet(path)

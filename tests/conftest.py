@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the sets of input tables that the queries are tested on."""
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -65,3 +66,12 @@ def many_partitions(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def remote_folder(spark, tmp_path):
+    """The test's folder by a path that only Hadoop's file systems can open."""
+    name = f"store-{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{name}.link./work"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{name}/work"

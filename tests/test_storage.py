@@ -16,6 +16,7 @@ from samplerounds.networks.model import Model, ModelError, Network
 from samplerounds.sources import files
 from samplerounds.sources.commits import CommitTable, KeyedTable, Ledger
 from samplerounds.sources.model_store import ModelStore, load_models, model_from_rows, tensor_rows
+from samplerounds.sources.tables import write_once
 from tests.support.frames import small_model
 
 
@@ -132,3 +133,9 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_tables_and_small_files_need_no_file_system_of_arrow(spark, tmp_path, remote_folder):
+    assert [write_once(spark.range(n), f"{remote_folder}/ids").count() for n in (3, 5)] == [3, 3]
+    files.upload(spark, f"{remote_folder}/new/note", b"\x00\xff")
+    assert (tmp_path / "new/note").read_bytes() == b"\x00\xff"
