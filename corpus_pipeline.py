@@ -75,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str, run_dir: str | None = None) -> DataFra
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         table = f"{run_dir}/{name}"
-        if not files.exists(table):
+        if not files.spark_sees(spark, table):
             with files.staged_folder(spark, table) as staging:
                 stage(spark, docs, sf_dir).write.parquet(staging)
             release_shuffles(spark)
