@@ -56,3 +56,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
 def test_a_corpus_without_content_passes_through(spark, tmp_path, docs):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=docs, labels=[]))
     assert [row.ids for row in result.collect()] == [[]] * len(docs)
+
+
+def test_stages_are_stored_and_resumed_where_only_spark_reaches(
+    spark, tmp_path, remote_folder, monkeypatch
+):
+    write_corpus(tmp_path, documents=[{"doc_id": 1, "text": "a"}])
+    for stage in (corpus_pipeline.encoded, None):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", stage)])
+        assert corpus_pipeline.run(spark, remote_folder, f"{remote_folder}/run").first().round_trips
