@@ -37,6 +37,10 @@ FRAME_HINTS = frozenset(
 ARTICLE_HINTS = frozenset("article content entry main post story".split())
 # Words that make a class describe the layout, as in "has-sidebar", and not the element itself.
 LAYOUT_HINTS = frozenset("category has layout no tag with without".split())
+# Frame hints that sites also give to an element around the article, as in "content-sidebar-wrap".
+WRAPPER_HINTS = frozenset("footer header menu nav navbar side sidebar widget".split())
+# An element with fewer words of prose is never taken for the wrapper of the article.
+LEAST_WRAPPED_WORDS = 30
 
 FEATURES = (
     "in_frame",
@@ -72,18 +76,27 @@ _INNER_CONTAINERS = frozenset("figure header hgroup table tbody tfoot th thead t
 class Context(NamedTuple):
     """What an open element and those around it say about the text inside.
 
-    ``containers`` numbers the three nearest containers, the innermost first.
+    ``containers`` numbers the three nearest containers, the innermost first. ``frame`` numbers the
+    nearest element that looks like a part of the frame, and is 0 outside of all.
     """
 
     tag: str = ""
     block_tag: str = ""
     containers: tuple[int, int, int] = (0, -1, -2)
     in_link: bool = False
-    in_frame: bool = False
+    frame: int = 0
     in_article: bool = False
     hidden: bool = False
 
 
+class _Frame(NamedTuple):
+    """An element that looks like a part of the frame, and the number of the one around it."""
+
+    outer: int
+    is_form: bool
+    may_wrap: bool
+
+
 class TextBlock(NamedTuple):
     """Text between two block-level tags, decoded, with its white space made single spaces."""
 
@@ -104,14 +117,14 @@ def text_blocks(page: str) -> list[TextBlock]:
         else:
             reader.end(value)
     reader.end_block()
-    return reader.blocks
+    return _unwrapped(reader.blocks, reader.frames)
 
 
 def block_features(blocks: list[TextBlock]) -> np.ndarray:
     """A row of ``FEATURES`` for each block of one page."""
     prose, headline, marks_article = Counter(), None, False
     for _, n_words, link_density, context in blocks:
-        if not context.in_frame:
+        if not context.frame:
             prose[context.containers[0]] += n_words * (1 - link_density)
             marks_article |= context.in_article
             if headline is None and context.block_tag == "h1" and link_density < 1:
@@ -121,7 +134,7 @@ def block_features(blocks: list[TextBlock]) -> np.ndarray:
     sizes = [(0, 0), *((block.n_words, block.link_density) for block in blocks), (0, 0)]
     rows = [
         (
-            context.in_frame,
+            context.frame > 0,
             context.in_article,
             marks_article,
             context.block_tag in PARAGRAPHS,
@@ -137,6 +150,36 @@ def block_features(blocks: list[TextBlock]) -> np.ndarray:
     return np.array(rows, float).reshape(len(rows), len(FEATURES))
 
 
+def _unwrapped(blocks: list[TextBlock], frames: list[_Frame]) -> list[TextBlock]:
+    """Take the article out of elements that only look like frame, such as a form around the page.
+
+    Such a wrapper holds most of the prose and, unless it is a form, a headline. A page that has a
+    headline or a marked article outside its frame has no wrapper.
+    """
+    prose, headed = Counter(), set()
+    for _, n_words, link_density, context in blocks:
+        is_headline = context.block_tag == "h1" and link_density < 1
+        if not context.frame and (is_headline or context.in_article):
+            return blocks
+        prose[context.frame] += n_words * (1 - link_density)
+        if is_headline:
+            headed.add(context.frame)
+
+    at = max(prose, key=prose.get, default=0)
+    holds_most = prose[at] >= max(LEAST_WRAPPED_WORDS, prose.total() / 2)
+    if not (holds_most and frames[at].may_wrap and (frames[at].is_form or at in headed)):
+        return blocks
+    wrappers = set()
+    while at:
+        wrappers.add(at)
+        at = frames[at].outer
+
+    def freed(block: TextBlock) -> TextBlock:
+        return block._replace(context=block.context._replace(frame=0))
+
+    return [freed(block) if block.context.frame in wrappers else block for block in blocks]
+
+
 def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
     """Texts, and start and end tags with their attributes. Comments and scripts are skipped."""
     at = 0
@@ -160,6 +203,7 @@ class _BlockReader:
 
     def __init__(self):
         self.blocks: list[TextBlock] = []
+        self.frames = [_Frame(0, is_form=False, may_wrap=True)]
         self._open = [Context()]
         self._n_open = Counter()
         self._n_containers = 0
@@ -210,6 +254,14 @@ class _BlockReader:
         is_frame = tag in FRAME or hints_frame
         if outer.in_article and (tag == "header" or hints_frame == {"header"}):
             is_frame = False
+        frame = outer.frame
+        if tag == "main":
+            frame = 0
+        elif is_frame:
+            is_vague = (tag == "form" or tag not in FRAME) and hints_frame <= WRAPPER_HINTS
+            may_wrap = is_vague and self.frames[frame].may_wrap
+            self.frames.append(_Frame(frame, tag == "form", may_wrap))
+            frame = len(self.frames) - 1
         containers = outer.containers
         if tag in CONTAINERS and tag not in _INNER_CONTAINERS:
             self._n_containers += 1
@@ -219,7 +271,7 @@ class _BlockReader:
             tag if is_block else outer.block_tag,
             containers,
             outer.in_link or tag == "a",
-            tag != "main" and (outer.in_frame or bool(is_frame)),
+            frame,
             outer.in_article or tag in ("article", "main") or hints_article,
             outer.hidden or is_hidden or tag in CONTROLS,
         )

@@ -75,13 +75,25 @@ def test_a_tree_learns_a_rule_of_two_features():
         f'<ul>{LINKS}</ul></div><div class="reader-comments"><p>{prose(4, 400)}</div></div>',
         f"<div><ul>{LINKS}</ul></div><div>{prose(3, 20)}</div><div>{ARTICLE}</div>"
         f"<div><ul>{LINKS}</ul></div><div><div><a>ann</a><p>{prose(4, 30)}</div></div><div>©</div>",
+        f"<form><nav><ul>{LINKS}</ul></nav><div>{ARTICLE}</div>"
+        f'<div class="comments"><p>{prose(4, 60)}</div><footer>All rights</footer></form>',
+        f'<div class="header-fixed"><div class="content-sidebar-wrap"><article>{ARTICLE}</article>'
+        f'<div class="sidebar"><p>{prose(3, 80)}</div></div></div>',
     ],
-    ids=["semantic", "classes", "bare"],
+    ids=["semantic", "classes", "bare", "inside a form", "inside layout classes"],
 )
 def test_only_the_article_is_kept(page):
     assert main_texts(starter_tree(), pa.array([page]))[0].as_py().split("\n") == STORY
 
 
+@pytest.mark.parametrize(
+    "frame", ["<aside>", '<div class="comments">', '<form class="newsletter">', "<footer><form>"]
+)
+def test_a_wordy_part_of_the_frame_is_no_wrapper(frame):
+    pages = [frame + ARTICLE, f"<article>{ARTICLE}</article><form>{ARTICLE * 3}</form>"]
+    assert main_texts(starter_tree(), pa.array(pages)).to_pylist() == ["", "\n".join(STORY)]
+
+
 def test_a_tree_from_a_labelled_table_is_right_on_unseen_pages(spark):
     rows = [{"html": page, "main_text": text} for page, text in labelled_pages(200, seed=1)]
     table = small_frame(spark, [*rows, {"html": "x"}], "html string, main_text string")
