@@ -29,6 +29,8 @@ from samplerounds.runtime import stored
 
 # Keeps the steps short along differences between domains that the classifier cannot tell apart.
 _DAMPING = 0.01
+# Each pass tries a step of all these lengths. Rates at a bound do not move, so the rest go further.
+_STEP_LENGTHS = (1, 2, 4, 16, 64)
 
 _log = logging.getLogger(__name__)
 
@@ -126,14 +128,20 @@ def _descend(
     """The shared vector of each step from the rate 1, and the expected totals after the last.
 
     Misses are weighted by the inverse of the overlaps. That makes a step of length 1 safe, and
-    nearly exact while no rate is at a bound, however soft the memberships are.
+    nearly exact while no rate is at a bound, however soft the memberships are. A longer step is
+    taken where it misses by less without overshooting, which would lift rates off their bounds.
     """
     totals = overlaps.sum(axis=1)
     metric = overlaps + _DAMPING * np.diag(totals + 1)
     steps = []
     for _ in range(settings.max_steps):
-        steps.append(np.linalg.solve(metric, targets - totals).tolist())
-        before, totals = totals, _totals(members, _rate(steps, settings.max_rate), len(targets))
+        step = np.linalg.solve(metric, targets - totals)
+        trials = _trial_totals(members, steps, step.tolist(), settings.max_rate)
+        misses = targets - trials
+        allowed = [at for at, miss in enumerate(misses) if at == 0 or miss @ step >= 0]
+        best = min(allowed, key=lambda at: misses[at] @ np.linalg.solve(metric, misses[at]))
+        steps.append((_STEP_LENGTHS[best] * step).tolist())
+        before, totals = totals, trials[best]
         if np.abs(totals - before).max() <= settings.tolerance * targets.sum():
             break
     else:
@@ -143,20 +151,33 @@ def _descend(
 
 def _rate(steps: list[list[float]], max_rate: float) -> Column:
     """A document's rate after the steps, each of which is projected back between the bounds."""
+    taken = constant(steps, "array<array<double>>")
+    return F.aggregate(taken, F.lit(1.0), lambda rate, step: _bounded(rate + _move(step), max_rate))
 
-    def take(rate: Column, step: Column) -> Column:
-        moves = F.zip_with("posteriors", step, lambda posterior, push: posterior * push)
-        moved = F.aggregate(moves, rate, lambda so_far, move: so_far + move)
-        return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
 
-    return F.aggregate(constant(steps, "array<array<double>>"), F.lit(1.0), take)
+def _move(step: Column) -> Column:
+    moves = F.zip_with("posteriors", step, lambda posterior, push: posterior * push)
+    return F.aggregate(moves, F.lit(0.0), lambda so_far, move: so_far + move)
 
 
-def _totals(members: DataFrame, rate: Column, n_domains: int) -> np.ndarray:
-    """The tokens that each domain can expect at the given rates."""
-    drawn = members.select((rate * _tokens()).alias("tokens"), "posteriors")
-    sums = (F.sum(F.col("tokens") * F.col("posteriors")[at]) for at in range(n_domains))
-    return np.array(drawn.agg(*sums).first())
+def _bounded(rate: Column, max_rate: float) -> Column:
+    return F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(max_rate)))
+
+
+def _trial_totals(
+    members: DataFrame, steps: list[list[float]], step: list[float], max_rate: float
+) -> np.ndarray:
+    """The tokens that each domain can expect after one more step, a row for each of its lengths."""
+    moving = members.select(
+        _tokens().alias("tokens"),
+        "posteriors",
+        _rate(steps, max_rate).alias("rate"),
+        _move(constant(step, "array<double>")).alias("move"),
+    )
+    rates = (_bounded(F.col("rate") + length * F.col("move"), max_rate) for length in _STEP_LENGTHS)
+    shares = [F.col("tokens") * F.col("posteriors")[at] for at in range(len(step))]
+    sums = moving.agg(*(F.sum(rate * share) for rate in rates for share in shares)).first()
+    return np.array(sums).reshape(len(_STEP_LENGTHS), len(step))
 
 
 def _overlaps(members: DataFrame, n_domains: int) -> np.ndarray:

@@ -58,6 +58,14 @@ def test_expected_totals_meet_the_targets(spark, labelled, weights):
     assert any(row.rate == 0 for row in rows) == (weights[1] == 30)
 
 
+def test_few_steps_suffice_when_most_rates_end_at_zero(spark, labelled):
+    """Four in five texts are blends that must go, and the rest have to make up for them."""
+    blends = [("law", "code")] * 4 + [("code",)]
+    docs = documents(spark, {n: text_of(n, 60, *blends[n % 5]) for n in range(500)})
+    mix = fit_mix(docs, labelled, MixSettings({"law": 0, "code": 1}, max_steps=8))
+    assert mix.expected_tokens == pytest.approx(mix.target_tokens, abs=3)
+
+
 def test_a_target_out_of_reach_shows_in_the_totals(spark, labelled):
     settings = MixSettings({"law": 0, "code": 0, "chat": 1, "unseen": 5}, max_rate=2)
     mix = fit_mix(documents(spark, TEXTS), labelled, settings)
