@@ -14,6 +14,9 @@ from samplerounds.streaming.micro_batches import StreamingJob, running
 
 DELIVERY = "delivery"
 _POST = "post"
+# Spark cannot split a row group, and weighs a split by its compressed bytes. Small files let all
+# cores share a delivery, and bound the rows that one task unpacks.
+_ROWS_PER_FILE = 5000
 
 
 class Feed:
@@ -39,7 +42,8 @@ class Feed:
         number = max(files.numbered_subfolders(self._outbox, _POST), default=-1) + 1
         numbered = rows.select(*self._inbox.schema.names, delivery.alias(DELIVERY))
         with files.staged_folder(self.spark, f"{self._outbox}/{_POST}={number}") as staging:
-            numbered.write.partitionBy(DELIVERY).parquet(staging)
+            writer = numbered.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+            writer.partitionBy(DELIVERY).parquet(staging)
 
     def run(self, job: StreamingJob) -> None:
         """Start or restart a job on this feed, deliver all that is waiting, and stop the job."""

@@ -361,3 +361,17 @@ def test_a_late_round_never_overwrites_a_later_one(tmp_path, one_run):
         table = CurrentModels(tmp_path, catalog)
         table.load(returned.where(condition))
         assert table.read().select("round_no", "vals").collect() == [entry]
+
+
+def test_a_large_delivery_is_shared_evenly_by_the_tasks_that_read_it(spark, tmp_path):
+    sizes = []
+
+    class TaskSizes(StreamingJob):
+        def handle(self, batch, batch_id):
+            sizes.append([n for _, n in batch.groupBy(F.spark_partition_id()).count().collect()])
+
+    feed = Feed(spark, tmp_path / "feed", "id long")
+    feed.post(spark.range(40_000, numPartitions=1), F.lit(0))
+    feed.run(TaskSizes(spark, tmp_path / "job"))
+    (per_task,) = sizes
+    assert sum(per_task) == 40_000 and max(per_task) <= 15_000
