@@ -2,7 +2,7 @@
 
 A layer holds no values: it names its tensors and is handed them, as ``weights``, in every call.
 Samples run along the last axis, and feature maps have the axes (column, channel, row, sample). In
-memory these layers keep them cell by cell, as (column, row, sample, channel), in which a
+memory they mostly lie cell by cell, as (column, row, sample, channel), in which a
 convolution is a few large matrix products and pooling compares long contiguous stretches.
 """
 
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
+from numpy.lib.stride_tricks import as_strided
 
 from samplerounds.constants import GREY_MEAN, GREY_STD, MAX_GREY, SIDE
 from samplerounds.networks import winograd
@@ -86,12 +87,28 @@ def as_maps(cells: np.ndarray) -> np.ndarray:
     return cells.transpose(0, 3, 1, 2)
 
 
+def _bordered(columns: int, *other_axes: int, dtype: np.dtype) -> np.ndarray:
+    """Unfilled maps between two columns of zeros."""
+    maps = np.empty((columns + 2, *other_axes), dtype)
+    maps[0] = maps[-1] = 0
+    return maps
+
+
+def _column_triples(bordered: np.ndarray) -> np.ndarray:
+    """A view in which each inner column has its neighbours' channels before and after its own."""
+    columns, channels, *other_axes = bordered.shape
+    return as_strided(bordered, (columns - 2, 3 * channels, *other_axes), bordered.strides)
+
+
 @dataclass(frozen=True)
 class Conv(Layer):
     """Convolution with 3 x 3 kernels, stride 1 and a border of zeros; maps keep their size.
 
-    Many channels go through ``winograd``. Few are one product with each cell's neighbourhood and a
-    constant 1 for the bias. So is a layer with a bias of 0, whose blank cells must be exactly 0.
+    A cell's neighbourhood is three columns, each of the channels above, level and below, and a
+    constant 1 for the bias. Only the row shifts are copied, as adjacent columns overlap in memory.
+
+    Many channels go through ``winograd`` instead, unless its rounding would show: in outputs of
+    single precision, or with a bias of 0, which must leave blank cells at exactly 0.
     """
 
     inputs: int
@@ -101,39 +118,46 @@ class Conv(Layer):
         return {"weight": (self.outputs, self.inputs, 3, 3), "bias": (self.outputs,)}
 
     def forward(self, x, weights, training):
-        if self.inputs >= _MANY_CHANNELS and weights["bias"].all():
+        may_round = (training or x.dtype == np.float64) and weights["bias"].all()
+        if may_round and self.inputs >= _MANY_CHANNELS:
             cells, points = winograd.convolve(by_cell(x), weights["weight"], weights["bias"])
             return as_maps(cells), points
         columns, channels, rows, samples = x.shape
-        bordered = np.zeros((channels, columns + 2, rows + 2, samples), x.dtype)
-        bordered[:, 1:-1, 1:-1] = x.swapaxes(0, 1)
-        shifted = np.empty((9 * channels + 1, columns, rows, samples), x.dtype)
-        for tap, (row, column) in enumerate(np.ndindex(3, 3)):
-            shifted[tap:-1:9] = bordered[:, column : column + columns, row : row + rows]
-        shifted[-1] = 1
-        matrix = np.vstack([weights["weight"].reshape(self.outputs, -1).T, weights["bias"]])
-        neighbourhoods = shifted.reshape(len(shifted), columns, -1).swapaxes(0, 1)
-        cells = neighbourhoods.mT @ matrix
-        return as_maps(cells.reshape(columns, rows, samples, -1)), neighbourhoods
+        shifted = _bordered(columns, 3 * channels + 1, rows, samples, dtype=x.dtype)
+        above, level, below = (shifted[1:-1, n * channels : (n + 1) * channels] for n in range(3))
+        above[:, :, 1:], level[:], below[:, :, :-1] = x[:, :, :-1], x, x[:, :, 1:]
+        above[:, :, 0], below[:, :, -1], shifted[:, -1] = 0, 0, 1
+        neighbourhoods = _column_triples(shifted)
+
+        matrix = np.zeros((self.outputs, 3, 3 * channels + 1), x.dtype)
+        matrix[:, :, :-1] = weights["weight"].swapaxes(1, 3).reshape(self.outputs, 3, -1)
+        matrix[:, 0, -1] = weights["bias"]
+        maps = np.empty((columns, self.outputs, rows, samples), x.dtype)
+        per_cell = neighbourhoods.swapaxes(1, 2)
+        np.matmul(matrix.reshape(self.outputs, -1), per_cell, out=maps.swapaxes(1, 2))
+        return maps, neighbourhoods
 
     def add_gradient(self, slope, kept, gradient):
         if isinstance(kept, winograd.Points):
             self.propagate(slope, kept, {}, gradient)
             return
-        matrix = (kept @ by_cell(slope).reshape(len(slope), -1, self.outputs)).sum(axis=0)
-        gradient["weight"] += matrix[:-1].T.reshape(gradient["weight"].shape)
-        gradient["bias"] += matrix[-1]
+        slopes, inputs = (maps.reshape(*maps.shape[:2], -1) for maps in (slope, kept))
+        matrix = (slopes @ inputs.swapaxes(1, 2)).sum(axis=0).reshape(self.outputs, 3, -1)
+        gradient["weight"] += matrix[:, :, :-1].reshape(self.outputs, 3, 3, -1).swapaxes(1, 3)
+        gradient["bias"] += matrix[:, 0, -1]
 
     def backward(self, slope, kept, weights):
         if isinstance(kept, winograd.Points):
             return as_maps(winograd.slopes(by_cell(slope), kept)[0])
         columns, channels, rows, samples = slope.shape
-        shifted = weights["weight"].reshape(channels, -1).T @ by_cell(slope).reshape(-1, channels).T
-        shifted = shifted.reshape(self.inputs, 3, 3, columns, rows, samples)
-        bordered = np.zeros((self.inputs, columns + 2, rows + 2, samples), slope.dtype)
-        for row, column in np.ndindex(3, 3):
-            bordered[:, column : column + columns, row : row + rows] += shifted[:, row, column]
-        return bordered[:, 1:-1, 1:-1].swapaxes(0, 1)
+        bordered = _bordered(columns, channels, rows * samples, dtype=slope.dtype)
+        bordered[1:-1] = slope.reshape(columns, channels, -1)
+        matrix = weights["weight"][..., ::-1].transpose(2, 1, 3, 0).reshape(3 * self.inputs, -1)
+        shifted = (matrix @ _column_triples(bordered)).reshape(columns, 3, -1, rows, samples)
+        above, level, below = shifted.swapaxes(0, 1)
+        level[:, :, :-1] += above[:, :, 1:]
+        level[:, :, 1:] += below[:, :, :-1]
+        return level
 
     def propagate(self, slope, kept, weights, gradient):
         if not isinstance(kept, winograd.Points):
@@ -144,9 +168,9 @@ class Conv(Layer):
         return as_maps(by_cells)
 
 
-def _corners(cells: np.ndarray) -> list[np.ndarray]:
+def _corners(maps: np.ndarray) -> list[np.ndarray]:
     """The four cells of every 2 x 2 block, row by row."""
-    return [cells[column::2, row::2] for row in (0, 1) for column in (0, 1)]
+    return [maps[column::2, :, row::2] for row in (0, 1) for column in (0, 1)]
 
 
 def first_maximum(
@@ -162,7 +186,7 @@ def first_maximum(
     if not training:
         return top, None
     least = top - _ROUNDING * abs(top.max())
-    winners, is_open = [], np.ones(top.shape, bool)
+    winners, is_open = [], np.ones_like(top, bool)
     for corner in corners[:-1]:
         winners.append((corner >= least) & is_open)
         is_open ^= winners[-1]
@@ -174,15 +198,14 @@ class MaxPool(Layer):
     """The maximum of each 2 x 2 block. Of tied cells the first, row by row, gets the gradient."""
 
     def forward(self, x, weights, training):
-        top, winners = first_maximum(_corners(by_cell(x)), training)
-        return as_maps(top), winners
+        return first_maximum(_corners(x), training)
 
     def backward(self, slope, kept, weights):
-        slope = by_cell(slope)
-        wide = np.empty((2 * slope.shape[0], 2 * slope.shape[1], *slope.shape[2:]), slope.dtype)
+        columns, channels, rows, samples = slope.shape
+        wide = as_maps(np.empty((2 * columns, 2 * rows, samples, channels), slope.dtype))
         for corner, wins in zip(_corners(wide), kept):
             np.multiply(slope, wins, out=corner)
-        return as_maps(wide)
+        return wide
 
 
 @dataclass(frozen=True)

@@ -66,3 +66,9 @@ def test_blank_windows_are_computed_once_for_all_samples():
     weights = {"conv": {"weight": np.ones((2, 1, 3, 3)), "bias": np.ones(2)}}
     _, (windows, *_) = ImageBlock("block").forward(images, weights, training=True)
     assert windows.patches.shape[-1] == 14 * 14 + 4
+
+
+def test_single_precision_outputs_lose_no_digits_to_the_short_way():
+    model, (inputs, _, _) = Model.random(WIDE, 2).in_single_precision(), strokes(20)
+    exact = Model(WIDE, model.params.astype(float)).outputs(inputs, "conv2")
+    assert np.std(model.outputs(inputs, "conv2") - exact) < 3e-7 * np.std(exact)
