@@ -31,6 +31,8 @@ SLICES = "tensor string, first_idx int, vals array<double>"
 _BROADCAST_CEILING = 1 << 30
 _PARTITIONS_PER_LANE = 64
 _SLICES_PER_READ = 64
+# About what a key and the number of a partition take in a broadcast.
+_BYTES_PER_NEED = 128
 
 ModelsWithSamples = Iterable[tuple[Model, Batches]]
 
@@ -195,13 +197,20 @@ def _store_by_partition(samples: DataFrame, models: ModelVariants) -> str:
     """Write for each ``_part`` the slices of the models that it needs, in the order of their keys.
 
     A model that very many partitions need is copied in two steps, first to lanes of partitions,
-    so that no single task makes all the copies.
+    so that no single task makes all the copies. Without one, the slices are copied where they lie
+    and shuffled once, as long as the list of what each partition needs fits a broadcast.
     """
     keys, folder = list(models.keys), runtime.temporary_path(samples.sparkSession)
     lane = whole_quotient(F.col("_part"), _PARTITIONS_PER_LANE).alias("_lane")
-    needs = samples.select(*keys, "_part", lane).distinct()
+    needs = runtime.checkpointed(samples.select(*keys, "_part", lane).distinct())
+    n_needs, most = needs.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
     shifts = models.shifts.select(*keys, *SLICE_KEYS, "vals")
-    per_lane = needs.select(*keys, "_lane").distinct().join(shifts, keys)
-    copies = needs.join(per_lane, [*keys, "_lane"]).repartition("_part")
-    copies.sortWithinPartitions("_part", *keys).write.partitionBy("_part").parquet(folder)
+    if (most or 0) > _PARTITIONS_PER_LANE:
+        per_lane = needs.select(*keys, "_lane").distinct().join(shifts, keys)
+        copies = needs.join(per_lane, [*keys, "_lane"])
+    else:
+        is_small = (n_needs or 0) * _BYTES_PER_NEED <= runtime.BROADCAST_BUDGET
+        copies = shifts.join(F.broadcast(needs) if is_small else needs, keys)
+    in_order = copies.repartition("_part").sortWithinPartitions("_part", *keys)
+    in_order.write.partitionBy("_part").parquet(folder)
     return folder

@@ -179,6 +179,9 @@ def _gradient_sums(shards: ShardedSamples, models: Models, finish: Callable = it
     partials = _partial_slices(
         shards, models, lambda pairs: finish(shard_tasks.gradient_sums(pairs, keys))
     )
+    if shards.groups and shards.contiguous and finish is not iter and shards.n_partitions <= FAN_IN:
+        # A task sends few settled vectors per group, so one shuffle serves the group's mean too.
+        partials = partials.repartition(*shards.groups, *SLICE_KEYS)
     return _add_up(partials, keys, shards.n_partitions)
 
 

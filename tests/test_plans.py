@@ -7,11 +7,14 @@ from pyspark.sql import DataFrameWriter
 
 from samplerounds import runtime
 from samplerounds.operators.inference import predict
+from samplerounds.operators.sharding import shard_by_key
 from samplerounds.plans.chunking import rechunk
+from samplerounds.plans.group_training import train_groups
 from samplerounds.queries import batches, evaluation, inputs, returned_models, samples
+from samplerounds.settings import TrainingSettings
 from samplerounds.sources.tables import read_table
 from samplerounds.streaming.receiver import FileReceiver
-from tests.support.frames import physical_plan, small_model
+from tests.support.frames import SAMPLES, numbered_samples, physical_plan, small_model
 
 
 @pytest.fixture
@@ -118,3 +121,13 @@ def test_start_models_are_broadcast_only_within_the_budget(plan_of, monkeypatch)
     assert "BroadcastHashJoin" in plan and "partial_aggregate_metrics" in plan
     monkeypatch.setattr(runtime, "BROADCAST_BUDGET", 1000)
     assert "Broadcast" not in plan_of(returned_models.average_weighted_by_samples)
+
+
+def test_many_group_models_are_shuffled_once_each_way(spark, actions, monkeypatch):
+    start, settings = small_model(), TrainingSettings(rounds=1, shards=4)
+    monkeypatch.setattr(runtime, "BROADCAST_BUDGET", start.params.nbytes)
+    rows = [dict(row, site=row["sample_id"] % 5) for row in numbered_samples(40)]
+    frame = runtime.small_frame(spark, rows, f"{SAMPLES}, site int")
+    with runtime.Scratch(spark), shard_by_key(frame, "sample_id", settings, ["site"]) as shards:
+        train_groups(shards, start, settings)
+    assert sum(n_shuffles_of("first_idx", plan) for plan in actions) == 2
