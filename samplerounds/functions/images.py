@@ -67,4 +67,6 @@ def prepared_pixels(
 
 def pixel_sum(pixels: Column | str = "pixels") -> Column:
     """The sum of the non-null pixels, 0 if there are none: a checksum of stored images."""
-    return or_zero(F.aggregate(pixels, F.lit(0).cast("long"), lambda total, p: total + or_zero(p)))
+    # Spark interprets the lambda for each element, which costs far more than dropping a zero.
+    terms = F.array_remove(pixels, F.lit(0).cast("short"))
+    return or_zero(F.aggregate(terms, F.lit(0).cast("long"), lambda total, p: total + or_zero(p)))
