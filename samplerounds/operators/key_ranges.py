@@ -52,16 +52,21 @@ class KeyRanges(NamedTuple):
         return rows.withColumn("_bound", before).withColumns(ranks).drop("_bound")
 
 
-def key_ranges(rows: DataFrame, order: Sequence[str], n_ranges: int, unit: int = 1) -> KeyRanges:
+def key_ranges(
+    rows: DataFrame, order: Sequence[str], n_ranges: int, unit: int = 1, max_rows: int | None = None
+) -> KeyRanges:
     """At most ``n_ranges`` equal ranges by the ``order`` columns, each of whole ``unit``s of rows.
 
-    The key that opens an incomplete last unit is a bound too.
+    The key that opens an incomplete last unit is a bound too. If a range would have more than
+    ``max_rows``, the least multiple of ``n_ranges`` that avoids this is taken instead.
     """
     key = F.struct(*(_portable(rows, name).alias(f"k{at}") for at, name in enumerate(order)))
     counts = rows.groupBy(key.alias("key")).count()
     first, total = F.col("first"), F.col("total")
     end = first + F.col("count")
-    stride = whole_quotient(total + n_ranges * unit - 1, n_ranges * unit) * unit
+    n_waves = whole_quotient(total - 1, n_ranges * max_rows) + 1 if max_rows else 1
+    step = n_waves * n_ranges * unit
+    stride = whole_quotient(total + step - 1, step) * unit
     opens_range = first + F.pmod(-first, stride) < end
     opens_rest = (total - total % unit).between(first, end - 1)
     with Scratch(rows.sparkSession) as scratch:

@@ -6,6 +6,7 @@ training method, and how many tasks work on them to the size of the data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -24,6 +25,8 @@ _FEW_SHARDS = 16
 _MANY_WAVES = 4
 # A partition with this many times its fair share of the rows is a straggler.
 _STRAGGLER = 2
+# Images unpack to many times their stored size, so the splits of a scan do not bound a partition.
+_ROWS_PER_PARTITION = 50_000
 # Two primes in the golden ratio. Multiples of the first, modulo the second, spread evenly.
 _LEAP, _CYCLE = 618_031, 1_000_003
 
@@ -121,8 +124,9 @@ def lay_out(
     runs again gives the same places. With an ``order`` every shard stays whole and is sorted by it.
     """
     census = samples if census is None else census
-    keys, n_partitions = [*groups, "shard"], task_count(census)
-    ranges = key_ranges(census, keys, n_partitions)
+    keys, n_tasks = [*groups, "shard"], task_count(census)
+    ranges = key_ranges(census, keys, n_tasks, max_rows=_ROWS_PER_PARTITION)
+    n_partitions = max(n_tasks, math.ceil(ranges.n_rows / ranges.stride))
     content = F.xxhash64(*samples.columns)
     located = ranges.located(samples.withColumns({"shard": _required_shard(), "_content": content}))
     rank, count = F.col("_first"), F.col("_count")

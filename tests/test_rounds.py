@@ -210,3 +210,10 @@ def test_an_estimate_scores_about_as_many_samples_as_asked(spark):
     estimate = evaluation.estimate_accuracy(small_frame(spark, rows, SAMPLES), START, 500, seed=1)
     accuracy, _ = brute.quality(tensors_of(START), rows)
     assert estimate.first() == (2000, pytest.approx(500, abs=80), pytest.approx(accuracy, abs=0.06))
+
+
+def test_partitions_stay_small_however_many_rows_a_split_holds(spark):
+    with shard_by_key(spark.range(450_000, numPartitions=1), "id", TrainingSettings()) as shards:
+        sizes = [size for _, size in shards.rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == shards.n_partitions == 12
+    assert sum(sizes) == 450_000 and max(sizes) <= 50_000
