@@ -117,9 +117,12 @@ class Conv(Layer):
     def shapes(self):
         return {"weight": (self.outputs, self.inputs, 3, 3), "bias": (self.outputs,)}
 
+    def suits_winograd(self, weights: Tensors) -> bool:
+        """Whether minimal filtering pays, and no blank cell has to come out as exactly 0."""
+        return self.inputs >= _MANY_CHANNELS and bool(weights["bias"].all())
+
     def forward(self, x, weights, training):
-        may_round = (training or x.dtype == np.float64) and weights["bias"].all()
-        if may_round and self.inputs >= _MANY_CHANNELS:
+        if (training or x.dtype == np.float64) and self.suits_winograd(weights):
             cells, points = winograd.convolve(by_cell(x), weights["weight"], weights["bias"])
             return as_maps(cells), points
         columns, channels, rows, samples = x.shape
@@ -174,19 +177,22 @@ def _corners(maps: np.ndarray) -> list[np.ndarray]:
 
 
 def first_maximum(
-    corners: Sequence[np.ndarray], training: bool
+    corners: Sequence[np.ndarray], training: bool, rectify: bool = False
 ) -> tuple[np.ndarray, list[np.ndarray] | None]:
     """The maximum of the corners and, in training, for each a 1 where it is the first to reach it.
 
-    Values that only rounding tells apart count as equal.
+    Values that only rounding tells apart count as equal. With ``rectify``, a maximum that is not
+    positive becomes 0, and no corner has reached it.
     """
     top = np.maximum(corners[0], corners[1])
     for corner in corners[2:]:
         np.maximum(top, corner, out=top)
+    if rectify:
+        np.maximum(top, 0, out=top)
     if not training:
         return top, None
     least = top - _ROUNDING * abs(top.max())
-    winners, is_open = [], np.ones_like(top, bool)
+    winners, is_open = [], top > 0 if rectify else np.ones_like(top, bool)
     for corner in corners[:-1]:
         winners.append((corner >= least) & is_open)
         is_open ^= winners[-1]
@@ -253,7 +259,7 @@ class Dense(Layer):
             gradient["bias"] += slope.sum(axis=1)
 
     def backward(self, slope, kept, weights):
-        return weights["weight"].T @ slope
+        return np.matmul(weights["weight"].T, slope, out=np.empty_like(kept))
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ import pytest
 
 from samplerounds.networks import architectures, winograd
 from samplerounds.networks.image_block import ImageBlock
-from samplerounds.networks.layers import Conv
+from samplerounds.networks.layers import Conv, MaxPool, ReLU
 from samplerounds.networks.model import Model
 from tests.support import batch_norm
 from tests.support import brute_force as brute
@@ -24,6 +24,19 @@ def strokes(n):
     return inputs, labels, [{"pixels": x, "label": y} for x, y in zip(inputs, labels)]
 
 
+def noted_passes(monkeypatch, *kinds):
+    """A set that gathers the names of the layers of these kinds that are computed one by one."""
+    names = set()
+    for kind in kinds:
+
+        def noting(layer, x, weights, training, forward=kind.forward):
+            names.add(layer.name)
+            return forward(layer, x, weights, training)
+
+        monkeypatch.setattr(kind, "forward", noting)
+    return names
+
+
 @pytest.mark.parametrize("weights", ["random", "one tap", "no bias"])
 def test_wide_convolutions_keep_logits_gradients_and_ties(weights):
     model, (inputs, labels, samples) = Model.random(WIDE, 2), strokes(131)
@@ -72,3 +85,14 @@ def test_single_precision_outputs_lose_no_digits_to_the_short_way():
     model, (inputs, _, _) = Model.random(WIDE, 2).in_single_precision(), strokes(20)
     exact = Model(WIDE, model.params.astype(float)).outputs(inputs, "conv2")
     assert np.std(model.outputs(inputs, "conv2") - exact) < 3e-7 * np.std(exact)
+
+
+@pytest.mark.parametrize("n_samples", [7, 24, 70])
+def test_pooling_and_relu_take_no_pass_of_their_own_over_the_maps(monkeypatch, n_samples):
+    model, (inputs, labels, samples) = Model.random(WIDE, 2), strokes(n_samples)
+    total, passes = np.zeros_like(model.params), noted_passes(monkeypatch, MaxPool, ReLU)
+    assert model.add_gradient(inputs, labels, total) == model.measure(inputs, labels)
+    assert passes == {"hidden"}
+    found = WIDE.tensors(total / n_samples)
+    for name, expected in brute.gradient(tensors_of(model), samples).items():
+        np.testing.assert_allclose(found[name], expected, rtol=0, atol=1e-13, err_msg=name)
