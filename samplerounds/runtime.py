@@ -9,7 +9,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cached_property
@@ -133,6 +133,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A new session with the settings of ``spark`` but for these. ``spark`` stays as it is."""
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        # Settings that are not Spark's own, such as those of a file system, are passed on too.
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    return own
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """A table or a stream of another session as one of this."""
+    view = f"shared_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a ``with`` block."""

@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from samplerounds.runtime import arrow_schema, small_frame, struct_type
+from samplerounds.runtime import arrow_schema, in_session, session_with, small_frame, struct_type
 from samplerounds.sources import files
 
 COMMIT = "commit"
 _SMALL_FILE = "rows.parquet"
+# What Spark adds to the size of each file when it fills a task's split.
+_OPEN_COST = 4 << 20
 
 
 def parquet_bytes(table: pa.Table) -> bytes:
@@ -132,14 +134,27 @@ class CommitTable:
         """The rows of the last commit, for a table in which each commit replaces all before it."""
         return self.read(range(self.next_commit())[-1:]).drop(COMMIT)
 
-    def stream(self, files_per_trigger: int | None = None) -> DataFrame:
-        """Follow the table. Without a limit on files, a micro-batch consists of whole commits."""
+    def stream(
+        self, files_per_trigger: int | None = None, files_per_task: int | None = None
+    ) -> DataFrame:
+        """Follow the table. Without a limit per trigger, a micro-batch consists of whole commits.
+
+        With ``files_per_task``, a larger micro-batch is read by more tasks, not by larger ones.
+        """
         files.make_folder(self.path)
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        session = self.spark
+        if files_per_task:
+            split_sizes = {
+                "spark.sql.files.openCostInBytes": _OPEN_COST,
+                "spark.sql.files.maxPartitionBytes": files_per_task * _OPEN_COST,
+            }
+            session = session_with(self.spark, split_sizes)
+        reader = session.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         # A commit may have waited in an outbox for long; its files are never too old to be read.
-        return reader.option("maxFileAge", "36500d").parquet(self.path)
+        rows = reader.option("maxFileAge", "36500d").parquet(self.path)
+        return in_session(self.spark, rows) if files_per_task else rows
 
 
 class Ledger(CommitTable):

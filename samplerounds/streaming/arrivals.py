@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +12,7 @@ from samplerounds.networks.model import Model
 from samplerounds.operators import preparation
 from samplerounds.operators.evaluation import accuracy_by
 from samplerounds.operators.inference import predict, predict_labelled
-from samplerounds.runtime import cached, spread
+from samplerounds.runtime import cached, in_session, session_with, spread
 from samplerounds.sources.commits import CommitTable, KeyedTable, Ledger
 from samplerounds.sources.tables import ARRIVALS
 from samplerounds.streaming.micro_batches import StreamingJob
@@ -87,16 +85,8 @@ class AccuracyMonitor(StreamingJob):
         self.hours = KeyedTable(spark, f"{job_dir}/hours", HOURLY_ACCURACY, ["hour_start"])
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        own, view = self.spark.newSession(), f"arrivals_{uuid.uuid4().hex}"
-        for name, value in self.spark.conf.getAll.items():
-            if own.conf.isModifiable(name):
-                own.conf.set(name, value)
-        own.conf.set("spark.sql.shuffle.partitions", self._state_partitions)
-        stream.createGlobalTempView(view)
-        try:
-            return super().start(own.table(f"global_temp.{view}"), **trigger)
-        finally:
-            own.catalog.dropGlobalTempView(view)
+        own = session_with(self.spark, {"spark.sql.shuffle.partitions": self._state_partitions})
+        return super().start(in_session(own, stream), **trigger)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         hour = period_start(F.coalesce("sent_at", "received_at"), HOUR).alias("hour_start")

@@ -15,8 +15,9 @@ from samplerounds.streaming.micro_batches import StreamingJob, running
 DELIVERY = "delivery"
 _POST = "post"
 # Spark cannot split a row group, and weighs a split by its compressed bytes. Small files let all
-# cores share a delivery, and bound the rows that one task unpacks.
+# cores share a delivery, and a task unpacks only a few of them, however large the delivery is.
 _ROWS_PER_FILE = 5000
+_FILES_PER_TASK = 3
 
 
 class Feed:
@@ -35,7 +36,7 @@ class Feed:
 
     def stream(self) -> DataFrame:
         """The delivered rows."""
-        return self._inbox.stream()
+        return self._inbox.stream(files_per_task=_FILES_PER_TASK)
 
     def post(self, rows: DataFrame, delivery: Column) -> None:
         """Queue rows behind all that wait, in ascending order of the integer ``delivery``."""

@@ -375,3 +375,28 @@ def test_a_large_delivery_is_shared_evenly_by_the_tasks_that_read_it(spark, tmp_
     feed.run(TaskSizes(spark, tmp_path / "job"))
     (per_task,) = sizes
     assert sum(per_task) == 40_000 and max(per_task) <= 15_000
+
+
+def test_a_derived_session_takes_over_the_settings_that_a_session_may_have(spark):
+    given = spark.newSession()
+    given.conf.set("fs.example.endpoint", "nearby")
+    # This is what a builder does with its options when it finds a session that is running.
+    given._jsparkSession.sessionState().conf().setConfString("spark.task.maxFailures", "9")
+    own = runtime.session_with(given, {"spark.sql.shuffle.partitions": 3})
+    assert own.conf.get("fs.example.endpoint") == "nearby"
+    assert [runtime.shuffle_partitions(session) for session in (given, own)] == [8, 3]
+
+
+def test_a_larger_delivery_is_read_by_more_tasks_not_by_larger_ones(spark, tmp_path):
+    sizes, settings = [], spark.conf.getAll
+
+    class TaskSizes(StreamingJob):
+        def handle(self, batch, batch_id):
+            sizes.append([n for _, n in batch.groupBy(F.spark_partition_id()).count().collect()])
+
+    feed = Feed(spark, tmp_path / "feed", "id long")
+    assert feed.stream().sparkSession is spark and spark.conf.getAll == settings
+    feed.post(spark.range(500_000), (F.col("id") >= 100_000).cast("int"))
+    feed.run(TaskSizes(spark, tmp_path / "job"))
+    assert [sum(per_task) for per_task in sizes] == [100_000, 400_000]
+    assert [max(per_task) for per_task in sizes] == [15_000, 15_000]
