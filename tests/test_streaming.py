@@ -400,3 +400,18 @@ def test_a_larger_delivery_is_read_by_more_tasks_not_by_larger_ones(spark, tmp_p
     feed.run(TaskSizes(spark, tmp_path / "job"))
     assert [sum(per_task) for per_task in sizes] == [100_000, 400_000]
     assert [max(per_task) for per_task in sizes] == [15_000, 15_000]
+
+
+def quarantined_per_task(spark, folder, job):
+    """Deliver 120,000 made-up arrivals without an image at once; how many each task has stored."""
+    empty = small_frame(spark, [], tables.ARRIVALS)
+    ids = spark.range(120_000).toDF("arrival_id")
+    feed = Feed(spark, folder / "feed", tables.ARRIVALS)
+    feed.post(ids.unionByName(empty, allowMissingColumns=True), F.lit(0))
+    feed.run(job)
+    return [n for _, n in job.quarantine.read().groupBy(F.input_file_name()).count().collect()]
+
+
+def test_a_receiver_checks_a_large_delivery_in_bounded_tasks(spark, tmp_path):
+    receiver = FileReceiver(spark, tmp_path / "job", tmp_path / "chunks", chunk_size=500)
+    assert quarantined_per_task(spark, tmp_path, receiver) == [15_000] * 8
