@@ -415,3 +415,8 @@ def quarantined_per_task(spark, folder, job):
 def test_a_receiver_checks_a_large_delivery_in_bounded_tasks(spark, tmp_path):
     receiver = FileReceiver(spark, tmp_path / "job", tmp_path / "chunks", chunk_size=500)
     assert quarantined_per_task(spark, tmp_path, receiver) == [15_000] * 8
+
+
+def test_a_predictor_checks_a_large_delivery_in_bounded_tasks(spark, tmp_path):
+    predictor = Predictor(spark, tmp_path / "job", small_model())
+    assert quarantined_per_task(spark, tmp_path, predictor) == [15_000] * 8
