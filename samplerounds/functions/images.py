@@ -6,15 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from samplerounds.constants import GREY_MEAN, GREY_STD, MAX_GREY, PIXELS_PER_IMAGE, SIDE
-from samplerounds.functions.arrays import every
 from samplerounds.functions.numbers import or_zero
 
 IMAGE_PROBLEMS = NO_IMAGE, BAD_SIZE, BAD_PIXEL = ("no_image", "bad_size", "bad_pixel")
 
 
 def _has_grey_values() -> Column:
-    black, white = (F.lit(grey).cast("short") for grey in (0, MAX_GREY))
-    return every("pixels", lambda pixel: pixel.between(black, white))
+    """Spark compiles these searches, whereas it would interpret a lambda for each pixel."""
+    in_range = (F.array_min("pixels") >= 0) & (F.array_max("pixels") <= MAX_GREY)
+    # The search for a value that is not there ends in null if, and only if, a pixel is null.
+    is_complete = F.array_contains("pixels", F.lit(-1).cast("short")).isNotNull()
+    return is_complete & F.coalesce(in_range, F.lit(True))
 
 
 def _has_digit_size() -> Column:

@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from samplerounds.functions import labels, scores, times, vectors
+from samplerounds.functions import images, labels, scores, times, vectors
 from samplerounds.functions.numbers import shard_of, whole_quotient
 from samplerounds.runtime import small_frame
+from tests.support.frames import physical_plan
 
 
 def evaluated(spark, *columns):
@@ -54,3 +55,13 @@ def test_the_mean_of_equal_vectors_is_that_vector(spark):
     vector = [0.1, -1 / 3, 0.0, 1e-30]
     copies = spark.range(0, 21, numPartitions=4).select(F.lit(vector).alias("vals"))
     assert copies.agg(vectors.vector_mean(copies.vals)).first()[0] == vector
+
+
+def test_grey_values_are_checked_without_a_lambda_per_pixel(spark, capsys):
+    # Made-up images, some of them damaged on purpose.
+    good, bad = [[0, 255], [7, 7]], [[-1, 0], [0, 256], [0, None], [None, None], [None, -1], None]
+    records = [{"height": 1, "width": 2, "pixels": pixels} for pixels in good + bad]
+    rows = spark.createDataFrame(records, "height int, width int, pixels array<smallint>")
+    checked = rows.select(images.is_grey_image().alias("is_grey"))
+    assert [row.is_grey for row in checked.collect()] == [True] * len(good) + [False] * len(bad)
+    assert "lambdafunction" not in physical_plan(checked, capsys)
