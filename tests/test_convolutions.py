@@ -96,3 +96,14 @@ def test_pooling_and_relu_take_no_pass_of_their_own_over_the_maps(monkeypatch, n
     found = WIDE.tensors(total / n_samples)
     for name, expected in brute.gradient(tensors_of(model), samples).items():
         np.testing.assert_allclose(found[name], expected, rtol=0, atol=1e-13, err_msg=name)
+
+
+def test_single_precision_is_measured_by_the_short_way_that_it_is_trained_by(monkeypatch):
+    model, (inputs, labels, _) = Model.random(WIDE, 2).in_single_precision(), strokes(40)
+    passes = noted_passes(monkeypatch, Conv)
+    tally = model.measure(inputs, labels)
+    assert not passes
+    assert tally == model.add_gradient(inputs, labels, np.zeros_like(model.params))
+    exact = Model(WIDE, model.params.astype(float)).measure(inputs, labels)
+    assert tally.correct == exact.correct
+    assert tally.loss_sum == pytest.approx(exact.loss_sum, rel=1e-6)
