@@ -41,9 +41,10 @@ def _window(padded, a, b):
 
 
 def _conv(model, name, maps):
+    """Without BLAS, whose rounding depends on a cell's place and would break ties in pooling."""
     kernels, padded = model[f"{name}.weight"], _padded(maps)
     terms = (
-        np.einsum("oi,nirc->norc", kernels[:, :, a, b], _window(padded, a, b), optimize=True)
+        np.einsum("oi,nirc->norc", kernels[:, :, a, b], _window(padded, a, b))
         for a, b in OFFSETS
     )
     return sum(terms) + model[f"{name}.bias"][:, None, None]

@@ -107,3 +107,20 @@ def test_single_precision_is_measured_by_the_short_way_that_it_is_trained_by(mon
     exact = Model(WIDE, model.params.astype(float)).measure(inputs, labels)
     assert tally.correct == exact.correct
     assert tally.loss_sum == pytest.approx(exact.loss_sum, rel=1e-6)
+
+
+def test_all_tiles_of_a_pass_share_their_kernels_and_no_later_pass_does(monkeypatch):
+    def noting(strips, kept, slopes=winograd.slopes_from_strips):
+        used.append((kept.kernels.forward, kept.kernels.backward))
+        return slopes(strips, kept)
+
+    model, (inputs, labels, samples), used = Model.random(WIDE, 2), strokes(70), []
+    monkeypatch.setattr(winograd, "slopes_from_strips", noting)
+    model.add_gradient(inputs, labels, np.zeros_like(model.params))
+    assert len(used) == 3 and len({tuple(map(id, kernels)) for kernels in used}) == 1
+
+    model.params[:], total = Model.random(WIDE, 3).params, np.zeros_like(model.params)
+    model.add_gradient(inputs, labels, total)
+    found = WIDE.tensors(total / len(inputs))
+    for name, expected in brute.gradient(tensors_of(model), samples).items():
+        np.testing.assert_allclose(found[name], expected, rtol=0, atol=1e-13, err_msg=name)
