@@ -20,6 +20,8 @@ from samplerounds.operators.ranking import rank_in_batches
 from samplerounds.runtime import task_count
 from samplerounds.settings import TrainingSettings
 
+IS_EARLIER = "_is_earlier"
+
 _FEW_SHARDS = 16
 # From this many waves of tasks on, unequal splits even out.
 _MANY_WAVES = 4
@@ -39,7 +41,8 @@ class ShardedSamples:
     If there is an ``order``, each shard lies in one partition, sorted by these columns.
     ``contiguous`` says that no other shard's rows come between those of a shard, and ``even`` that
     no partition is much larger than its share. ``facts`` are figures about the samples that go into
-    the metrics of each round on them.
+    the metrics of each round on them. Samples that have grown from ``earlier`` ones mark the rows
+    of those in the column ``IS_EARLIER``.
     """
 
     rows: DataFrame
@@ -50,6 +53,7 @@ class ShardedSamples:
     contiguous: bool = True
     even: bool = True
     facts: dict = field(default_factory=dict)
+    earlier: ShardedSamples | None = field(default=None, repr=False)
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -69,8 +73,10 @@ class ShardedSamples:
         """These samples and more of the same shards, all left in the partitions where they are."""
         if self.order or more.order:
             raise ValueError("ordered shards have to be laid out again")
-        rows, n_partitions = self.rows.union(more.rows), self.n_partitions + more.n_partitions
-        return replace(self, rows=rows, n_partitions=n_partitions, contiguous=False)
+        old = self.rows.withColumn(IS_EARLIER, F.lit(True))
+        new = more.rows.withColumn(IS_EARLIER, F.lit(False))
+        rows, n_partitions = old.union(new), self.n_partitions + more.n_partitions
+        return replace(self, rows=rows, n_partitions=n_partitions, contiguous=False, earlier=self)
 
     def merged_into(self, n_shards: int) -> ShardedSamples:
         """The same cached rows seen as fewer shards, whose number divides the present one."""

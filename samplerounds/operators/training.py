@@ -30,12 +30,14 @@ from samplerounds.operators.parameters import (
     slice_rows,
 )
 from samplerounds.operators.shard_tasks import TALLY, TALLY_COLUMNS, Partial
-from samplerounds.operators.sharding import ShardedSamples
+from samplerounds.operators.sharding import IS_EARLIER, ShardedSamples
 from samplerounds.runtime import Scratch, arrow_schema, checkpointed, struct_type
 from samplerounds.settings import TrainingSettings
 
 # If more tasks than this send vectors, they are added up in two levels.
 FAN_IN = 512
+# The columns of a tally over only the earlier samples, by their names in the tally over all.
+_ON_EARLIER = {column: f"earlier_{column}" for column in TALLY_COLUMNS}
 
 Models = Model | ModelVariants
 
@@ -44,20 +46,27 @@ class RoundResult(NamedTuple):
     """The next global model, the steps of all shards, and how the previous model did.
 
     A full-batch round measures the previous model on the way; one with small batches does not.
+    If the samples have grown, it also tells how that model did on the earlier ones alone.
     """
 
     model: Model
     n_steps: int
     before: Tally | None
+    before_on_earlier: Tally | None = None
 
 
 def train_round(shards: ShardedSamples, model: Model, settings: TrainingSettings) -> RoundResult:
     """Advance the global model by one round. Only the mean shift, one model's worth, is fetched."""
     with Scratch(shards.rows.sparkSession):
         slices = mean_shifts(shards, model, settings).toArrow()
-    tally = Tally.of(slices.select(TALLY_COLUMNS)[:1].to_pylist()[0]) if len(slices) else Tally()
+
+    def tally_in(columns: Iterable[str]) -> Tally:
+        return Tally(*(slices[name][0].as_py() for name in columns)) if len(slices) else Tally()
+
+    tally = tally_in(TALLY_COLUMNS)
+    on_earlier = tally_in(_ON_EARLIER.values()) if shards.earlier else None
     moved = model.shifted(join_slices(model.network, slices.to_batches()))
-    return RoundResult(moved, tally.n_steps, None if settings.batch_size else tally)
+    return RoundResult(moved, tally.n_steps, None if settings.batch_size else tally, on_earlier)
 
 
 def mean_shifts(shards: ShardedSamples, models: Models, settings: TrainingSettings) -> DataFrame:
@@ -169,26 +178,33 @@ def _walked_shifts(shards: ShardedSamples, models: Models, settings: TrainingSet
         batch_size=settings.batch_size,
         learning_rate=settings.learning_rate,
     )
-    return _partial_slices(shards.repeated(settings.local_epochs), models, walk)
+    return _partial_slices(shards.repeated(settings.local_epochs), shards.keys, models, walk)
 
 
 def _gradient_sums(shards: ShardedSamples, models: Models, finish: Callable = iter) -> DataFrame:
     if _network_of(models).uses_batch_statistics:
         raise ValueError("a network with batch statistics needs a batch_size")
-    keys = shards.keys
+    keys = (IS_EARLIER, *shards.keys) if shards.earlier else shards.keys
     partials = _partial_slices(
-        shards, models, lambda pairs: finish(shard_tasks.gradient_sums(pairs, keys))
+        shards, keys, models, lambda pairs: finish(shard_tasks.gradient_sums(pairs, keys))
     )
+    if shards.earlier:
+        for column, own in _ON_EARLIER.items():
+            share = F.when(F.col(IS_EARLIER), F.col(column)).otherwise(0)
+            partials = partials.withColumn(own, share)
     if shards.groups and shards.contiguous and finish is not iter and shards.n_partitions <= FAN_IN:
         # A task sends few settled vectors per group, so one shuffle serves the group's mean too.
         partials = partials.repartition(*shards.groups, *SLICE_KEYS)
-    return _add_up(partials, keys, shards.n_partitions)
+    return _add_up(partials, shards.keys, shards.n_partitions)
 
 
 def _partial_slices(
-    shards: ShardedSamples, models: Models, task: Callable[[ModelsWithSamples], Iterable[Partial]]
+    shards: ShardedSamples,
+    keys: Sequence[str],
+    models: Models,
+    task: Callable[[ModelsWithSamples], Iterable[Partial]],
 ) -> DataFrame:
-    keys, network = shards.keys, _network_of(models)
+    network = _network_of(models)
     schema = struct_type(shards.rows.select(*keys).schema, TALLY, SLICES)
     columns = arrow_schema(schema)
     return map_with_models(
@@ -201,7 +217,8 @@ def _partial_slices(
 
 def _add_up(slices: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
     """Sum vectors and tallies per key and slice."""
-    totals = [F.sum(column).alias(column) for column in TALLY_COLUMNS]
+    on_earlier = [column for column in _ON_EARLIER.values() if column in slices.columns]
+    totals = [F.sum(column).alias(column) for column in (*TALLY_COLUMNS, *on_earlier)]
     totals.append(vector_sum(F.col("vals")).alias("vals"))
     if n_tasks > FAN_IN:
         salted = slices.withColumn("_salt", whole_quotient(F.spark_partition_id(), FAN_IN))

@@ -105,9 +105,10 @@ class TrainingRun:
     def rounds(self, samples: Samples, holdout: DataFrame | None = None) -> Iterator[dict]:
         """Run the remaining rounds, yielding the metrics of each as soon as they are stored.
 
-        A round's model is stored at once. Its metrics may wait for the next round: with the same
-        samples and full batches, that round's gradient pass measures the model at no cost. A round
-        without samples leaves the model as it is, and is marked as skipped.
+        A round's model is stored at once. Its metrics may wait for the next round: with full
+        batches and the same samples, or those and more, that round's gradient pass measures the
+        model at no cost. Metrics that still lack at a restart are measured on the samples given
+        then. A round without samples leaves the model as it is, and is marked as skipped.
         """
         samples_for = samples if callable(samples) else lambda _: samples
         model, previous = self.log.model(), None
@@ -115,11 +116,19 @@ class TrainingRun:
         for number in range(self.log.last_step() + 1, self.settings.rounds + 1):
             shards = samples_for(number)
             previous = previous or shards
-            if self._lacks_metrics() and (previous is not shards or self.settings.batch_size):
+            has_grown = previous is shards.earlier
+            will_measure = (previous is shards or has_grown) and not self.settings.batch_size
+            if self._lacks_metrics() and not will_measure:
                 yield self._store_metrics(model, measure(previous.balanced_rows(), model), holdout)
-            moved, n_steps, before = train_round(shards, model, self.settings)
+            try:
+                moved, n_steps, before, on_earlier = train_round(shards, model, self.settings)
+            except Exception:
+                # A restart could no longer tell the earlier samples from the new ones.
+                if has_grown and self._lacks_metrics():
+                    self._store_metrics(model, measure(previous.balanced_rows(), model), holdout)
+                raise
             if self._lacks_metrics():
-                yield self._store_metrics(model, before, holdout)
+                yield self._store_metrics(model, on_earlier if has_grown else before, holdout)
             facts = {"n_shards": shards.n_shards, "n_steps": n_steps, **shards.facts}
             self._store_model(number, moved, model_shift=moved.distance_to(model), **facts)
             model, previous = moved, shards

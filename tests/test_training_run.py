@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from samplerounds.operators.sharding import shard_by_key
-from samplerounds.plans import folder_training
+from samplerounds.plans import folder_training, training_run
 from samplerounds.plans.end_to_end import ingest_and_train
 from samplerounds.plans.folder_training import FolderSamples, train_per_folder
 from samplerounds.plans.training_run import TrainingRun, advance_model
@@ -180,3 +180,43 @@ def test_ingest_clears_old_chunks_and_can_be_called_again(spark, tmp_path, monke
         assert_model_is(run.store.load("final"), EXPECTED[3])
     quarantine = spark.read.parquet(f"{run_dir}/receiver/quarantine")
     assert quarantine.select("sample_id", "reason").collect() == [(-1, "unknown_class")]
+
+
+@pytest.mark.parametrize(("epochs", "ends"), [(1, [0, 21, 60]), (2, [21, 60])])
+def test_grown_samples_are_measured_by_the_pass_that_trains_on_them(
+    spark, tmp_path, monkeypatch, request, epochs, ends
+):
+    def noting(samples, model, measure=training_run.measure):
+        measured.append(measure(samples, model))
+        return measured[-1]
+
+    settings, grown, measured = replace(SETTINGS, rounds=len(ends), local_epochs=epochs), [], []
+    for first, end in zip([0, *ends], ends):
+        more = shard_by_key(small_frame(spark, ROWS[first:end], SAMPLES), "sample_id", settings)
+        request.addfinalizer(more.release)
+        grown.append(grown[-1].followed_by(more) if grown else more)
+    monkeypatch.setattr(training_run, "measure", noting)
+    run = TrainingRun(spark, tmp_path, START, settings)
+    run.fit(lambda round_no: grown[round_no - 1])
+    assert [tally.n_samples for tally in measured] == [60]
+
+    tensors = tensors_of(START)
+    for record, end in zip(run.history[1:], ends, strict=True):
+        dealt = brute.sharded(ROWS[:end], "sample_id", 4)
+        tensors = brute.train(tensors, dealt, 1, lambda shard: [shard] * epochs)[1]
+        accuracy, loss = brute.quality(tensors, ROWS[:end])
+        assert (record["n_samples"], record["accuracy"]) == (end, accuracy)
+        assert record["mean_loss"] == (pytest.approx(loss, rel=1e-12) if end else None)
+    assert_model_is(run.store.load("final"), tensors)
+
+
+def test_a_round_that_fails_on_new_samples_leaves_the_metrics_of_the_last(spark, shards, tmp_path):
+    # The image is made up, and deliberately too short.
+    unchecked = small_frame(spark, [{"sample_id": 0, "label": 1, "pixels": [1]}], SAMPLES)
+    run = TrainingRun(spark, tmp_path, START, SETTINGS)
+    with shard_by_key(unchecked, "sample_id", SETTINGS) as broken:
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            run.fit(lambda round_no: shards if round_no == 1 else shards.followed_by(broken))
+    assert [record["mean_loss"] for record in run.history] == [
+        pytest.approx(brute.quality(EXPECTED[n], ROWS)[1], rel=1e-12) for n in (0, 1)
+    ]
