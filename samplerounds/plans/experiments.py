@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -29,29 +30,50 @@ def run_trials(
     start: Model,
     trials: Sequence[TrainingSettings],
     parallel_trials: int = 4,
+    census: DataFrame | None = None,
 ) -> list[list[Model]]:
     """For each trial of full-batch training, the model after each of its rounds.
 
     All trials share one cached copy of the samples, cut finely enough for every number of shards.
     They run side by side, so that one's tasks fill the cores while another's model is merged.
+    Trials of one local epoch that differ only in their rate share the pass of their first round
+    too: their gradients are the same, and a step is in proportion to the rate. For ``census`` see
+    ``lay_out``.
     """
     if any(trial.batch_size for trial in trials):
         raise ValueError("trials share their samples, and so cannot use small batches")
     finest = TrainingSettings(shards=math.lcm(*(trial.shards for trial in trials)))
 
-    with shard_by_key(samples, key, finest) as shards:
+    with shard_by_key(samples, key, finest, census=census) as shards:
         # Fill the cache before the trials compete for it.
         shards.rows.count()
 
         @inheritable_thread_target(samples.sparkSession)
-        def run(trial: TrainingSettings) -> list[Model]:
-            own_shards, models = shards.merged_into(trial.shards), [start]
-            for _ in range(trial.rounds):
+        def begin(trial: TrainingSettings) -> Model:
+            return train_round(shards.merged_into(trial.shards), start, trial).model
+
+        @inheritable_thread_target(samples.sparkSession)
+        def run(trial: TrainingSettings, leader: TrainingSettings, first: Model) -> list[Model]:
+            share = trial.learning_rate / leader.learning_rate
+            models = [first if share == 1 else start.shifted(share * (first.params - start.params))]
+            own_shards = shards.merged_into(trial.shards)
+            while len(models) < trial.rounds:
                 models.append(train_round(own_shards, models[-1], trial).model)
-            return models[1:]
+            return models
 
+        leaders = [_leader(trial, trials) for trial in trials]
+        distinct = list(dict.fromkeys(leaders))
         with ThreadPoolExecutor(parallel_trials) as pool:
-            return list(pool.map(run, trials))
+            firsts = dict(zip(distinct, pool.map(begin, distinct)))
+            return list(pool.map(run, trials, leaders, map(firsts.get, leaders)))
+
+
+def _leader(trial: TrainingSettings, trials: Sequence[TrainingSettings]) -> TrainingSettings:
+    """Whose first round a trial shares. The highest rate leads, so that rounding only shrinks."""
+    if trial.local_epochs > 1:
+        return replace(trial, rounds=1)
+    alike = (other for other in trials if (other.shards, other.local_epochs) == (trial.shards, 1))
+    return replace(trial, rounds=1, learning_rate=max(other.learning_rate for other in alike))
 
 
 def score_local_models(

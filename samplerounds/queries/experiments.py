@@ -11,6 +11,7 @@ from samplerounds.operators.evaluation import score_models
 from samplerounds.plans.experiments import run_trials, score_local_models
 from samplerounds.queries.inputs import labelled_images, stored_model, training_shards, valid_rows
 from samplerounds.settings import TrainingSettings
+from samplerounds.sources.tables import read_table
 
 _ON_HOLDOUT = {"accuracy": "holdout_accuracy", "mean_loss": "holdout_loss"}
 
@@ -19,7 +20,9 @@ def _slim_trials(
     spark: SparkSession, data_dir: str, trials: Sequence[TrainingSettings]
 ) -> list[list[Model]]:
     samples = valid_rows(spark, data_dir, "train_samples")
-    return run_trials(samples, "sample_id", stored_model(spark, data_dir, "slim_start"), trials)
+    census = read_table(spark, data_dir, "train_samples")
+    start = stored_model(spark, data_dir, "slim_start")
+    return run_trials(samples, "sample_id", start, trials, census=census)
 
 
 def learning_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
