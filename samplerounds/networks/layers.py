@@ -188,7 +188,8 @@ def first_maximum(
     for corner in corners[2:]:
         np.maximum(top, corner, out=top)
     if rectify:
-        np.maximum(top, 0, out=top)
+        # NumPy has vector instructions for the maximum with an array, but not with a number.
+        np.maximum(top, np.zeros(top.shape, top.dtype), out=top)
     if not training:
         return top, None
     least = top - _ROUNDING * abs(top.max())

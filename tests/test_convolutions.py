@@ -1,5 +1,7 @@
 """The short ways through the convolutions, against the textbook's. All images are made up."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -124,3 +126,38 @@ def test_all_tiles_of_a_pass_share_their_kernels_and_no_later_pass_does(monkeypa
     found = WIDE.tensors(total / len(inputs))
     for name, expected in brute.gradient(tensors_of(model), samples).items():
         np.testing.assert_allclose(found[name], expected, rtol=0, atol=1e-13, err_msg=name)
+
+
+@pytest.mark.parametrize("widths", [(8, 16, 8), (8, 64, 8), (12, 5, 8)])
+@pytest.mark.parametrize("images", ["strokes", "blank", "noise", "strokes on grey"])
+def test_a_long_pass_keeps_the_gradient_whatever_is_drawn(widths, images):
+    model = Model.random(architectures.digit_network(*widths), 2)
+    inputs, labels, samples = strokes(259 if images == "strokes" else 129)
+    if images == "blank":
+        inputs[:] = 0
+    if images == "noise":
+        inputs[:] = np.random.default_rng(1).integers(0, 256, inputs.shape)
+    if images == "strokes on grey":
+        inputs.clip(40, out=inputs)
+    total = np.zeros_like(model.params)
+    tally = model.add_gradient(inputs, labels, total)
+    assert tally == model.measure(inputs, labels)
+    assert tally.mean_loss == pytest.approx(brute.quality(tensors_of(model), samples)[1], rel=1e-13)
+    found = model.network.tensors(total / len(inputs))
+    for name, expected in brute.gradient(tensors_of(model), samples).items():
+        np.testing.assert_allclose(found[name], expected, rtol=0, atol=1e-13, err_msg=name)
+
+
+def test_a_long_pass_keeps_no_maps_for_the_way_back():
+    model = Model.random(architectures.digit_network(32, 8, 8), 2)
+    inputs, labels, _ = strokes(128)
+    tracemalloc.start()
+    try:
+        # The first pass of a process also prepares the allocator.
+        for _ in range(2):
+            tracemalloc.reset_peak()
+            model.add_gradient(inputs, labels, np.zeros_like(model.params))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * model.outputs(inputs, "block1").nbytes
