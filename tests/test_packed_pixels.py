@@ -33,6 +33,7 @@ def test_what_is_no_grey_image_is_refused(image):
     ("query", "n_tables"),
     [
         (training.train_local_epochs, 1),
+        (training.evaluate_rounds_holdout, 2),
     ],
 )
 def test_rounds_read_cached_bytes(spark, tmp_path, monkeypatch, query, n_tables):
