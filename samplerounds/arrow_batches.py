@@ -42,19 +42,32 @@ def to_lists(values: np.ndarray) -> pa.Array:
 
 def record_batch(schema: pa.Schema, n_rows: int, columns: dict) -> pa.RecordBatch:
     """A batch from arrays and single values. A value fills its column; a missing column is null."""
+    arrays = [_column(columns.get(field.name), field.type, n_rows) for field in schema]
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
+def joined_batch(schema: pa.Schema, pieces: Sequence[tuple[int, dict]]) -> pa.RecordBatch:
+    """One batch from many pairs of a row count and columns, as ``record_batch`` takes them."""
+    counts = [n_rows for n_rows, _ in pieces]
+    piece_of_row = np.arange(len(pieces)).repeat(counts)
 
     def column(field: pa.Field) -> pa.Array:
-        value = columns.get(field.name)
-        if isinstance(value, np.ndarray):
-            return pa.array(value, field.type)
-        if isinstance(value, pa.Array):
-            return value.cast(field.type)
-        scalar = value if isinstance(value, pa.Scalar) else pa.scalar(value, field.type)
-        return pa.repeat(scalar, n_rows)
+        values, kind = [columns.get(field.name) for _, columns in pieces], field.type
+        if not any(isinstance(value, (np.ndarray, pa.Array)) for value in values):
+            return pa.array(values, kind).take(piece_of_row)
+        return pa.concat_arrays([_column(value, kind, n) for value, n in zip(values, counts)])
 
     return pa.RecordBatch.from_arrays([column(field) for field in schema], schema=schema)
 
 
+def _column(value: object, kind: pa.DataType, n_rows: int) -> pa.Array:
+    if isinstance(value, np.ndarray):
+        return pa.array(value, kind)
+    if isinstance(value, pa.Array):
+        return value.cast(kind)
+    return pa.repeat(value if isinstance(value, pa.Scalar) else pa.scalar(value, kind), n_rows)
+
+
 def runs(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, Batches]]:
     """Cut sorted batches into runs of equal keys, without holding a run in memory."""
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from samplerounds import runtime
-from samplerounds.arrow_batches import Batches, record_batch, runs, to_lists, to_matrix
+from samplerounds.arrow_batches import Batches, joined_batch, runs, to_lists, to_matrix
 from samplerounds.constants import SIDE
 from samplerounds.functions.chunk_names import is_chunk
 from samplerounds.functions.labels import parse_label
@@ -34,6 +34,9 @@ _BYTES_PER_TASK = 64 << 20
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST = 64 << 10
 _LISTED_AT_ONCE = 10_000
+# Handing a batch to Spark costs more than decoding a small chunk, so several share one until it has
+# this many rows or bytes.
+_BATCH_ROWS, _BATCH_BYTES = 1000, 1 << 20
 
 
 def list_chunks(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
@@ -113,15 +116,32 @@ def _decoded(chunks: DataFrame, content_of: Callable, with_pixels: bool) -> Data
     schema = runtime.arrow_schema(ddl)
 
     def decode(batches: Batches) -> Batches:
-        for batch in batches:
-            for file in batch.to_pylist():
-                for n_rows, columns in chunk_format.chunk_columns(content_of(file), with_pixels):
-                    yield record_batch(schema, n_rows, {"file_path": file["file_path"], **columns})
+        pieces = (
+            (n_rows, {"file_path": file["file_path"], **columns})
+            for batch in batches
+            for file in batch.to_pylist()
+            for n_rows, columns in chunk_format.chunk_columns(content_of(file), with_pixels)
+        )
+        return (joined_batch(schema, lot) for lot in _in_lots(pieces))
 
     decoded = runtime.map_batches(chunks, decode, ddl)
     return decoded.withColumn("label", parse_label(F.col("label_text")))
 
 
+def _in_lots(pieces: Iterable[tuple[int, dict]]) -> Iterator[list[tuple[int, dict]]]:
+    """Decoded pieces in their order, as many at a time as fill a batch."""
+    lot, rows, n_bytes = [], 0, 0
+    for n_rows, columns in pieces:
+        lot.append((n_rows, columns))
+        rows += n_rows
+        n_bytes += sum(value.nbytes for value in columns.values() if isinstance(value, pa.Array))
+        if rows >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
+            yield lot
+            lot, rows, n_bytes = [], 0, 0
+    if lot:
+        yield lot
+
+
 def fetch_pixels(samples: DataFrame, root: str, pos: str = "pos") -> DataFrame:
     """Add ``pixels`` to valid samples that were decoded without, by ``file_path`` and ``pos``.
 

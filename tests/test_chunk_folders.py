@@ -3,9 +3,12 @@
 import pathlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
+from samplerounds import runtime
+from samplerounds.arrow_batches import record_batch
 from samplerounds.operators.chunks import chunk_reports
 from samplerounds.plans.chunking import rechunk
 from samplerounds.plans.folder_scoring import score_folders
@@ -159,3 +162,27 @@ def test_a_file_that_is_gone_when_its_pixels_are_needed_is_not_skipped(spark, tm
     wanted = small_frame(spark, [{"file_path": "a/1.npz", "pos": 0}], "file_path string, pos int")
     with pytest.raises(PySparkException, match="a/1.npz has changed"):
         chunk_folders.fetch_pixels(wanted, tmp_path).collect()
+
+
+@pytest.mark.parametrize(
+    ("limit", "value", "sizes"),
+    [("_BATCH_ROWS", 60, [61, 60, 60]), ("_BATCH_BYTES", 79_000, [121, 60])],
+)
+def test_small_chunks_share_batches_of_bounded_size(spark, monkeypatch, limit, value, sizes):
+    def noting(rows, task, schema, map_batches=runtime.map_batches):
+        tasks.append(task)
+        return map_batches(rows, task, schema)
+
+    contents, tasks = [b""] + [CHUNK] * 30, []
+    archive = [{"file_path": f"a/{n}.npz", "content": own} for n, own in enumerate(contents)]
+    monkeypatch.setattr(runtime, "map_batches", noting)
+    monkeypatch.setattr(chunk_folders, limit, value)
+    chunk_folders.decode_chunks(small_frame(spark, archive, ARCHIVED_FILES))
+    batches = list(tasks[0]([pa.RecordBatch.from_pylist(archive)]))
+    assert [batch.num_rows for batch in batches] == sizes
+    one_by_one = (
+        record_batch(batches[0].schema, n_rows, {**file, **columns})
+        for file in archive
+        for n_rows, columns in chunk_format.chunk_columns(file["content"], with_pixels=True)
+    )
+    assert pa.Table.from_batches(batches).equals(pa.Table.from_batches(one_by_one))
