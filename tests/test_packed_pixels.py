@@ -35,6 +35,7 @@ def test_what_is_no_grey_image_is_refused(image):
         (training.train_local_epochs, 1),
         (training.evaluate_rounds_holdout, 2),
         (training.train_resume_after_stop, 2),
+        (training.train_until_plateau, 2),
     ],
 )
 def test_rounds_read_cached_bytes(spark, tmp_path, monkeypatch, query, n_tables):
